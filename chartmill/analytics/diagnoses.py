@@ -14,7 +14,7 @@ MIN_ENCOUNTERS = 5
 
 
 def _encounter_ids(silver: Silver) -> DataFrame:
-    return silver.encounters.select(F.col("id").alias("basket"))
+    return silver.encounters("id").toDF("basket")
 
 
 def _diagnosis_baskets(silver: Silver, min_count: int) -> DataFrame:
@@ -30,7 +30,7 @@ def top_diagnoses_by_organization(spark: SparkSession, data_dir: str, top: int =
         F.desc("encounter_count"), "canonical_code"
     )
     ranked = (
-        gold_records(silver, with_canonical_diagnoses)
+        gold_records(silver, with_canonical_diagnoses, details=["organization"])
         .select("organization", "patient_id", F.explode("icd10_labels").alias("canonical_code"))
         .groupBy("organization", "canonical_code")
         .agg(

@@ -92,7 +92,8 @@ def inpatient_readmissions(spark: SparkSession, data_dir: str, within_days: int
     """For each finished hospital stay, the patient's admissions in the 30 days after discharge."""
     silver = open_silver(spark, data_dir)
     stays = (
-        silver.encounters.where(plain_label("encounter_class") == "inpatient")
+        silver.encounters("id", "start_time", "stop_time", "patient", "encounter_class")
+        .where(plain_label("encounter_class") == "inpatient")
         .select(
             F.col("id").alias("encounter_id"),
             F.col("patient").alias("patient_id"),

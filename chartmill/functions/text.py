@@ -60,16 +60,17 @@ def strip_boilerplate(
 def squash_white_space(text: Column | str) -> Column:
     """Turn each run of white space into one space and strip both ends; null if nothing is left.
 
-    Single spaces, which are nearly all the white space in prose, match neither pattern and so are
-    never rewritten.
+    Each match copies a whole stretch of single-spaced words, which takes about half the time of
+    replacing every space by itself. Plain ASCII is listed first because it is the cheapest to test.
     """
-    only_spaces = F.regexp_replace(text, f"[^ -~](?<={WHITE_SPACE})", " ")
-    return F.nullif(F.trim(F.regexp_replace(only_spaces, "  +", " ")), F.lit(""))
+    visible = f"[!-~[^{WHITE_SPACE}]]"
+    words_then_gap = f"({visible}*(?: {visible}+)*+){WHITE_SPACE}*"
+    return F.nullif(F.trim(F.regexp_replace(text, words_then_gap, "$1 ")), F.lit(""))
 
 
 def clean_note(text: Column | str) -> Column:
     """A note in lower case, without boilerplate and with single spaces; null if that is empty."""
-    return squash_white_space(strip_boilerplate(fold_text(text)))
+    return squash_white_space(strip_boilerplate(F.lower(text)))
 
 
 def survives_cleaning(text: Column | str) -> Column:

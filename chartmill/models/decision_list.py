@@ -2,7 +2,8 @@
 
 A rule says how likely a label is given one term, and a row's score for a label is that of its
 strongest rule. All labels are learned by the same aggregation, where one regression per label would
-take labels times iterations passes over the notes, and the stored rules can be read by a person.
+take labels times iterations passes over the notes. Terms are 64-bit hashes, which keeps the
+shuffle narrow and patients' words out of the stored model.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from chartmill.operators.tables import sorted_set
 from chartmill.session import materialize
 from chartmill.sources.files import Files
 
-RULES_SCHEMA = "term string, label string, score double"
+RULES_SCHEMA = "term long, label string, score double"
 RULES_PER_LABEL = 300
 MIN_RULE_ROWS = 2
 
 # Every row has this term, so its rules are the labels' base rates.
-ANY_ROW = ""
+ANY_ROW = 0
 
 # The normal quantile of a 95% confidence interval.
 CONFIDENCE_Z = 1.96
@@ -41,15 +42,17 @@ def note_terms(note: Column | str) -> Column:
         return F.regexp_extract_all(sentence, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
     def terms_of(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat_ws(" ", F.get(words, at - 1), word))
-        return F.transform(F.concat(words, pairs), lambda term: F.concat_ws(": ", words[0], term))
+        singles = F.transform(words, lambda word: F.xxhash64(words[0], word))
+        pairs = F.transform(words, lambda word, at: F.xxhash64(words[0], F.get(words, at - 1), word))
+        return F.concat(singles, pairs)
 
     sentences = F.transform(F.split(note, r"[.!?] "), words_of)
     return F.array_distinct(F.flatten(F.transform(sentences, terms_of)))
 
 
 def _each_term(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("term", F.explode(F.array_append("terms", ANY_ROW))).drop("terms")
+    terms = F.array_append("terms", F.lit(ANY_ROW).cast("long"))
+    return rows.withColumn("term", F.explode(terms)).drop("terms")
 
 
 def _cautious_share(hits: Column, trials: Column) -> Column:

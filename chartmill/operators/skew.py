@@ -21,8 +21,8 @@ from chartmill.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 # Keys beyond the largest 4096 hold under 1/4096 of the rows each and are joined unsalted.
 MAX_HOT_KEYS = 4096
 
-# Slices are hashed to tasks, so it takes a few per task to load the tasks evenly.
-SLICES_PER_TASK = 4
+# Slices are hashed to tasks, so it takes many per task to load the tasks evenly.
+SLICES_PER_TASK = 16
 
 # What a value costs in a hashed relation on top of its own bytes.
 VALUE_OVERHEAD_BYTES = 32

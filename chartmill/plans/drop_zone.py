@@ -13,7 +13,7 @@ from chartmill.functions.rows import column
 from chartmill.operators.skew import lookup_join
 from chartmill.operators.tables import sorted_set, union_all
 from chartmill.plans.bronze import with_lineage
-from chartmill.session import in_parallel, materialize, scratch_folder
+from chartmill.session import in_parallel, scratch_folder
 from chartmill.sources.csv_lines import (
     FILE,
     assemble_records,
@@ -39,8 +39,8 @@ def _or_empty(names: Column | str) -> Column:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file with its `header_line` and header `names`, none if it has no record."""
-    headers = lines.select(*FILE).distinct().join(find_headers(lines), list(FILE), "left")
-    return headers.select(*FILE, "header_line", _or_empty(header_names("header")).alias("names"))
+    names = _or_empty(header_names("header")).alias("names")
+    return find_headers(lines).select(*FILE, "header_line", names)
 
 
 def batch_columns(headers: DataFrame) -> DataFrame:
@@ -55,11 +55,7 @@ def check_files(lines: DataFrame) -> DataFrame:
     Bronze takes one header for a whole folder and fills columns by position, so a file whose header
     differs from the first of its batch would have its values misplaced.
     """
-    widths = (
-        assemble_records(lines)
-        .groupBy(*FILE, count_fields("record").alias("fields"))
-        .agg(F.count("*").alias("records"))
-    )
+    widths = count_fields(lines).groupBy(*FILE, "fields").agg(F.count("*").alias("records"))
     width = F.size("names")
 
     def records_where(condition: Column) -> Column:
@@ -123,7 +119,7 @@ def land_by_header(lines: DataFrame, lake: Lake, source_path: str) -> dict[str,
     batches and their column names is collected. Returns the dates landed per table.
     """
     spark = lines.sparkSession
-    headers = materialize(file_headers(lines))
+    headers = file_headers(lines)
     batches = batch_columns(headers).withColumns(
         {
             "columns": F.array_except("columns", F.lit(list(LINEAGE_COLUMNS))),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,18 +38,20 @@ log = logging.getLogger(__name__)
 
 DEFAULT_SEED = 42
 
+# The Gold columns that describe a visit, and the encounter columns that they come from.
+VISIT_DETAILS = {"visit_type": "encounter_class", "organization": "organization"}
+
 Step = Callable[[DataFrame, Silver], DataFrame]
 
 
-def gold_records(silver: Silver, *steps: Step, ratios: SplitRatios = DEFAULT_RATIOS) -> DataFrame:
-    """The Silver encounters under their Gold names, with their split, extended by `steps`."""
-    visits = silver.encounters.select(
-        F.col("id").alias("encounter_id"),
-        F.col("patient").alias("patient_id"),
-        F.col("encounter_class").alias("visit_type"),
-        "organization",
-        parse_date("start_time").alias("visit_date"),
-    )
+def gold_records(
+    silver: Silver, *steps: Step, details: Iterable[str] = (), ratios: SplitRatios = DEFAULT_RATIOS
+) -> DataFrame:
+    """Each encounter's ids, `visit_date`, split and the chosen `details`, extended by `steps`."""
+    sources = {"encounter_id": "id", "patient_id": "patient", "visit_date": "start_time"}
+    sources.update({name: VISIT_DETAILS[name] for name in details})
+    visits = silver.encounters(*sources.values()).toDF(*sources)
+    visits = visits.withColumn("visit_date", parse_date("visit_date"))
     records = assign_split(visits, "encounter_id", ratios)
     for step in steps:
         records = step(records, silver)
@@ -65,6 +67,11 @@ def birth_dates(patients: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("copies"))
 
 
+def chart_counts(patients: DataFrame) -> DataFrame:
+    """How many rows each chart has, as `charts`."""
+    return patients.groupBy(F.col("id").alias("patient_id")).agg(F.count("*").alias("charts"))
+
+
 def label_sets(rows: DataFrame, code: str, name: str) -> DataFrame:
     """Each encounter's distinct non-null values of `code`, ascending, as the column `name`."""
     return rows.groupBy(F.col("encounter").alias("encounter_id")).agg(sorted_set(code).alias(name))
@@ -124,13 +131,11 @@ def with_note_lengths(records: DataFrame, silver: Silver) -> DataFrame:
 
 
 def with_note_totals(records: DataFrame, silver: Silver) -> DataFrame:
-    """Add the Gold `rows` that a record with an age stands for, and their summed `note_chars`."""
+    """Keep the encounters that reach Gold, with their number of `notes` and summed `note_chars`."""
     totals = silver.notes.groupBy("encounter_id").agg(
-        F.count("*").alias("rows"), F.sum(F.length("note_text")).alias("note_chars")
-    )
-    return records.join(totals, "encounter_id").withColumns(
-        {name: F.col(name) * F.col("copies") for name in ("rows", "note_chars")}
+        F.count("*").alias("notes"), F.sum(F.length("note_text")).alias("note_chars")
     )
+    return records.join(totals, "encounter_id")
 
 
 def with_latest_note(records: DataFrame, silver: Silver) -> DataFrame:
@@ -139,13 +144,11 @@ def with_latest_note(records: DataFrame, silver: Silver) -> DataFrame:
     return records.join(silver.notes.groupBy("encounter_id").agg(latest), "encounter_id")
 
 
-def having_notes(records: DataFrame, silver: Silver) -> DataFrame:
-    """Keep the encounters that reach Gold, once each, without cleaning or moving any text."""
-    noted = silver.notes.select("encounter_id").distinct()
-    return records.join(noted, "encounter_id", "left_semi")
-
-
-ALL_STEPS = (with_patient_age, with_diagnoses, with_procedures, with_notes)
+def full_records(silver: Silver, ratios: SplitRatios = DEFAULT_RATIOS) -> DataFrame:
+    """The records with all Gold columns, their `copies` not yet written out."""
+    silver.measure_all()
+    steps = (with_patient_age, with_diagnoses, with_procedures, with_notes)
+    return gold_records(silver, *steps, details=VISIT_DETAILS, ratios=ratios)
 
 
 def expand_copies(records: DataFrame, silver: Silver, *columns: str) -> DataFrame:
@@ -156,13 +159,31 @@ def expand_copies(records: DataFrame, silver: Silver, *columns: str) -> DataFram
 
 def build_gold(silver: Silver, ratios: SplitRatios = DEFAULT_RATIOS) -> DataFrame:
     """One row per encounter, export of its patient's chart and usable note."""
-    return expand_copies(gold_records(silver, *ALL_STEPS, ratios=ratios), silver, *GOLD_COLUMNS)
+    return expand_copies(full_records(silver, ratios), silver, *GOLD_COLUMNS)
 
 
 def build_one_per_encounter(silver: Silver, ratios: SplitRatios = DEFAULT_RATIOS) -> DataFrame:
     """The same encounters and splits as `build_gold`, but exactly one row for each."""
     steps = (with_current_age, with_canonical_diagnoses, with_procedures, with_latest_note)
-    return gold_records(silver, *steps, ratios=ratios).select(*GOLD_COLUMNS)
+    return gold_records(silver, *steps, details=VISIT_DETAILS, ratios=ratios).select(*GOLD_COLUMNS)
+
+
+def split_totals(silver: Silver) -> DataFrame:
+    """The rows, encounters and patients that each split of Gold has, without making its rows.
+
+    Charts are joined after the sum per patient, where no patient is a hot key any more.
+    """
+    per_patient = (
+        gold_records(silver, with_note_totals)
+        .groupBy("patient_id", "split")
+        .agg(F.sum("notes").alias("notes"), F.count("*").alias("encounters"))
+        .join(chart_counts(silver.patients), "patient_id", "left")
+    )
+    return per_patient.groupBy("split").agg(
+        F.sum(F.col("notes") * F.coalesce("charts", F.lit(1))).alias("row_count"),
+        F.sum("encounters").alias("encounter_count"),
+        F.count("*").alias("patient_count"),
+    )
 
 
 def run_gold(

@@ -15,7 +15,7 @@ from chartmill.operators.skew import KeySet
 from chartmill.operators.tables import assign_split, union_all
 from chartmill.plans.dates import EARLIER_RUN_DATE, MERGE_FROM_DATE, RUN_DATE
 from chartmill.plans.gold import build_gold
-from chartmill.plans.silver import DerivedSilver, current_encounters
+from chartmill.plans.silver import DerivedSilver, current_encounters, current_values
 from chartmill.session import materialize
 from chartmill.sources.lake import Lake, conform
 from chartmill.sources.schemas import ENCOUNTER_KEY, GOLD_COLUMNS
@@ -53,12 +53,9 @@ def run_encounter_merge(
     return lake.write_snapshot({"encounters": merged}, processing_date)["encounters"]
 
 
-def touched_encounters(history: Tables, new: Tables) -> KeySet:
-    """The encounters that a new row names, and those whose current patient has a new row."""
+def touched_encounters(visits: DataFrame, new: Tables) -> KeySet:
+    """The encounters that a new row names, and those `visits` whose patient has a new row."""
     named = [new[table].select(F.col(key).alias("id")) for table, key in ENCOUNTER_KEY.items()]
-    # The columns up to the patient decide which patient is current; the rest need not be moved.
-    deciding = ("id", "start_time", "stop_time", "patient", "ingested_at")
-    visits = current_encounters(history["encounters"].select(*deciding))
     of_new_charts = KeySet(new["patients"].select("id")).inside(visits, "patient")
     return KeySet(materialize(union_all([*named, of_new_charts.select("id")]).distinct()))
 
@@ -94,7 +91,7 @@ def run_gold_refresh(
     """
     if version == stored_version:
         raise ValueError("a refresh cannot replace the version that it reads")
-    touched = touched_encounters(history, new)
+    touched = touched_encounters(current_values(history["encounters"], "id", "patient"), new)
     untouched = touched.outside(lake.read_version(stored_version), "encounter_id")
     carried = assign_split(untouched, "encounter_id", ratios).select(*GOLD_COLUMNS)
     rebuilt = build_gold(DerivedSilver(narrow_to(history, touched)), ratios)

@@ -41,6 +41,16 @@ def current_encounters(encounters: DataFrame, *totals: Column) -> DataFrame:
     return latest_per_key(complete_encounters(encounters), "id", ["ingested_at"], *totals)
 
 
+def current_values(encounters: DataFrame, *names: str) -> DataFrame:
+    """Some columns of `current_encounters`, reading and shuffling as few as possible.
+
+    Ties are broken from left to right, so nothing to the right of a column can decide its value.
+    """
+    last = max(map(encounters.columns.index, (*REQUIRED_FIELDS, *names)))
+    undeciding = (name for name in encounters.columns[last + 1 :] if name != "ingested_at")
+    return current_encounters(encounters.drop(*undeciding)).select(*names)
+
+
 def current_patients(patients: DataFrame, *totals: Column) -> DataFrame:
     """The row of each chart that was written last, with any `totals` over all its rows."""
     return latest_per_key(require_fields(patients, ["id"]), "id", ["ingested_at"], *totals)
@@ -63,12 +73,18 @@ class Silver:
     Hot keys are counted once, when first needed, and on `tables`, where that reads one column.
     """
 
+    _MEASUREMENTS = ("busy_patients", "busy_encounters", "repeated_charts")
+
     def __init__(self, tables: Tables):
         self.tables = tables
 
-    @cached_property
-    def encounters(self) -> DataFrame:
-        return self.tables["encounters"]
+    def measure_all(self) -> None:
+        """Take every measurement now and side by side, for a job that will need them all."""
+        in_parallel(self.patients.sparkSession, lambda name: getattr(self, name), self._MEASUREMENTS)
+
+    def encounters(self, *names: str) -> DataFrame:
+        """The named columns of the current encounters."""
+        return self.tables["encounters"].select(*names)
 
     @cached_property
     def diagnoses(self) -> DataFrame:
@@ -110,13 +126,14 @@ class Silver:
 class DerivedSilver(Silver):
     """Silver computed on the fly from export history and `diagnosis_codes`, with nothing stored."""
 
+    _MEASUREMENTS = (*Silver._MEASUREMENTS, "code_list")
+
     @cached_property
     def code_list(self) -> CodeList:
         return CodeList(self.tables["diagnosis_codes"])
 
-    @cached_property
-    def encounters(self) -> DataFrame:
-        return current_encounters(self.tables["encounters"])
+    def encounters(self, *names: str) -> DataFrame:
+        return current_values(self.tables["encounters"], *names)
 
     @cached_property
     def diagnoses(self) -> DataFrame:
@@ -212,7 +229,7 @@ def run_silver(
 
 def silver_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently written complete version of every encounter."""
-    return open_silver(spark, data_dir).encounters
+    return current_encounters(open_tables(spark, data_dir)["encounters"])
 
 
 def silver_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +254,7 @@ def latest_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_typed_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver encounters with real timestamps and amounts, naming the values that did not convert."""
-    typed = open_silver(spark, data_dir).encounters.withColumns(
+    typed = silver_encounters(spark, data_dir).withColumns(
         {
             "start_ts": parse_instant("start_time"),
             "stop_ts": parse_instant("stop_time"),

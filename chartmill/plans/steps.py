@@ -16,7 +16,7 @@ from chartmill.operators.tables import require_text, union_all
 from chartmill.plans import gold
 from chartmill.plans.bronze import with_lineage
 from chartmill.plans.dates import RUN_DATE
-from chartmill.plans.silver import REQUIRED_FIELDS, Silver, complete_encounters, open_silver
+from chartmill.plans.silver import REQUIRED_FIELDS, complete_encounters, open_silver
 from chartmill.sources.schemas import EXPORTS, SOURCE_COLUMNS
 from chartmill.sources.tables import open_tables
 
@@ -76,7 +76,7 @@ def _notes_as(spark: SparkSession, data_dir: str, text: Column) -> DataFrame:
 
 
 def folded_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notes lower-cased and stripped, as the boilerplate markers see them."""
+    """The notes lower-cased and stripped at both ends."""
     return _notes_as(spark, data_dir, fold_text("note_text"))
 
 
@@ -103,8 +103,8 @@ def parsed_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renamed_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that Gold takes from a Silver encounter, under their Gold names."""
-    records = gold.gold_records(open_silver(spark, data_dir))
-    return records.select("encounter_id", "patient_id", "visit_type", "organization")
+    records = gold.gold_records(open_silver(spark, data_dir), details=gold.VISIT_DETAILS)
+    return records.select("encounter_id", "patient_id", *gold.VISIT_DETAILS)
 
 
 def encounter_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,21 +155,17 @@ def bucket_sizes(spark: SparkSession, data_dir: str, ratios: SplitRatios = DEFAU
     return records.groupBy("hash_bucket", "split").agg(F.count("*").alias("encounter_count"))
 
 
-def _gold_weights(silver: Silver) -> DataFrame:
-    return gold.gold_records(silver, gold.with_patient_age, gold.with_note_totals)
-
-
 def rows_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of Gold rows in each split."""
-    records = _gold_weights(open_silver(spark, data_dir))
-    return records.groupBy("split").agg(F.sum("rows").alias("row_count"))
+    return gold.split_totals(open_silver(spark, data_dir)).select("split", "row_count")
 
 
 def rows_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each Bronze table and in Gold."""
     silver = open_silver(spark, data_dir)
-    totals = {table: silver.tables[table].agg(F.count("*").alias("row_count")) for table in EXPORTS}
-    totals["gold"] = _gold_weights(silver).agg(F.zeroifnull(F.sum("rows")).alias("row_count"))
+    counts = {table: silver.tables[table].agg(F.count("*").alias("row_count")) for table in EXPORTS}
+    in_all_splits = F.zeroifnull(F.sum("row_count")).alias("row_count")
+    counts["gold"] = gold.split_totals(silver).agg(in_all_splits)
     return union_all(
-        total.select(F.lit(table).alias("table_name"), "row_count") for table, total in totals.items()
+        count.select(F.lit(name).alias("table_name"), "row_count") for name, count in counts.items()
     )

@@ -11,8 +11,13 @@ from chartmill.functions.rows import column, fingerprint, names_where
 from chartmill.functions.splits import DEFAULT_RATIOS, SplitRatios
 from chartmill.operators.tables import assign_split, union_all
 from chartmill.plans.dates import EARLIER_RUN_DATE, RUN_DATE
-from chartmill.plans.gold import ALL_STEPS, build_gold, gold_records
-from chartmill.plans.silver import DerivedSilver, complete_encounters, open_silver
+from chartmill.plans.gold import build_gold, full_records
+from chartmill.plans.silver import (
+    DerivedSilver,
+    complete_encounters,
+    current_encounters,
+    open_silver,
+)
 from chartmill.session import in_parallel
 from chartmill.sources.lake import Lake
 from chartmill.sources.schemas import GOLD_COLUMNS, without_lineage
@@ -157,7 +162,7 @@ def silver_snapshot_diff(
     inputs = {earlier: history.written_before(earlier), later: history}
 
     def store_and_read(day: dt.date) -> DataFrame:
-        lake.write_snapshot({"encounters": DerivedSilver(inputs[day]).encounters}, day)
+        lake.write_snapshot({"encounters": current_encounters(inputs[day]["encounters"])}, day)
         return lake.read_silver_table("encounters", day)
 
     snapshots = in_parallel(spark, store_and_read, inputs)
@@ -169,8 +174,9 @@ def gold_version_diff(
 ) -> DataFrame:
     """What changed per encounter since an earlier Gold version; its split must not have."""
     history = open_tables(spark, data_dir)
-    before = gold_records(DerivedSilver(history.written_before(earlier)), *ALL_STEPS)
-    return diff_versions(before, gold_records(DerivedSilver(history), *ALL_STEPS))
+    inputs = (history.written_before(earlier), history)
+    records = in_parallel(spark, lambda tables: full_records(DerivedSilver(tables)), inputs)
+    return diff_versions(*records.values())
 
 
 def gold_version_rewrite(

@@ -29,7 +29,7 @@ def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             encounter_rows=F.count("*"),
             missing_fields=F.count_if(~all_present(REQUIRED_FIELDS)),
         ),
-        _per_batch(silver.encounters, kept_encounters=F.count("*")),
+        _per_batch(silver.encounters("ingestion_date"), kept_encounters=F.count("*")),
         _per_batch(
             silver.code_list.checked(history["conditions"], "is_valid"),
             condition_rows=F.count("*"),

@@ -9,7 +9,7 @@ from chartmill.functions.splits import SPLITS
 from chartmill.operators.ranking import number_rows
 from chartmill.plans.gold import (
     gold_records,
-    having_notes,
+    split_totals,
     with_diagnoses,
     with_note_totals,
     with_patient_age,
@@ -29,16 +29,7 @@ def _count_per_split(suffix: str) -> list[Column]:
 
 def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How Gold's rows, encounters and patients fall into the splits."""
-    per_patient = (
-        gold_records(open_silver(spark, data_dir), with_patient_age, with_note_totals)
-        .groupBy("split", "patient_id")
-        .agg(F.sum("rows").alias("rows"), F.count_distinct("encounter_id").alias("encounters"))
-    )
-    splits = per_patient.groupBy("split").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum("encounters").alias("encounter_count"),
-        F.count("*").alias("patient_count"),
-    )
+    splits = split_totals(open_silver(spark, data_dir))
     at_most_three = F.sort_array(F.collect_list(F.struct(*splits.columns)))
     return (
         splits.agg(at_most_three.alias("splits"), F.sum("row_count").alias("all_rows"))
@@ -54,7 +45,7 @@ def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_patient_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients whose encounters lie in more than one split, and so leak between them."""
     patients = (
-        gold_records(open_silver(spark, data_dir), having_notes)
+        gold_records(open_silver(spark, data_dir), with_note_totals)
         .groupBy("patient_id")
         .agg(*_count_per_split("encounters"))
     )
@@ -67,7 +58,7 @@ def split_patient_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label's encounters per split, marking those that a model never sees in train."""
     records = gold_records(
-        open_silver(spark, data_dir), having_notes, with_diagnoses, with_procedures
+        open_silver(spark, data_dir), with_note_totals, with_diagnoses, with_procedures
     )
     label_sets = F.create_map(*(c for k in LABEL_KINDS for c in (F.lit(k), F.col(f"{k}_labels"))))
     labels = (
@@ -92,18 +83,18 @@ def gold_cohort_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     `rollup_level` adds 4, 2 and 1 for the dimensions left out. Rows are summed per patient before
     the cube multiplies them by eight.
     """
-    records = gold_records(
-        open_silver(spark, data_dir), with_patient_age, with_diagnoses, with_note_totals
-    )
+    steps = (with_patient_age, with_diagnoses, with_note_totals)
+    records = gold_records(open_silver(spark, data_dir), *steps, details=["visit_type"])
     bands = (F.when(F.col("patient_age") >= lowest, band) for lowest, band in AGE_BANDS.items())
     dimensions = ("split", "visit_type", "age_band")
+    rows = F.col("notes") * F.col("copies")
     per_patient = (
         records.withColumn("age_band", F.coalesce(*bands, F.lit("unknown")))
         .groupBy(*dimensions, "patient_id")
         .agg(
-            F.sum("rows").alias("rows"),
-            F.sum("note_chars").alias("note_chars"),
-            F.sum(F.zeroifnull(F.array_size("icd10_labels")) * F.col("rows")).alias("diagnoses"),
+            F.sum(rows).alias("rows"),
+            F.sum(F.col("note_chars") * F.col("copies")).alias("note_chars"),
+            F.sum(F.zeroifnull(F.array_size("icd10_labels")) * rows).alias("diagnoses"),
         )
     )
     cells = per_patient.cube(*dimensions).agg(

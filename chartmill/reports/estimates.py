@@ -111,7 +111,7 @@ def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_note_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of note lengths in Gold, per split and visit type."""
     silver = open_silver(spark, data_dir)
-    records = gold_records(silver, with_patient_age, with_note_lengths)
+    records = gold_records(silver, with_patient_age, with_note_lengths, details=["visit_type"])
     percents = (50, 90, 99)
     estimates = F.percentile_approx("note_chars", [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (

@@ -12,7 +12,7 @@ from chartmill.functions.text import survives_cleaning
 from chartmill.operators.skew import find_hot_keys, repeat_rows, salted_join
 from chartmill.operators.tables import union_all
 from chartmill.plans.dates import RUN_DATE
-from chartmill.plans.gold import gold_records, with_patient_age
+from chartmill.plans.gold import chart_counts, gold_records, with_patient_age
 from chartmill.plans.silver import (
     REQUIRED_FIELDS,
     complete_encounters,
@@ -84,7 +84,7 @@ def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
         ~F.col("in_silver").eqNullSafe(True)
     )
     charts = history["patients"].select(F.col("id").alias("missing_id")).distinct()
-    patients = _mentions(silver.encounters, "encounters", "patient")
+    patients = _mentions(silver.encounters("patient", "ingestion_date"), "encounters", "patient")
     without_patient = patients.join(charts, "missing_id", "left_anti")
     cause = (
         F.when(F.isnull("missing_id"), "no_reference")
@@ -137,9 +137,8 @@ def gold_attrition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     Gold's rows are never made: an encounter has as many as its charts times its usable notes.
     """
     silver = open_silver(spark, data_dir)
-    charts = silver.patients.groupBy(F.col("id").alias("patient_id"))
-    charts = charts.agg(F.count("*").alias("charts"))
-    records = salted_join(gold_records(silver), charts, ["patient_id"], "left", silver.busy_patients)
+    visits, charts = gold_records(silver, details=["organization"]), chart_counts(silver.patients)
+    records = salted_join(visits, charts, ["patient_id"], "left", silver.busy_patients)
     usable = F.count_if(survives_cleaning("note_text"))
     for totals in (
         _per_encounter(silver.tables["notes"], "encounter_id", usable.alias("notes")),

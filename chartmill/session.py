@@ -16,20 +16,23 @@ from chartmill.sources.files import Files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 8
 
+# No result depends on these, so the library also works in a session that lacks them.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One open file per split lets a task write Gold without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def get_session(app_name: str = "chartmill") -> SparkSession:
     """A session for the command line. Master, memory and partition counts come from the cluster."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # One open file per split lets a task write Gold without sorting its rows first.
-        .config("spark.sql.maxConcurrentOutputFileWriters", "4")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -8,9 +8,11 @@ task seeing a whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chartmill.operators.skew import lookup_join
+from chartmill.session import materialize
 from chartmill.sources.schemas import DROP_LINES_SCHEMA
 
 FILE = ("table_name", "drop_date", "file_name")
@@ -52,9 +54,9 @@ def cut_into_chunks(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
     If a block begins inside quotes, its lines up to the closing one join the block in which the
     quotes were opened.
     """
-    lines = lines.withColumn("block", F.floor(F.col("line_no") / block_lines))
+    blocked = lines.withColumn("block", F.floor(F.col("line_no") / block_lines))
     toggles = (
-        lines.where(_toggles_quoting("line_text"))
+        blocked.where(_toggles_quoting("line_text"))
         .groupBy(*FILE, "block")
         .agg(F.count("*").alias("toggles"), F.min("line_no").alias("closing_line"))
     )
@@ -70,51 +72,65 @@ def cut_into_chunks(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
     carried = left_open.select(*FILE, spanned_block.alias("block"), "opening_block", "closing_line")
     continues = F.col("line_no") <= F.col("closing_line")
     chunk = F.when(continues, F.col("opening_block")).otherwise(F.col("block"))
-    return lines.join(carried, [*FILE, "block"], "left").select(
-        *FILE, chunk.alias("chunk"), "line_no", "line_text"
-    )
+    placed = lookup_join(blocked, materialize(carried), [*FILE, "block"], "left")
+    return placed.select(*lines.columns, chunk.alias("chunk"))
 
 
-def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """One row per record: its file, `chunk`, `first_line` and text. Empty lines give none."""
+def _lines_by_record(lines: DataFrame, block_lines: int) -> GroupedData:
+    """The lines grouped by file, `chunk` and their record's `first_line`, in a single shuffle."""
     in_order = Window.partitionBy(*FILE, "chunk").orderBy("line_no")
-    toggle = _toggles_quoting("line_text").cast("int")
-    starts_record = (F.sum(toggle).over(in_order) - toggle) % 2 == 0
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts_record = (F.sum("toggle").over(so_far) - F.col("toggle")) % 2 == 0
     return (
         cut_into_chunks(lines, block_lines)
+        .withColumn("toggle", _toggles_quoting("line_text").cast("int"))
         .withColumn("start", F.when(starts_record, F.col("line_no")))
-        .withColumn("first_line", F.max("start").over(in_order))
+        .withColumn("first_line", F.max("start").over(so_far))
         .groupBy(*FILE, "chunk", "first_line")
-        .agg(F.array_join(parts["line_text"], "\n").alias("record"))
-        .where(F.col("record") != "")
     )
 
 
+def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """One row per record: its file, `chunk`, `first_line` and text. Empty lines give none."""
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    record = F.array_join(parts["line_text"], "\n").alias("record")
+    return _lines_by_record(lines, block_lines).agg(record).where(F.col("record") != "")
+
+
+def count_fields(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """The records of `assemble_records` with their number of `fields`; no text is shuffled.
+
+    In a line that continues a record, quoted and unquoted commas swap their roles.
+    """
+    unquoted = F.regexp_replace("line_text", _QUOTED_TEXT + "?", "")
+    counted = lines.where(F.col("line_text") != "").withColumns(
+        {"commas": _occurrences("line_text", ","), "unquoted": F.regexp_count(unquoted, F.lit(","))}
+    )
+    is_first = F.col("line_no") == F.col("first_line")
+    separators = F.when(is_first, F.col("unquoted")).otherwise(F.col("commas") - F.col("unquoted"))
+    return _lines_by_record(counted, block_lines).agg((F.sum(separators) + 1).alias("fields"))
+
+
 def _first_per_file(rows: DataFrame, position: str, text: str) -> DataFrame:
-    first = F.min(F.struct(F.col(position).alias("header_line"), F.col(text).alias("header")))
+    candidate = F.struct(F.col(position).alias("header_line"), F.col(text).alias("header"))
+    first = F.min(F.when(F.col(text) != "", candidate))
     return rows.groupBy(*FILE).agg(first.alias("first")).select(*FILE, "first.*")
 
 
 def find_headers(lines: DataFrame) -> DataFrame:
-    """The first record of each file that has one, as `header_line` and `header`.
+    """Every file with its first record as `header_line` and `header`, null if it has none.
 
-    That is the first line with any text, which takes no shuffle of the lines. Records are assembled
-    only for files in which this line ends inside quotes.
+    That is the first line with any text, which takes one scan and no shuffle of the lines. Records
+    are assembled only for files in which this line ends inside quotes. The result is stored.
     """
-    first_lines = _first_per_file(lines.where(F.col("line_text") != ""), "line_no", "line_text")
-    unfinished = first_lines.where(_toggles_quoting("header"))
+    first_lines = materialize(_first_per_file(lines, "line_no", "line_text"))
+    is_unfinished = _toggles_quoting("header").eqNullSafe(True)
+    unfinished = first_lines.where(is_unfinished).select(*FILE)
     if unfinished.isEmpty():
         return first_lines
-    records = assemble_records(lines.join(unfinished, list(FILE), "left_semi"))
-    return first_lines.where(~_toggles_quoting("header")).unionByName(
-        _first_per_file(records, "first_line", "record")
-    )
-
-
-def count_fields(record: Column | str) -> Column:
-    """The number of fields in a record."""
-    return _occurrences(F.regexp_replace(record, _QUOTED_TEXT, ""), ",") + 1
+    records = assemble_records(lookup_join(lines, unfinished, FILE, "left_semi"))
+    assembled = _first_per_file(records, "first_line", "record")
+    return materialize(first_lines.where(~is_unfinished).unionByName(assembled))
 
 
 def split_fields(record: Column | str) -> Column:

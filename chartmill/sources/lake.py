@@ -29,6 +29,7 @@ from chartmill.sources.schemas import (
     SOURCE_COLUMNS,
     SOURCE_PATH,
     WRITTEN_AT,
+    bronze_schema,
 )
 
 
@@ -138,8 +139,14 @@ class Lake:
         )
 
     def read_batches(self, table: str) -> DataFrame:
-        """All batches as stored, with every column that any of them has."""
-        return self.spark.read.parquet(self.bronze_folder(table), mergeSchema=True)
+        """All batches as stored, with every column that any of them has.
+
+        A table whose loads have brought no rows so far has its usual columns.
+        """
+        reader = self.spark.read.option("mergeSchema", True)
+        if not self.batch_dates(table):
+            reader = reader.schema(bronze_schema(table))
+        return reader.parquet(self.bronze_folder(table))
 
     def read_history(self, table: str) -> DataFrame:
         """All batches, conformed for the Silver job and the reports."""

@@ -70,6 +70,12 @@ def text_schema(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def bronze_schema(table: str) -> StructType:
+    """A table's usual columns, followed by the lineage as Bronze stores it."""
+    columns = text_schema(*SOURCE_COLUMNS.get(table, ())).add(WRITTEN_AT, TimestampType())
+    return columns.add(SOURCE_PATH, StringType()).add("ingestion_date", DateType())
+
+
 def history_schema(export: str) -> StructType:
     """An export's columns, followed by its batch's date and time of writing."""
     columns = text_schema(*SOURCE_COLUMNS[export])

@@ -11,7 +11,7 @@ from chartmill.operators.code_list import CodeList
 from chartmill.operators.tables import union_all
 from chartmill.plans.gold import build_gold
 from chartmill.plans.incremental import narrow_to, touched_encounters
-from chartmill.plans.silver import Silver, complete_encounters, current_encounters, usable_notes
+from chartmill.plans.silver import Silver, complete_encounters, current_values, usable_notes
 from chartmill.sources.tables import Tables
 from chartmill.streaming.runner import StreamRun
 from chartmill.streaming.upserts import UpsertTable
@@ -20,9 +20,8 @@ from chartmill.streaming.upserts import UpsertTable
 class _ArrivedSilver(Silver):
     """Rows that were validated and cleaned on arrival, among which encounters still have versions."""
 
-    @property
-    def encounters(self) -> DataFrame:
-        return current_encounters(self.tables["encounters"])
+    def encounters(self, *names: str) -> DataFrame:
+        return current_values(self.tables["encounters"], *names)
 
 
 def keep_gold_current(
@@ -61,8 +60,9 @@ def keep_gold_current(
                 lambda name: source.where(F.col("export") == name).select(*refined[name].columns)
             )
 
-        history = exports(stored)
-        touched = touched_encounters(history, exports(stored.where(F.col("portion") == portion)))
+        history, new = exports(stored), exports(stored.where(F.col("portion") == portion))
+        # Outdated versions count too. Rebuilding a few more is cheaper than shuffling them all.
+        touched = touched_encounters(history["encounters"], new)
         gold = build_gold(_ArrivedSilver(narrow_to(history, touched)), ratios)
         UpsertTable(spark, gold_folder, ["encounter_id"]).upsert(gold, portion)
 

@@ -13,13 +13,15 @@ from chartmill.sources.lake import Lake, conform
 from chartmill.sources.schemas import history_schema
 from chartmill.streaming.upserts import UpsertTable
 
-# No export is ever too late, so most state is kept for good. It belongs on disk, not on the heap.
-STATE_ON_DISK = {
+STREAM_DEFAULTS = {
+    # No export is ever too late, so most state is kept for good. It belongs on disk, off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No job here has output that waits for a watermark, so state can expire with the next portion.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -69,7 +71,7 @@ class StreamRun:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query, which takes a copy of the session's settings as it does."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _defaults(spark, STATE_ON_DISK):
+        with _defaults(spark, STREAM_DEFAULTS):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def append(self, rows: DataFrame, folder: str, *partition_by: str) -> StreamingQuery:

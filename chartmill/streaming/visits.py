@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,7 @@ from chartmill.streaming.dedup import first_arrivals
 from chartmill.streaming.runner import StreamRun
 
 WEEKLY_KEY = ("week_start", "encounter_class")
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def count_weekly_visits(encounters: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
@@ -82,12 +85,16 @@ def match_notes(
             on.append(f"{side}_slice")
             sides[side] = hot.scatter(sides[side], on[:1], on[-1])
             sides[other] = hot.replicate(sides[other], on[:1], on[-1])
-    written, reach = F.col("encounter_ingested_at"), F.expr(f"INTERVAL {within_hours:d} HOURS")
+    written, noted = F.col("encounter_ingested_at"), F.col("note_ingested_at")
+    # Only an interval lets Spark expire state, but it is added in local days, which daylight saving
+    # stretches. So it gets some slack, and the exact distance decides.
+    reach = F.lit(dt.timedelta(hours=within_hours, days=1))
+    hours_apart = F.abs(F.unix_micros(noted) - F.unix_micros(written)) / MICROS_PER_HOUR
     pairs = (
         sides["encounters"]
         .withWatermark("encounter_ingested_at", lateness)
         .join(sides["notes"].withWatermark("note_ingested_at", lateness), on)
-        .where(F.col("note_ingested_at").between(written - reach, written + reach))
-        .select("encounter_id", "patient_id", "clinical_note", written, "note_ingested_at")
+        .where(noted.between(written - reach, written + reach) & (hours_apart <= within_hours))
+        .select("encounter_id", "patient_id", "clinical_note", written, noted)
     )
     return run.part("pairs").append(pairs, folder)

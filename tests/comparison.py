@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -62,3 +64,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result, expected.fetchall())
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
