@@ -55,7 +55,9 @@ def top_diagnoses_by_organization(spark: SparkSession, data_dir: str, top: int =
     )
 
 
-def diagnosis_pairs(spark: SparkSession, data_dir: str, min_count: int = MIN_ENCOUNTERS) -> DataFrame:
+def diagnosis_pairs(
+    spark: SparkSession, data_dir: str, min_count: int = MIN_ENCOUNTERS
+) -> DataFrame:
     """The diagnoses recorded together at an encounter; a lift above 1 is more often than chance."""
     baskets = materialize(_diagnosis_baskets(open_silver(spark, data_dir), min_count))
     pairs = co_occurrences(baskets, "items", "items", min_count)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chartmill.functions.parsing import DAYS_PER_YEAR, parse_date
 from chartmill.functions.text import plain_label
 from chartmill.operators.graphs import connected_components
-from chartmill.operators.skew import HotKeys, find_hot_keys, salted_join
+from chartmill.operators.skew import HotKeys, KeySet, find_hot_keys, salted_join
 from chartmill.operators.tables import union_all
 from chartmill.plans.gold import gold_records, with_canonical_diagnoses
 from chartmill.plans.silver import Silver, complete_encounters, open_silver
@@ -149,19 +149,15 @@ def patient_identity_groups(spark: SparkSession, data_dir: str, max_links: int =
     )
     link_counts = links.groupBy("patient").agg(F.count("*").alias("links"))
     too_linked = union_all([link_counts, shared]).where(F.col("links") > max_links)
-    placeholders = materialize(too_linked.select("patient").distinct())
-    between_people = links.join(placeholders, "patient", "left_anti").join(
-        placeholders.toDF("other"), "other", "left_anti"
-    )
+    placeholders = KeySet(materialize(too_linked.select("patient").distinct()))
+    between_people = placeholders.outside(placeholders.outside(links, "patient"), "other")
     groups = connected_components(between_people).withColumnRenamed("node", "patient")
     return (
-        encounters.select("patient")
-        .distinct()
-        .join(placeholders.withColumn("is_placeholder", F.lit(True)), "patient", "left")
+        placeholders.mark(encounters.select("patient").distinct(), "patient", "is_placeholder")
         .join(groups, "patient", "left")
         .select(
             "patient",
-            F.isnotnull("is_placeholder").alias("is_placeholder"),
+            "is_placeholder",
             F.coalesce("component", "patient").alias("group_id"),
             F.coalesce("size", F.lit(1)).alias("group_size"),
         )

@@ -13,7 +13,8 @@ baskets AS (SELECT count(DISTINCT id) AS n FROM members)
 
 TOP_DIAGNOSES_BY_ORGANIZATION_SQL = f"""{MEMBERS}
 SELECT organization,
-       (row_number() OVER (PARTITION BY organization ORDER BY count(*) DESC, code))::INT AS code_rank,
+       (row_number() OVER (PARTITION BY organization ORDER BY count(*) DESC, code))::INT
+           AS code_rank,
        code AS canonical_code,
        (SELECT min(description) FROM diagnosis_codes d WHERE d.code = m.code) AS description,
        count(*) AS encounter_count, count(DISTINCT patient) AS patient_count
@@ -23,7 +24,8 @@ FROM members m GROUP BY organization, code QUALIFY code_rank <= 10
 DIAGNOSIS_PAIRS_SQL = f"""{MEMBERS},
 pairs AS (
     SELECT a.code AS code_a, b.code AS code_b, count(*) AS pair_count
-    FROM members a JOIN members b ON a.id = b.id AND a.code < b.code GROUP BY ALL HAVING count(*) >= 5)
+    FROM members a JOIN members b ON a.id = b.id AND a.code < b.code
+    GROUP BY ALL HAVING count(*) >= 5)
 SELECT pairs.*, a.n AS count_a, b.n AS count_b,
        pair_count * (SELECT n FROM baskets) / (a.n * b.n) AS lift
 FROM pairs JOIN code_counts a ON a.code = code_a JOIN code_counts b ON b.code = code_b
@@ -36,7 +38,8 @@ pairs AS (
     SELECT m.code AS diagnosis_code, d.code AS procedure_code, count(*) AS pair_count
     FROM members m JOIN done d USING (id) GROUP BY ALL HAVING count(*) >= 5)
 SELECT pairs.*, a.n AS diagnosis_count, b.n AS procedure_count, pair_count / a.n AS confidence
-FROM pairs JOIN code_counts a ON a.code = diagnosis_code JOIN done_counts b ON b.code = procedure_code
+FROM pairs JOIN code_counts a ON a.code = diagnosis_code
+JOIN done_counts b ON b.code = procedure_code
 """
 
 FREQUENT_DIAGNOSIS_SETS_SQL = f"""{MEMBERS},
@@ -54,15 +57,16 @@ FROM occurrences WHERE len(codes) > 1 GROUP BY codes
 PATIENT_PROBLEM_LIST_SQL = f"""{LAYERS}
 SELECT patient, canonical_code, min(onset) AS first_onset, max(onset) AS last_onset,
        count(DISTINCT encounter) AS encounter_count,
-       (row_number() OVER (PARTITION BY patient ORDER BY min(onset) NULLS LAST, canonical_code))::INT
-           AS problem_no
+       (row_number() OVER (
+           PARTITION BY patient ORDER BY min(onset) NULLS LAST, canonical_code))::INT AS problem_no
 FROM (SELECT *, {as_date("onset_date")} AS onset FROM diagnoses)
 WHERE patient IS NOT NULL GROUP BY patient, canonical_code
 """
 
 PATIENT_VISIT_HISTORY_SQL = f"""{MEMBERS},
 dated AS (
-    SELECT id, patient, {as_date("start_time")} AS visit_date FROM visits WHERE visit_date IS NOT NULL),
+    SELECT id, patient, {as_date("start_time")} AS visit_date
+    FROM visits WHERE visit_date IS NOT NULL),
 visit_days AS (SELECT DISTINCT patient, visit_date FROM dated),
 past AS (
     SELECT d.patient, d.visit_date, count(DISTINCT e.id) AS prior_visits,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from chartmill.functions.splits import DEFAULT_RATIOS, SplitRatios
 from chartmill.plans.bronze import run_bronze
+from chartmill.plans.drop_zone import run_bronze_by_header
 from chartmill.plans.gold import DEFAULT_SEED, run_gold
 from chartmill.plans.incremental import run_gold_refresh
 from chartmill.plans.silver import run_silver
@@ -40,12 +41,14 @@ OPTIONS = {
     "--since": {"type": dt.date.fromisoformat, "required": True, "help": "the stored version"},
     "--code-list": {"help": "CSV of valid codes; default: <lake>/code-lists/diagnosis_codes.csv"},
     "--csv": {"choices": DIALECTS, "default": "lines", "help": "whether records may span lines"},
+    "--by-header": {"action": "store_true", "help": "match each file's columns by name"},
     "--train-ratio": {"type": float, "default": DEFAULT_RATIOS.train},
     "--val-ratio": {"type": float, "default": DEFAULT_RATIOS.val},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "only logged with the run"},
     "--one-per-encounter": {"action": "store_true", "help": "merge repeated charts and notes"},
     "--from-start": {"action": "store_true", "help": "do not resume an unfinished attempt"},
     "--stage": {"default": "dev", "help": "the last part of the database names"},
+    "--interval": {"help": 'keep running, with a portion every "1 minute" or so'},
     "--data": {"required": True, "help": "a lake, or a folder of Parquet tables"},
     "--output": {"help": "a new folder for the result as Parquet; default: show the first rows"},
     "job": {"choices": LIVE_JOBS},
@@ -99,6 +102,8 @@ def _workflow(args: argparse.Namespace) -> object:
 
 def _bronze(args: argparse.Namespace) -> object:
     """Land the whole drop zone as one date's batch."""
+    if args.by_header:
+        return run_bronze_by_header(_source(args), _lake(args), args.batch_date)
     return run_bronze(_source(args), _lake(args), args.batch_date, dialect=DIALECTS[args.csv])
 
 
@@ -138,7 +143,7 @@ def _catalog(args: argparse.Namespace) -> object:
 
 def _stream(args: argparse.Namespace) -> object:
     """Bring a live table up to date with the Bronze files that it has not seen."""
-    return run_live_job(_lake(args), args.job)
+    return run_live_job(_lake(args), args.job, args.interval)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -162,14 +167,17 @@ def _list(args: argparse.Namespace) -> None:
 _RATIOS = "--train-ratio --val-ratio"
 
 COMMANDS = {
-    "workflow": (_workflow, f"--lake --date --source --code-list --csv {_RATIOS} --seed --from-start"),
-    "bronze": (_bronze, "--lake --batch-date --source --csv"),
+    "workflow": (
+        _workflow,
+        f"--lake --date --source --code-list --csv {_RATIOS} --seed --from-start",
+    ),
+    "bronze": (_bronze, "--lake --batch-date --source --csv --by-header"),
     "land-new": (_land_new, "--lake --batch-date --source --csv"),
     "silver": (_silver, "--lake --date --source --code-list --csv"),
     "gold": (_gold, f"--lake --date --source {_RATIOS} --seed --one-per-encounter"),
     "refresh": (_refresh, f"--lake --date --since {_RATIOS}"),
     "catalog": (_catalog, "--lake --stage"),
-    "stream": (_stream, "job --lake"),
+    "stream": (_stream, "job --lake --interval"),
     "query": (_query, "name --data --output"),
     "list": (_list, ""),
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartmill.operators.skew import lookup_join
@@ -43,7 +43,7 @@ def note_terms(note: Column | str) -> Column:
 
     def terms_of(words: Column) -> Column:
         singles = F.transform(words, lambda word: F.xxhash64(words[0], word))
-        pairs = F.transform(words, lambda word, at: F.xxhash64(words[0], F.get(words, at - 1), word))
+        pairs = F.transform(words, lambda word, i: F.xxhash64(words[0], F.get(words, i - 1), word))
         return F.concat(singles, pairs)
 
     sentences = F.transform(F.split(note, r"[.!?] "), words_of)
@@ -55,6 +55,14 @@ def _each_term(rows: DataFrame) -> DataFrame:
     return rows.withColumn("term", F.explode(terms)).drop("terms")
 
 
+def _fire(rows: DataFrame, rules: DataFrame, *by: str) -> GroupedData:
+    """The rules whose term each row has, grouped by row. A row without any keeps a null rule."""
+    marked = rules.withColumn("_fired", F.lit(True))
+    matches = lookup_join(_each_term(rows), marked, ["term"], "left")
+    fired = matches.where(F.col("_fired") | (F.col("term") == ANY_ROW))
+    return fired.groupBy(*rows.drop("terms").columns, *by)
+
+
 def _cautious_share(hits: Column, trials: Column) -> Column:
     """Wilson's lower bound, so that a term seen twice does not outrank a well-tried one."""
     z_squared = CONFIDENCE_Z**2
@@ -82,7 +90,7 @@ class DecisionList:
         counts = counts.groupBy("term", "label").count()
         is_base_rate = F.col("term") == ANY_ROW
         rows_with_term = F.max("count").over(Window.partitionBy("term"))
-        strongest = Window.partitionBy("label").orderBy(is_base_rate.desc(), F.desc("score"), "term")
+        strongest = Window.partitionBy("label").orderBy(~is_base_rate, F.desc("score"), "term")
         rules = (
             counts.where(is_base_rate | (F.col("count") >= MIN_RULE_ROWS))
             .withColumn("score", _cautious_share(F.col("count"), rows_with_term))
@@ -112,21 +120,19 @@ class DecisionList:
 
     def scores(self, rows: DataFrame) -> DataFrame:
         """One row per input row and `label`, with its `score` between 0 and 1."""
-        fired = lookup_join(_each_term(rows), self.rules, ["term"])
-        return fired.groupBy(*rows.drop("terms").columns, "label").agg(F.max("score").alias("score"))
+        fired = _fire(rows, self.rules, "label")
+        return fired.agg(F.max("score").alias("score")).dropna(subset="label")
 
     def predict_labels(self, rows: DataFrame) -> DataFrame:
         """Each row with the labels that reach the threshold, ascending, as `predicted`."""
         decisive = self.rules.where(F.col("score") >= self.threshold)
-        fired = lookup_join(_each_term(rows), decisive, ["term"], "left")
-        return fired.groupBy(*rows.drop("terms").columns).agg(sorted_set("label").alias("predicted"))
+        return _fire(rows, decisive).agg(sorted_set("label").alias("predicted"))
 
     def predict_best(self, rows: DataFrame) -> DataFrame:
         """Each row with its best label as `predicted`; null only if the model knows no label."""
         best = F.max(F.struct("score", "label")).alias("best")
-        fired = lookup_join(_each_term(rows), self.rules.groupBy("term").agg(best), ["term"], "left")
-        predicted = F.max("best")["label"].alias("predicted")
-        return fired.groupBy(*rows.drop("terms").columns).agg(predicted)
+        fired = _fire(rows, self.rules.groupBy("term").agg(best))
+        return fired.agg(F.max("best")["label"].alias("predicted"))
 
     def save(self, folder: str) -> None:
         """Store the model in a folder that holds none yet."""
@@ -140,4 +146,5 @@ class DecisionList:
         settings = Files(spark).read_status(f"{folder}/model.json")
         if not settings:
             raise FileNotFoundError(f"no finished model in {folder}")
-        return cls(spark.read.schema(RULES_SCHEMA).parquet(f"{folder}/rules"), settings["threshold"])
+        rules = spark.read.schema(RULES_SCHEMA).parquet(f"{folder}/rules")
+        return cls(rules, settings["threshold"])

@@ -1,4 +1,4 @@
-"""Following links to any depth, in a number of passes that grows with the logarithm of the depth."""
+"""Following links to any depth, in a logarithmic number of passes."""
 
 from __future__ import annotations
 

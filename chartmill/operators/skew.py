@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from chartmill.functions.rows import column
 from chartmill.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
+# A key is hot if it alone has this share of the rows that an average task gets.
+HOT_SHARE_OF_TASK = 0.25
+
 # Keys beyond the largest 4096 hold under 1/4096 of the rows each and are joined unsalted.
 MAX_HOT_KEYS = 4096
 
@@ -59,14 +62,17 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, *on: str) -> HotKeys:
-    """Count rows per key, reading only the key columns and shuffling only their hashes."""
-    limit = HOT_KEY_ROWS.get(rows.sparkSession)
+    """The keys that would make up a notable part of a task's rows on their own.
+
+    Only the key columns are read, and only their hashes are shuffled.
+    """
+    min_rows = HOT_KEY_ROWS.get(rows.sparkSession)
     tasks = SHUFFLE_PARTITIONS.get(rows.sparkSession)
-    sizes = rows.groupBy(F.xxhash64(*on)).count().where(F.col("count") > limit)
-    largest = sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return HotKeys(
-        {key: SLICES_PER_TASK * min(tasks, math.ceil(size / limit)) for key, size in largest}
-    )
+    sizes = rows.rollup(F.xxhash64(*on)).count().where(F.col("count") > min_rows)
+    largest = dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    limit = max(min_rows, HOT_SHARE_OF_TASK * largest.pop(None, 0) / tasks)
+    needed = {key: math.ceil(size / limit) for key, size in largest.items() if size > limit}
+    return HotKeys({key: SLICES_PER_TASK * min(tasks, count) for key, count in needed.items()})
 
 
 def salted_join(

@@ -17,6 +17,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
+def use_all_cores(stored: DataFrame) -> DataFrame:
+    """Deal out stored rows that would leave most cores idle, ahead of costly work on each row.
+
+    Rows in enough partitions, as those of any large table are, are not shuffled.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if 2 * stored.rdd.getNumPartitions() <= cores else stored
+
+
 def require_fields(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Keep the rows in which none of the named columns is null."""
     return rows.where(all_present(names))
@@ -51,7 +60,9 @@ def assign_split(rows: DataFrame, key: str, ratios: SplitRatios = DEFAULT_RATIOS
     return bucketed.withColumn("split", split_of_bucket(F.col("hash_bucket"), ratios))
 
 
-def counts_table(spark: SparkSession, counts: Mapping[str, int], name: str, value: str) -> DataFrame:
+def counts_table(
+    spark: SparkSession, counts: Mapping[str, int | None], name: str, value: str
+) -> DataFrame:
     """The counts that a job reported, as a table of two columns."""
     names, values = F.lit(list(counts)), F.lit(list(counts.values())).cast("array<bigint>")
     entries = F.explode(F.map_from_arrays(names, values)).alias(name, value)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +13,8 @@ from chartmill.functions.rows import column
 from chartmill.operators.skew import lookup_join
 from chartmill.operators.tables import sorted_set, union_all
 from chartmill.plans.bronze import with_lineage
-from chartmill.session import in_parallel, scratch_folder
+from chartmill.plans.dates import today
+from chartmill.session import in_parallel, materialize, scratch_folder
 from chartmill.sources.csv_lines import (
     FILE,
     assemble_records,
@@ -24,7 +25,7 @@ from chartmill.sources.csv_lines import (
 )
 from chartmill.sources.lake import Lake
 from chartmill.sources.schemas import LINEAGE_COLUMNS, REQUIRED_HEADERS
-from chartmill.sources.tables import open_tables
+from chartmill.sources.tables import lake_tables, open_tables
 
 BATCH = ("table_name", "drop_date")
 
@@ -111,12 +112,12 @@ def log_schema_changes(lines: DataFrame) -> DataFrame:
     )
 
 
-def land_by_header(lines: DataFrame, lake: Lake, source_path: str) -> dict[str, list[dt.date]]:
+def land_by_header(lines: DataFrame, lake: Lake, source_path: str) -> dict[str, dict[dt.date, int]]:
     """Land each table and date as a Bronze batch, matching every file's fields by its own header.
 
     A batch gets exactly the columns that its files name. Records are parsed once, into scratch
     space partitioned by batch, so that each batch's write reads only its own. Only the list of
-    batches and their column names is collected. Returns the dates landed per table.
+    batches and their column names is collected. Returns the rows written per table and date.
     """
     spark = lines.sparkSession
     headers = file_headers(lines)
@@ -146,14 +147,26 @@ def land_by_header(lines: DataFrame, lake: Lake, source_path: str) -> dict[str,
         rows = records.where(F.col("batch") == batch).select(*values)
         return lake.write_batch(table, with_lineage(rows, source_path), day)
 
-    in_parallel(spark, land, found)
-    dates: dict[str, list[dt.date]] = {}
-    for table, day, *_ in sorted(found.values()):
-        dates.setdefault(table, []).append(day)
-    return dates
+    counts: dict[str, dict[dt.date, int]] = {}
+    for batch, rows in in_parallel(spark, land, found).items():
+        counts.setdefault(found[batch].table_name, {})[found[batch].drop_date] = rows
+    return counts
 
 
-def column_fill(lake: Lake, table: str, dates: Sequence[dt.date]) -> DataFrame:
+def run_bronze_by_header(
+    source: Lake, destination: Lake, ingestion_date: dt.date | None = None
+) -> dict[str, int]:
+    """`run_bronze` for a drop zone whose files differ in their columns, or are huge and multi-line.
+
+    It costs a shuffle of the text, which the plain job avoids.
+    """
+    day = ingestion_date or today()
+    lines = lake_tables(source)["drop_lines"].withColumn("drop_date", F.lit(day))
+    counts = land_by_header(materialize(lines), destination, f"{source.root}/drop-zone/")
+    return {table: rows[day] for table, rows in sorted(counts.items())}
+
+
+def column_fill(lake: Lake, table: str, dates: Iterable[dt.date]) -> DataFrame:
     """Per batch date and column of the combined Bronze table: the rows and the non-null values."""
     stored = lake.read_batches(table)
     names = [name for name in stored.columns if name not in LINEAGE_COLUMNS]
@@ -161,7 +174,8 @@ def column_fill(lake: Lake, table: str, dates: Sequence[dt.date]) -> DataFrame:
         F.count("*").alias("rows"),
         F.array(*(F.count(column(name)) for name in names)).cast("array<long>").alias("filled"),
     )
-    days = lake.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(dates))).alias("drop_date"))
+    each_date = F.explode(F.lit(list(dates))).alias("drop_date")
+    days = lake.spark.range(1, numPartitions=1).select(each_date)
     each_name = F.posexplode(F.lit(names).cast("array<string>")).alias("at", "column_name")
     return (
         days.join(counts, "drop_date", "left")
@@ -187,7 +201,7 @@ def schema_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evolving_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land batches whose columns differ, read them as one table and count what each column holds."""
+    """Land batches whose columns differ, read them as one table and count each column's values."""
     lake = Lake.temporary(spark)
     dates = land_by_header(open_tables(spark, data_dir)["drop_lines"], lake, data_dir)
     if not dates:

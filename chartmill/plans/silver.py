@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +80,7 @@ class Silver:
 
     def measure_all(self) -> None:
         """Take every measurement now and side by side, for a job that will need them all."""
-        in_parallel(self.patients.sparkSession, lambda name: getattr(self, name), self._MEASUREMENTS)
+        in_parallel(self.patients.sparkSession, partial(getattr, self), self._MEASUREMENTS)
 
     def encounters(self, *names: str) -> DataFrame:
         """The named columns of the current encounters."""
@@ -243,7 +243,7 @@ def silver_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per chart, with its number of exports and whether their birth dates differ."""
+    """One current row per chart, with its export count and whether birth dates conflict."""
     conflict = ~F.min("birthdate").eqNullSafe(F.max("birthdate"))
     return current_patients(
         open_tables(spark, data_dir)["patients"],
@@ -253,7 +253,7 @@ def latest_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_typed_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver encounters with real timestamps and amounts, naming the values that did not convert."""
+    """Silver encounters with real timestamps and amounts, naming the values that failed."""
     typed = silver_encounters(spark, data_dir).withColumns(
         {
             "start_ts": parse_instant("start_time"),

@@ -84,6 +84,14 @@ def layers_where(condition: str) -> str:
 
 LAYERS = layers()
 
+SILVER_SIZES = """
+SELECT 'encounters' AS table_name, count(*) AS row_count FROM visits
+UNION ALL SELECT 'conditions', count(*) FROM diagnoses
+UNION ALL SELECT 'procedures', count(*) FROM procedures
+UNION ALL SELECT 'patients', count(*) FROM patients
+UNION ALL SELECT 'notes', count(*) FROM clean
+"""
+
 SILVER_ENCOUNTERS_SQL = f"{LAYERS} SELECT * FROM visits"
 SILVER_CONDITIONS_SQL = f"{LAYERS} SELECT * EXCLUDE (canonical_code) FROM diagnoses"
 SILVER_NOTES_SQL = f"{LAYERS} SELECT * FROM clean"
@@ -148,7 +156,8 @@ FROM gold
 ENCOUNTER_VERSION_HISTORY_SQL = f"""{LAYERS},
 writes AS (
     SELECT *, [{ENCOUNTER_VALUES}] AS content FROM complete
-    QUALIFY row_number() OVER (PARTITION BY id, ingested_at ORDER BY {newest_first("encounters")}) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY id, ingested_at ORDER BY {newest_first("encounters")}) = 1),
 starts AS (
     SELECT * FROM writes
     QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY id ORDER BY ingested_at)),
@@ -179,13 +188,15 @@ FROM changes
 """
 
 _ROWS_PER_ENCOUNTER = """
-SELECT encounter_id, any_value(split) AS split, count(*) AS n, list_sort(list(DISTINCT gold)) AS content,
+SELECT encounter_id, any_value(split) AS split, count(*) AS n,
+       list_sort(list(DISTINCT gold)) AS content,
        coalesce(any_value(icd10_labels), []) AS icd10, coalesce(any_value(cpt_labels), []) AS cpt
 FROM gold GROUP BY 1
 """
 
 GOLD_VERSION_DIFF_SQL = f"""
-WITH a AS ({layers_where(WRITTEN_EARLIER)} {_ROWS_PER_ENCOUNTER}), b AS ({LAYERS} {_ROWS_PER_ENCOUNTER})
+WITH a AS ({layers_where(WRITTEN_EARLIER)} {_ROWS_PER_ENCOUNTER}),
+b AS ({LAYERS} {_ROWS_PER_ENCOUNTER})
 SELECT encounter_id, a.split AS split_before, b.split AS split_after,
        coalesce(a.n, 0) AS rows_before, coalesce(b.n, 0) AS rows_after,
        CASE WHEN a.n IS NULL THEN 'added' WHEN a.content IS NOT DISTINCT FROM b.content THEN 'same'
@@ -214,15 +225,18 @@ FILE = "table_name, drop_date, file_name"
 CSV_RECORDS = f"""
 WITH quoting AS (
     SELECT *, coalesce(sum(len(line_text) - len(replace(line_text, '"', ''))) OVER (
-        PARTITION BY {FILE} ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS quotes
+        PARTITION BY {FILE} ORDER BY line_no
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS quotes
     FROM drop_lines),
 numbered AS (
-    SELECT *, {count_where("quotes % 2 = 0")} OVER (PARTITION BY {FILE} ORDER BY line_no) AS n FROM quoting),
+    SELECT *, {count_where("quotes % 2 = 0")} OVER (PARTITION BY {FILE} ORDER BY line_no) AS n
+    FROM quoting),
 texts AS (
     SELECT {FILE}, n, string_agg(line_text, chr(10) ORDER BY line_no) AS record
     FROM numbered GROUP BY ALL HAVING record <> ''),
 parsed AS (
-    SELECT {FILE}, {fields_of("record")} AS fields, n = min(n) OVER (PARTITION BY {FILE}) AS is_header
+    SELECT {FILE}, {fields_of("record")} AS fields,
+           n = min(n) OVER (PARTITION BY {FILE}) AS is_header
     FROM texts),
 records AS (SELECT * FROM parsed WHERE NOT is_header),
 headers AS (
@@ -230,7 +244,8 @@ headers AS (
     FROM (SELECT DISTINCT {FILE} FROM drop_lines)
     LEFT JOIN (SELECT * FROM parsed WHERE is_header) USING ({FILE})),
 batch_columns AS (
-    SELECT DISTINCT * FROM (SELECT table_name, drop_date, unnest(header) AS column_name FROM headers)
+    SELECT DISTINCT *
+    FROM (SELECT table_name, drop_date, unnest(header) AS column_name FROM headers)
     WHERE column_name <> ''),
 grid AS (
     SELECT * FROM (SELECT DISTINCT table_name, drop_date FROM headers)
@@ -255,14 +270,17 @@ FROM headers LEFT JOIN records USING ({FILE}) GROUP BY {FILE}, header
 
 SCHEMA_CHANGE_LOG_SQL = f"""{CSV_RECORDS},
 presence AS (
-    SELECT *, (table_name, drop_date, column_name) IN (SELECT * FROM batch_columns) AS present FROM grid),
+    SELECT *, (table_name, drop_date, column_name) IN (SELECT * FROM batch_columns) AS present
+    FROM grid),
 states AS (
     SELECT *, lag(present, 1, false) OVER in_time AS was_present,
            {count_where("present")} OVER in_time AS times
     FROM presence WINDOW in_time AS (PARTITION BY table_name, column_name ORDER BY drop_date))
 SELECT table_name, drop_date, column_name,
-       CASE WHEN NOT present THEN 'removed' WHEN times = 1 THEN 'added' ELSE 'restored' END AS change_type,
-       ({count_where("times > 0")} OVER (PARTITION BY table_name, drop_date))::INT AS catalog_columns
+       CASE WHEN NOT present THEN 'removed' WHEN times = 1 THEN 'added'
+            ELSE 'restored' END AS change_type,
+       ({count_where("times > 0")} OVER (PARTITION BY table_name, drop_date))::INT
+           AS catalog_columns
 FROM states QUALIFY present <> was_present
 """
 
@@ -289,7 +307,10 @@ SELECT (SELECT count(*) FROM complete) - (SELECT count(*) FROM visits) AS duplic
 """
 
 CANONICAL_CONDITION_CODES_SQL = f"{LAYERS} SELECT encounter, code, canonical_code FROM checked"
-CONDITIONS_LISTED_VERBATIM_SQL = "SELECT * FROM raw_conditions SEMI JOIN diagnosis_codes USING (code)"
+
+CONDITIONS_LISTED_VERBATIM_SQL = """
+SELECT * FROM raw_conditions SEMI JOIN diagnosis_codes USING (code)
+"""
 
 LISTED_CODE_USAGE_SQL = f"""{LAYERS}
 SELECT l.code, count(canonical_code) AS row_count
@@ -297,7 +318,9 @@ FROM (SELECT DISTINCT code FROM diagnosis_codes WHERE code IS NOT NULL) l
 LEFT JOIN diagnoses ON canonical_code = l.code GROUP BY 1
 """
 
-INVALID_CODE_COUNT_SQL = f"{LAYERS} SELECT count(*) AS invalid_codes FROM checked WHERE NOT is_valid"
+INVALID_CODE_COUNT_SQL = f"""{LAYERS}
+SELECT count(*) AS invalid_codes FROM checked WHERE NOT is_valid
+"""
 
 _FOLDED = stripped("lower(note_text)")
 FOLDED_NOTES_SQL = f"SELECT encounter_id, {_FOLDED} AS note_text FROM raw_notes"
@@ -343,3 +366,11 @@ ROWS_PER_TABLE_SQL = f"""{LAYERS}
 SELECT 'gold' AS table_name, count(*) AS row_count FROM gold
 UNION ALL {each_export("SELECT '{table}', count(*) FROM {table}")}
 """
+
+STORED_SNAPSHOT_SIZES_SQL = f"{LAYERS} {SILVER_SIZES}"
+STORED_SPLIT_SIZES_SQL = ROWS_PER_SPLIT_SQL
+EARLIER_SNAPSHOT_ENCOUNTERS_SQL = f"{layers_where(WRITTEN_EARLIER)} SELECT * FROM visits"
+
+UNREFINED_SILVER_ROWS_SQL = """
+SELECT * FROM raw_patients UNION ALL BY NAME SELECT * FROM raw_procedures
+"""

@@ -1,4 +1,4 @@
-"""Single steps of the three jobs as queries, to look at an intermediate result when output is off."""
+"""Single steps of the three jobs as queries, to inspect an intermediate result."""
 
 from __future__ import annotations
 
@@ -12,16 +12,27 @@ from chartmill.functions.rows import all_present
 from chartmill.functions.splits import DEFAULT_RATIOS, SplitRatios, hash_bucket
 from chartmill.functions.text import fold_text, squash_white_space, strip_boilerplate
 from chartmill.operators.code_list import with_canonical_code
-from chartmill.operators.tables import require_text, union_all
+from chartmill.operators.tables import counts_table, require_text, union_all
 from chartmill.plans import gold
 from chartmill.plans.bronze import with_lineage
-from chartmill.plans.dates import RUN_DATE
-from chartmill.plans.silver import REQUIRED_FIELDS, complete_encounters, open_silver
+from chartmill.plans.dates import EARLIER_RUN_DATE, RUN_DATE
+from chartmill.plans.silver import (
+    REQUIRED_FIELDS,
+    complete_encounters,
+    open_silver,
+    publish_snapshot,
+    read_snapshot,
+)
+from chartmill.plans.versions import store_two_snapshots, version_sizes
+from chartmill.session import in_parallel
+from chartmill.sources.lake import Lake
 from chartmill.sources.schemas import EXPORTS, SOURCE_COLUMNS
-from chartmill.sources.tables import open_tables
+from chartmill.sources.tables import Tables, open_tables
 
 
-def encounters_with_lineage(spark: SparkSession, data_dir: str, day: dt.date = RUN_DATE) -> DataFrame:
+def encounters_with_lineage(
+    spark: SparkSession, data_dir: str, day: dt.date = RUN_DATE
+) -> DataFrame:
     """The encounter rows as Bronze would stamp them at the start of a day."""
     rows = open_tables(spark, data_dir)["encounters"].select(*SOURCE_COLUMNS["encounters"])
     written_at = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
@@ -47,7 +58,8 @@ def duplicate_encounter_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_condition_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each condition's code next to the form in which it is looked up."""
-    return with_canonical_code(open_tables(spark, data_dir)["conditions"].select("encounter", "code"))
+    conditions = open_tables(spark, data_dir)["conditions"]
+    return with_canonical_code(conditions.select("encounter", "code"))
 
 
 def conditions_listed_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +161,9 @@ def encounter_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return encounters.select("id", hash_bucket("id").alias("hash_bucket"))
 
 
-def bucket_sizes(spark: SparkSession, data_dir: str, ratios: SplitRatios = DEFAULT_RATIOS) -> DataFrame:
+def bucket_sizes(
+    spark: SparkSession, data_dir: str, ratios: SplitRatios = DEFAULT_RATIOS
+) -> DataFrame:
     """Each hash bucket's split and its number of Silver encounters."""
     records = gold.gold_records(open_silver(spark, data_dir), ratios=ratios)
     return records.groupBy("hash_bucket", "split").agg(F.count("*").alias("encounter_count"))
@@ -169,3 +183,36 @@ def rows_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         count.select(F.lit(name).alias("table_name"), "row_count") for name, count in counts.items()
     )
+
+
+def _stored_silver(spark: SparkSession, data_dir: str) -> Tables:
+    lake = Lake.temporary(spark)
+    publish_snapshot(open_tables(spark, data_dir), lake, RUN_DATE)
+    return read_snapshot(lake, RUN_DATE).tables
+
+
+def stored_snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in each table of a Silver snapshot, counted on storage."""
+    stored = _stored_silver(spark, data_dir)
+    counts = in_parallel(spark, lambda table: stored[table].count(), EXPORTS)
+    return counts_table(spark, counts, "table_name", "row_count")
+
+
+def unrefined_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients and procedures of a stored snapshot, which pass through Silver unchanged."""
+    stored = _stored_silver(spark, data_dir)
+    return union_all([stored["patients"], stored["procedures"]])
+
+
+def earlier_snapshot_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encounters of the earlier of two stored snapshots, read by its date alone."""
+    lake = Lake.temporary(spark)
+    store_two_snapshots(open_tables(spark, data_dir), lake, EARLIER_RUN_DATE, RUN_DATE)
+    return lake.read_silver_table("encounters", EARLIER_RUN_DATE)
+
+
+def stored_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in each split folder of a Gold version, counted on storage."""
+    lake = Lake.temporary(spark)
+    lake.write_version(gold.build_gold(open_silver(spark, data_dir)), RUN_DATE)
+    return version_sizes(lake).select("split", "row_count")

@@ -21,7 +21,7 @@ from chartmill.plans.silver import (
 from chartmill.session import in_parallel
 from chartmill.sources.lake import Lake
 from chartmill.sources.schemas import GOLD_COLUMNS, without_lineage
-from chartmill.sources.tables import open_tables
+from chartmill.sources.tables import Tables, open_tables
 
 WITHOUT_TEST = SplitRatios(train=0.80, val=0.20)
 
@@ -150,6 +150,13 @@ def encounter_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_periods(open_tables(spark, data_dir)["encounters"])
 
 
+def store_two_snapshots(history: Tables, lake: Lake, earlier: dt.date, later: dt.date) -> None:
+    """Store the encounters as they stood on the earlier date and, under the later, as they are."""
+    inputs = {earlier: history.written_before(earlier), later: history}
+    snapshots = {day: current_encounters(tables["encounters"]) for day, tables in inputs.items()}
+    in_parallel(lake.spark, lambda d: lake.write_snapshot({"encounters": snapshots[d]}, d), inputs)
+
+
 def silver_snapshot_diff(
     spark: SparkSession,
     data_dir: str,
@@ -158,15 +165,8 @@ def silver_snapshot_diff(
 ) -> DataFrame:
     """The encounters added, corrected or merely exported again since an earlier snapshot."""
     lake = Lake.temporary(spark)
-    history = open_tables(spark, data_dir)
-    inputs = {earlier: history.written_before(earlier), later: history}
-
-    def store_and_read(day: dt.date) -> DataFrame:
-        lake.write_snapshot({"encounters": current_encounters(inputs[day]["encounters"])}, day)
-        return lake.read_silver_table("encounters", day)
-
-    snapshots = in_parallel(spark, store_and_read, inputs)
-    return diff_snapshots(snapshots[earlier], snapshots[later])
+    store_two_snapshots(open_tables(spark, data_dir), lake, earlier, later)
+    return diff_snapshots(*(lake.read_silver_table("encounters", day) for day in (earlier, later)))
 
 
 def gold_version_diff(

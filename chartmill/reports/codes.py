@@ -40,7 +40,7 @@ def rejected_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_upgrade_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes gained or lost with the next release of the list, and the encounters that hinge on them.
+    """The codes gained or lost with the list's next release, and the encounters affected.
 
     Codes that both releases accept are merged into one row per encounter before the window, which
     therefore holds no more rows than there are changed codes.
@@ -71,7 +71,7 @@ def vocabulary_upgrade_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid diagnoses that reach the label sets under several spellings, and so as several labels."""
+    """Valid diagnoses that come in several spellings, and so become several labels."""
     diagnoses = open_silver(spark, data_dir).diagnoses
     codes = (
         diagnoses.groupBy("canonical_code", "code")

@@ -19,7 +19,7 @@ from chartmill.sources.tables import open_tables
 HLL_BITS = 14
 
 # A quantile estimate is off by at most one in this many positions.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 
 # The frequent-items sketch misses at most 3.5 in this many rows of any code.
 TRACKED_CODES = 10_000
@@ -75,7 +75,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_patient_summaries(encounters: DataFrame, folder: str) -> None:
-    """Store a patient sketch per organization for each given batch, keeping those of other dates."""
+    """Store a patient sketch per organization and given batch, keeping those of other dates."""
     summaries = (
         complete_encounters(encounters)
         .groupBy("ingestion_date", "organization")
@@ -125,7 +125,9 @@ def approx_note_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def approx_frequent_codes(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+def approx_frequent_codes(
+    spark: SparkSession, data_dir: str, min_share: float = 0.005
+) -> DataFrame:
     """The diagnoses that make up at least `min_share` of valid rows, with estimated counts.
 
     The cut lies a tenth below that share, so that the sketch's error cannot hide a code.

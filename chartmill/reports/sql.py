@@ -26,7 +26,8 @@ _CONTENTS = each_export("SELECT '{table}', ingestion_date, [{columns}] FROM raw_
 BRONZE_REEXPORT_OVERLAP_SQL = f"""
 WITH contents(table_name, ingestion_date, content) AS ({_CONTENTS}),
 dated AS (
-    SELECT *, min(ingestion_date) OVER (PARTITION BY table_name, content) AS first_date FROM contents)
+    SELECT *, min(ingestion_date) OVER (PARTITION BY table_name, content) AS first_date
+    FROM contents)
 SELECT table_name, ingestion_date, count(*) AS row_count,
        count(DISTINCT content) FILTER (ingestion_date = first_date) AS new_rows,
        count(DISTINCT content) FILTER (ingestion_date > first_date) AS resent_rows,
@@ -64,7 +65,8 @@ FROM delays WHERE delay IS NOT NULL GROUP BY 1
 
 REJECTED_CODE_REPORT_SQL = f"""{LAYERS},
 rejected AS (
-    SELECT * REPLACE (coalesce(canonical_code, '') AS canonical_code) FROM checked WHERE NOT is_valid)
+    SELECT * REPLACE (coalesce(canonical_code, '') AS canonical_code)
+    FROM checked WHERE NOT is_valid)
 SELECT canonical_code,
        CASE WHEN canonical_code = '' THEN 'missing'
             WHEN canonical_code IN (SELECT {canonical("code")} FROM diagnosis_codes)
@@ -79,10 +81,12 @@ twice AS (
     SELECT *, coalesce(canonical_code IN (SELECT code FROM diagnosis_codes_next), false) AS in_next
     FROM checked),
 passing AS (
-    SELECT encounter, bool_or(is_valid) AS any_now, bool_or(in_next) AS any_next FROM twice GROUP BY 1)
+    SELECT encounter, bool_or(is_valid) AS any_now, bool_or(in_next) AS any_next
+    FROM twice GROUP BY 1)
 SELECT canonical_code, if(in_next, 'gained', 'lost') AS change_type, count(*) AS row_count,
        count(DISTINCT encounter) AS encounter_count,
-       count(DISTINCT encounter) FILTER (NOT if(in_next, any_now, any_next)) AS unlabelled_encounters
+       count(DISTINCT encounter) FILTER (NOT if(in_next, any_now, any_next))
+           AS unlabelled_encounters
 FROM twice LEFT JOIN passing USING (encounter) WHERE is_valid <> in_next GROUP BY ALL
 """
 
@@ -93,16 +97,19 @@ doubled AS (
     GROUP BY ALL HAVING count(DISTINCT code) > 1)
 SELECT canonical_code, list_sort(list(code)) AS spellings, sum(n)::BIGINT AS row_count,
        first(code ORDER BY n DESC, code) AS top_spelling,
-       (SELECT count(*) FROM doubled d WHERE d.canonical_code = s.canonical_code) AS doubled_encounters
+       (SELECT count(*) FROM doubled d WHERE d.canonical_code = s.canonical_code)
+           AS doubled_encounters
 FROM spelled s GROUP BY 1 HAVING count(*) > 1
 """
 
 RETIRED_CODE_RECOVERY_SQL = f"""{LAYERS},
 links AS (
-    SELECT DISTINCT {canonical("old_code")} AS source, {canonical("new_code")} AS target FROM code_changes),
+    SELECT DISTINCT {canonical("old_code")} AS source, {canonical("new_code")} AS target
+    FROM code_changes),
 listed AS (SELECT code FROM diagnosis_codes WHERE code IS NOT NULL),
 retired AS (
-    SELECT canonical_code AS retired_code, count(*) AS row_count FROM checked WHERE NOT is_valid GROUP BY 1),
+    SELECT canonical_code AS retired_code, count(*) AS row_count
+    FROM checked WHERE NOT is_valid GROUP BY 1),
 walks(retired_code, reached, hops) AS (
     SELECT retired_code, retired_code, 0 FROM retired
     UNION
@@ -189,7 +196,8 @@ SELECT label_kind, label, {count_where("split = 'train'")} AS train_count,
        {count_where("split = 'val'")} AS val_count, {count_where("split = 'test'")} AS test_count,
        count(*) / (SELECT count(DISTINCT encounter_id) FROM gold) AS prevalence,
        train_count = 0 AS unseen_in_train,
-       (row_number() OVER (PARTITION BY label_kind ORDER BY count(*) DESC, label))::INT AS frequency_rank
+       (row_number() OVER (PARTITION BY label_kind ORDER BY count(*) DESC, label))::INT
+           AS frequency_rank
 FROM tagged GROUP BY 1, 2
 """
 

@@ -66,6 +66,7 @@ def output_sizes(lake: Lake, run_date: dt.date) -> DataFrame:
 
     layers = {"bronze": EXPORTS, "silver": EXPORTS, "gold": SPLITS}
     outputs = [f"{layer}/{name}" for layer, names in layers.items() for name in names]
-    counts = counts_table(lake.spark, in_parallel(lake.spark, count, outputs), "output", "row_count")
+    sizes = in_parallel(lake.spark, count, outputs)
+    counts = counts_table(lake.spark, sizes, "output", "row_count")
     parts = F.split("output", "/")
     return counts.select(parts[0].alias("layer"), parts[1].alias("output_name"), "row_count")

@@ -17,8 +17,8 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A join key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Setting("spark.chartmill.hotKeyRows", 50_000)
+# A key with no more rows than this is never worth spreading over several tasks.
+HOT_KEY_ROWS = Setting("spark.chartmill.hotKeyRows", 5_000)
 
 # A lookup table is broadcast only if it was measured to be no larger than this.
 BROADCAST_BYTES = Setting("spark.chartmill.broadcastBytes", 64 * 1024 * 1024)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +17,12 @@ from chartmill.sources.schemas import EXPORTS
 
 log = logging.getLogger(__name__)
 
-GOLD_TABLE = "features"
+# Every table by layer and name.
+TABLES = (
+    *(("bronze", export) for export in EXPORTS),
+    *(("silver", export) for export in EXPORTS),
+    ("gold", "features"),
+)
 
 # The partition columns of each layer's tables, with their types.
 PARTITION_COLUMNS = {
@@ -28,20 +31,12 @@ PARTITION_COLUMNS = {
     "gold": {"version": "DATE", "split": "STRING"},
 }
 
-_LAKE_PROPERTY = "chartmill.lake"
+# The table property that records which lake a table was registered from.
+LAKE_PROPERTY = "chartmill.lake"
 
 
-@dataclass(frozen=True)
-class StoredTable:
-    """A table as found on storage: the folder of each partition, by its partition values."""
-
-    layer: str
-    name: str
-    partitions: tuple[tuple[tuple[str, ...], str], ...]
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(value: object) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class LayerCatalog:
@@ -54,11 +49,10 @@ class LayerCatalog:
     def __init__(self, lake: Lake, stage: str = "dev", prefix: str = "clinical"):
         if not re.fullmatch(r"\w+", prefix + stage, re.ASCII):
             raise ValueError("stage and prefix may hold only letters, digits and underscores")
-        self.lake = lake
         self.spark = lake.spark
+        self.lake = Lake(lake.spark, lake.files.qualified(lake.root))
         self.stage = stage
         self.prefix = prefix
-        self._root = lake.files.qualified(lake.root)
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}_{layer}_{self.stage}"
@@ -73,19 +67,22 @@ class LayerCatalog:
         second call changes nothing.
         """
         for layer in PARTITION_COLUMNS:
-            location = _literal(f"{self._root}/catalog/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION {location}")
-        stored = [table for table in self._stored_tables() if table.partitions]
-        return list(in_parallel(self.spark, self._register, stored).values())
+            # Apart from the layer's own folder, so that dropping a database could delete no data.
+            home = _literal(f"{self.lake.root}/catalog/{layer}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION {home}")
+        is_stored = in_parallel(self.spark, lambda table: self._register(*table), TABLES)
+        return [self.table_name(*table) for table in TABLES if is_stored[table]]
 
     def partition_counts(self) -> DataFrame:
         """The rows in each partition of each registered table, queried by name."""
-        names = [*((layer, t) for layer in ("bronze", "silver") for t in EXPORTS), ("gold", GOLD_TABLE)]
-        registered = (pair for pair in names if self.spark.catalog.tableExists(self.table_name(*pair)))
-        rows = union_all(self._partition_names(layer, table) for layer, table in registered)
+        rows = union_all(
+            self._partition_of_each_row(*table)
+            for table in TABLES
+            if self.spark.catalog.tableExists(self.table_name(*table))
+        )
         return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
 
-    def _partition_names(self, layer: str, table: str) -> DataFrame:
+    def _partition_of_each_row(self, layer: str, table: str) -> DataFrame:
         parts = (F.concat(F.lit(f"{name}="), name) for name in PARTITION_COLUMNS[layer])
         return self.spark.table(self.table_name(layer, table)).select(
             F.lit(layer).alias("layer"),
@@ -93,52 +90,53 @@ class LayerCatalog:
             F.concat_ws("/", *parts).alias("partition_name"),
         )
 
-    def _stored_tables(self) -> Iterator[StoredTable]:
-        lake = Lake(self.spark, self._root)
-        for table in EXPORTS:
-            batches = (((str(day),), lake.batch_folder(table, day)) for day in lake.batch_dates(table))
-            yield StoredTable("bronze", table, tuple(batches))
-            days = lake.snapshot_dates(table)
-            snapshots = (((str(day),), lake.silver_folder(table, day)) for day in days)
-            yield StoredTable("silver", table, tuple(snapshots))
-        splits = (
-            ((str(version), split), f"{lake.version_folder(version)}/split={split}")
+    def _stored_partitions(self, layer: str, table: str) -> dict[str, tuple]:
+        """The partition values of each of a table's folders."""
+        lake = self.lake
+        if layer == "bronze":
+            return {lake.batch_folder(table, day): (day,) for day in lake.batch_dates(table)}
+        if layer == "silver":
+            return {lake.silver_folder(table, day): (day,) for day in lake.snapshot_dates(table)}
+        return {
+            f"{lake.version_folder(version)}/split={split}": (version, split)
             for version in lake.versions()
             for split in lake.files.partition_values(lake.version_folder(version), "split")
-        )
-        yield StoredTable("gold", GOLD_TABLE, tuple(splits))
-
-    def _register(self, table: StoredTable) -> str:
-        name = self.table_name(table.layer, table.name)
-        keys = PARTITION_COLUMNS[table.layer]
-        folders = [folder for _, folder in table.partitions]
-        schema = self.spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True).schema
-        if self.spark.catalog.tableExists(name):
-            self._extend(name, schema, list(keys))
-        else:
-            key_columns = ", ".join(f"{key} {kind}" for key, kind in keys.items())
-            self.spark.sql(
-                f"CREATE TABLE {name} ({schema.toDDL()}, {key_columns}) USING parquet"
-                f" PARTITIONED BY ({', '.join(keys)})"
-                f" LOCATION {_literal(f'{self._root}/catalog/{table.layer}/{table.name}')}"
-                f" TBLPROPERTIES ('{_LAKE_PROPERTY}' = {_literal(self._root)})"
-            )
+        }
+
+    def _register(self, layer: str, table: str) -> bool:
+        partitions = self._stored_partitions(layer, table)
+        if not partitions:
+            return False
+        name, keys = self.table_name(layer, table), PARTITION_COLUMNS[layer]
+        files = self.spark.read.parquet(*partitions, mergeSchema=True, recursiveFileLookup=True)
+        define = self._extend if self.spark.catalog.tableExists(name) else self._create
+        define(layer, table, files.drop(*keys).schema)
         clauses = []
-        for values, folder in table.partitions:
+        for folder, values in partitions.items():
             spec = ", ".join(f"{key} = {_literal(value)}" for key, value in zip(keys, values))
             clauses.append(f"PARTITION ({spec}) LOCATION {_literal(folder)}")
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
         self.spark.catalog.refreshTable(name)
-        return name
+        return True
+
+    def _create(self, layer: str, table: str, stored: StructType) -> None:
+        keys = ", ".join(f"{key} {kind}" for key, kind in PARTITION_COLUMNS[layer].items())
+        home = _literal(f"{self.lake.root}/catalog/{layer}/{table}")
+        self.spark.sql(
+            f"CREATE TABLE {self.table_name(layer, table)} ({stored.toDDL()}) USING parquet"
+            f" PARTITIONED BY ({keys}) LOCATION {home}"
+            f" TBLPROPERTIES ('{LAKE_PROPERTY}' = {_literal(self.lake.root)})"
+        )
 
-    def _extend(self, name: str, stored: StructType, keys: Sequence[str]) -> None:
-        owner = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('{_LAKE_PROPERTY}')").first()["value"]
-        if owner != self._root:
+    def _extend(self, layer: str, table: str, stored: StructType) -> None:
+        name = self.table_name(layer, table)
+        owner = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('{LAKE_PROPERTY}')").first()["value"]
+        if owner != self.lake.root:
             raise ValueError(f"{name} belongs to other data; choose another stage or prefix")
-        known = {column.lower() for column in self.spark.table(name).columns}
+        known = set(map(str.lower, self.spark.table(name).columns))
         added = StructType([field for field in stored if field.name.lower() not in known])
         if added.fields:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-        vanished = known - {*keys, *map(str.lower, stored.names)}
+        vanished = known - {*PARTITION_COLUMNS[layer], *map(str.lower, stored.names)}
         if vanished:
             log.warning("%s keeps columns that are no longer stored: %s", name, sorted(vanished))

@@ -16,10 +16,12 @@ from chartmill.session import materialize
 from chartmill.sources.schemas import DROP_LINES_SCHEMA
 
 FILE = ("table_name", "drop_date", "file_name")
-BLOCK_LINES = 50_000
+BLOCK_LINES = 10_000
 
 _QUOTED_TEXT = r'"[^"]*+"'
-_FIELD_AND_COMMA = rf'\G((?:[^",]++|{_QUOTED_TEXT}|")*+),'
+
+# Applied to a record plus a comma. The carriage return of a CRLF ending belongs to no field.
+_FIELD_AND_COMMA = rf'\G((?:[^",\r]++|{_QUOTED_TEXT}|"|\r(?!,\z))*+)\r?,'
 
 
 def read_lines(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
@@ -44,6 +46,10 @@ def _occurrences(text: Column | str, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
+def _has_text(text: str) -> Column:
+    return ~F.col(text).isin("", "\r")
+
+
 def _toggles_quoting(text: Column | str) -> Column:
     return _occurrences(text, '"') % 2 == 1
 
@@ -94,7 +100,7 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     """One row per record: its file, `chunk`, `first_line` and text. Empty lines give none."""
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
     record = F.array_join(parts["line_text"], "\n").alias("record")
-    return _lines_by_record(lines, block_lines).agg(record).where(F.col("record") != "")
+    return _lines_by_record(lines, block_lines).agg(record).where(_has_text("record"))
 
 
 def count_fields(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -103,7 +109,7 @@ def count_fields(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     In a line that continues a record, quoted and unquoted commas swap their roles.
     """
     unquoted = F.regexp_replace("line_text", _QUOTED_TEXT + "?", "")
-    counted = lines.where(F.col("line_text") != "").withColumns(
+    counted = lines.where(_has_text("line_text")).withColumns(
         {"commas": _occurrences("line_text", ","), "unquoted": F.regexp_count(unquoted, F.lit(","))}
     )
     is_first = F.col("line_no") == F.col("first_line")
@@ -113,7 +119,7 @@ def count_fields(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
 def _first_per_file(rows: DataFrame, position: str, text: str) -> DataFrame:
     candidate = F.struct(F.col(position).alias("header_line"), F.col(text).alias("header"))
-    first = F.min(F.when(F.col(text) != "", candidate))
+    first = F.min(F.when(_has_text(text), candidate))
     return rows.groupBy(*FILE).agg(first.alias("first")).select(*FILE, "first.*")
 
 

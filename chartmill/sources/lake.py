@@ -59,7 +59,9 @@ def _folder_name(table: str) -> str:
     return re.sub(r"^_|[^A-Za-z0-9_-]", lambda found: f"+{ord(found[0]):x}+", table) or "+"
 
 
-def _replace(rows: DataFrame, folder: str, *counts: Column, by: str | None = None) -> dict[str, int]:
+def _replace(
+    rows: DataFrame, folder: str, *counts: Column, by: str | None = None
+) -> dict[str, int]:
     """Replace a folder whole and return `counts`, which are taken while the rows are written."""
     observation = Observation()
     writer = rows.observe(observation, *counts).write.option("partitionOverwriteMode", "static")
@@ -131,7 +133,7 @@ class Lake:
         return _replace_table(rows, self.batch_folder(table, ingestion_date))
 
     def import_batches(self, table: str, history: DataFrame, source_path: str) -> None:
-        """Store rows that already have `ingestion_date` and `ingested_at` as those dates' batches."""
+        """Store rows that have `ingestion_date` and `ingested_at` as those dates' batches."""
         stored = history.withColumnRenamed("ingested_at", WRITTEN_AT)
         writer = stored.withColumn(SOURCE_PATH, F.lit(source_path)).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.parsing import start_of_day
-from chartmill.operators.tables import union_all
+from chartmill.operators.tables import union_all, use_all_cores
 from chartmill.sources.csv_files import MULTILINE_RECORDS, read_csv
 from chartmill.sources.csv_lines import read_lines
 from chartmill.sources.lake import Lake
@@ -87,12 +87,3 @@ def _parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
     rows = spark.read.schema(history_schema(name)).parquet(f"{folder}/raw_{name}.parquet")
     return use_all_cores(rows) if name == "notes" else rows
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a file scan that would leave most cores idle, ahead of costly work on each row.
-
-    A scan with enough splits, as any large one has, is returned as it is and not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -18,7 +18,7 @@ from chartmill.streaming.upserts import UpsertTable
 
 
 class _ArrivedSilver(Silver):
-    """Rows that were validated and cleaned on arrival, among which encounters still have versions."""
+    """Rows validated and cleaned on arrival, among which encounters still have versions."""
 
     def encounters(self, *names: str) -> DataFrame:
         return current_values(self.tables["encounters"], *names)

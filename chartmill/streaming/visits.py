@@ -80,7 +80,8 @@ def match_notes(
     sides = {"encounters": visits, "notes": notes}
     on = ["encounter_id"]
     for side, other in (("encounters", "notes"), ("notes", "encounters")):
-        hot = _pinned_hot_keys(arrived[side], ENCOUNTER_KEY[side], f"{run.checkpoint}/hot-{side}.json")
+        pinned_in = f"{run.checkpoint}/hot-{side}.json"
+        hot = _pinned_hot_keys(arrived[side], ENCOUNTER_KEY[side], pinned_in)
         if hot:
             on.append(f"{side}_slice")
             sides[side] = hot.scatter(sides[side], on[:1], on[-1])

@@ -68,34 +68,51 @@ BATCHES = [
     batch("2025-01-02", "2099-01-01"),
 ]
 
-ODD_DATES = [
-    *(None, "", " ", "unknown", "03/05/2024", "2024-02-30", "2024", "2024-3", "2024-3-5", "2024-03T1"),
-    *(" 2024-03-05T23:02:11-05:00 ", "2024-03-05 14:02:11", "2024-03-05T24:00:00Z", "1850-01-01"),
-    *("2024-03-05T10:00:00+18:00", "2024-03-05T10:00:00+18:01", "2024-03-05T10:00:00-00:30"),
-    *("2024-03-05T10:00:60Z", "\t2024-03-05\n", "2024-03-05Z", "2042-01-01", "2024-09-29T02:30:00"),
-]
+ODD_DATES = [None, "", " ", "unknown", "03/05/2024", "2024-02-30", "2024", "2024-3", "2024-3-5"]
+ODD_DATES += ["2024-03T1", " 2024-03-05T23:02:11-05:00 ", "2024-03-05 14:02:11"]
+ODD_DATES += ["2024-03-05T24:00:00Z", "1850-01-01", "2024-03-05T10:00:00+18:00"]
+ODD_DATES += ["2024-03-05T10:00:00+18:01", "2024-03-05T10:00:00-00:30", "2024-03-05T10:00:60Z"]
+ODD_DATES += ["\t2024-03-05\n", "2024-03-05Z", "2042-01-01", "2024-09-29T02:30:00"]
 
 NOTE_LINES = [
-    *("Chest  PAIN", "stable", "", " \t", 'says "fine", mostly', "back\\slash\\", "Ёлка 🙂", "\uffee"),
-    *("Electronically signed by Dr. A", "seen. THIS document is confidential; electronically signed by"),
-    *("\xa0[Auto-Generated] x\ry", "Printed on 1/2/2024 p1", "printed on 1/2/24", "a\u2028b\x1fc\u200bd"),
-    *("electronically  signed by X", "ends in a return\r"),
+    "Chest  PAIN",
+    "stable",
+    "",
+    " \t",
+    'says "fine", mostly',
+    "back\\slash\\",
+    "Ёлка 🙂",
+    "\uffee",
+    "Electronically signed by Dr. A",
+    "seen. THIS document is confidential; electronically signed by",
+    "\xa0[Auto-Generated] x\ry",
+    "Printed on 1/2/2024 p1",
+    "printed on 1/2/24",
+    "a\u2028b\x1fc\u200bd",
+    "electronically  signed by X",
+    "ends in a return\r",
 ]
 
-ODD_FILES = [
-    ("encounters", "2025-01-13", "a.csv", 'Id,START,STOP,PATIENT\n\n  \nE1, x ,"",P1\n"E,2"\nId,START,STOP,PATIENT'),
-    ("encounters", "2025-01-13", "B c%20/_é.csv", "\nPATIENT,id,start\nP2,E3,2025,1,2,3,4,5,6,7\n,,"),
-    ("encounters", "2025-01-27", "a.csv", "Id,,ID, pay.er`s\nE4,x,y,z"),
-    ("encounters", "2025-02-10", "_empty.csv", "\n"),
-    ("encounters", "2025-02-24", "", '"Id","START"'),
-    ("notes", "2025-01-13", "n.csv", 'encounter_id,note_text,patient_id\nE1,"a\r\n\n""b"", c\\",P1\n\n \nE2'),
-    ("notes", "2025-01-13", "o.csv", '"encounter\nid",note_text\n" E3 ","\n",P3,surplus\n"",""""'),
-    ("../_other", "2025-01-13", "x.csv", "a,b\n1,2"),
-]
+ODD_FILES = {
+    ("encounters", "2025-01-13", "a.csv"): (
+        'Id,START,STOP,PATIENT\n\n  \nE1, x ,"",P1\n"E,2"\nId,START,STOP,PATIENT'
+    ),
+    ("encounters", "2025-01-13", "B c%20/_é.csv"): (
+        '\nPATIENT,id,start\nP2,E3,2025,1,2,3,4,5,6,7\n,,\n""\n\xa0\n#E5," a "'
+    ),
+    ("encounters", "2025-01-27", "a.csv"): "Id,,ID, pay.er`s\nE4,x,y,z",
+    ("encounters", "2025-02-10", "_empty.csv"): "\n",
+    ("encounters", "2025-02-24", ""): '"Id","START"',
+    ("notes", "2025-01-13", "n.csv"): (
+        'encounter_id,note_text,patient_id\nE1,"a\r\n\n""b"", c\\",P1\n\n \nE2'
+    ),
+    ("notes", "2025-01-13", "o.csv"): '"encounter\nid",note_text\n" E3 ","\n",P3,surplus\n"",""""',
+    ("../_other", "2025-01-13", "x.csv"): "a,b\n1,2",
+}
 
 
 def awkward_records(seed: int = 7) -> dict[str, list[dict]]:
-    """Tables full of nulls, blanks, ties and copies, in which single keys hold a third of the rows."""
+    """Tables full of nulls, blanks, ties and copies, where one key holds a third of the rows."""
     chance = random.Random(seed)
     pick = chance.choice
 
@@ -107,6 +124,12 @@ def awkward_records(seed: int = 7) -> dict[str, list[dict]]:
             return pick(ODD_DATES)
         return str(dt.date(2023, 3, 5) + dt.timedelta(skewed([0, 1, 2, 30, 31, 32, 365, 366, 367])))
 
+    def note() -> str | None:
+        text = "\n".join(chance.choices(NOTE_LINES, k=pick([1, 2, 4])))
+        return pick([None, *[text] * 9])
+
+    classes = ["inpatient", " INPATIENT ", "inpatient\t", "home", "", None]
+    costs = ["1.5", " -007 ", "1,200.00", "1.", "1.234", "1\n", "9" * 11, None]
     ids = [f"E{n}" for n in range(90)] + [None, "", "e1", " E1", "🙂", "\uffee"]
     charts = [f"P{n}" for n in range(60)] + [None, "", "p1"]
     codes = ["E11.9", "E119", " e11.9\xa0", "I10", "i10", "K25.1", "K251", "J45", "M54", "R51"] * 4
@@ -119,8 +142,8 @@ def awkward_records(seed: int = 7) -> dict[str, list[dict]]:
             "patient": skewed(charts),
             "organization": skewed(["A", "B", "b", "", None]),
             "provider": pick(["🙂", "\uffee", "", None]),
-            "encounter_class": skewed(["inpatient", " INPATIENT ", "inpatient\t", "home", "", None]),
-            "total_claim_cost": pick(["1.5", " -007 ", "1,200.00", "1.", "1.234", "1\n", "9" * 11, None]),
+            "encounter_class": skewed(classes),
+            "total_claim_cost": pick(costs),
         },
         "conditions": lambda: {
             "encounter": skewed([*ids, "X"]),
@@ -139,7 +162,7 @@ def awkward_records(seed: int = 7) -> dict[str, list[dict]]:
         },
         "notes": lambda: {
             "encounter_id": skewed([*ids, "X"]),
-            "note_text": pick([None, *["\n".join(chance.choices(NOTE_LINES, k=pick([1, 2, 4])))] * 9]),
+            "note_text": note(),
         },
     }
     sizes = {"encounters": 260, "conditions": 700, "procedures": 400, "patients": 90, "notes": 220}
@@ -161,8 +184,9 @@ def awkward_records(seed: int = 7) -> dict[str, list[dict]]:
     tables["diagnosis_codes"] = [{"code": c, "description": pick(["b", "a", None])} for c in listed]
     tables["diagnosis_codes_next"] = [{"code": c} for c in ["I10", "J45909", "NEW1", "NEW1", None]]
     changes = [(f"OLD{n}", f"old.{n + 1}") for n in range(1, 9)]
-    changes += [("OLD9", "I10"), ("OLD2", "E11.9"), ("OLD5", "E119"), ("E119", "K251"), ("ZZZ", None)]
+    changes += [("OLD9", "I10"), ("OLD2", "E11.9"), ("OLD5", "E119"), ("E119", "K251")]
+    changes += [("ZZZ", None), (None, "I10")]
     changes += [("LOOP1", "LOOP2"), ("LOOP2", "LOOP1"), ("OLD4", "OLD1"), ("OLD1", "OLD2")]
     tables["code_changes"] = [{"old_code": old, "new_code": new} for old, new in changes]
-    tables["drop_lines"] = [line for file in ODD_FILES for line in lines_of(*file)]
+    tables["drop_lines"] = [n for file, text in ODD_FILES.items() for n in lines_of(*file, text)]
     return tables

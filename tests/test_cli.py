@@ -1,4 +1,4 @@
-"""The command line, run on a lake."""
+"""The command line, run on a lake of made-up records."""
 
 import json
 
@@ -6,6 +6,7 @@ from chartmill.cli import find_queries, main
 from chartmill.streaming.upserts import UpsertTable
 from tests.comparison import assert_same_rows
 from tests.exports import FIRST_EXPORT, GOLD_AFTER_BOTH, SECOND_EXPORT, deliver
+from tests.records import write_file
 
 
 def test_the_jobs_run_one_by_one(lake, capsys):
@@ -16,6 +17,14 @@ def test_the_jobs_run_one_by_one(lake, capsys):
     assert json.loads(capsys.readouterr().out.splitlines()[-1])["rows"] == 4
 
 
+def test_files_with_different_columns_can_be_landed_by_header(lake):
+    write_file(lake.drop_folder("patients"), "a.csv", 'Id,CITY\r\nP1,"two\r\nlines"\r\n\r\n')
+    write_file(lake.drop_folder("patients"), "b.csv", "zip,id\n007,P2")
+    assert main(["bronze", "--lake", lake.root, "--by-header"]) == 0
+    landed = lake.read_history("patients").select("id", "city", "zip")
+    assert_same_rows(landed, [("P1", "two\r\nlines", None), ("P2", None, "007")])
+
+
 def test_a_failed_stage_is_named_and_sets_the_exit_status(lake, caplog):
     assert main(["workflow", "--lake", lake.root, "--date", "2024-01-01"]) == 1
     assert "the bronze stage of the run for 2024-01-01 failed" in caplog.text
@@ -23,7 +32,8 @@ def test_a_failed_stage_is_named_and_sets_the_exit_status(lake, caplog):
 
 def test_queries_read_a_lake(spark, filled_lake, tmp_path):
     for name in ("gold_features", "drop_zone_file_check"):
-        assert main(["query", name, "--data", filled_lake.root, "--output", str(tmp_path / name)]) == 0
+        output = str(tmp_path / name)
+        assert main(["query", name, "--data", filled_lake.root, "--output", output]) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "gold_features")), GOLD_AFTER_BOTH)
     files = spark.read.parquet(str(tmp_path / "drop_zone_file_check")).where("record_count > 0")
     expected = [("encounters", 2, 1), ("patients", 1, 0), ("notes", 1, 0)]
@@ -41,4 +51,5 @@ def test_live_gold_follows_incrementally_landed_files(spark, lake):
 
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(find_queries())
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(find_queries())

@@ -66,7 +66,8 @@ def test_records_are_assembled_across_blocks(spark, block_lines):
     records = [*random_records(300), ["long", "line\n" * 40]]
     lines = as_arrow("drop_lines", lines_of("notes", "2025-01-01", "a.csv", as_csv(records)))
     lines = spark.createDataFrame(lines)
-    both = assemble_records(lines, block_lines).join(count_fields(lines, block_lines), "first_line", "full")
+    texts, widths = assemble_records(lines, block_lines), count_fields(lines, block_lines)
+    both = texts.join(widths, "first_line", "full")
     expected = [(record, len(record)) for record in records]
     assert_same_rows(both.select(split_fields("record"), "fields"), expected)
 

@@ -26,17 +26,20 @@ def test_column_profile(spark, data_dir):
                        max(len({name})), count(DISTINCT {name}) FROM raw_{table}""",
         )
         assert counts == exact_counts
-        assert distinct == exact_distinct if exact_distinct < 50 else is_close(distinct, exact_distinct)
+        assert is_close(distinct, exact_distinct)
+        assert distinct == exact_distinct or exact_distinct >= 50
 
 
 def test_distinct_patients(spark, data_dir):
     exact = run_sql(
         data_dir,
         f"""{LAYERS} SELECT organization, period, count(*), count(DISTINCT patient) FROM (
-            SELECT *, unnest([year(ingestion_date) || '-Q' || quarter(ingestion_date), 'all']) AS period
+            SELECT *, unnest([year(ingestion_date) || '-Q' || quarter(ingestion_date), 'all'])
+                AS period
             FROM complete) GROUP BY ALL""",
     )
-    found = {row[:3]: row[3] for row in estimates.approx_distinct_patients(spark, data_dir).collect()}
+    rows = estimates.approx_distinct_patients(spark, data_dir).collect()
+    found = {row[:3]: row[3] for row in rows}
     assert len(found) == len(exact)
     assert all(is_close(found[row[:3]], row[3]) for row in exact)
 
@@ -51,8 +54,9 @@ def test_patient_summaries_can_be_stored_batch_by_batch(spark, awkward_dir, tmp_
 
 
 def test_note_length_quantiles(spark, data_dir):
-    statement = f"{LAYERS} SELECT split, visit_type, list(len(clinical_note)) FROM gold GROUP BY ALL"
-    groups = {(split, kind): sorted(lengths) for split, kind, lengths in run_sql(data_dir, statement)}
+    statement = "SELECT split, visit_type, list(len(clinical_note)) FROM gold GROUP BY ALL"
+    exact = run_sql(data_dir, LAYERS + statement)
+    groups = {(split, kind): sorted(lengths) for split, kind, lengths in exact}
     rows = estimates.approx_note_length_quantiles(spark, data_dir).collect()
     assert len(rows) == len(groups)
     for split, kind, count, *quantiles, longest in rows:
@@ -65,7 +69,8 @@ def test_note_length_quantiles(spark, data_dir):
 
 
 def test_frequent_codes(spark, data_dir):
-    exact = dict(run_sql(data_dir, f"{LAYERS} SELECT canonical_code, count(*) FROM diagnoses GROUP BY 1"))
+    statement = "SELECT canonical_code, count(*) FROM diagnoses GROUP BY 1"
+    exact = dict(run_sql(data_dir, LAYERS + statement))
     total = sum(exact.values())
     rows = estimates.approx_frequent_codes(spark, data_dir).collect()
     assert {code for code, count in exact.items() if count >= 0.005 * total} <= {r[0] for r in rows}

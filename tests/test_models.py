@@ -15,7 +15,8 @@ from tests.records import write_tables
 
 
 def gold_rows(data_dir, columns):
-    return run_sql(data_dir, f"SELECT encounter_id, split, {columns} FROM ({GOLD_ONE_PER_ENCOUNTER_SQL})")
+    statement = f"SELECT encounter_id, split, {columns} FROM ({GOLD_ONE_PER_ENCOUNTER_SQL})"
+    return run_sql(data_dir, statement)
 
 
 def held_out_labels(data_dir, labels):
@@ -24,7 +25,8 @@ def held_out_labels(data_dir, labels):
     train = [codes for _, split, codes in rows if split == "train"]
     counts = Counter(code for codes in train for code in codes)
     targets = {code for code, count in counts.items() if 100 * count >= len(train)}
-    return targets, {key: sorted(targets & set(codes)) for key, split, codes in rows if split == "test"}
+    test = {key: sorted(targets & set(codes)) for key, split, codes in rows if split == "test"}
+    return targets, test
 
 
 def micro_f1(actual, predicted):
@@ -102,7 +104,8 @@ def test_clusters_are_tighter_than_the_whole_and_keep_equal_patients_together(sp
     vectors = np.array([[code in codes[row.patient] for code in every_code] for row in rows], float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     clusters = np.array([row.cluster_id for row in rows])
-    within = sum(len(part) * part.var(0).sum() for part in (vectors[clusters == c] for c in set(clusters)))
+    parts = [vectors[clusters == cluster] for cluster in set(clusters)]
+    within = sum(len(part) * part.var(0).sum() for part in parts)
     assert set(clusters) <= set(range(20))
     assert within <= 0.9 * len(vectors) * vectors.var(0).sum()
 
@@ -111,14 +114,18 @@ def test_topics_separate_notes_with_different_vocabularies(spark, tmp_path):
     chance = random.Random(9)
     themes = {f"E{n}": chance.choice(["heart", "lung", "skin"]) for n in range(600)}
     endings = [a + b for a in "abcdefghijkl" for b in "abcdefghijkl"]
-    texts = {key: " ".join(theme + e for e in chance.sample(endings, 12)) for key, theme in themes.items()}
+    texts = {
+        key: " ".join(theme + ending for ending in chance.sample(endings, 12))
+        for key, theme in themes.items()
+    }
     texts["bare"] = "12 ?"
     folder = write_tables(
         tmp_path,
         encounters=[{"id": key, "patient": "P", "start_time": "2024"} for key in texts],
-        notes=[{"encounter_id": key, "note_text": f"Seen: {text}"} for key, text in texts.items()] * 2,
+        notes=[{"encounter_id": key, "note_text": f"Seen: {texts[key]}"} for key in texts] * 2,
     )
-    rows = {row.encounter_id: row for row in discovery.note_topics(spark, folder, topics=6).collect()}
+    mixes = discovery.note_topics(spark, folder, topics=6)
+    rows = {row.encounter_id: row for row in mixes.collect()}
     assert rows.keys() == texts.keys()
     assert all(sum(row.topic_mix) == pytest.approx(1) for row in rows.values())
     assert rows["bare"].main_topic is None

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from itertools import chain, combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from tests.comparison import assert_same_rows
 
 
 def test_latest_per_key_breaks_ties_by_code_point_with_null_lowest(spark):
-    rows = [("a", "z", 1), ("a", None, 2), ("b", "\uffee", 1), ("b", "🙂", 1), ("c", None, 1), ("c", "", 1)]
+    rows = [("a", "z", 1), ("a", None, 2), ("b", "\uffee", 1), ("b", "🙂", 1)]
+    rows += [("c", None, 1), ("c", "", 1)]
     frame = spark.createDataFrame(rows * 2, "key string, `odd.name` string, time int")
     latest = latest_per_key(frame, "key", ["time"])
     expected = [("a", None, 2), ("b", "🙂", 1), ("c", "", 1)]
@@ -27,10 +28,11 @@ def test_number_rows_across_ranges(spark, small_partitions):
     chance = random.Random(2)
     rows = [(chance.choice("aab"), chance.randrange(4), n) for n in range(300)]
     frame = spark.createDataFrame(rows, "kind string, score int, name int")
+    ranked = sorted(rows, key=lambda row: -row[1])
     expected = [
         (*row, number)
         for kind in "ab"
-        for number, row in enumerate(sorted((r for r in rows if r[0] == kind), key=lambda r: -r[1]), 1)
+        for number, row in enumerate((row for row in ranked if row[0] == kind), 1)
     ]
     assert_same_rows(number_rows(frame, "kind", [F.desc("score"), F.col("name")], "n"), expected)
 
@@ -48,7 +50,7 @@ def test_co_occurrences_with_wide_and_tiled_baskets(spark, right, min_count):
     baskets = spark.createDataFrame(
         [*rows, ("null", None, None)], "basket string, one array<string>, other array<string>"
     )
-    totals = {name: Counter(item for basket in side for item in basket) for name, side in sides.items()}
+    totals = {name: Counter(chain(*side)) for name, side in sides.items()}
     pairs = Counter(pair for both in zip(sides["one"], sides[right]) for pair in product(*both))
     expected = [
         (a, b, count, totals["one"][a], totals[right][b])
@@ -59,8 +61,8 @@ def test_co_occurrences_with_wide_and_tiled_baskets(spark, right, min_count):
 
 
 def test_a_huge_basket_counts_without_being_paired(spark):
-    huge = spark.range(1).select(F.lit("huge").alias("basket"), F.sequence(F.lit(0), F.lit(200_000)))
-    small = spark.createDataFrame([(str(n), [1, 2]) for n in range(4)], "basket string, i array<int>")
+    huge = spark.range(1).select(F.lit("huge"), F.sequence(F.lit(0), F.lit(200_000)))
+    small = spark.createDataFrame([(str(n), [1, 2]) for n in range(4)], ["basket", "i"])
     assert_same_rows(co_occurrences(small.union(huge), "i", "i", 5), [(1, 2, 5, 5, 5)])
 
 
@@ -104,7 +106,8 @@ def test_paths_to_goals_through_chains_forks_and_cycles(spark):
     links = [(n, n + 1) for n in range(33)] + [(40, 41), (41, 40)]
     links += [(chance.randrange(50, 90), chance.randrange(50, 90)) for _ in range(60)]
     goals = {33, 55, 60, 65}
-    frame = spark.createDataFrame([(s, t, t in goals) for s, t in links], ["source", "target", "is_goal"])
+    rows = [(source, target, target in goals) for source, target in links]
+    frame = spark.createDataFrame(rows, ["source", "target", "is_goal"])
     expected = [
         (source, target, hops)
         for source in {source for source, _ in links}

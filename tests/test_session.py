@@ -16,8 +16,8 @@ def session_without_checkpoint_dir(master):
 
 def test_scratch_folders_are_new_and_lie_in_the_folder_that_the_session_names(spark, tmp_path):
     shared_folder(spark)
-    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with session_settings(spark, settings), session_settings(spark, {CHECKPOINT_DIR: str(tmp_path)}):
+    unlocked = session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
+    with unlocked, session_settings(spark, {CHECKPOINT_DIR: str(tmp_path)}):
         folders = {Path(scratch_folder(spark, "test")) for _ in range(2)}
     assert folders == set(tmp_path.iterdir()) and len(folders) == 2
 

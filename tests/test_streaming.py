@@ -106,7 +106,8 @@ def test_latest_encounters_ignore_arrival_order_and_survive_a_crash(spark, inbox
     crash_after_writing(monkeypatch, start)
     start().awaitTermination()
     table = UpsertTable(spark, inbox.output, ["id"]).read()
-    assert_same_rows(table.select("id", "provider", "rows_seen"), [("E1", "new", 2), ("E2", "b", 2)])
+    expected = [("E1", "new", 2), ("E2", "b", 2)]
+    assert_same_rows(table.select("id", "provider", "rows_seen"), expected)
     assert all(spark.conf.get(key, None) is None for key in STREAM_DEFAULTS)
 
 
@@ -120,8 +121,9 @@ def test_every_condition_goes_to_exactly_one_table(spark, inbox, codes):
 
 
 def test_a_note_is_stored_once_however_much_later_it_comes_again(spark, inbox):
+    unusable = [note(None, "x"), note("E1", "[auto-generated]")]
     for portion in (
-        [note("E1", "Cough"), note("E1", "cough "), note(None, "x"), note("E1", "[auto-generated]")],
+        [note("E1", "Cough"), note("E1", "cough "), *unusable],
         [note("E1", "COUGH", **batch("2034-01-01")), note("E1", "Amended"), note("E2", "Cough")],
     ):
         inbox.add(notes=portion)
@@ -132,7 +134,8 @@ def test_a_note_is_stored_once_however_much_later_it_comes_again(spark, inbox):
 
 def test_weekly_counts_include_late_exports_and_null_classes(spark, inbox):
     inbox.add(encounters=[visit("E1"), visit("E1"), visit("E3", start_time="2024-03-11")])
-    inbox.add(encounters=[visit("E1"), visit("E2", start_time="2024-03-10"), visit("E4", start_time="?")])
+    late = [visit("E1"), visit("E2", start_time="2024-03-10"), visit("E4", start_time="?")]
+    inbox.add(encounters=late)
     count_weekly_visits(inbox.streams["encounters"], inbox.output, inbox.run).awaitTermination()
     expected = [(dt.date(2024, 3, 4), None, 4, 2), (dt.date(2024, 3, 11), None, 1, 1)]
     assert_same_rows(UpsertTable(spark, inbox.output, WEEKLY_KEY).read(), expected)
@@ -156,14 +159,16 @@ def test_notes_match_within_exactly_720_hours_across_daylight_saving(spark, inbo
 
 def test_gold_is_revised_by_late_rows_and_survives_a_crash(spark, inbox, codes, monkeypatch):
     def start():
-        return keep_gold_current(inbox.streams, codes, f"{inbox.root}/silver", inbox.output, inbox.run)
+        silver = f"{inbox.root}/silver"
+        return keep_gold_current(inbox.streams, codes, silver, inbox.output, inbox.run)
 
     def gold_after_a_run():
         start().awaitTermination()
         table = UpsertTable(spark, inbox.output, ["encounter_id"]).read()
         return table.select("encounter_id", "patient_id", "patient_age", "icd10_labels")
 
-    inbox.add(notes=[note(key, "x") for key in ("E1", "E2", "E3")], encounters=[visit("E1"), visit("E2")])
+    inbox.add(notes=[note(key, "x") for key in ("E1", "E2", "E3")])
+    inbox.add(encounters=[visit("E1"), visit("E2")])
     assert_same_rows(gold_after_a_run(), [("E1", "P1", None, None), ("E2", "P1", None, None)])
     inbox.add(
         encounters=[visit("E2", patient="P2", **SECOND_BATCH), visit("E3", patient="P3")],
@@ -171,7 +176,8 @@ def test_gold_is_revised_by_late_rows_and_survives_a_crash(spark, inbox, codes,
         patients=[{"id": "P1", "birthdate": "2000"}] * 2,
     )
     crash_after_writing(monkeypatch, start)
-    expected = [("E1", "P1", 24, None)] * 2 + [("E2", "P2", None, None), ("E3", "P3", None, ["i10"])]
+    expected = [("E1", "P1", 24, None)] * 2
+    expected += [("E2", "P2", None, None), ("E3", "P3", None, ["i10"])]
     assert_same_rows(gold_after_a_run(), expected)
 
 
@@ -184,4 +190,5 @@ def test_compaction_keeps_the_rows_and_later_portions_still_win(spark, tmp_path)
             table.compact()
     current = table.read()
     assert_same_rows(current, [("a", 5), ("b", 4), (None, 6), (None, 6)])
-    assert {Path(file).parent.name for file in current.inputFiles()} == {"compacted=9", "changes=10"}
+    folders_read = {Path(file).parent.name for file in current.inputFiles()}
+    assert folders_read == {"compacted=9", "changes=10"}

@@ -90,7 +90,8 @@ def test_a_run_that_fails_in_silver_publishes_nothing_and_resumes(spark, lake):
         run(LakeThatLosesNotes(spark, lake.root), DAY_1)
     assert (failure.value.stage, list(failure.value.completed)) == ("silver", ["bronze"])
     sizes = {(layer, name): rows for layer, name, rows in output_sizes(lake, DAY_1).collect()}
-    assert [sizes["bronze", "notes"], sizes["silver", "patients"], sizes["gold", "val"]] == [5, None, 0]
+    assert (sizes["bronze", "notes"], sizes["gold", "val"]) == (5, 0)
+    assert sizes["silver", "patients"] is None
     with pytest.raises(UnfinishedOutputError):
         run_gold(lake, lake, DAY_1)
 
@@ -108,19 +109,21 @@ def test_a_failed_rewrite_withdraws_a_snapshot_that_was_finished(spark, filled_l
 def test_a_refresh_equals_a_rebuild_and_leaves_the_stored_version_alone(filled_lake):
     before = files_below(filled_lake.version_folder(DAY_1))
     history = lake_tables(filled_lake)
-    run_gold_refresh(filled_lake, history, history.where(f"ingestion_date = '{DAY_2}'"), DAY_1, DAY_2)
+    new = history.where(f"ingestion_date = '{DAY_2}'")
+    run_gold_refresh(filled_lake, history, new, DAY_1, DAY_2)
     assert_same_rows(filled_lake.read_version(DAY_2), GOLD_AFTER_BOTH)
     assert files_below(filled_lake.version_folder(DAY_1)) == before
 
 
 def test_a_merge_equals_a_rebuild_and_merging_again_keeps_everything(filled_lake):
     incoming = filled_lake.read_history("encounters").where(f"ingestion_date = '{DAY_2}'")
+    rebuilt = filled_lake.read_silver_table("encounters", DAY_2)
     stored = DAY_1
     for day, updated in ((DAY_2.replace(day=3), ["E1"]), (DAY_2.replace(day=4), [])):
         run_encounter_merge(filled_lake, incoming, stored, day)
         merged = filled_lake.read_silver_table("encounters", day)
         assert [row.id for row in merged.where("merge_action <> 'kept'").collect()] == updated
-        assert_same_rows(merged.drop("merge_action"), filled_lake.read_silver_table("encounters", DAY_2))
+        assert_same_rows(merged.drop("merge_action"), rebuilt)
         stored = day
 
 
@@ -134,6 +137,7 @@ def test_no_job_replaces_the_output_that_it_reads(lake):
 
 
 def test_table_names_cannot_leave_their_layer(lake):
-    folders = {Path(lake.bronze_folder(name)) for name in ("..", "../gold", "", "_x", "a*", "a+2a+")}
+    names = ("..", "../gold", "", "_x", "a*", "a+2a+")
+    folders = {Path(lake.bronze_folder(name)) for name in names}
     assert len(folders) == 6
     assert {folder.resolve().parent for folder in folders} == {Path(lake.root, "bronze").resolve()}
