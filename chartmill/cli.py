@@ -11,6 +11,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from chartmill.functions.splits import DEFAULT_RATIOS, SplitRatios
@@ -138,6 +139,8 @@ def _refresh(args: argparse.Namespace) -> object:
 
 def _catalog(args: argparse.Namespace) -> object:
     """Register the stored layers and their new partitions in the session's catalog."""
+    if get_session().conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("This session has no metastore, so the tables will not outlast it")
     return LayerCatalog(_lake(args), args.stage).refresh()
 
 
@@ -204,7 +207,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except StageFailedError as failure:
         log.error("%s: %s", failure, failure.__cause__)
         return 1
-    except (UnfinishedOutputError, ValueError) as error:
+    except (AnalysisException, UnfinishedOutputError, ValueError) as error:
         log.error("%s", error)
         return 1
     if outcome is not None:

@@ -26,17 +26,21 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column], name: str)
     return ranged.join(offsets, [group, "_range"]).select(*rows.columns, number)
 
 
-def cumulative_histogram(rows: DataFrame, group: str, value: str) -> DataFrame:
+def cumulative_histogram(
+    rows: DataFrame, group: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """Per group and distinct value: its `count`, the `count_up_to` it and the `group_count`.
 
-    A task sees a group's distinct values, not its rows, which suits values such as days.
+    A row counts `weight` times. A task sees a group's distinct values and not its rows, which suits
+    values such as days and lengths.
     """
-    whole = Window.partitionBy(group)
-    counts = {
+    count = F.sum(weight) if weight else F.count("*")
+    whole = Window.partitionBy(*group)
+    totals = {
         "count_up_to": F.sum("count").over(whole.orderBy(value)),
         "group_count": F.sum("count").over(whole),
     }
-    return rows.groupBy(group, value).count().withColumns(counts)
+    return rows.groupBy(*group, value).agg(count.alias("count")).withColumns(totals)
 
 
 def histogram_percentile(value: str, percent: int) -> Column:

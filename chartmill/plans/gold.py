@@ -97,6 +97,13 @@ def with_current_age(records: DataFrame, silver: Silver) -> DataFrame:
     return _with_age(records, current_patients(silver.patients), silver)
 
 
+def with_chart_count(records: DataFrame, silver: Silver) -> DataFrame:
+    """Add the patient's `charts`, null if none, and all of a record's `copies` in one row."""
+    charts = chart_counts(silver.patients)
+    counted = salted_join(records, charts, ["patient_id"], "left", silver.busy_patients)
+    return counted.withColumn("copies", F.coalesce("charts", F.lit(1)))
+
+
 def with_diagnoses(records: DataFrame, silver: Silver) -> DataFrame:
     """Add `icd10_labels` in their source spellings; null without any valid diagnosis."""
     labels = label_sets(silver.diagnoses, "code", "icd10_labels")
@@ -144,13 +151,6 @@ def with_latest_note(records: DataFrame, silver: Silver) -> DataFrame:
     return records.join(silver.notes.groupBy("encounter_id").agg(latest), "encounter_id")
 
 
-def full_records(silver: Silver, ratios: SplitRatios = DEFAULT_RATIOS) -> DataFrame:
-    """The records with all Gold columns, their `copies` not yet written out."""
-    silver.measure_all()
-    steps = (with_patient_age, with_diagnoses, with_procedures, with_notes)
-    return gold_records(silver, *steps, details=VISIT_DETAILS, ratios=ratios)
-
-
 def expand_copies(records: DataFrame, silver: Silver, *columns: str) -> DataFrame:
     """The given columns, with each record written out `copies` times."""
     spread = bool(silver.repeated_charts)
@@ -159,7 +159,10 @@ def expand_copies(records: DataFrame, silver: Silver, *columns: str) -> DataFram
 
 def build_gold(silver: Silver, ratios: SplitRatios = DEFAULT_RATIOS) -> DataFrame:
     """One row per encounter, export of its patient's chart and usable note."""
-    return expand_copies(full_records(silver, ratios), silver, *GOLD_COLUMNS)
+    silver.measure_all()
+    steps = (with_patient_age, with_diagnoses, with_procedures, with_notes)
+    records = gold_records(silver, *steps, details=VISIT_DETAILS, ratios=ratios)
+    return expand_copies(records, silver, *GOLD_COLUMNS)
 
 
 def build_one_per_encounter(silver: Silver, ratios: SplitRatios = DEFAULT_RATIOS) -> DataFrame:

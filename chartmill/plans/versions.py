@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.rows import column, fingerprint, names_where
 from chartmill.functions.splits import DEFAULT_RATIOS, SplitRatios
-from chartmill.operators.tables import assign_split, union_all
+from chartmill.operators.tables import assign_split, sorted_set, union_all
 from chartmill.plans.dates import EARLIER_RUN_DATE, RUN_DATE
-from chartmill.plans.gold import build_gold, full_records
+from chartmill.plans.gold import (
+    VISIT_DETAILS,
+    build_gold,
+    gold_records,
+    with_diagnoses,
+    with_patient_age,
+    with_procedures,
+)
 from chartmill.plans.silver import (
     DerivedSilver,
+    Silver,
     complete_encounters,
     current_encounters,
     open_silver,
@@ -74,6 +82,31 @@ def diff_snapshots(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def condensed_gold(silver: Silver) -> DataFrame:
+    """A stand-in for Gold in `diff_versions`, with one row per encounter and no text.
+
+    An encounter's rows are all combinations of its ages and its notes, so they are the same in two
+    versions exactly if both sets are. The sets stand in `patient_age` and, as a 128-bit digest, in
+    `clinical_note`.
+    """
+    distinct_notes = silver.notes.groupBy("encounter_id", fingerprint(["note_text"]).alias("note"))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "note")) for half in range(2)))
+    notes = distinct_notes.count().groupBy("encounter_id")
+    notes = notes.agg(digest.alias("clinical_note"), F.sum("count").alias("notes"))
+    visits = (
+        gold_records(silver, with_patient_age, details=VISIT_DETAILS)
+        .groupBy("encounter_id")
+        .agg(
+            *(F.first(name).alias(name) for name in ("patient_id", *VISIT_DETAILS, "split")),
+            sorted_set(F.struct("patient_age")).alias("patient_age"),
+            F.sum("copies").alias("copies"),
+        )
+        .join(notes, "encounter_id")
+        .withColumn("copies", F.col("copies") * F.col("notes"))
+    )
+    return with_procedures(with_diagnoses(visits, silver), silver)
+
+
 def _gained(labels: str) -> Column:
     before, after = (F.coalesce(f"{labels}_{side}", F.array()) for side in ("before", "after"))
     return F.size(F.array_except(after, before))
@@ -174,8 +207,8 @@ def gold_version_diff(
 ) -> DataFrame:
     """What changed per encounter since an earlier Gold version; its split must not have."""
     history = open_tables(spark, data_dir)
-    inputs = (history.written_before(earlier), history)
-    records = in_parallel(spark, lambda tables: full_records(DerivedSilver(tables)), inputs)
+    inputs = (DerivedSilver(history.written_before(earlier)), DerivedSilver(history))
+    records = in_parallel(spark, condensed_gold, inputs)
     return diff_versions(*records.values())
 
 

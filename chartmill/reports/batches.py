@@ -126,7 +126,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_days: int = 14)
     delays = encounters.select("organization", delay).dropna(subset="delay")
     late = F.when(F.col("delay") > late_days, F.col("count")).otherwise(0)
     return (
-        cumulative_histogram(delays, "organization", "delay")
+        cumulative_histogram(delays, ["organization"], "delay")
         .groupBy("organization")
         .agg(
             F.sum("count").alias("encounter_count"),

@@ -17,8 +17,6 @@ from chartmill.plans.gold import (
 )
 from chartmill.plans.silver import open_silver
 
-LABEL_KINDS = ("icd10", "cpt")
-
 # The age bands by their lowest age, oldest first.
 AGE_BANDS = {65: "65+", 40: "40-64", 18: "18-39", 0: "0-17"}
 
@@ -60,18 +58,21 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     records = gold_records(
         open_silver(spark, data_dir), with_note_totals, with_diagnoses, with_procedures
     )
-    label_sets = F.create_map(*(c for k in LABEL_KINDS for c in (F.lit(k), F.col(f"{k}_labels"))))
+    # A third kind, whose one label every encounter has, counts the encounters in the same pass.
+    label_sets = {"icd10": F.col("icd10_labels"), "cpt": F.col("cpt_labels"), "any": F.lit([""])}
+    by_kind = F.map_from_arrays(F.lit(list(label_sets)), F.array(*label_sets.values()))
     labels = (
-        records.select("split", F.explode(label_sets).alias("label_kind", "labels"))
+        records.select("split", F.explode(by_kind).alias("label_kind", "labels"))
         .select("split", "label_kind", F.explode("labels").alias("label"))
         .groupBy("label_kind", "label")
         .agg(*_count_per_split("count"))
     )
     total = sum(F.col(f"{split}_count") for split in SPLITS)
     ranked = number_rows(labels, "label_kind", [total.desc(), F.col("label")], "frequency_rank")
-    return ranked.select(
+    is_label = F.col("label_kind") != "any"
+    return ranked.where(is_label).select(
         *labels.columns,
-        (total / records.agg(F.count("*")).scalar()).alias("prevalence"),
+        (total / ranked.where(~is_label).agg(F.sum(total)).scalar()).alias("prevalence"),
         (F.col("train_count") == 0).alias("unseen_in_train"),
         F.col("frequency_rank").cast("int"),
     )
@@ -80,28 +81,28 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_cohort_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold by split, visit type and age band, with all subtotals.
 
-    `rollup_level` adds 4, 2 and 1 for the dimensions left out. Rows are summed per patient before
-    the cube multiplies them by eight.
+    `rollup_level` adds 4, 2 and 1 for the dimensions left out. Encounters are summed per patient
+    and day before birth dates and the cube multiply them.
     """
-    steps = (with_patient_age, with_diagnoses, with_note_totals)
-    records = gold_records(open_silver(spark, data_dir), *steps, details=["visit_type"])
-    bands = (F.when(F.col("patient_age") >= lowest, band) for lowest, band in AGE_BANDS.items())
-    dimensions = ("split", "visit_type", "age_band")
-    rows = F.col("notes") * F.col("copies")
-    per_patient = (
-        records.withColumn("age_band", F.coalesce(*bands, F.lit("unknown")))
-        .groupBy(*dimensions, "patient_id")
-        .agg(
-            F.sum(rows).alias("rows"),
-            F.sum(F.col("note_chars") * F.col("copies")).alias("note_chars"),
-            F.sum(F.zeroifnull(F.array_size("icd10_labels")) * rows).alias("diagnoses"),
-        )
+    silver = open_silver(spark, data_dir)
+    days = (
+        gold_records(silver, with_note_totals, with_diagnoses, details=["visit_type"])
+        .withColumn("diagnoses", F.zeroifnull(F.array_size("icd10_labels")) * F.col("notes"))
+        .groupBy("patient_id", "visit_date", "split", "visit_type")
+        .agg(*(F.sum(name).alias(name) for name in ("notes", "note_chars", "diagnoses")))
     )
-    cells = per_patient.cube(*dimensions).agg(
-        F.sum("rows").alias("row_count"),
+    bands = (F.when(F.col("patient_age") >= lowest, band) for lowest, band in AGE_BANDS.items())
+    age_band = F.coalesce(*bands, F.lit("unknown"))
+    banded = with_patient_age(days, silver).withColumn("age_band", age_band)
+
+    def total(name: str) -> Column:
+        return F.sum(F.col(name) * F.col("copies"))
+
+    cells = banded.cube("split", "visit_type", "age_band").agg(
+        total("notes").alias("row_count"),
         F.count_distinct("patient_id").alias("patient_count"),
-        (F.sum("note_chars") / F.sum("rows")).alias("mean_note_chars"),
-        (F.sum("diagnoses") / F.sum("rows")).alias("mean_diagnoses"),
+        (total("note_chars") / total("notes")).alias("mean_note_chars"),
+        (total("diagnoses") / total("notes")).alias("mean_diagnoses"),
         F.grouping_id().cast("int").alias("rollup_level"),
     )
     return cells.select("rollup_level", *cells.columns[:-1])

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches of fixed size, where exact answers would shuffle every row."""
+"""Answers from small, mergeable summaries, where direct ones would shuffle or sort every row."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.rows import column
+from chartmill.operators.ranking import cumulative_histogram, histogram_percentile
 from chartmill.operators.tables import union_all
-from chartmill.plans.gold import expand_copies, gold_records, with_note_lengths, with_patient_age
+from chartmill.plans.gold import gold_records, with_chart_count, with_note_lengths
 from chartmill.plans.silver import complete_encounters, open_silver
 from chartmill.session import scratch_folder
 from chartmill.sources.schemas import EXPORTS, without_lineage
@@ -18,9 +19,6 @@ from chartmill.sources.tables import open_tables
 # 2**14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8%.
 HLL_BITS = 14
 
-# A quantile estimate is off by at most one in this many positions.
-QUANTILE_ACCURACY = 1_000
-
 # The frequent-items sketch misses at most 3.5 in this many rows of any code.
 TRACKED_CODES = 10_000
 
@@ -109,17 +107,21 @@ def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_note_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of note lengths in Gold, per split and visit type."""
-    silver = open_silver(spark, data_dir)
-    records = gold_records(silver, with_patient_age, with_note_lengths, details=["visit_type"])
-    percents = (50, 90, 99)
-    estimates = F.percentile_approx("note_chars", [p / 100 for p in percents], QUANTILE_ACCURACY)
+    """The spread of note lengths in Gold, per split and visit type.
+
+    The summary is a histogram. Distinct lengths grow only with the square root of all text, and
+    unlike a quantile sketch it takes weights, so Gold's repeated rows are never made. It has no
+    error at all.
+    """
+    steps = (with_chart_count, with_note_lengths)
+    records = gold_records(open_silver(spark, data_dir), *steps, details=["visit_type"])
+    group = ["split", "visit_type"]
     return (
-        expand_copies(records, silver, "split", "visit_type", "note_chars")
-        .groupBy("split", "visit_type")
+        cumulative_histogram(records, group, "note_chars", weight="copies")
+        .groupBy(*group)
         .agg(
-            F.count("*").alias("row_count"),
-            *(estimates[at].alias(f"p{percent}_chars") for at, percent in enumerate(percents)),
+            F.sum("count").alias("row_count"),
+            *(histogram_percentile("note_chars", p).alias(f"p{p}_chars") for p in (50, 90, 99)),
             F.max("note_chars").alias("max_chars"),
         )
     )

@@ -12,7 +12,7 @@ from chartmill.functions.text import survives_cleaning
 from chartmill.operators.skew import find_hot_keys, repeat_rows, salted_join
 from chartmill.operators.tables import union_all
 from chartmill.plans.dates import RUN_DATE
-from chartmill.plans.gold import chart_counts, gold_records, with_patient_age
+from chartmill.plans.gold import gold_records, with_chart_count, with_patient_age
 from chartmill.plans.silver import (
     REQUIRED_FIELDS,
     complete_encounters,
@@ -97,7 +97,11 @@ def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why patient ages come out null or implausible."""
+    """Why patient ages come out null or implausible.
+
+    Encounters are counted per patient and day first, so a placeholder whose chart states many birth
+    dates costs days times dates and not encounters times dates.
+    """
     status = (
         F.when(F.isnull("has_birthdate"), "no_patient")
         .when(~F.col("has_birthdate"), "no_birthdate")
@@ -107,23 +111,24 @@ def age_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("patient_age") > 120, "over_120")
         .otherwise("ok")
     )
-    # An encounter has one patient, so both distinct counts follow from totals per patient.
-    per_patient = (
-        gold_records(open_silver(spark, data_dir), with_patient_age)
-        .groupBy(status.alias("status"), "patient_id")
+    silver = open_silver(spark, data_dir)
+    days = gold_records(silver).groupBy("patient_id", "visit_date").count()
+    return (
+        with_patient_age(days, silver)
+        .groupBy(status.alias("status"), *days.columns)
         .agg(
-            F.sum("copies").alias("rows"),
-            F.count_distinct("encounter_id").alias("encounters"),
+            F.sum("copies").alias("copies"),
             F.min("patient_age").alias("min_age"),
             F.max("patient_age").alias("max_age"),
         )
-    )
-    return per_patient.groupBy("status").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum("encounters").alias("encounter_count"),
-        F.count("*").alias("patient_count"),
-        F.min("min_age").alias("min_age"),
-        F.max("max_age").alias("max_age"),
+        .groupBy("status")
+        .agg(
+            F.sum(F.col("count") * F.col("copies")).alias("row_count"),
+            F.sum("count").alias("encounter_count"),
+            F.count_distinct("patient_id").alias("patient_count"),
+            F.min("min_age").alias("min_age"),
+            F.max("max_age").alias("max_age"),
+        )
     )
 
 
@@ -137,8 +142,7 @@ def gold_attrition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     Gold's rows are never made: an encounter has as many as its charts times its usable notes.
     """
     silver = open_silver(spark, data_dir)
-    visits, charts = gold_records(silver, details=["organization"]), chart_counts(silver.patients)
-    records = salted_join(visits, charts, ["patient_id"], "left", silver.busy_patients)
+    records = gold_records(silver, details=["organization"])
     usable = F.count_if(survives_cleaning("note_text"))
     for totals in (
         _per_encounter(silver.tables["notes"], "encounter_id", usable.alias("notes")),
@@ -146,8 +150,9 @@ def gold_attrition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         _per_encounter(silver.procedures, "encounter", F.count("code").alias("procedures")),
     ):
         records = records.join(totals, "encounter_id", "left")
+    records = with_chart_count(records, silver)
     in_gold = F.col("notes") > 0
-    gold_rows = F.zeroifnull("notes") * F.coalesce("charts", F.lit(1))
+    gold_rows = F.zeroifnull("notes") * F.col("copies")
     return records.groupBy("organization").agg(
         F.count("*").alias("encounters"),
         F.count_if(F.isnull("notes")).alias("without_note"),

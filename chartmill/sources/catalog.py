@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,17 +112,32 @@ class LayerCatalog:
         files = self.spark.read.parquet(*partitions, mergeSchema=True, recursiveFileLookup=True)
         define = self._extend if self.spark.catalog.tableExists(name) else self._create
         define(layer, table, files.drop(*keys).schema)
+        # A stream's file log lists the partitions of its table, and Spark reads them from there.
+        if not (layer == "bronze" and self.lake.is_landed_incrementally(table)):
+            self._add_partitions(name, keys, partitions)
+        self.spark.catalog.refreshTable(name)
+        return True
+
+    def _add_partitions(self, name: str, keys: Iterable[str], partitions: dict[str, tuple]) -> None:
         clauses = []
         for folder, values in partitions.items():
             spec = ", ".join(f"{key} = {_literal(value)}" for key, value in zip(keys, values))
             clauses.append(f"PARTITION ({spec}) LOCATION {_literal(folder)}")
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
-        self.spark.catalog.refreshTable(name)
-        return True
+
+    def _table_folder(self, layer: str, table: str) -> str:
+        if layer == "bronze":
+            return self.lake.bronze_folder(table)
+        if layer == "gold":
+            return self.lake.gold_folder()
+        # In Silver the date lies above the table, so no folder holds just this table's partitions.
+        placeholder = f"{self.lake.root}/catalog/silver/{table}"
+        self.lake.files.make_folder(placeholder)
+        return placeholder
 
     def _create(self, layer: str, table: str, stored: StructType) -> None:
         keys = ", ".join(f"{key} {kind}" for key, kind in PARTITION_COLUMNS[layer].items())
-        home = _literal(f"{self.lake.root}/catalog/{layer}/{table}")
+        home = _literal(self._table_folder(layer, table))
         self.spark.sql(
             f"CREATE TABLE {self.table_name(layer, table)} ({stored.toDDL()}) USING parquet"
             f" PARTITIONED BY ({keys}) LOCATION {home}"

@@ -41,6 +41,10 @@ class Files:
         pairs = (child.partition("=") for child in children)
         return sorted(value for key, _, value in pairs if key == name)
 
+    def make_folder(self, folder: str) -> None:
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+
     def make_temporary_folder(self, folder: str) -> None:
         """Create a folder that does not exist yet and have it removed when the application ends."""
         system, location = self._locate(folder)

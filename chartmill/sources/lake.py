@@ -6,6 +6,7 @@
     silver/processing_date=<date>/<table>/      one validated snapshot per date
     gold/version=<date>/split=<split>/          one training dataset per date
     quarantine/<table>/processing_date=<date>/  rows that Silver dropped
+    live/<job>/                                 tables that streams keep current
     runs/                                       status files and stream checkpoints
 """
 
@@ -104,8 +105,11 @@ class Lake:
     def silver_folder(self, table: str, processing_date: dt.date) -> str:
         return f"{self.snapshot_folder(processing_date)}/{_folder_name(table)}"
 
+    def gold_folder(self) -> str:
+        return f"{self.root}/gold"
+
     def version_folder(self, version: dt.date) -> str:
-        return f"{self.root}/gold/version={version.isoformat()}"
+        return f"{self.gold_folder()}/version={version.isoformat()}"
 
     def quarantine_folder(self, table: str, processing_date: dt.date) -> str:
         day = processing_date.isoformat()
@@ -212,7 +216,7 @@ class Lake:
 
     def versions(self) -> list[dt.date]:
         """The versions whose write finished."""
-        dates = self._dates(f"{self.root}/gold", "version")
+        dates = self._dates(self.gold_folder(), "version")
         return [day for day in dates if self.files.is_committed(self.version_folder(day))]
 
     def write_version(self, gold: DataFrame, version: dt.date) -> dict[str, int]:
@@ -231,5 +235,5 @@ class Lake:
     def read_versions(self) -> DataFrame:
         """The records of all finished versions, each with its `version`."""
         schema = StructType(list(GOLD_SCHEMA)).add("version", "date")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/gold")
+        reader = self.spark.read.schema(schema).option("basePath", self.gold_folder())
         return reader.parquet(*map(self.version_folder, self.versions())).select(*schema.names)

@@ -9,6 +9,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chartmill.session import is_local
+from chartmill.settings import SHUFFLE_PARTITIONS
 from chartmill.sources.lake import Lake, conform
 from chartmill.sources.schemas import history_schema
 from chartmill.streaming.upserts import UpsertTable
@@ -71,7 +73,11 @@ class StreamRun:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query, which takes a copy of the session's settings as it does."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _defaults(spark, STREAM_DEFAULTS):
+        defaults = dict(STREAM_DEFAULTS)
+        if is_local(spark):
+            # Spark would otherwise open 200 state stores per operator on this one machine.
+            defaults[SHUFFLE_PARTITIONS.key] = str(spark.sparkContext.defaultParallelism)
+        with _defaults(spark, defaults):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def append(self, rows: DataFrame, folder: str, *partition_by: str) -> StreamingQuery:

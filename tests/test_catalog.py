@@ -1,6 +1,8 @@
 """The layers as SQL tables."""
 
+import shutil
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -8,8 +10,9 @@ from chartmill.plans.bronze import with_lineage
 from chartmill.plans.gold import run_gold
 from chartmill.sources.catalog import LayerCatalog
 from chartmill.sources.lake import Lake
+from chartmill.streaming.bronze import land_new_files
 from tests.comparison import assert_same_rows, bag
-from tests.exports import DAY_1, DAY_2, GOLD_AFTER_BOTH
+from tests.exports import DAY_1, DAY_2, FIRST_EXPORT, GOLD_AFTER_BOTH, SECOND_EXPORT, deliver
 
 
 @pytest.fixture
@@ -52,6 +55,20 @@ def test_definitions_gain_partitions_and_columns_but_lose_none(spark, lake, cata
     assert "no longer stored: ['zip']" in caplog.text
 
 
+def test_an_incrementally_landed_table_shows_only_committed_files(spark, lake, catalog):
+    deliver(lake, FIRST_EXPORT)
+    land_new_files(lake, lake, "patients", DAY_1)
+    (landed,) = Path(lake.batch_folder("patients", DAY_1)).glob("*.parquet")
+    shutil.copy(landed, landed.with_name("left-by-a-lost-task.parquet"))
+    (name,) = catalog.refresh()
+    assert spark.table(name).count() == 3
+
+    deliver(lake, SECOND_EXPORT, "second.csv")
+    land_new_files(lake, lake, "patients", DAY_2)
+    catalog.refresh()
+    assert spark.table(name).count() == 4
+
+
 def test_a_name_is_never_pointed_at_another_lake(spark, lake, catalog, tmp_path):
     other = Lake(spark, str(tmp_path / "other"))
     for each in (lake, other):

@@ -1,5 +1,7 @@
 """Every query with an exact result against its statement in SQL, and the shape of its plan."""
 
+import datetime as dt
+
 import pytest
 
 from chartmill.analytics import sql as analytics_sql
@@ -10,6 +12,7 @@ from chartmill.plans.silver import open_silver
 from chartmill.reports import sql as reports_sql
 from tests.comparison import assert_matches_sql, physical_plan
 from tests.conftest import session_settings
+from tests.records import write_tables
 
 QUERIES = find_queries()
 STATEMENTS = {
@@ -50,3 +53,23 @@ def test_gold_cleans_each_note_once_and_joins_on_one_partitioning(spark, sample_
 def test_reports_on_note_counts_clean_no_text(spark, sample_dir):
     for name in ("split_report", "split_patient_overlap", "gold_attrition_funnel"):
         assert "lower(note_text" not in physical_plan(QUERIES[name](spark, sample_dir))
+
+
+def test_reports_count_gold_rows_that_would_be_too_many_to_make(spark, tmp_path):
+    # Made up: one encounter with 30,000 notes, whose chart states 30,000 birth dates.
+    many = range(30_000)
+    folder = write_tables(
+        tmp_path,
+        encounters=[{"id": "E1", "patient": "P1", "start_time": "2024"}],
+        notes=[{"encounter_id": "E1", "note_text": str(n)} for n in many],
+        patients=[{"id": "P1", "birthdate": str(dt.date.fromordinal(700_000 + n))} for n in many],
+    )
+    row_counts = {
+        "split_report": "row_count",
+        "gold_cohort_cube": "row_count",
+        "approx_note_length_quantiles": "row_count",
+        "gold_attrition_funnel": "gold_rows",
+        "gold_version_diff": "rows_after",
+    }
+    for name, count in row_counts.items():
+        assert max(row[count] for row in QUERIES[name](spark, folder).collect()) == len(many) ** 2
