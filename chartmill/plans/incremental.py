@@ -45,7 +45,8 @@ def run_encounter_merge(
 ) -> int:
     """Merge new rows into the encounters of one snapshot and store the result under a new date.
 
-    The stored table is only read, so a merge that stops can simply be run again.
+    The stored table is only read, so a merge that stops can simply be run again. The new snapshot
+    holds only encounters; `run_gold_refresh` is the incremental way to Gold.
     """
     if processing_date == stored_date:
         raise ValueError("a merge cannot replace the snapshot that it reads")

@@ -82,74 +82,69 @@ def diff_snapshots(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def condensed_gold(silver: Silver) -> DataFrame:
-    """A stand-in for Gold in `diff_versions`, with one row per encounter and no text.
+def _note_sets(notes: DataFrame, text: str) -> DataFrame:
+    """Per encounter, its number of `notes` and a 128-bit digest of its distinct texts."""
+    distinct = notes.groupBy("encounter_id", fingerprint([text]).alias("note")).count()
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(h), "note")).alias(h) for h in ("high", "low")))
+    return distinct.groupBy("encounter_id").agg(
+        F.sum("count").alias("notes"), digest.alias("note_set")
+    )
+
+
+def _visits(records: DataFrame, *totals: Column) -> DataFrame:
+    """Per encounter, its set of ages and the Gold columns that all of its records share."""
+    varying = ("encounter_id", "patient_age", "clinical_note")
+    shared = (name for name in GOLD_COLUMNS if name in records.columns and name not in varying)
+    return records.groupBy("encounter_id").agg(
+        *(F.first(name).alias(name) for name in shared),
+        # The struct keeps a null age in the set.
+        sorted_set(F.struct("patient_age")).alias("age_set"),
+        *totals,
+    )
+
+
+def outline_stored_gold(gold: DataFrame) -> DataFrame:
+    """One row per encounter, without any text, from which `diff_versions` tells what changed.
 
     An encounter's rows are all combinations of its ages and its notes, so they are the same in two
-    versions exactly if both sets are. The sets stand in `patient_age` and, as a 128-bit digest, in
-    `clinical_note`.
+    versions exactly if both sets and the shared columns are.
     """
-    distinct_notes = silver.notes.groupBy("encounter_id", fingerprint(["note_text"]).alias("note"))
-    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "note")) for half in range(2)))
-    notes = distinct_notes.count().groupBy("encounter_id")
-    notes = notes.agg(digest.alias("clinical_note"), F.sum("count").alias("notes"))
+    notes = _note_sets(gold, "clinical_note").withColumnRenamed("notes", "rows")
+    return _visits(gold).join(notes, "encounter_id")
+
+
+def outline_gold(silver: Silver) -> DataFrame:
+    """What `outline_stored_gold` would give for the Gold of `silver`, without making its rows."""
+    ages = gold_records(silver, with_patient_age, details=VISIT_DETAILS)
     visits = (
-        gold_records(silver, with_patient_age, details=VISIT_DETAILS)
-        .groupBy("encounter_id")
-        .agg(
-            *(F.first(name).alias(name) for name in ("patient_id", *VISIT_DETAILS, "split")),
-            sorted_set(F.struct("patient_age")).alias("patient_age"),
-            F.sum("copies").alias("copies"),
-        )
-        .join(notes, "encounter_id")
-        .withColumn("copies", F.col("copies") * F.col("notes"))
+        _visits(ages, F.sum("copies").alias("copies"))
+        .join(_note_sets(silver.notes, "note_text"), "encounter_id")
+        .withColumn("rows", F.col("copies") * F.col("notes"))
+        .drop("copies", "notes")
     )
     return with_procedures(with_diagnoses(visits, silver), silver)
 
 
 def _gained(labels: str) -> Column:
-    before, after = (F.coalesce(f"{labels}_{side}", F.array()) for side in ("before", "after"))
-    return F.size(F.array_except(after, before))
+    old, new = (F.coalesce(F.col(side)[labels], F.array()) for side in ("old", "new"))
+    return F.size(F.array_except(new, old))
 
 
 def diff_versions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per encounter of two Gold versions: its split and rows in each, and the labels it gained.
-
-    A row counts `copies` times if it has that column. Notes are compared by their fingerprints.
-    """
-    sides = {"before": before, "after": after}
-    shared = ("split", "icd10_labels", "cpt_labels")
-    content = fingerprint(c for c in GOLD_COLUMNS if c not in shared).alias("content")
-    rows = union_all(
-        gold.select(
-            "encounter_id",
-            *shared,
-            content,
-            (F.col("copies") if "copies" in gold.columns else F.lit(1)).alias(side),
-        )
-        for side, gold in sides.items()
-    )
-    distinct_rows = rows.groupBy("encounter_id", *shared, "content").agg(
-        *(F.zeroifnull(F.sum(side)).alias(side) for side in sides)
-    )
-    encounters = distinct_rows.groupBy("encounter_id").agg(
-        F.bool_and((F.col("before") > 0) & (F.col("after") > 0)).alias("same"),
-        *(F.sum(side).alias(f"rows_{side}") for side in sides),
-        *(
-            F.max(F.when(F.col(side) > 0, F.col(name))).alias(f"{name}_{side}")
-            for name in shared
-            for side in sides
-        ),
-    )
+    """Per encounter of two Gold outlines: its split and rows in each, and the labels it gained."""
+    content = F.struct(*after.drop("encounter_id", "rows").columns)
+    old = before.select("encounter_id", F.col("rows").alias("rows_before"), content.alias("old"))
+    new = after.select("encounter_id", F.col("rows").alias("rows_after"), content.alias("new"))
     change_type = (
-        F.when(F.col("rows_before") == 0, "added").when(F.col("same"), "same").otherwise("changed")
+        F.when(F.isnull("old"), "added")
+        .when(F.col("old") == F.col("new"), "same")
+        .otherwise("changed")
     )
-    return encounters.select(
+    return old.join(new, "encounter_id", "full").select(
         "encounter_id",
-        "split_before",
-        "split_after",
-        "rows_before",
-        "rows_after",
+        F.col("old.split").alias("split_before"),
+        F.col("new.split").alias("split_after"),
+        *(F.zeroifnull(rows).alias(rows) for rows in ("rows_before", "rows_after")),
         change_type.alias("change_type"),
         _gained("icd10_labels").alias("new_icd10"),
         _gained("cpt_labels").alias("new_cpt"),
@@ -208,8 +203,7 @@ def gold_version_diff(
     """What changed per encounter since an earlier Gold version; its split must not have."""
     history = open_tables(spark, data_dir)
     inputs = (DerivedSilver(history.written_before(earlier)), DerivedSilver(history))
-    records = in_parallel(spark, condensed_gold, inputs)
-    return diff_versions(*records.values())
+    return diff_versions(*in_parallel(spark, outline_gold, inputs).values())
 
 
 def gold_version_rewrite(

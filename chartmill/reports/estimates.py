@@ -42,21 +42,24 @@ def _merge_group() -> Column:
 
 
 def _cells(rows: DataFrame, table: str) -> DataFrame:
+    """Each value of each source column, plus an uncounted cell that lists even an empty table."""
     columns = [column(name) for name in without_lineage(rows.columns)]
-    return rows.unpivot([], columns, "column_name", "value").withColumn("table_name", F.lit(table))
+    null_row = rows.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("_counted"))
+    padded = union_all([rows.withColumn("_counted", F.lit(True)), null_row])
+    cells = padded.unpivot("_counted", columns, "column_name", "value")
+    return cells.withColumns({"table_name": F.lit(table), "merge_group": _merge_group()})
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Bronze column's nulls, blanks, longest value and estimated distinct values."""
     history = open_tables(spark, data_dir)
     counts = {
-        "row_count": F.count("*"),
-        "null_count": F.count_if(F.isnull("value")),
+        "row_count": F.count_if("_counted"),
+        "null_count": F.count_if(F.col("_counted") & F.isnull("value")),
         "blank_count": F.count_if(F.trim("value") == ""),
     }
     return (
         union_all(_cells(history[table], table) for table in EXPORTS)
-        .withColumn("merge_group", _merge_group())
         .groupBy("table_name", "column_name", "merge_group")
         .agg(
             *(count.alias(name) for name, count in counts.items()),

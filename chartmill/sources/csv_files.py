@@ -14,7 +14,12 @@ Dialect = Mapping[str, str]
 LINE_RECORDS: Dialect = {}
 
 # Quoted fields may hold line breaks and doubled quotes. Each file is read by one task.
-MULTILINE_RECORDS: Dialect = {"multiLine": "true", "escape": '"'}
+MULTILINE_RECORDS: Dialect = {
+    "multiLine": "true",
+    "escape": '"',
+    # Left unset, this would be the NUL character, which would then garble the quote after it.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 DIALECTS = {"lines": LINE_RECORDS, "multiline": MULTILINE_RECORDS}
 

@@ -58,26 +58,23 @@ def cut_into_chunks(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
     """Add `chunk`: a stretch of about `block_lines` lines of one file, holding whole records.
 
     If a block begins inside quotes, its lines up to the closing one join the block in which the
-    quotes were opened.
+    quotes were opened. A quote that never closes joins no blocks.
     """
     blocked = lines.withColumn("block", F.floor(F.col("line_no") / block_lines))
-    toggles = (
-        blocked.where(_toggles_quoting("line_text"))
-        .groupBy(*FILE, "block")
-        .agg(F.count("*").alias("toggles"), F.min("line_no").alias("closing_line"))
+    toggling_line = F.when(_toggles_quoting("line_text"), F.col("line_no"))
+    blocks = blocked.groupBy(*FILE, "block").agg(
+        F.count(toggling_line).alias("toggles"), F.min(toggling_line).alias("closing_line")
     )
-    blocks = Window.partitionBy(*FILE).orderBy("block")
-    left_open = toggles.select(
-        *FILE,
-        F.col("block").alias("opening_block"),
-        (F.sum("toggles").over(blocks) % 2 == 1).alias("is_open"),
-        F.lead("block").over(blocks).alias("closing_block"),
-        F.lead("closing_line").over(blocks).alias("closing_line"),
-    ).where("is_open")
-    spanned_block = F.explode(F.sequence(F.col("opening_block") + 1, "closing_block"))
-    carried = left_open.select(*FILE, spanned_block.alias("block"), "opening_block", "closing_line")
-    continues = F.col("line_no") <= F.col("closing_line")
-    chunk = F.when(continues, F.col("opening_block")).otherwise(F.col("block"))
+    file = Window.partitionBy(*FILE)
+    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    toggling_block = F.max(F.when(F.col("toggles") > 0, F.col("block")))
+    begins_inside = F.sum("toggles").over(earlier) % 2 == 1
+    will_close = F.col("block") <= toggling_block.over(file)
+    opening_block = F.when(begins_inside & will_close, toggling_block.over(earlier))
+    carried = blocks.select(*FILE, "block", "closing_line", opening_block.alias("opening_block"))
+    carried = carried.dropna(subset="opening_block")
+    continues = F.col("line_no") <= F.coalesce("closing_line", "line_no")
+    chunk = F.coalesce(F.when(continues, F.col("opening_block")), "block")
     placed = lookup_join(blocked, materialize(carried), [*FILE, "block"], "left")
     return placed.select(*lines.columns, chunk.alias("chunk"))
 

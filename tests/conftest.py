@@ -15,6 +15,8 @@ from chartmill.sources.lake import Lake
 from tests.exports import DAY_1, DAY_2, FIRST_EXPORT, SECOND_EXPORT, deliver, run
 from tests.records import awkward_records, write_tables
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,6 +26,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Thousands of tiny jobs end before optimizing their code or tracing their calls pays off.
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )

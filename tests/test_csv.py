@@ -56,7 +56,12 @@ def test_columns_fill_by_position_unless_headers_are_enforced(spark, tmp_path):
 
 
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
-    records = random_records(500)
+    chance = random.Random(10)
+    characters = 'a ,"\\#\n\r\t\x00\x1a\x85\ufeff\uffff🙂'
+    records = [
+        ["".join(chance.choices(characters, k=chance.randrange(4))) or None for _ in "nab"]
+        for _ in range(5000)
+    ]
     write_csv(spark.createDataFrame(records, "n string, a string, b string"), str(tmp_path))
     assert_same_rows(read_csv(spark, str(tmp_path), MULTILINE_RECORDS), records)
 

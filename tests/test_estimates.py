@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartmill.plans.sql import LAYERS
@@ -16,6 +17,7 @@ def is_close(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
+@pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir", "empty_dir"], indirect=True)
 def test_column_profile(spark, data_dir):
     rows = estimates.approx_column_profile(spark, data_dir).collect()
     assert len(rows) == sum(map(len, SOURCE_COLUMNS.values()))

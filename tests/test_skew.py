@@ -39,6 +39,17 @@ def test_a_hot_key_is_spread_even_if_its_rows_are_copies(facts, lookup, key):
     assert largest_task_share(salted_join(one_key, lookup, ["key"])) < 0.35
 
 
+def test_a_salted_join_survives_losing_its_shuffle_files_halfway(
+    spark, as_if_huge, small_partitions, facts, lookup
+):
+    tasks = salted_join(facts.repartition(5, "value"), lookup, ["key"]).rdd
+    first_half = spark.sparkContext.runJob(tasks, list, [0, 1, 2, 3])
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    second_half = spark.sparkContext.runJob(tasks, list, [4, 5, 6, 7])
+    assert_same_rows(first_half + second_half, facts.join(lookup, "key"))
+
+
 def test_only_keys_above_the_limit_are_hot(as_if_huge, facts):
     assert len(find_hot_keys(facts, "key").slices) == 3
     assert not find_hot_keys(facts.distinct(), "key", "value")

@@ -8,7 +8,14 @@ from chartmill.plans.bronze import run_bronze
 from chartmill.plans.dates import today
 from chartmill.plans.gold import run_gold
 from chartmill.plans.incremental import run_encounter_merge, run_gold_refresh
-from chartmill.plans.versions import republish, version_sizes
+from chartmill.plans.silver import read_snapshot
+from chartmill.plans.versions import (
+    diff_versions,
+    outline_gold,
+    outline_stored_gold,
+    republish,
+    version_sizes,
+)
 from chartmill.plans.workflow import StageFailedError
 from chartmill.reports.stored import batch_contents, output_sizes, winning_batches
 from chartmill.sources.lake import Lake, UnfinishedOutputError
@@ -77,6 +84,21 @@ def test_rewriting_a_version_removes_its_emptied_split(filled_lake):
     assert set(bag(splits)) & {(DAY_1, "test"), (DAY_2, "test")} == {(DAY_1, "test")}
 
 
+def test_a_stored_version_can_be_compared_with_a_stored_or_an_unbuilt_one(filled_lake):
+    before = outline_stored_gold(filled_lake.read_version(DAY_1))
+    expected = [
+        ("E1", "train", "train", 1, 1, "changed", 0, 0),
+        ("E48", "val", "val", 1, 2, "same", 0, 0),
+        ("E58", "val", "val", 1, 1, "same", 0, 0),
+        ("E114", "test", "test", 1, 2, "changed", 0, 0),
+    ]
+    for after in (
+        outline_stored_gold(filled_lake.read_version(DAY_2)),
+        outline_gold(read_snapshot(filled_lake, DAY_2)),
+    ):
+        assert_same_rows(diff_versions(before, after), expected)
+
+
 class LakeThatLosesNotes(Lake):
     def _write_silver_table(self, table, rows, processing_date):
         if table == "notes":
