@@ -34,6 +34,15 @@ log = logging.getLogger(__name__)
 
 QUERY_PACKAGES = ("plans", "reports", "analytics", "models")
 
+# How `--set` reads a value, by the annotation of the query's parameter.
+PARAMETER_TYPES = {
+    "int": int,
+    "float": float,
+    "str | None": str,
+    "dt.date": dt.date.fromisoformat,
+    "SplitRatios": lambda text: SplitRatios(*map(float, text.split(",", 1))),
+}
+
 OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the layers"},
     "--source": {"help": "root folder to read from, if it is not the lake"},
@@ -52,6 +61,12 @@ OPTIONS = {
     "--interval": {"help": 'keep running, with a portion every "1 minute" or so'},
     "--data": {"required": True, "help": "a lake, or a folder of Parquet tables"},
     "--output": {"help": "a new folder for the result as Parquet; default: show the first rows"},
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a parameter of the query, such as earlier=2024-07-01; may be repeated",
+    },
     "job": {"choices": LIVE_JOBS},
     "name": {"help": "a name from `list`"},
 }
@@ -74,6 +89,18 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(queries.items()))
 
 
+def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    _spark, _data_dir, *optional = inspect.signature(query).parameters.values()
+    readers = {parameter.name: PARAMETER_TYPES[parameter.annotation] for parameter in optional}
+    values = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in readers:
+            raise ValueError(f"{query.__name__} has no parameter {name!r}, only {list(readers)}")
+        values[name] = readers[name](text)
+    return values
+
+
 def _lake(args: argparse.Namespace) -> Lake:
     return Lake(get_session(), args.lake)
 
@@ -154,7 +181,8 @@ def _query(args: argparse.Namespace) -> None:
     queries = find_queries()
     if args.name not in queries:
         raise ValueError(f"there is no query {args.name!r}; `list` shows all")
-    result = queries[args.name](get_session(), args.data)
+    parameters = _parameters(queries[args.name], args.set)
+    result = queries[args.name](get_session(), args.data, **parameters)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -181,7 +209,7 @@ COMMANDS = {
     "refresh": (_refresh, f"--lake --date --since {_RATIOS}"),
     "catalog": (_catalog, "--lake --stage"),
     "stream": (_stream, "job --lake --interval"),
-    "query": (_query, "name --data --output"),
+    "query": (_query, "name --data --output --set"),
     "list": (_list, ""),
 }
 

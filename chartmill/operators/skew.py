@@ -40,6 +40,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.slices)
 
+    def include(self, *on: str) -> Column:
+        """Whether a row's key is one of these."""
+        return F.xxhash64(*on).isin(list(self.slices))
+
     def scatter(self, rows: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
         """Put each row into one slice of its key.
 
@@ -56,9 +60,8 @@ class HotKeys:
     def _slices_of(self, on: Sequence[str]) -> Column:
         if not self:
             return F.lit(1)
-        key = F.xxhash64(*on)
         slices = F.create_map(*map(F.lit, chain.from_iterable(self.slices.items())))
-        return F.when(key.isin(*self.slices), slices[key]).otherwise(1)
+        return F.when(self.include(*on), slices[F.xxhash64(*on)]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, *on: str) -> HotKeys:

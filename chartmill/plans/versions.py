@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.rows import column, fingerprint, names_where
 from chartmill.functions.splits import DEFAULT_RATIOS, SplitRatios
+from chartmill.operators.skew import find_hot_keys
 from chartmill.operators.tables import assign_split, sorted_set, union_all
 from chartmill.plans.dates import EARLIER_RUN_DATE, RUN_DATE
 from chartmill.plans.gold import (
@@ -26,7 +27,7 @@ from chartmill.plans.silver import (
     current_encounters,
     open_silver,
 )
-from chartmill.session import in_parallel
+from chartmill.session import in_parallel, materialize
 from chartmill.sources.lake import Lake
 from chartmill.sources.schemas import GOLD_COLUMNS, without_lineage
 from chartmill.sources.tables import Tables, open_tables
@@ -38,26 +39,56 @@ def _value_columns(encounters: DataFrame) -> list[str]:
     return without_lineage(encounters.drop("id").columns)
 
 
-def version_periods(encounters: DataFrame) -> DataFrame:
-    """One row per run of equal exports of an encounter, with the period in which it was current.
-
-    Rows are first reduced to one per write of a batch, so a window holds no more rows than there
-    have been such writes, however often an id is repeated.
-    """
-    values = F.struct(*map(column, _value_columns(encounters)))
-    exports = complete_encounters(encounters).groupBy("id", "ingested_at")
-    exports = exports.agg(F.max(values).alias("values"))
-    in_time = Window.partitionBy("id").orderBy("ingested_at")
+def _runs(exports: DataFrame, *key: str) -> DataFrame:
+    """Each key's runs of exports with equal `values`, numbered in time as `version_no`."""
+    in_time = Window.partitionBy(*key).orderBy("ingested_at")
     is_change = ~F.col("values").eqNullSafe(F.lag("values").over(in_time))
-    versions = (
+    return (
         exports.withColumn("version_no", F.count_if(is_change).over(in_time).cast("int"))
-        .groupBy("id", "version_no", "values")
+        .groupBy(*key, "version_no", "values")
         .agg(F.min("ingested_at").alias("valid_from"), F.count("*").alias("export_count"))
     )
+
+
+def _versions(exports: DataFrame) -> DataFrame:
     valid_to = F.lead("valid_from").over(Window.partitionBy("id").orderBy("version_no"))
-    return versions.select(
-        "id", "values.*", "version_no", "valid_from", valid_to.alias("valid_to"), "export_count"
+    return _runs(exports, "id").withColumn("valid_to", valid_to)
+
+
+def _versions_hour_by_hour(exports: DataFrame) -> DataFrame:
+    """`_versions` for ids too large for one task: runs are found per hour and then joined up."""
+    hour = F.floor(F.unix_seconds("ingested_at") / 3600)
+    runs = materialize(_runs(exports.withColumn("hour", hour), "id", "hour"))
+    hours = runs.groupBy("id", "hour").agg(
+        F.min_by("values", "version_no").alias("first"),
+        F.max_by("values", "version_no").alias("last"),
+        F.count("*").alias("runs"),
+    )
+    in_time = Window.partitionBy("id").orderBy("hour")
+    continued = F.col("first").eqNullSafe(F.lag("last").over(in_time)).cast("int")
+    offset = F.sum(F.col("runs") - continued).over(in_time) - F.col("runs")
+    versions = (
+        runs.join(hours.select("id", "hour", offset.cast("int").alias("offset")), ["id", "hour"])
+        .groupBy("id", (F.col("version_no") + F.col("offset")).alias("version_no"), "values")
+        .agg(F.min("valid_from").alias("valid_from"), F.sum("export_count").alias("export_count"))
     )
+    ends = versions.select("id", F.col("version_no") - 1, "valid_from")
+    return versions.join(ends.toDF("id", "version_no", "valid_to"), ["id", "version_no"], "left")
+
+
+def version_periods(encounters: DataFrame) -> DataFrame:
+    """One row per run of equal exports of an encounter, with the period in which it was current.
+
+    Of the rows that were written at one instant, only the one that Silver would keep counts.
+    """
+    complete = complete_encounters(encounters)
+    values = F.struct(*map(column, _value_columns(encounters)))
+    exports = complete.groupBy("id", "ingested_at").agg(F.max(values).alias("values"))
+    hot = find_hot_keys(complete, "id")
+    versions = _versions(exports.where(~hot.include("id")))
+    if hot:
+        versions = versions.unionByName(_versions_hour_by_hour(exports.where(hot.include("id"))))
+    return versions.select("id", "values.*", "version_no", "valid_from", "valid_to", "export_count")
 
 
 def diff_snapshots(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import io
 from collections import Counter
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -67,6 +65,5 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    """What `explain` would print."""
+    return result._jdf.queryExecution().executedPlan().toString()

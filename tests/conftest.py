@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import os
 import shutil
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from chartmill.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from chartmill.session import SESSION_DEFAULTS
 from chartmill.sources.lake import Lake
 from tests.exports import DAY_1, DAY_2, FIRST_EXPORT, SECOND_EXPORT, deliver, run
 from tests.records import awkward_records, write_tables
+from tests.sessions import AS_IF_HUGE, session_settings
 
+# Thousands of tiny jobs end before optimizing their code would pay off.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
@@ -26,9 +27,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # Thousands of tiny jobs end before optimizing their code or tracing their calls pays off.
         .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
@@ -36,35 +36,9 @@ def spark(tmp_path_factory):
     return session
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths meant for large ones: salted joins and no broadcasts.
-
-    The time zone is far from UTC as well, which must change no result.
-    """
-    settings = {
-        HOT_KEY_ROWS.key: "12",
-        BROADCAST_BYTES.key: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from chartmill.cli import find_queries, main
 from chartmill.streaming.upserts import UpsertTable
 from tests.comparison import assert_same_rows
@@ -40,6 +42,16 @@ def test_queries_read_a_lake(spark, filled_lake, tmp_path):
     assert_same_rows(files.select("table_name", "record_count", "short_records"), expected)
 
 
+def test_query_parameters_can_be_set(spark, filled_lake, tmp_path, caplog):
+    command = ["query", "late_arrival_report", "--data", filled_lake.root]
+    assert main([*command, "--set", "late_days=1400", "--output", str(tmp_path / "late")]) == 0
+    late = spark.read.parquet(str(tmp_path / "late")).select("organization", "late_count")
+    assert_same_rows(late, [("A", 5), ("NEW", 0)])
+    for name in find_queries():
+        assert main(["query", name, "--data", filled_lake.root, "--set", "other=1"]) == 1
+        assert f"{name} has no parameter 'other'" in caplog.text
+
+
 def test_live_gold_follows_incrementally_landed_files(spark, lake):
     for name, export in (("first.csv", FIRST_EXPORT), ("second.csv", SECOND_EXPORT)):
         deliver(lake, export, name)
@@ -49,6 +61,15 @@ def test_live_gold_follows_incrementally_landed_files(spark, lake):
     assert_same_rows(table.read(), GOLD_AFTER_BOTH)
 
 
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [("encounters", 6), ("conditions", 4), ("notes", 5), ("weekly-visits", 4), ("matches", 6)],
+)
+def test_the_other_live_jobs_follow_bronze(spark, filled_lake, capsys, job, rows):
+    assert main(["stream", job, "--lake", filled_lake.root]) == 0
+    assert spark.read.parquet(json.loads(capsys.readouterr().out)).count() == rows
+
+
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -16,8 +16,8 @@ from chartmill.sources.csv_lines import (
     split_fields,
 )
 from tests.comparison import assert_same_rows
-from tests.conftest import session_settings
 from tests.records import as_arrow, lines_of, write_file
+from tests.sessions import session_settings
 
 
 def random_records(count):

@@ -13,7 +13,7 @@ from chartmill.functions.parsing import age_at, parse_amount, parse_date, parse_
 from chartmill.functions.rows import fingerprint
 from chartmill.functions.splits import SplitRatios, hash_bucket, split_of_bucket
 from chartmill.functions.text import canonical_code, clean_note, survives_cleaning
-from tests.conftest import session_settings
+from tests.sessions import session_settings
 
 
 def evaluate(spark, expression, values):

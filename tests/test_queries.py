@@ -1,6 +1,7 @@
 """Every query with an exact result against its statement in SQL, and the shape of its plan."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -11,8 +12,8 @@ from chartmill.plans.gold import build_gold
 from chartmill.plans.silver import open_silver
 from chartmill.reports import sql as reports_sql
 from tests.comparison import assert_matches_sql, physical_plan
-from tests.conftest import session_settings
 from tests.records import write_tables
+from tests.sessions import AS_IF_HUGE, check_side_by_side, session_settings
 
 QUERIES = find_queries()
 STATEMENTS = {
@@ -28,17 +29,49 @@ def test_only_estimates_and_models_go_without_a_statement():
     assert unstated == {"estimates", "coders", "discovery"}
 
 
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, sample_dir):
+    def check(name):
+        result = QUERIES[name](spark, sample_dir)
+        plan = physical_plan(result)
+        assert not any(node in plan for node in ("Python", "CartesianProduct", "NestedLoop"))
+        assert_matches_sql(result, sample_dir, STATEMENTS[name])
+
+    return check_side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_dir):
+    def check(name):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+    with session_settings(spark, AS_IF_HUGE):
+        return check_side_by_side(request, check)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    plan = physical_plan(result)
-    assert not any(node in plan for node in ("Python", "CartesianProduct", "NestedLoop"))
-    assert_matches_sql(result, sample_dir, STATEMENTS[name])
+def test_on_the_sample_tables(sample_checks, name):
+    sample_checks[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, as_if_huge, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+def test_on_awkward_rows_with_hot_keys(awkward_checks, name):
+    awkward_checks[name].result()
+
+
+def test_version_history_of_a_hot_id_whose_rows_each_have_their_own_time(spark, tmp_path):
+    chance = random.Random(11)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        {"id": chance.choice(["hot"] * 20 + ["cold"]), "patient": "P", "start_time": "2024"}
+        | {"provider": chance.choice([None] * 9 + ["a", "b"])}
+        | {"ingested_at": start + dt.timedelta(minutes=chance.randrange(40_000))}
+        for _ in range(6000)
+    ]
+    folder, name = write_tables(tmp_path, encounters=rows), "encounter_version_history"
+    history = QUERIES[name](spark, folder)
+    assert "hour" in physical_plan(history)
+    assert_matches_sql(history, folder, STATEMENTS[name])
 
 
 def test_gold_cleans_each_note_once_and_joins_on_one_partitioning(spark, sample_dir):

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from chartmill.session import CHECKPOINT_DIR, in_parallel, scratch_folder, shared_folder
-from tests.conftest import session_settings
+from tests.sessions import session_settings
 
 
 def session_without_checkpoint_dir(master):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartmill.operators.skew import KeySet, find_hot_keys, lookup_join, repeat_rows, salted_join
 from chartmill.settings import BROADCAST_BYTES
 from tests.comparison import assert_same_rows, physical_plan
-from tests.conftest import session_settings
+from tests.sessions import session_settings
 
 
 @pytest.fixture

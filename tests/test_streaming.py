@@ -157,6 +157,15 @@ def test_notes_match_within_exactly_720_hours_across_daylight_saving(spark, inbo
     assert_same_rows(pairs, [("E1", "late")] * 13 + [("E2", "early")] * 14)
 
 
+def test_the_match_forgets_rows_for_which_no_partner_can_come(inbox):
+    for day in ("2024-01-01", "2024-03-01", "2024-03-02"):
+        inbox.add(encounters=[visit("E1", **batch(day))], notes=[note("E1", "x", **batch(day))])
+        query = match_notes(inbox.streams, inbox.arrived, inbox.output, inbox.run)
+        query.awaitTermination()
+    (join,) = query.lastProgress.stateOperators
+    assert join.numRowsRemoved == 2
+
+
 def test_gold_is_revised_by_late_rows_and_survives_a_crash(spark, inbox, codes, monkeypatch):
     def start():
         silver = f"{inbox.root}/silver"
