@@ -87,8 +87,8 @@ def run_gold_refresh(
 ) -> dict[str, int]:
     """Publish `version` from a stored one by rebuilding only the encounters that `new` touches.
 
-    `new` is the part of `history` that the stored version has not seen. Rebuilt rows are marked
-    `refreshed`. Returns the rows per split.
+    `new` is the part of `history` that the stored version has not seen. The code list must be the
+    one that version was built with. Rebuilt rows are marked `refreshed`. Returns rows per split.
     """
     if version == stored_version:
         raise ValueError("a refresh cannot replace the version that it reads")

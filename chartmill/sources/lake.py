@@ -130,14 +130,18 @@ class Lake:
         """Whether a stream owns the table. Readers then see only the files in the stream's log."""
         return self.files.exists(f"{self.bronze_folder(table)}/_spark_metadata")
 
-    def write_batch(self, table: str, rows: DataFrame, ingestion_date: dt.date) -> int:
-        """Replace one date's batch and no other. Returns the rows written."""
+    def _check_takes_batches(self, table: str) -> None:
         if self.is_landed_incrementally(table):
             raise ValueError(f"{table} is landed incrementally; readers would not see a batch")
+
+    def write_batch(self, table: str, rows: DataFrame, ingestion_date: dt.date) -> int:
+        """Replace one date's batch and no other. Returns the rows written."""
+        self._check_takes_batches(table)
         return _replace_table(rows, self.batch_folder(table, ingestion_date))
 
     def import_batches(self, table: str, history: DataFrame, source_path: str) -> None:
         """Store rows that have `ingestion_date` and `ingested_at` as those dates' batches."""
+        self._check_takes_batches(table)
         stored = history.withColumnRenamed("ingested_at", WRITTEN_AT)
         writer = stored.withColumn(SOURCE_PATH, F.lit(source_path)).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(

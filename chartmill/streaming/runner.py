@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,6 +27,9 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Queries that start from several threads must not unset the defaults under each other.
+_STARTING = Lock()
+
 
 def stream_history(
     spark: SparkSession, folder: str, export: str, files_per_portion: int | None = None
@@ -77,7 +81,7 @@ class StreamRun:
         if is_local(spark):
             # Spark would otherwise open 200 state stores per operator on this one machine.
             defaults[SHUFFLE_PARTITIONS.key] = str(spark.sparkContext.defaultParallelism)
-        with _defaults(spark, defaults):
+        with _STARTING, _defaults(spark, defaults):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def append(self, rows: DataFrame, folder: str, *partition_by: str) -> StreamingQuery:
