@@ -30,7 +30,7 @@ def test_only_estimates_and_models_go_without_a_statement():
 
 
 @pytest.fixture(scope="module")
-def sample_checks(request, spark, sample_dir):
+def sample_outcomes(request, spark, sample_dir):
     def check(name):
         result = QUERIES[name](spark, sample_dir)
         plan = physical_plan(result)
@@ -41,7 +41,7 @@ def sample_checks(request, spark, sample_dir):
 
 
 @pytest.fixture(scope="module")
-def awkward_checks(request, spark, awkward_dir):
+def awkward_outcomes(request, spark, awkward_dir):
     def check(name):
         assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
 
@@ -50,13 +50,13 @@ def awkward_checks(request, spark, awkward_dir):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(sample_checks, name):
-    sample_checks[name].result()
+def test_on_the_sample_tables(sample_outcomes, name):
+    sample_outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_with_hot_keys(awkward_checks, name):
-    awkward_checks[name].result()
+def test_on_awkward_rows_with_hot_keys(awkward_outcomes, name):
+    awkward_outcomes[name].result()
 
 
 def test_version_history_of_a_hot_id_whose_rows_each_have_their_own_time(spark, tmp_path):
