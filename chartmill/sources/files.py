@@ -53,24 +53,33 @@ class Files:
         system.mkdirs(location)
         system.deleteOnExit(location)
 
-    def write_status(self, path: str, status: dict[str, Any]) -> None:
-        """Store a small JSON document, replacing an earlier one."""
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Store a small file, replacing an earlier one."""
         system, location = self._locate(path)
         stream = system.create(location, True)
         try:
-            stream.write(json.dumps(status).encode())
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
+        system, location = self._locate(path)
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def write_status(self, path: str, status: dict[str, Any]) -> None:
+        """Store a small JSON document, replacing an earlier one."""
+        self.write_bytes(path, json.dumps(status).encode())
+
     def read_status(self, path: str) -> dict[str, Any] | None:
         """A stored JSON document: None if there is none, empty if its write was cut short."""
-        system, location = self._locate(path)
-        if not system.exists(location):
+        if not self.exists(path):
             return None
-        stream = system.open(location)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return json.loads(self.read_bytes(path))
         except json.JSONDecodeError:
             return {}
-        finally:
-            stream.close()
