@@ -1,0 +1,25 @@
+"""Column expressions over the token arrays of a text."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once per row.
+
+    The optimizer may copy a column's expression to wherever it is used. Inside a lambda that would
+    split a text again for each of its words.
+    """
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def window_hashes(tokens: Column, width: int) -> Column:
+    """The 64-bit hash of every run of `width` tokens of a bound array, in order."""
+    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (width - 1), F.lit(0)))
+    return F.transform(
+        firsts, lambda first, at: F.xxhash64(first, *(tokens[at + k] for k in range(1, width)))
+    )
