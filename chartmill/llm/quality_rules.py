@@ -8,25 +8,28 @@ expression. Counting shuffles one row per bucket and task, and scoring shuffles
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.llm.arrays import bind, window_hashes
-from chartmill.llm.corpus import open_documents, open_table
+from chartmill.functions.rows import column
+from chartmill.llm.corpus import bind, open_documents, open_table
 from chartmill.operators.skew import KeySet
 
-SPACE = r"\x20\x09-\x0D"
+# To Java, white space is only the ASCII kind.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
 # Runs of punctuation are tokens of their own and case is kept, as both give junk away.
-TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 
 BUCKETS = 1 << 16
+# Odd, and small enough for its product with a bucket to fit 32 bits.
+BIGRAM_STRIDE = 25_033
 # Added to each bucket of the target, and in the same proportion to those of the raw corpus, so
 # that an n-gram counts against a text only once it has been seen often.
 PSEUDO_COUNT = 4.0
@@ -34,57 +37,84 @@ PSEUDO_COUNT = 4.0
 WEIGHT_SCALE = 1000
 MIN_LOG_RATIO = -0.4
 
+COUNT_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+VERDICT_COLUMNS = (*COUNT_COLUMNS, "base_failed", "kept", "log_ratio")
+
 
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
-def _ngram_hashes(text: Column) -> Column:
-    return bind(_matches(text, TOKEN), lambda t: F.concat(window_hashes(t, 1), window_hashes(t, 2)))
+def _unigram(token: Column) -> Column:
+    """The bucket of a token."""
+    return F.hash(token).bitwiseAND(BUCKETS - 1)
+
+
+def _bigram(first: Column, second: Column) -> Column:
+    """The bucket of two tokens, from their own buckets."""
+    return (first * BIGRAM_STRIDE + second).bitwiseAND(BUCKETS - 1)
 
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
     """For each hash bucket, the scaled log of its target probability over its raw probability."""
 
-    weights: tuple[int, ...]
+    weights: tuple[int, ...] = field(default=(0,) * BUCKETS, repr=False)
 
     @classmethod
-    def fit(cls, target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> LikelihoodRatio:
+    def fit(cls, target: DataFrame, raw: DataFrame) -> LikelihoodRatio:
         """Count every n-gram of the `text` of both tables. If either has none, all weights are 0."""
-        texts = target.select("text", F.lit(True).alias("trusted")).union(
-            raw.select("text", F.lit(False))
-        )
+        trusted = target.selectExpr("text", "true AS in_target", "false AS in_raw")
+        return cls.fit_marked(trusted.union(raw.selectExpr("text", "false", "true")))
+
+    @classmethod
+    def fit_marked(cls, texts: DataFrame) -> LikelihoodRatio:
+        """`fit` in one pass over a table whose rows are `in_target`, `in_raw` or both."""
+        sides, token = ("in_target", "in_raw"), _unigram(F.col("col"))
+        pair = F.when(F.col("pos") > 0, _bigram(_unigram(F.get("tokens", F.col("pos") - 1)), token))
         counts = (
-            texts.select("trusted", F.explode(_ngram_hashes(F.col("text"))).alias("ngram"))
-            .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
-            .agg(F.count_if("trusted").alias("target"), F.count_if(~F.col("trusted")).alias("raw"))
+            texts.select(*sides, _matches(F.col("text"), TOKEN).alias("tokens"))
+            .select("*", F.posexplode_outer("tokens"))
+            .where("pos IS NOT NULL")
+            .select(*sides, F.explode(F.array(token, pair)).alias("bucket"))
+            .where("bucket IS NOT NULL")
+            .groupBy("bucket")
+            .agg(*(F.count_if(side).alias(side) for side in sides))
         )
-        share = F.expr("try_divide(sum(target) OVER (), sum(raw) OVER ())")
-        ratio = (F.col("target") + PSEUDO_COUNT) / (F.col("raw") * share + PSEUDO_COUNT)
+        share = F.expr("try_divide(sum(in_target) OVER (), sum(in_raw) OVER ())")
+        ratio = (F.col("in_target") + PSEUDO_COUNT) / (F.col("in_raw") * share + PSEUDO_COUNT)
         weight = F.round(WEIGHT_SCALE * F.log(ratio)).cast("int")
         weights = dict(counts.select("bucket", weight).collect())
-        return cls(tuple(weights.get(bucket) or 0 for bucket in range(buckets)))
+        return cls(tuple(weights.get(bucket) or 0 for bucket in range(BUCKETS)))
 
     def score(self, text: Column) -> Column:
         """The mean log ratio of a text's n-grams, in nats; 0 if it has none."""
         # Spark folds this into one constant array, which is much quicker than sending each number.
         weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<bigint>")
 
-        def add(total: Column, ngram: Column) -> Column:
-            return total + weights[F.pmod(ngram, F.lit(len(self.weights)))]
+        def mean(unigrams: Column) -> Column:
+            def with_bigram(second: Column, at: Column) -> Column:
+                return weights[second] + weights[_bigram(unigrams[at], second)]
 
-        def mean(ngrams: Column) -> Column:
-            total = F.aggregate(ngrams, F.lit(0).cast("long"), add)
-            return total / F.greatest(F.size(ngrams), F.lit(1)) / WEIGHT_SCALE
+            first = F.coalesce(weights[F.get(unigrams, 0)], F.lit(0).cast("long"))
+            others = F.transform(F.slice(unigrams, 2, F.size(unigrams)), with_bigram)
+            total = F.aggregate(others, first, lambda so_far, weight: so_far + weight)
+            return total / F.greatest(2 * F.size(unigrams) - 1, F.lit(1)) / WEIGHT_SCALE
 
-        return bind(_ngram_hashes(text), mean)
+        return bind(F.transform(_matches(text, TOKEN), _unigram), mean)
 
 
 def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
+def _window_hashes(words: Column) -> Column:
+    def window(last: Column, start: Column) -> Column:
+        return F.xxhash64(*(words[start + ahead] for ahead in range(REPEAT_WINDOW - 1)), last)
+
+    return F.transform(F.slice(words, REPEAT_WINDOW, F.size(words)), window)
+
+
 def _starts_of_twins(ranked: Column) -> Column:
     """The starts, ascending, of the windows that have an equal neighbour once sorted by hash."""
 
@@ -101,29 +131,34 @@ def _covered_words(starts: Column) -> Column:
     return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda total, n: total + n)
 
 
-def _repeat_words(words: Column) -> Column:
-    def count(hashes: Column) -> Column:
-        windows = F.transform(hashes, lambda h, at: F.struct(h.alias("hash"), at.alias("start")))
-        covered = bind(bind(F.sort_array(windows), _starts_of_twins), _covered_words)
-        return F.when(_surplus(hashes) > 0, covered).otherwise(0)
+def _repeat_words(hashes: Column) -> Column:
+    windows = F.transform(hashes, lambda h, at: F.struct(h.alias("hash"), at.alias("start")))
+    covered = bind(bind(F.sort_array(windows), _starts_of_twins), _covered_words)
+    return F.when(_surplus(hashes) > 0, covered).otherwise(0)
 
-    return bind(window_hashes(words, REPEAT_WINDOW), count)
 
-
-def _word_counts(text: Column) -> Column:
-    def counts(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-            _repeat_words(words).cast("long").alias("n_repeat_words"),
-        )
-
-    return bind(_matches(text, f"[^{SPACE}]+"), counts)
-
-
-def _fails_base(counts: Column) -> Column:
-    words, repeated = counts["n_words"], counts["n_repeat_words"]
-    return (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
+def _judged(docs: DataFrame, model: LikelihoodRatio, min_log_ratio: float) -> DataFrame:
+    """Each input row, as the struct `row`, with the `VERDICT_COLUMNS`."""
+    text, words, repeated = F.coalesce("text", F.lit("")), F.col("n_words"), F.col("n_repeat_words")
+    split_up = docs.select(
+        F.struct(*map(column, docs.columns)).alias("row"),
+        _matches(text, WORD).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+        model.score(text).alias("log_ratio"),
+    )
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_dup_lines": _surplus(F.col("lines")),
+        "n_repeat_words": _repeat_words(F.col("windows")),
+    }
+    return (
+        split_up.withColumn("windows", bind(F.col("words"), _window_hashes))
+        .withColumns({name: count.cast("long") for name, count in counts.items()})
+        .withColumn("base_failed", (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
+    )
 
 
 def judge_quality(
@@ -141,41 +176,28 @@ def judge_quality(
     and repeated ids do not matter. Input columns with the names of these are replaced, and an empty
     table stays empty.
     """
-    text, counts = F.coalesce("text", F.lit("")), F.col("n_words")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
-    measured = docs.withColumn("n_words", _word_counts(text)).withColumns(
-        {
-            "n_words": counts["n_words"],
-            "word_chars": counts["word_chars"],
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
-            "n_dup_lines": bind(lines, _surplus).cast("long"),
-            "n_repeat_words": counts["n_repeat_words"],
-            "base_failed": _fails_base(counts),
-            "log_ratio": model.score(text),
-        }
-    )
-    likely = F.col("log_ratio") >= min_log_ratio
-    return measured.withColumn("kept", ~F.col("base_failed") & likely)
+    carried = (F.col("row")[name].alias(name) for name in docs.drop(*VERDICT_COLUMNS).columns)
+    return _judged(docs, model, min_log_ratio).select(*carried, *VERDICT_COLUMNS)
 
 
 def drop_low_quality(
     docs: DataFrame, model: LikelihoodRatio, min_log_ratio: float = MIN_LOG_RATIO
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, unchanged, without the counts that decide nothing."""
-    text = F.col("text")
-    return docs.where(~bind(_word_counts(text), _fails_base) & (model.score(text) >= min_log_ratio))
+    """The rows that `judge_quality` keeps, unchanged."""
+    # A filter would be pushed below the steps that it depends on, and split each text several times.
+    if_kept = F.when(F.col("kept"), F.array("row"))
+    return _judged(docs, model, min_log_ratio).select(F.inline(if_kept))
 
 
 def fit_to_labels(docs: DataFrame, labels: DataFrame) -> LikelihoodRatio:
     """The ratio between the documents that `labels` marks as good and not toxic, and all of them."""
     trusted = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    target = KeySet(trusted.select("doc_id")).inside(docs.select("doc_id", "text"), "doc_id")
-    return LikelihoodRatio.fit(target, docs)
+    raw = docs.selectExpr("doc_id", "text", "true AS in_raw")
+    return LikelihoodRatio.fit_marked(KeySet(trusted.select("doc_id")).mark(raw, "doc_id", "in_target"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, its likelihood ratio and whether it is kept."""
     docs = open_documents(spark, data_dir)
     judged = judge_quality(docs, fit_to_labels(docs, open_table(spark, data_dir, "labels")))
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
+    return judged.select("doc_id", *VERDICT_COLUMNS)

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chartmill.functions.rows import column
-from chartmill.llm.arrays import bind
 from chartmill.llm.batches import SLICE_ROWS, Batches, flat_bytes, map_batches, slices
-from chartmill.llm.corpus import digest, one_row_per_id, open_documents, utf8, with_first_copy
+from chartmill.llm.corpus import bind, digest, one_row_per_id, open_documents, utf8, with_first_copy
 from chartmill.llm.postings import repeated_postings, task_count
 from chartmill.llm.suffixes import FIRST_COPY, LATER_COPY, UNMATCHED, SuffixArray, anchor_runs
 from chartmill.llm.vectors import offsets_of, owners, run_offsets

@@ -18,7 +18,7 @@ from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.texts import BLANK_TEXTS, by_id, documents, prose, stored_rows, with_clashes, words_of
 
 COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed"
-INDIFFERENT = LikelihoodRatio((0,))
+INDIFFERENT = LikelihoodRatio()
 
 
 def counts_of(text):
