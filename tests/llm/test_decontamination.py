@@ -48,8 +48,8 @@ def test_what_counts_as_a_leak(spark, benchmark):
     assert not re.search("Python|Arrow|Pandas", physical_plan(find_leaks(docs, benchmark)))
     flags = by_id(flag_contamination(docs, benchmark))
     assert sorted(n for n, row in flags.items() if row.contaminated) == list(range(len(leaks)))
-    assert flags[0][2:] == (1, 7, 30, 1.0, 0)
-    assert flags[1][2:] == (1, 7, 30, 1.0, 5)
+    assert flags[0][2:] == (1, 7, len(ITEM.split()), 1.0, 0)
+    assert flags[1][2:] == (1, 7, len(ITEM.split()), 1.0, 5)
 
 
 def test_odd_rows_with_hot_keys(spark, as_if_huge, benchmark):
