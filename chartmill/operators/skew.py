@@ -48,9 +48,10 @@ class HotKeys:
         """Put each row into one slice of its key.
 
         The input partition takes part so that exact copies are separated too. Unlike a random
-        number it is the same when a lost task runs again.
+        number it is the same when a lost task runs again. Maps can only be hashed as text.
         """
-        spread = F.xxhash64(F.spark_partition_id(), *map(column, rows.columns))
+        values = (column(c).cast("string") if "map<" in t else column(c) for c, t in rows.dtypes)
+        spread = F.xxhash64(F.spark_partition_id(), *values)
         return rows.withColumn(salt, F.pmod(spread, self._slices_of(on)).cast("int"))
 
     def replicate(self, rows: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
