@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chartmill.functions.rows import column
 from chartmill.operators.skew import KeySet, salted_join
 from chartmill.operators.tables import use_all_cores
+from chartmill.session import scratch_folder
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +23,16 @@ def open_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(open_table(spark, data_dir, "documents"))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, such a table is read by as many tasks as its size needs, column by column.
+    """
+    folder = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row's `doc_id` falls into this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

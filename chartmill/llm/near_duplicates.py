@@ -4,7 +4,7 @@
 2. Coarse sketches rule out every document that has more unshared cells than may differ.
 3. The rest get fine sketches, which are joined on equal cells within each size band. Only a
    document's rarest cells take part, so common lines and passages bring no pairs together.
-4. The members of each such bucket are verified against two pivots, which connects a group of near
+4. Each member of such buckets is verified against two pivots, which connects a group of near
    copies with a number of comparisons in proportion to its size.
 5. Members of a bucket that are still in different components are compared by the Hamming distance
    of their sketches, and verified if it is small enough. No link between components is missed.
@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import count, pairwise
 
 import numpy as np
@@ -22,17 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chartmill.llm.batches import SLICE_BYTES, Batches, map_batches, map_column, slices
-from chartmill.llm.corpus import one_row_per_id, open_documents, with_first_copy
+from chartmill.llm.components import merge_components
+from chartmill.llm.corpus import one_row_per_id, open_documents, stored, with_first_copy
 from chartmill.llm.postings import repeated_postings
 from chartmill.llm.sketches import ShingleSets, Similarity, Sketches
-from chartmill.operators.graphs import connected_components
 from chartmill.operators.skew import HotKeys, KeySet, find_hot_keys, salted_join
-from chartmill.session import materialize
 
 # Cells for each one that may differ: in screening, in the join, and for the Hamming distance.
-COARSE, FINE, DENSE = 1.5, 96, 12
+COARSE, FINE, DENSE = 1.5, 1024, 12
 
-# New pivots are drawn while they find links and the average member has more partners left than this.
+# Pivots are drawn while each draw halves the open pairs and these are more than this per member.
 OPEN_PARTNERS = 16
 
 
@@ -123,33 +123,37 @@ def _open_pairs(
     )
 
 
-def _pivots(members: DataFrame, draw: int) -> DataFrame:
-    """Two strays of each bucket: that with the most slack, and one drawn by lot."""
-    partner = F.struct("slack", "doc_id", "size", "component")
-    chosen = F.array(F.max(partner), F.min_by(partner, F.xxhash64("doc_id", F.lit(draw))))
-    pivots = members.where("stray").groupBy("bucket").agg(F.array_distinct(chosen).alias("both"))
-    return pivots.select("bucket", F.explode("both").alias("partner"))
+def _pivots(rows: DataFrame, by: list[str], draw: int) -> DataFrame:
+    """Two of the `partner` values of each group: that with the most slack, and one drawn by lot."""
+    chosen = F.max("partner"), F.min_by("partner", F.xxhash64("partner.doc_id", F.lit(draw)))
+    pivots = rows.groupBy(by).agg(F.array_distinct(F.array(*chosen)).alias("both"))
+    return pivots.select(*by, F.explode("both").alias("partner"))
+
+
+def _strays(members: DataFrame, *details: str) -> DataFrame:
+    partner = F.struct("slack", "doc_id", "size", "component", *details)
+    return members.where("stray").select("bucket", partner.alias("partner"))
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs whose shingle sets really are similar."""
-    ids = "doc_id", "partner.doc_id"
-    pairs = materialize(pairs.select(F.least(*ids), F.greatest(*ids)).toDF("a", "b").distinct())
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    hot, sets = find_hot_keys(ends, "doc_id"), KeySet(ends).thin_out(sets, "doc_id")
-    for end in ("b", "a"):
-        pairs = salted_join(pairs, sets.toDF(end, f"set_{end}"), [end], hot=hot)
-    common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-    together = F.size("set_a").cast("long") + F.size("set_b")
+    """The components, `a` and `b`, of the pairs whose shingle sets really are similar."""
+    ends = [F.struct(f"{side}doc_id", f"{side}component") for side in ("", "partner.")]
+    ordered = pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    pairs = stored(ordered.select("low.*", "high.*").toDF("low", "a", "high", "b").distinct())
+    hot = find_hot_keys(pairs.select(F.explode(F.array("low", "high")).alias("doc_id")), "doc_id")
+    joined = pairs
+    for end in ("high", "low"):
+        needed = KeySet(pairs.select(end)).thin_out(sets.toDF(end, f"{end}_set"), end)
+        joined = salted_join(joined, needed, [end], hot=hot)
+    common = F.size(F.array_intersect("low_set", "high_set")).cast("long")
+    together = F.size("low_set").cast("long") + F.size("high_set")
     similar = (100 + similarity.percent) * common >= similarity.percent * together
-    return materialize(pairs.where(similar).select("a", "b"))
+    return stored(joined.where(similar).select("a", "b"))
 
 
 def _unsettled(members: DataFrame, components: DataFrame, hot: HotKeys) -> DataFrame:
     """The buckets that hold several components. A `stray` is outside its bucket's largest one."""
-    members = members.select("bucket", "doc_id", "band", "size", "slack")
-    labelled = members.join(components, "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+    labelled = members.select("bucket", "doc_id", "band", "size", "slack").join(components, "doc_id")
     parts = labelled.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
@@ -173,58 +177,51 @@ def _close_pairs(
     needed = KeySet(members.select("doc_id")).thin_out(sets, "doc_id")
     bits = map_batches(needed, sketch, "doc_id long, band int, bits array<long>")
     members = members.join(bits, ["doc_id", "band"])
-    partner = F.struct("slack", "doc_id", "size", "component", "bits").alias("partner")
-    pairs = _open_pairs(members, members.where("stray").select("bucket", partner), similarity, hot)
+    pairs = _open_pairs(members, _strays(members, "bits"), similarity, hot)
     flipped = F.zip_with("bits", "partner.bits", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     distance = F.aggregate(flipped, F.lit(0).cast("long"), lambda total, n: total + n)
     allowed = (100 - similarity.percent) * (F.col("size") + F.col("partner.size"))
     return pairs.where((100 + similarity.percent) * distance <= allowed)
 
 
-def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
-    merged = connected_components(components.union(links))
-    return materialize(merged.select(F.col("node").alias("doc_id"), "component"))
-
-
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of each `doc_id` that is similar to another."""
-    members = materialize(_bucket_members(sets, similarity))
+    """Each `doc_id` of `sets` with a `component`, which is named after any of its members."""
+    members = stored(_bucket_members(sets, similarity))
     hot = find_hot_keys(members, "bucket")
     buckets = members.groupBy("bucket").agg(F.max("slack").alias("most"), F.count("*").alias("n"))
     members = salted_join(members, buckets.where("n > 1"), ["bucket"], hot=hot)
-    members = materialize(members.where("slack + most >= 0").drop("most", "n"))
+    members = stored(members.where("slack + most >= 0"))
     members = members.withColumns({"component": F.col("doc_id"), "stray": F.lit(True)})
-    components = members.select("doc_id", "component").limit(0)
+    components, n_open = sets.selectExpr("doc_id", "doc_id AS component"), math.inf
     for draw in count():
-        pairs = _open_pairs(members, _pivots(members, draw), similarity, hot)
-        links = _verify(pairs, sets, similarity)
-        if links.isEmpty():
+        offers = _open_pairs(members, _pivots(_strays(members), ["bucket"], draw), similarity, hot)
+        links = _verify(_pivots(offers, ["doc_id", "component"], draw), sets, similarity)
+        if not links.count():
             break
-        components = _merge(components, links)
-        members = materialize(_unsettled(members, components, hot))
-        partners_left = members.agg(F.avg("n_strays")).first()[0]
-        if partners_left is None:
+        components = merge_components(components, links)
+        members = stored(_unsettled(members, components, hot))
+        n_open, before = _total(members, "n_strays"), n_open
+        if not n_open:
             return components
-        if partners_left <= OPEN_PARTNERS:
+        if 2 * n_open > before or n_open <= OPEN_PARTNERS * members.count():
             break
     links = _verify(_close_pairs(members, sets, similarity, hot), sets, similarity)
-    return components if links.isEmpty() else _merge(components, links)
+    return merge_components(components, links) if links.count() else components
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    profiles = materialize(with_first_copy(materialize(_profile(texts, similarity))).drop("digest"))
+    profiles = stored(with_first_copy(stored(_profile(texts, similarity))).drop("digest"))
     distinct = KeySet(profiles.where("doc_id > first_copy").select("doc_id")).outside(texts, "doc_id")
-    suspects = KeySet(materialize(_screen(distinct, similarity, _total(profiles, "n_shingles"))))
-    sets = materialize(_shingle(suspects.inside(texts, "doc_id"), similarity))
-    components = _components(sets, similarity).toDF("first_copy", "component")
-    profiles = profiles.withColumn("first_copy", F.coalesce("first_copy", "doc_id"))
-    return salted_join(profiles, components, ["first_copy"], "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "first_copy").alias("component_id"),
-        F.col("first_copy").alias("same_set_as"),
-    )
+    suspects = KeySet(stored(_screen(distinct, similarity, _total(profiles, "n_shingles"))))
+    sets = stored(_shingle(suspects.inside(texts, "doc_id"), similarity))
+    components = _components(sets, similarity).toDF("same_set_as", "component")
+    names = components.groupBy("component").agg(F.min("same_set_as").alias("smallest"))
+    components = salted_join(components, names, ["component"])
+    profiles = profiles.withColumn("same_set_as", F.coalesce("first_copy", "doc_id"))
+    component_id = F.coalesce("smallest", "same_set_as").alias("component_id")
+    placed = salted_join(profiles, components, ["same_set_as"], "left")
+    return placed.select("doc_id", "n_shingles", component_id, "same_set_as")
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -243,7 +240,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep, unchanged, one row with the smallest id of each component and all rows without an id."""
     named = one_row_per_id(docs)
     later = _groups(named, similarity).where("doc_id > component_id").select("doc_id")
-    return KeySet(materialize(later)).outside(named, "doc_id").union(docs.where("doc_id IS NULL"))
+    return KeySet(stored(later)).outside(named, "doc_id").union(docs.where("doc_id IS NULL"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

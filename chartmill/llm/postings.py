@@ -41,16 +41,18 @@ def task_count(spark: SparkSession, items: float, items_per_task: int) -> int:
 
 
 def _hot_keys(rows: DataFrame, post: Poster) -> pa.Table:
-    """The most frequent keys with estimates of their `copies`. They affect only the balance."""
+    """The most frequent keys, sought in a share of the documents. They affect only the balance."""
     min_copies = HOT_KEY_ROWS.get(rows.sparkSession)
     stride = max(1, min_copies // SIGHTINGS_OF_HOT_KEY)
 
     def keys(batches: Batches) -> Batches:
         for part in slices(batches):
-            yield pa.record_batch({"key": post(part)["key"].view(np.int64)})
+            posted = post(part)
+            yield pa.record_batch({"key": posted["key"].view(np.int64), "doc_id": posted["doc_id"]})
 
-    probed = map_batches(rows.where(F.xxhash64("doc_id") % stride == 0), keys, "key long")
-    counts = probed.groupBy("key").agg((F.count("*") * stride).alias("copies"))
+    probed = map_batches(rows.where(F.xxhash64("doc_id") % stride == 0), keys, "key long, doc_id long")
+    holders = F.bit_xor(F.xxhash64("doc_id")).alias("holders")
+    counts = probed.groupBy("key").agg((F.count("*") * stride).alias("copies"), holders)
     hot = counts.where(F.col("copies") > min_copies).orderBy(F.desc("copies"), "key")
     return hot.limit(MAX_HOT_KEYS).toArrow()
 
@@ -87,7 +89,7 @@ def repeated_postings(
     `expected` is roughly the number of postings.
 
     The postings of a hot key are known to be repeated and need not meet. They are dealt out by
-    document, their `copies` is an estimate and their `holders` is the key itself.
+    document, and their `copies` and `holders` are those estimated when they were found.
     """
     tasks = task_count(rows.sparkSession, expected, POSTINGS_PER_TASK)
     hot = rows.sparkSession.sparkContext.broadcast(_hot_keys(rows, post))
@@ -122,7 +124,7 @@ def repeated_postings(
             known = _unpack(batch["parcel"].filter(batch["hot"]).tolist(), layout)
             if len(known):
                 ranks = known["key"]
-                yield as_batch(known, *(hot.value[c].to_numpy()[ranks] for c in ("copies", "key")))
+                yield as_batch(known, *(hot.value[c].to_numpy()[ranks] for c in ("copies", "holders")))
         records = _unpack(parcels, layout)
         order = np.argsort(records["key"])
         bounds = run_offsets(records["key"][order])

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chartmill.llm import near_duplicates
+from chartmill.llm import components, near_duplicates
 from chartmill.llm.near_duplicates import (
     drop_near_duplicates,
     group_near_duplicates,
@@ -141,3 +141,14 @@ def test_no_rows_and_bad_parameters(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
         Similarity(percent=0)
+
+
+@pytest.mark.parametrize("leftover", [0, 40, 100_000])
+def test_a_long_chain_becomes_one_component(spark, monkeypatch, leftover):
+    monkeypatch.setattr(components, "MAX_LEFTOVER_LINKS", leftover)
+    size = 12 + 5 * min(leftover, 400)
+    members = spark.range(size).selectExpr("id AS doc_id", "id AS component")
+    links = spark.range(size - 3).selectExpr("id AS a", "id + 2 AS b")
+    merged = components.merge_components(members, links).groupBy("component")
+    expected = [(list(range(first, size - 1, 2)),) for first in (0, 1)] + [([size - 1],)]
+    assert_same_rows(merged.agg(F.sort_array(F.collect_list("doc_id"))).drop("component"), expected)
