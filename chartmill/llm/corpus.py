@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.rows import column
-from chartmill.operators.skew import KeySet, salted_join
+from chartmill.operators.skew import KeySet, lookup_join
 from chartmill.operators.tables import use_all_cores
 from chartmill.session import scratch_folder
 
@@ -75,4 +75,4 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
 def with_first_copy(digests: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add `first_copy`: the smallest key with the row's `digest`, if several rows have that one."""
     groups = digests.groupBy("digest").agg(F.min(key).alias("first_copy"), F.count("*").alias("n"))
-    return salted_join(digests, groups.where("n > 1").drop("n"), ["digest"], "left")
+    return lookup_join(digests, stored(groups.where("n > 1").drop("n")), ["digest"], "left")

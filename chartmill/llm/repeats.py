@@ -23,13 +23,12 @@ from pyspark.sql.window import Window
 
 from chartmill.functions.rows import column
 from chartmill.llm.batches import SLICE_ROWS, Batches, flat_bytes, map_batches, slices
-from chartmill.llm.corpus import bind, digest, one_row_per_id, open_documents, utf8, with_first_copy
+from chartmill.llm.corpus import bind, digest, one_row_per_id, open_documents, stored, utf8, with_first_copy
 from chartmill.llm.postings import repeated_postings, task_count
 from chartmill.llm.suffixes import FIRST_COPY, LATER_COPY, UNMATCHED, SuffixArray, anchor_runs
 from chartmill.llm.vectors import offsets_of, owners, run_offsets
 from chartmill.operators.skew import KeySet, lookup_join
 from chartmill.operators.tables import union_all
-from chartmill.session import materialize
 from chartmill.settings import HOT_KEY_ROWS
 
 MIN_BYTES = 200
@@ -108,7 +107,7 @@ def _search(pieces: DataFrame, n_bytes: int | None, window: int) -> Iterator[Dat
     """The repeated stretches in pieces of text, each given by `doc_id`, `start` and `data`."""
     anchor = window // 2
     while n_bytes:
-        runs = materialize(_shared_runs(pieces, n_bytes, window, anchor))
+        runs = stored(_shared_runs(pieces, n_bytes, window, anchor))
         segment_bytes = runs.agg(F.sum("n_bytes")).first()[0] or 0
         tasks = task_count(pieces.sparkSession, segment_bytes, SEGMENT_BYTES_PER_TASK)
         touched = KeySet(runs.select("doc_id")).thin_out(pieces, "doc_id")
@@ -122,7 +121,7 @@ def _search(pieces: DataFrame, n_bytes: int | None, window: int) -> Iterator[Dat
             partial(_match_segments, window),
             "doc_id long, start int, end int, state tinyint, data binary",
         )
-        stretches = materialize(stretches)
+        stretches = stored(stretches)
         yield stretches.drop("data")
         pieces = stretches.where("data IS NOT NULL").select("doc_id", "start", "data")
         anchor, n_bytes = window, pieces.agg(F.sum(F.length("data"))).first()[0]
@@ -146,10 +145,10 @@ def _with_spans(named: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame
 
     # Copies of a whole text need no search.
     wholes = named.select(doc_id, start, F.octet_length("text").alias("end"), digest().alias("digest"))
-    wholes = materialize(wholes.where(F.col("end") >= min_bytes))
+    wholes = stored(wholes.where(F.col("end") >= min_bytes))
     state = F.when(F.col("doc_id") > F.col("first_copy"), LATER_COPY).otherwise(FIRST_COPY)
     copies = with_first_copy(wholes).where("first_copy IS NOT NULL")
-    copies = materialize(copies.select("doc_id", "start", "end", state.alias("state")))
+    copies = stored(copies.select("doc_id", "start", "end", state.alias("state")))
     later_copies = KeySet(copies.where(F.col("state") == LATER_COPY).select("doc_id"))
     texts = later_copies.outside(named.select(doc_id, start, utf8().alias("data")), "doc_id")
 
@@ -157,7 +156,7 @@ def _with_spans(named: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame
     removed = found.where(F.col("state") >= (LATER_COPY if keep_first else FIRST_COPY))
     row = F.struct(*map(column, named.columns)).alias("row")
     rows = named.select(doc_id, row, utf8().alias("data"))
-    joined = lookup_join(rows, materialize(_merge_overlaps(removed)), ["doc_id"], "left")
+    joined = lookup_join(rows, stored(_merge_overlaps(removed)), ["doc_id"], "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 

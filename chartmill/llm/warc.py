@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartmill.llm.batches import SLICE_ROWS, Batches, map_batches, slices
-from chartmill.llm.corpus import digest, one_row_per_id, open_table, utf8, with_first_copy
+from chartmill.llm.corpus import digest, one_row_per_id, open_table, stored, utf8, with_first_copy
 from chartmill.llm.seekable import SeekableReader, SeekableWriter
 from chartmill.llm.warc_records import info_record, page_record, parse_page_record, record_id
 from chartmill.operators.skew import lookup_join
-from chartmill.session import materialize, scratch_folder
+from chartmill.session import scratch_folder
 from chartmill.settings import SHUFFLE_PARTITIONS
 from chartmill.sources.files import Files
 
@@ -125,9 +125,9 @@ def write_archive(
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     pages = one_row_per_id(pages, "page_id", "html")
     large = pages.where(F.length(utf8("html")) >= shape.min_revisit_bytes)
-    digests = materialize(large.select("page_id", digest("html").alias("digest")))
+    digests = stored(large.select("page_id", digest("html").alias("digest")))
     later = with_first_copy(digests, "page_id").where("page_id > first_copy")
-    revisits = materialize(later.select("page_id", F.col("first_copy").alias("refers_to")))
+    revisits = stored(later.select("page_id", F.col("first_copy").alias("refers_to")))
     records = lookup_join(pages, revisits, ["page_id"], "left")
     records = records.select("page_id", "url", "refers_to", utf8("html").alias("payload"))
 
