@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 DAYS_PER_YEAR = 365
 
 _DAY = r"\d{4}-\d\d-\d\d"
+_PADDED_DATE = r"(?s)\s*\d{4}(-\d\d?(-\d\d?([T ].*)?)?)?\s*"
 _TIME = r"[T ]\d\d:\d\d:\d\d"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
 _AMOUNT = r"-?\d{1,10}(\.\d\d?)?"
@@ -21,7 +22,7 @@ def _is(text: Column, pattern: str) -> Column:
 
 def parse_date(text: Column | str) -> Column:
     """The day written at the start of `YYYY`, `YYYY-M` or `YYYY-M-D`; time and zone are ignored."""
-    return F.try_to_date(text)
+    return F.try_to_date(F.regexp_substr(text, F.lit(rf"\A{_PADDED_DATE}\z")))
 
 
 def parse_instant(text: Column | str) -> Column:

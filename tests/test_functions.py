@@ -83,6 +83,7 @@ def test_malformed_text_parses_to_null_in_any_mode(spark, ansi):
         " 2024-3 ": dt.date(2024, 3, 1),
         "2024": dt.date(2024, 1, 1),
     } | dict.fromkeys(["unknown", "01/02/2020", "2020-02-30", "", None])
+    dates |= dict.fromkeys(["\x012020-01-01", "2020-01-01\x00", "2020-01-01\x7f"])
     seconds = {
         "1970-01-02": 86_400,
         " 1970-01-01 00:00:07 ": 7,
