@@ -19,8 +19,6 @@ from chartmill.session import materialize
 from chartmill.sources.files import Files
 
 RULES_SCHEMA = "term long, label string, score double"
-RULES_PER_LABEL = 300
-MIN_RULE_ROWS = 2
 
 # Every row has this term, so its rules are the labels' base rates.
 ANY_ROW = 0
@@ -83,22 +81,21 @@ class DecisionList:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> DecisionList:
-        """Learn each label's strongest rules from rows with `terms` and `labels`."""
+        """Learn a rule for every term and label that meet in rows with `terms` and `labels`.
+
+        A rule that is no stronger than its label's base rate can never decide, and is not kept.
+        """
         # The extra null label counts all rows that have the term.
         each_label = F.explode(F.array_append("labels", F.lit(None).cast("string")))
         counts = _each_term(examples).select("term", each_label.alias("label"))
         counts = counts.groupBy("term", "label").count()
+        score = _cautious_share(F.col("count"), F.max("count").over(Window.partitionBy("term")))
+        rules = materialize(counts.select("term", "label", score.alias("score")).dropna())
         is_base_rate = F.col("term") == ANY_ROW
-        rows_with_term = F.max("count").over(Window.partitionBy("term"))
-        strongest = Window.partitionBy("label").orderBy(~is_base_rate, F.desc("score"), "term")
-        rules = (
-            counts.where(is_base_rate | (F.col("count") >= MIN_RULE_ROWS))
-            .withColumn("score", _cautious_share(F.col("count"), rows_with_term))
-            .dropna(subset="label")
-            .withColumn("rank", F.row_number().over(strongest))
-            .where(F.col("rank") <= RULES_PER_LABEL)
-        )
-        return cls(materialize(rules.select("term", "label", "score")))
+        base_rates = rules.where(is_base_rate).select("label", F.col("score").alias("base_rate"))
+        compared = lookup_join(rules, base_rates, ["label"])
+        deciding = compared.where(is_base_rate | (F.col("score") > F.col("base_rate")))
+        return cls(deciding.select("term", "label", "score"))
 
     def tuned(self, examples: DataFrame) -> DecisionList:
         """The model with the threshold that gives held-out `examples` the best micro-F1."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartmill.models import coders, discovery
 from chartmill.models.decision_list import DecisionList, note_terms
-from chartmill.plans.sql import GOLD_ONE_PER_ENCOUNTER_SQL, LAYERS
+from chartmill.plans.sql import GOLD_ONE_PER_ENCOUNTER_SQL, LAYERS, WRITTEN_EARLIER, layers_where
 from tests.comparison import assert_same_rows, run_sql
 from tests.records import write_tables
 
@@ -50,6 +50,12 @@ def test_a_stored_decision_list_learns_context_and_ignores_test_labels(spark, tm
     assert dict(predicted.collect()) == notes | {"?!": [], "🙂 unseen": []}
 
 
+def test_a_decision_list_keeps_a_rule_for_every_telling_term(spark):
+    examples = spark.range(1, 9001).selectExpr("array(id) AS terms", "array(string(id % 9)) AS labels")
+    predictions = DecisionList.fit(examples).predict_best(examples.withColumn("id", F.col("terms")[0]))
+    assert predictions.where("predicted = labels[0]").count() == 9000
+
+
 def test_diagnosis_coder(spark, sample_dir):
     targets, expected = held_out_labels(sample_dir, "icd10_labels")
     rows = coders.diagnosis_coder(spark, sample_dir).collect()
@@ -86,7 +92,9 @@ def test_visit_type_classifier(spark, data_dir, sample_dir):
 def test_coder_versions_are_scored_on_the_same_rows(spark, sample_dir):
     earlier, later = coders.coder_version_comparison(spark, sample_dir).orderBy("version").collect()
     assert later.train_rows == sum(row[1] == "train" for row in gold_rows(sample_dir, "1"))
-    assert 0 < earlier.train_rows < later.train_rows
+    statement = "SELECT split, count(DISTINCT encounter_id) FROM gold GROUP BY 1"
+    sizes = dict(run_sql(sample_dir, layers_where(WRITTEN_EARLIER) + statement))
+    assert (earlier.train_rows, earlier.test_rows) == (sizes["train"], sizes["test"])
     for name in ("test_rows", "target_codes", "actual_labels"):
         assert earlier[name] == later[name] > 0
     assert min(earlier.micro_f1, later.micro_f1) > 0.7
@@ -110,10 +118,11 @@ def test_clusters_are_tighter_than_the_whole_and_keep_equal_patients_together(sp
     assert within <= 0.9 * len(vectors) * vectors.var(0).sum()
 
 
-def test_topics_separate_notes_with_different_vocabularies(spark, tmp_path):
+@pytest.mark.parametrize("letters", ["abcdefghijkl", "abcd"], ids=["rare words", "common words"])
+def test_a_theme_of_a_third_of_the_notes_becomes_a_topic(spark, tmp_path, letters):
     chance = random.Random(9)
     themes = {f"E{n}": chance.choice(["heart", "lung", "skin"]) for n in range(600)}
-    endings = [a + b for a in "abcdefghijkl" for b in "abcdefghijkl"]
+    endings = [a + b for a in letters for b in letters]
     texts = {
         key: " ".join(theme + ending for ending in chance.sample(endings, 12))
         for key, theme in themes.items()
