@@ -94,6 +94,9 @@ def frequent_diagnosis_sets(
     baskets = materialize(_diagnosis_baskets(open_silver(spark, data_dir), min_count))
     basket_count = baskets.count()
     needed = max(min_count, (basket_count + one_in - 1) // one_in)
+    if needed > min_count:
+        members = baskets.select("basket", F.explode("items").alias("item"))
+        baskets = materialize(collect_baskets(members, "basket", "item", needed))
     return (
         frequent_sets(baskets, needed)
         .where(F.size("items") > 1)

@@ -58,7 +58,7 @@ def patient_visit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     which turns a running distinct count into a running sum.
     """
     silver = open_silver(spark, data_dir)
-    visits = (
+    visits = materialize(
         gold_records(silver)
         .select("encounter_id", "patient_id", "visit_date", F.unix_date("visit_date").alias("day"))
         .dropna(subset="day")

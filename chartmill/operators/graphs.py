@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.skew import salted_join
+from chartmill.operators.skew import find_hot_keys, salted_join
 from chartmill.session import materialize
 
 
@@ -27,9 +27,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = F.least(_priority("node", len(merges)), _priority("neighbour", len(merges)))
         leaders = edges.groupBy("node").agg(F.min(lowest)["node"].alias("leader"))
         merges.append(leaders)
+        hubs = find_hot_keys(edges, "node")
+        led = salted_join(edges, leaders, ["node"], hot=hubs)
         edges = materialize(
-            edges.join(leaders, "node")
-            .join(leaders.toDF("neighbour", "neighbour_leader"), "neighbour")
+            salted_join(led, leaders.toDF("neighbour", "neighbour_leader"), ["neighbour"], hot=hubs)
             .select(F.col("leader").alias("node"), F.col("neighbour_leader").alias("neighbour"))
             .where(F.col("node") != F.col("neighbour"))
             .distinct()
