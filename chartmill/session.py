@@ -68,8 +68,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
+    """Compute `rows` once into the shared folder and cut their lineage.
+
+    They may be patient data, so checkpoints go to a scratch folder that ends with the application.
+    """
+    spark = rows.sparkSession
+    in_use = spark.sparkContext.getCheckpointDir()
+    if not (in_use and Files(spark).is_own(in_use)):
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
     return rows.checkpoint()
 
 

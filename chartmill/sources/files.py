@@ -7,6 +7,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
 
 class Files:
     """The few Hadoop file-system calls that the DataFrame API lacks."""
@@ -32,14 +35,28 @@ class Files:
         """Whether Spark finished the write that made this folder."""
         return self.exists(f"{folder}/_SUCCESS")
 
-    def partition_values(self, folder: str, name: str) -> list[str]:
-        """The values of the `name=value` folders directly below `folder`, sorted as text."""
+    def children(self, folder: str) -> list[str]:
+        """The sorted names directly below `folder`, without those that Spark hides."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        children = (status.getPath().getName() for status in system.listStatus(location))
-        pairs = (child.partition("=") for child in children)
-        return sorted(value for key, _, value in pairs if key == name)
+        names = (status.getPath().getName() for status in system.listStatus(location))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def subfolders(self, folder: str) -> list[str]:
+        """Those `children` that are folders."""
+        located = {name: self._locate(f"{folder}/{name}") for name in self.children(folder)}
+        return [name for name, (system, child) in located.items() if system.isDirectory(child)]
+
+    def partition_values(self, folder: str, name: str) -> list[str]:
+        """The values of the `name=value` folders directly below `folder`, sorted as text."""
+        pairs = (child.partition("=") for child in self.children(folder))
+        return [value for key, _, value in pairs if key == name]
+
+    def largest_file(self, folder: str) -> int:
+        """The size in bytes of the largest file directly below `folder`."""
+        system, location = self._locate(folder)
+        return max((status.getLen() for status in system.listStatus(location)), default=0)
 
     def make_folder(self, folder: str) -> None:
         system, location = self._locate(folder)
@@ -52,6 +69,35 @@ class Files:
             raise FileExistsError(folder)
         system.mkdirs(location)
         system.deleteOnExit(location)
+        _own_folders.add(self.qualified(folder))
+
+    def claim(self, folder: str) -> None:
+        """Note a folder that is about to be written as this process's own, unless it exists."""
+        if not self.exists(folder):
+            _own_folders.add(self.qualified(folder))
+
+    def is_own(self, path: str) -> bool:
+        """Whether this process made the folder or one above it."""
+        parts = self.qualified(path).split("/")
+        return any("/".join(parts[: depth + 1]) in _own_folders for depth in range(len(parts)))
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder if this process made it, and tell whether it did."""
+        if not self.is_own(folder):
+            return False
+        system, location = self._locate(folder)
+        system.delete(location, True)
+        _own_folders.discard(self.qualified(folder))
+        return True
+
+    def move(self, path: str, target: str) -> None:
+        """Give a file or folder a path that is still free."""
+        system, location = self._locate(path)
+        _, destination = self._locate(target)
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(location, destination):
+            raise OSError(f"cannot move {path} to {target}")
+        _own_folders.discard(self.qualified(path))
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Store a small file, replacing an earlier one."""

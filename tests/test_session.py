@@ -1,5 +1,7 @@
 """Scratch space and parallel actions."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -28,6 +30,19 @@ def test_only_a_local_session_may_fall_back_to_a_temporary_folder():
         shared_folder(session_without_checkpoint_dir("yarn"))
 
 
+def test_no_checkpoint_outlives_the_application(tmp_path):
+    script = f"""if True:
+        from pyspark.sql import SparkSession
+        from chartmill.session import materialize
+        settings = {{"{CHECKPOINT_DIR}": "{tmp_path}", "spark.ui.enabled": "false"}}
+        spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+        assert materialize(spark.range(3)).count() == 3
+        spark.stop()
+    """
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], capture_output=True, check=True, timeout=120)
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
+
+
 def test_a_failure_is_raised_only_after_all_parallel_actions_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):
