@@ -213,3 +213,18 @@ SELECT grouping(split, visit_type, age_band)::INT AS rollup_level, split, visit_
        avg(coalesce(len(icd10_labels), 0)) AS mean_diagnoses
 FROM banded GROUP BY CUBE (split, visit_type, age_band) HAVING count(*) > 0
 """
+
+GOLD_LINEAGE_TRACE_SQL = f"""{LAYERS},
+sources AS (
+    SELECT id AS encounter_id, 'encounters' AS table_name, ingestion_date, ingested_at FROM visits
+    UNION ALL SELECT v.id, 'patients', p.ingestion_date, p.ingested_at
+              FROM visits v JOIN patients p ON p.id = v.patient
+    UNION ALL SELECT encounter, 'conditions', ingestion_date, ingested_at FROM diagnoses
+    UNION ALL SELECT encounter, 'procedures', ingestion_date, ingested_at FROM procedures
+    UNION ALL SELECT encounter_id, 'notes', ingestion_date, ingested_at FROM usable)
+SELECT encounter_id, split, table_name, ingestion_date, count(*) AS source_rows,
+       max(ingested_at) AS last_ingested_at,
+       count(*) OVER (PARTITION BY encounter_id, table_name) = 1 AS only_batch
+FROM sources JOIN (SELECT DISTINCT encounter_id, split FROM gold) USING (encounter_id)
+GROUP BY 1, 2, 3, 4
+"""
