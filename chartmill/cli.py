@@ -17,17 +17,16 @@ from pyspark.sql import DataFrame
 from chartmill.functions.splits import DEFAULT_RATIOS, SplitRatios
 from chartmill.plans.bronze import run_bronze
 from chartmill.plans.drop_zone import run_bronze_by_header
-from chartmill.plans.gold import DEFAULT_SEED, run_gold
-from chartmill.plans.incremental import run_gold_refresh
+from chartmill.plans.erasure import erase_patients
+from chartmill.plans.gold import DEFAULT_SEED, has_all_splits, run_gold
+from chartmill.plans.incremental import refresh_from_bronze
 from chartmill.plans.silver import run_silver
-from chartmill.plans.workflow import StageFailedError, run_workflow
+from chartmill.plans.workflow import LANDINGS, StageFailedError, run_workflow
 from chartmill.session import get_session
 from chartmill.sources.catalog import LayerCatalog
-from chartmill.sources.csv_files import DIALECTS
-from chartmill.sources.lake import Lake, UnfinishedOutputError
-from chartmill.sources.schemas import EXPORTS
-from chartmill.sources.tables import lake_tables
-from chartmill.streaming.bronze import land_new_files
+from chartmill.sources.csv_files import DIALECTS, read_csv
+from chartmill.sources.lake import Lake, RefusedVersionError, UnfinishedOutputError
+from chartmill.streaming.bronze import land_all_new_files
 from chartmill.streaming.live import LIVE_JOBS, run_live_job
 
 log = logging.getLogger(__name__)
@@ -52,6 +51,9 @@ OPTIONS = {
     "--code-list": {"help": "CSV of valid codes; default: <lake>/code-lists/diagnosis_codes.csv"},
     "--csv": {"choices": DIALECTS, "default": "lines", "help": "whether records may span lines"},
     "--by-header": {"action": "store_true", "help": "match each file's columns by name"},
+    "--landing": {"choices": LANDINGS, "default": "by-position", "help": "how Bronze reads files"},
+    "--require-splits": {"action": "store_true", "help": "refuse a version with an empty split"},
+    "--patients": {"required": True, "help": "CSV with the patients to erase in a column `id`"},
     "--train-ratio": {"type": float, "default": DEFAULT_RATIOS.train},
     "--val-ratio": {"type": float, "default": DEFAULT_RATIOS.val},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "only logged with the run"},
@@ -123,6 +125,8 @@ def _workflow(args: argparse.Namespace) -> object:
         args.date,
         ratios=ratios,
         seed=args.seed,
+        check=has_all_splits if args.require_splits else None,
+        landing=args.landing,
         dialect=DIALECTS[args.csv],
         resume=not args.from_start,
     )
@@ -137,11 +141,7 @@ def _bronze(args: argparse.Namespace) -> object:
 
 def _land_new(args: argparse.Namespace) -> object:
     """Land only the files that no earlier run has seen."""
-    source, lake, dialect = _source(args), _lake(args), DIALECTS[args.csv]
-    return {
-        table: {"run_no": land_new_files(source, lake, table, args.batch_date, dialect=dialect)}
-        for table in EXPORTS
-    }
+    return land_all_new_files(_source(args), _lake(args), args.batch_date)
 
 
 def _silver(args: argparse.Namespace) -> object:
@@ -153,15 +153,21 @@ def _silver(args: argparse.Namespace) -> object:
 def _gold(args: argparse.Namespace) -> object:
     """Publish one date's version from that date's snapshot."""
     settings = (args.date, args.train_ratio, args.val_ratio, args.seed)
-    return run_gold(_source(args), _lake(args), *settings, one_per_encounter=args.one_per_encounter)
+    check = has_all_splits if args.require_splits else None
+    return run_gold(
+        _source(args), _lake(args), *settings, one_per_encounter=args.one_per_encounter, check=check
+    )
 
 
 def _refresh(args: argparse.Namespace) -> object:
-    """Publish a version from a stored one and the Bronze rows written since its date began."""
+    """Publish a version from a stored one and the Bronze rows that it has not seen."""
     ratios = SplitRatios(args.train_ratio, args.val_ratio)
-    history = lake_tables(_lake(args))
-    new = history.written_since(args.since)
-    return run_gold_refresh(_lake(args), history, new, args.since, args.date, ratios)
+    return refresh_from_bronze(_lake(args), args.since, args.date, ratios)
+
+
+def _erase(args: argparse.Namespace) -> object:
+    """Remove the listed patients and their encounters from Bronze, Silver and Gold for good."""
+    return erase_patients(_lake(args), read_csv(get_session(), args.patients).select("id"))
 
 
 def _catalog(args: argparse.Namespace) -> object:
@@ -200,13 +206,18 @@ _RATIOS = "--train-ratio --val-ratio"
 COMMANDS = {
     "workflow": (
         _workflow,
-        f"--lake --date --source --code-list --csv {_RATIOS} --seed --from-start",
+        f"--lake --date --source --code-list --landing --csv {_RATIOS} --seed --require-splits"
+        " --from-start",
     ),
     "bronze": (_bronze, "--lake --batch-date --source --csv --by-header"),
-    "land-new": (_land_new, "--lake --batch-date --source --csv"),
+    "land-new": (_land_new, "--lake --batch-date --source"),
     "silver": (_silver, "--lake --date --source --code-list --csv"),
-    "gold": (_gold, f"--lake --date --source {_RATIOS} --seed --one-per-encounter"),
+    "gold": (
+        _gold,
+        f"--lake --date --source {_RATIOS} --seed --one-per-encounter --require-splits",
+    ),
     "refresh": (_refresh, f"--lake --date --since {_RATIOS}"),
+    "erase": (_erase, "--lake --patients"),
     "catalog": (_catalog, "--lake --stage"),
     "stream": (_stream, "job --lake --interval"),
     "query": (_query, "name --data --output --set"),
@@ -235,7 +246,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except StageFailedError as failure:
         log.error("%s: %s", failure, failure.__cause__)
         return 1
-    except (AnalysisException, UnfinishedOutputError, ValueError) as error:
+    except (AnalysisException, RefusedVersionError, UnfinishedOutputError, ValueError) as error:
         log.error("%s", error)
         return 1
     if outcome is not None:

@@ -102,6 +102,19 @@ def salted_join(
     return scattered.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: str, hot: tuple[HotKeys, HotKeys]
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side or both, as `hot` says for each."""
+    sides, on = [left, right], [key]
+    for side, keys in enumerate(hot):
+        if keys:
+            on.append(f"_salt_{side}")
+            sides[side] = keys.scatter(sides[side], [key], on[-1])
+            sides[1 - side] = keys.replicate(sides[1 - side], [key], on[-1])
+    return sides[0].join(sides[1], on).drop(*on[1:])
+
+
 def measure_bytes(rows: DataFrame) -> int:
     """Roughly the memory that `rows` take when broadcast; 0 exactly if there are none."""
     texts = (F.octet_length(column(name).cast("string")).cast("long") for name in rows.columns)
@@ -126,8 +139,8 @@ class KeySet:
     """
 
     def __init__(self, keys: DataFrame):
-        self._keys = keys.dropna()
-        size = measure_bytes(self._keys)
+        self.keys = keys.dropna()
+        size = measure_bytes(self.keys)
         self.is_empty = size == 0
         self.is_small = size <= BROADCAST_BYTES.get(keys.sparkSession)
 
@@ -152,7 +165,7 @@ class KeySet:
         return self.inside(rows, key) if self.is_small else rows
 
     def _probe(self, rows: DataFrame, key: str, how: str) -> DataFrame:
-        keys = self._keys.toDF(key)
+        keys = self.keys.toDF(key)
         if how == "left" or not self.is_small:
             keys = keys.distinct().withColumn("_found", F.lit(True))
         if self.is_small:

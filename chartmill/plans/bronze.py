@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.plans.dates import today
 from chartmill.session import in_parallel
-from chartmill.sources.csv_files import LINE_RECORDS, Dialect, read_csv
+from chartmill.sources.csv_files import LINE_RECORDS, Dialect, read_export, with_room_for_all_fields
 from chartmill.sources.lake import Lake
 from chartmill.sources.schemas import EXPORTS, SOURCE_PATH, WRITTEN_AT
 
@@ -38,15 +41,25 @@ def run_bronze(
     """Land everything in the drop zone as the batch of one date, by default today in UTC.
 
     That date's batch is replaced and no other, so running it for an old date is a backfill. Each
-    file is read once and nothing is shuffled. Returns the rows written per table.
+    file is read once, unless a record turns out too wide for the parser, and only multi-line files
+    too large for one task are shuffled. Returns the rows written per table.
     """
     day = ingestion_date or today()
 
-    def land(table: str) -> int:
+    def write(table: str, options: Dialect) -> int:
         folder = source.drop_folder(table)
-        rows = with_lineage(read_csv(source.spark, folder, dialect), folder, written_at)
+        rows = with_lineage(read_export(source.spark, folder, options), folder, written_at)
         return destination.write_batch(table, rows, day)
 
+    def land(table: str) -> int:
+        try:
+            return write(table, dialect)
+        except (Py4JJavaError, PySparkException) as error:
+            if not re.search("MALFORMED_CSV_RECORD|TextParsingException", str(error)):
+                raise
+        log.warning("A record of %s has very many fields; measuring them and starting again", table)
+        return write(table, with_room_for_all_fields(source.spark, source.drop_folder(table), dialect))
+
     counts = in_parallel(source.spark, land, tables)
     log.info("Bronze batch %s: %s", day, counts)
     return counts

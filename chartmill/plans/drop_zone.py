@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable
 from itertools import chain
 
@@ -10,24 +11,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartmill.functions.rows import column
-from chartmill.operators.skew import lookup_join
 from chartmill.operators.tables import sorted_set, union_all
 from chartmill.plans.bronze import with_lineage
 from chartmill.plans.dates import today
 from chartmill.session import in_parallel, materialize, scratch_folder
 from chartmill.sources.csv_lines import (
     FILE,
-    assemble_records,
     count_fields,
+    data_records,
     find_headers,
     header_names,
+    read_lines,
     split_fields,
 )
 from chartmill.sources.lake import Lake
 from chartmill.sources.schemas import LINEAGE_COLUMNS, REQUIRED_HEADERS
-from chartmill.sources.tables import lake_tables, open_tables
+from chartmill.sources.tables import open_tables
+
+log = logging.getLogger(__name__)
 
 BATCH = ("table_name", "drop_date")
+Batch = tuple[str, dt.date]
 
 FILL_SCHEMA = (
     "table_name string, drop_date date, column_name string, row_count long, filled_count long"
@@ -112,58 +116,87 @@ def log_schema_changes(lines: DataFrame) -> DataFrame:
     )
 
 
-def land_by_header(lines: DataFrame, lake: Lake, source_path: str) -> dict[str, dict[dt.date, int]]:
-    """Land each table and date as a Bronze batch, matching every file's fields by its own header.
+def _columns_by_batch(headers: DataFrame) -> dict[Batch, dict[str, str]]:
+    """The columns that each batch's files name, lower-cased, and as the first file spells them."""
+    distinct = headers.groupBy(*BATCH, "header").agg(F.min("file_name").alias("first_file"))
+    names = (_or_empty(read("header")) for read in (header_names, split_fields))
+    batches: dict[Batch, dict[str, str]] = {}
+    for table, day, _, *spellings in sorted(distinct.select(*BATCH, "first_file", *names).collect()):
+        columns = batches.setdefault((table, day), {})
+        for folded, spelled in zip(*spellings):
+            if folded and folded not in LINEAGE_COLUMNS:
+                columns.setdefault(folded, spelled)
+    return batches
+
 
-    A batch gets exactly the columns that its files name. Records are parsed once, into scratch
-    space partitioned by batch, so that each batch's write reads only its own. Only the list of
-    batches and their column names is collected. Returns the rows written per table and date.
+def parse_by_header(lines: DataFrame) -> dict[Batch, DataFrame]:
+    """The rows of each table and date, with every file's fields matched by its own header.
+
+    A batch gets exactly the columns that its files name; only the distinct headers are collected.
+    Several batches are parsed once, into scratch space partitioned by batch, so that each of them
+    reads only its own records.
     """
-    spark = lines.sparkSession
-    headers = file_headers(lines)
-    batches = batch_columns(headers).withColumns(
-        {
-            "columns": F.array_except("columns", F.lit(list(LINEAGE_COLUMNS))),
-            "batch": F.md5(F.concat_ws("/", "drop_date", "table_name")),
-        }
-    )
-    positions = F.transform("columns", lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = headers.join(batches, list(BATCH))
-    layouts = layouts.select(*FILE, "batch", "header_line", positions.alias("positions"))
-    records = (
-        lookup_join(assemble_records(lines), layouts, FILE)
-        .where(F.col("first_line") > F.col("header_line"))
-        .withColumn("fields", F.explode(F.array(split_fields("record"))))
-        .select("batch", F.transform("positions", lambda at: F.get("fields", at)).alias("values"))
-    )
-    parsed = f"{scratch_folder(spark, 'records')}/parsed"
-    records.write.parquet(parsed, partitionBy="batch")
-    records = spark.read.schema(records.schema).parquet(parsed)
-    found = {row.batch: row for row in batches.collect()}
+    spark, headers = lines.sparkSession, find_headers(lines)
+    batches = _columns_by_batch(headers)
+    labels = F.lit([f"{table}/{day}" for table, day in batches]).cast("array<string>")
+    batch = F.array_position(labels, F.concat_ws("/", *BATCH)) - 1
+    wanted = F.lit(list(map(list, batches.values()))).cast("array<array<string>>")[batch]
+    positions = F.transform(wanted, lambda name: F.array_position(header_names("header"), name) - 1)
+    layouts = headers.withColumns({"batch": batch, "positions": positions}).drop("header")
+    records = data_records(lines, layouts).select("batch", "positions", "fields")
+    if len(batches) > 1:
+        parsed = f"{scratch_folder(spark, 'records')}/parsed"
+        records.write.parquet(parsed, partitionBy="batch")
+        records = spark.read.schema(records.schema).parquet(parsed)
+
+    def rows_of(number: int, names: Iterable[str]) -> DataFrame:
+        values = (F.get("fields", F.col("positions")[at]).alias(n) for at, n in enumerate(names))
+        return records.where(F.col("batch") == number).select(*values)
 
-    def land(batch: str) -> int:
-        table, day, names, _ = found[batch]
-        values = (F.col("values")[at].alias(name) for at, name in enumerate(names))
-        rows = records.where(F.col("batch") == batch).select(*values)
-        return lake.write_batch(table, with_lineage(rows, source_path), day)
+    return {key: rows_of(number, batches[key].values()) for number, key in enumerate(batches)}
+
+
+def parse_one_batch(lines: DataFrame) -> DataFrame:
+    """`parse_by_header` for one table's files, whatever their dates. No lines give no columns."""
+    batches = parse_by_header(lines.withColumn("drop_date", F.lit(today())))
+    return next(iter(batches.values()), lines.limit(0).select())
+
+
+def land_by_header(lines: DataFrame, lake: Lake, source_path: str) -> dict[str, dict[dt.date, int]]:
+    """Land each table and date of `lines` as a Bronze batch. Returns the rows written for each."""
+    batches = parse_by_header(lines)
+
+    def land(batch: Batch) -> int:
+        return lake.write_batch(batch[0], with_lineage(batches[batch], source_path), batch[1])
 
     counts: dict[str, dict[dt.date, int]] = {}
-    for batch, rows in in_parallel(spark, land, found).items():
-        counts.setdefault(found[batch].table_name, {})[found[batch].drop_date] = rows
+    for (table, day), rows in in_parallel(lake.spark, land, batches).items():
+        counts.setdefault(table, {})[day] = rows
     return counts
 
 
 def run_bronze_by_header(
-    source: Lake, destination: Lake, ingestion_date: dt.date | None = None
+    source: Lake,
+    destination: Lake,
+    ingestion_date: dt.date | None = None,
+    *,
+    written_at: dt.datetime | None = None,
 ) -> dict[str, int]:
-    """`run_bronze` for a drop zone whose files differ in their columns, or are huge and multi-line.
+    """`run_bronze` for any tables in the drop zone, whose files may differ in their columns.
 
-    It costs a shuffle of the text, which the plain job avoids.
+    Records may span lines and end in CRLF, and a file may begin with a byte order mark. Any file is
+    read by many tasks, at the cost of a scan for the headers and, if records span lines, a shuffle.
     """
     day = ingestion_date or today()
-    lines = lake_tables(source)["drop_lines"].withColumn("drop_date", F.lit(day))
-    counts = land_by_header(materialize(lines), destination, f"{source.root}/drop-zone/")
-    return {table: rows[day] for table, rows in sorted(counts.items())}
+
+    def land(table: str) -> int:
+        folder = source.drop_folder(table)
+        rows = parse_one_batch(read_lines(source.spark, folder))
+        return destination.write_batch(table, with_lineage(rows, folder, written_at), day)
+
+    counts = in_parallel(source.spark, land, source.drop_tables())
+    log.info("Bronze batch %s: %s", day, counts)
+    return counts
 
 
 def column_fill(lake: Lake, table: str, dates: Iterable[dt.date]) -> DataFrame:
@@ -183,7 +216,7 @@ def column_fill(lake: Lake, table: str, dates: Iterable[dt.date]) -> DataFrame:
         .select(
             F.lit(table).alias("table_name"),
             "drop_date",
-            "column_name",
+            F.lower("column_name").alias("column_name"),
             F.zeroifnull("rows").alias("row_count"),
             F.zeroifnull(F.get("filled", "at")).alias("filled_count"),
         )

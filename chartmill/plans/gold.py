@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from chartmill.plans.silver import (
     publish_snapshot,
     read_snapshot,
 )
-from chartmill.sources.lake import Lake
+from chartmill.sources.lake import Lake, SplitCheck
 from chartmill.sources.schemas import GOLD_COLUMNS
 from chartmill.sources.tables import open_tables
 
@@ -74,7 +74,8 @@ def chart_counts(patients: DataFrame) -> DataFrame:
 
 def label_sets(rows: DataFrame, code: str, name: str) -> DataFrame:
     """Each encounter's distinct non-null values of `code`, ascending, as the column `name`."""
-    return rows.groupBy(F.col("encounter").alias("encounter_id")).agg(sorted_set(code).alias(name))
+    named = rows.dropna(subset="encounter")
+    return named.groupBy(F.col("encounter").alias("encounter_id")).agg(sorted_set(code).alias(name))
 
 
 def _with_age(records: DataFrame, patients: DataFrame, silver: Silver) -> DataFrame:
@@ -189,6 +190,11 @@ def split_totals(silver: Silver) -> DataFrame:
     )
 
 
+def has_all_splits(counts: Mapping[str, int]) -> bool:
+    """A check for `run_gold` that refuses a version with an empty split."""
+    return all(counts.values())
+
+
 def run_gold(
     source: Lake,
     destination: Lake,
@@ -198,19 +204,26 @@ def run_gold(
     seed: int = DEFAULT_SEED,
     *,
     one_per_encounter: bool = False,
+    check: SplitCheck | None = None,
 ) -> dict[str, int]:
     """Publish the Gold version of one date from that date's Silver snapshot, replacing it whole.
 
     The seed is only logged with the run: splits come from hashes, so that growing data moves no
-    encounter. Returns the rows per split, ordered by name, and their total as `rows`.
+    encounter. The rows per split are logged and handed to `check` before the version is committed.
+    Returns them, ordered by name, and their total as `rows`.
     """
     ratios = SplitRatios(train_ratio, val_ratio)
+
+    def review(counts: Mapping[str, int]) -> bool:
+        log.info("Gold candidate %s with %s and seed %s: %s", processing_date, ratios, seed, counts)
+        return check is None or check(counts)
+
     build = build_one_per_encounter if one_per_encounter else build_gold
     gold = build(read_snapshot(source, processing_date), ratios)
-    per_split = destination.write_version(gold, processing_date)
-    counts = {**dict(sorted(per_split.items())), "rows": sum(per_split.values())}
-    log.info("Gold version %s with %s and seed %s: %s", processing_date, ratios, seed, counts)
-    return counts
+    recipe = {"one_per_encounter": one_per_encounter, "inputs": source.snapshot_inputs(processing_date)}
+    counts = destination.write_version(gold, processing_date, review, recipe)
+    log.info("Gold version %s is published", processing_date)
+    return {**counts, "rows": sum(counts.values())}
 
 
 def gold_features(spark: SparkSession, data_dir: str, version: dt.date = RUN_DATE) -> DataFrame:

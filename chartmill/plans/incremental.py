@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,10 @@ from chartmill.plans.dates import EARLIER_RUN_DATE, MERGE_FROM_DATE, RUN_DATE
 from chartmill.plans.gold import build_gold
 from chartmill.plans.silver import DerivedSilver, current_encounters, current_values
 from chartmill.session import materialize
-from chartmill.sources.lake import Lake, conform
+from chartmill.sources.inputs import describe_inputs, grown_batches
+from chartmill.sources.lake import Lake, conform, named_like
 from chartmill.sources.schemas import ENCOUNTER_KEY, GOLD_COLUMNS
-from chartmill.sources.tables import Tables, open_tables
+from chartmill.sources.tables import Tables, lake_tables, open_tables
 
 log = logging.getLogger(__name__)
 
@@ -45,12 +48,14 @@ def run_encounter_merge(
 ) -> int:
     """Merge new rows into the encounters of one snapshot and store the result under a new date.
 
-    The stored table is only read, so a merge that stops can simply be run again. The new snapshot
-    holds only encounters; `run_gold_refresh` is the incremental way to Gold.
+    The stored table is only read, so a merge that stops can simply be run again. Only encounters are
+    written; `refresh_from_bronze` is the incremental way to Gold.
     """
     if processing_date == stored_date:
         raise ValueError("a merge cannot replace the snapshot that it reads")
-    merged = merge_encounters(lake.read_silver_table("encounters", stored_date), incoming)
+    stored = lake.read_silver_files("encounters", stored_date)
+    merged = merge_encounters(conform("encounters", stored), incoming)
+    merged = named_like("encounters", merged, stored)
     return lake.write_snapshot({"encounters": merged}, processing_date)["encounters"]
 
 
@@ -84,6 +89,7 @@ def run_gold_refresh(
     stored_version: dt.date,
     version: dt.date,
     ratios: SplitRatios = DEFAULT_RATIOS,
+    recipe: Mapping[str, Any] | None = None,
 ) -> dict[str, int]:
     """Publish `version` from a stored one by rebuilding only the encounters that `new` touches.
 
@@ -99,11 +105,30 @@ def run_gold_refresh(
     gold = carried.withColumn(REFRESHED.name, F.lit(False)).unionByName(
         rebuilt.withColumn(REFRESHED.name, F.lit(True))
     )
-    counts = lake.write_version(gold, version)
+    counts = lake.write_version(gold, version, recipe=recipe)
     log.info("Gold version %s refreshed from %s: %s", version, stored_version, counts)
     return counts
 
 
+def refresh_from_bronze(
+    lake: Lake, stored_version: dt.date, version: dt.date, ratios: SplitRatios = DEFAULT_RATIOS
+) -> dict[str, int]:
+    """Publish a version that equals a rebuild from the lake's Bronze, reusing a stored one if it can.
+
+    Each version records the Bronze writes and the code list that it saw; its date plays no part.
+    If Bronze has only grown since, the batches with new writes decide what is rebuilt. If a batch was
+    replaced, the code list changed or there is no such record, everything is.
+    """
+    history, earlier = lake_tables(lake), lake.version_recipe(stored_version)
+    recipe = {"inputs": describe_inputs(history)}
+    grown = grown_batches(earlier.get("inputs"), recipe["inputs"])
+    if grown is None or earlier.get("one_per_encounter"):
+        log.warning("Gold version %s cannot be carried over; rebuilding all of it", stored_version)
+        return lake.write_version(build_gold(DerivedSilver(history), ratios), version, recipe=recipe)
+    new = Tables(lambda name: history[name].where(F.col("ingestion_date").isin(grown[name])))
+    return run_gold_refresh(lake, history, new, stored_version, version, ratios, recipe)
+
+
 def silver_encounter_upsert(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,9 +18,10 @@ from chartmill.operators.skew import HotKeys, find_hot_keys
 from chartmill.operators.tables import latest_per_key, require_fields, require_text
 from chartmill.session import in_parallel
 from chartmill.sources.csv_files import LINE_RECORDS, Dialect, read_csv
-from chartmill.sources.lake import Lake
-from chartmill.sources.schemas import EXPORTS
-from chartmill.sources.tables import Tables, open_tables
+from chartmill.sources.inputs import describe_inputs
+from chartmill.sources.lake import Lake, conform, named_like
+from chartmill.sources.schemas import EXPORTS, SOURCE_COLUMNS
+from chartmill.sources.tables import Tables, open_tables, with_text_columns
 
 log = logging.getLogger(__name__)
 
@@ -183,11 +185,17 @@ def _audited_notes(notes: DataFrame, audit: Observation) -> DataFrame:
     return cleaned_notes(notes).observe(audit, emptied)
 
 
-def publish_snapshot(history: Tables, lake: Lake, processing_date: dt.date) -> dict[str, int]:
+def publish_snapshot(
+    history: Tables,
+    lake: Lake,
+    processing_date: dt.date,
+    bronze: Mapping[str, DataFrame] | None = None,
+) -> dict[str, int]:
     """Refine `history` into a stored snapshot, reading each table once.
 
     Patients and procedures pass unchanged. Returns the rows written per table and the audit counts
-    `missing_fields`, `duplicate_encounters`, `invalid_codes` and `null_notes`.
+    `missing_fields`, `duplicate_encounters`, `invalid_codes` and `null_notes`. If the history was
+    read from stored `bronze` tables, the snapshot keeps their column names and records what it saw.
     """
     audits = {table: Observation() for table in ("encounters", "conditions", "notes")}
     codes = CodeList(history["diagnosis_codes"])
@@ -198,7 +206,11 @@ def publish_snapshot(history: Tables, lake: Lake, processing_date: dt.date) -> d
         "patients": history["patients"],
         "notes": _audited_notes(history["notes"], audits["notes"]),
     }
-    counts = lake.write_snapshot(refined, processing_date)
+    inputs = None
+    if bronze:
+        refined = {table: named_like(table, rows, bronze[table]) for table, rows in refined.items()}
+        inputs = describe_inputs(history)
+    counts = lake.write_snapshot(refined, processing_date, inputs)
     for audit in audits.values():
         counts.update({metric: count or 0 for metric, count in audit.get.items()})
     log.info("Silver snapshot %s: %s", processing_date, counts)
@@ -212,19 +224,24 @@ def run_silver(
     processing_date: dt.date,
     *,
     dialect: Dialect = LINE_RECORDS,
+    allow_absent: bool = False,
 ) -> dict[str, int]:
     """Rebuild the snapshot of one date from all of Bronze; the date only names the output.
 
-    `code_list_path` is headed CSV with a `code` column. Returns the counts of `publish_snapshot`.
+    `code_list_path` is headed CSV with a `code` column. With `allow_absent`, a usual column that no
+    batch has is null instead of an error. Returns the counts of `publish_snapshot`.
     """
 
     def read(name: str) -> DataFrame:
         if name in EXPORTS:
-            return source.read_history(name)
+            return source.read_batches(name)
         return read_csv(source.spark, code_list_path, dialect)
 
-    history = in_parallel(source.spark, read, (*EXPORTS, "diagnosis_codes"))
-    return publish_snapshot(Tables.of(**history), destination, processing_date)
+    stored = in_parallel(source.spark, read, (*EXPORTS, "diagnosis_codes"))
+    history = stored | {table: conform(table, stored[table]) for table in EXPORTS}
+    if allow_absent:
+        history |= {t: with_text_columns(history[t], usual) for t, usual in SOURCE_COLUMNS.items()}
+    return publish_snapshot(Tables.of(**history), destination, processing_date, stored)
 
 
 def silver_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -222,17 +222,21 @@ def fields_of(record: str) -> str:
 
 FILE = "table_name, drop_date, file_name"
 
-CSV_RECORDS = f"""
+
+def csv_records(lines: str) -> str:
+    """Common table expressions for the records and headers of the files in a table of lines."""
+    return f"""
 WITH quoting AS (
     SELECT *, coalesce(sum(len(line_text) - len(replace(line_text, '"', ''))) OVER (
         PARTITION BY {FILE} ORDER BY line_no
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS quotes
-    FROM drop_lines),
+    FROM {lines}),
 numbered AS (
     SELECT *, {count_where("quotes % 2 = 0")} OVER (PARTITION BY {FILE} ORDER BY line_no) AS n
     FROM quoting),
 texts AS (
-    SELECT {FILE}, n, string_agg(line_text, chr(10) ORDER BY line_no) AS record
+    SELECT {FILE}, n,
+           regexp_replace(string_agg(line_text, chr(10) ORDER BY line_no), '\\r$', '') AS record
     FROM numbered GROUP BY ALL HAVING record <> ''),
 parsed AS (
     SELECT {FILE}, {fields_of("record")} AS fields,
@@ -241,7 +245,7 @@ parsed AS (
 records AS (SELECT * FROM parsed WHERE NOT is_header),
 headers AS (
     SELECT {FILE}, coalesce([lower(coalesce(f, '')) FOR f IN fields], []) AS header
-    FROM (SELECT DISTINCT {FILE} FROM drop_lines)
+    FROM (SELECT DISTINCT {FILE} FROM {lines})
     LEFT JOIN (SELECT * FROM parsed WHERE is_header) USING ({FILE})),
 batch_columns AS (
     SELECT DISTINCT *
@@ -252,6 +256,9 @@ grid AS (
     JOIN (SELECT DISTINCT table_name, column_name FROM batch_columns) USING (table_name))
 """
 
+
+CSV_RECORDS = csv_records("drop_lines")
+
 DROP_ZONE_FILE_CHECK_SQL = f"""{CSV_RECORDS}
 SELECT {FILE}, count(fields) AS record_count,
        {count_where("len(fields) < len(header)")} AS short_records,
@@ -340,8 +347,9 @@ SELECT id, birthdate, {as_date("birthdate")} AS birth_date FROM raw_patients
 """
 
 ENCOUNTER_BIRTH_DATES_SQL = f"{LAYERS} SELECT encounter_id, visit_date, birth_date FROM ages"
-DIAGNOSIS_SETS_SQL = f"{LAYERS} SELECT encounter_id, icd10_labels FROM icd10"
-PROCEDURE_SETS_SQL = f"{LAYERS} SELECT * FROM cpt"
+_NAMED = "WHERE encounter_id IS NOT NULL"
+DIAGNOSIS_SETS_SQL = f"{LAYERS} SELECT encounter_id, icd10_labels FROM icd10 {_NAMED}"
+PROCEDURE_SETS_SQL = f"{LAYERS} SELECT * FROM cpt {_NAMED}"
 ENCOUNTER_DIAGNOSES_SQL = f"{LAYERS} SELECT encounter_id, icd10_labels FROM labelled"
 ENCOUNTER_PROCEDURES_SQL = f"{LAYERS} SELECT encounter_id, cpt_labels FROM labelled"
 

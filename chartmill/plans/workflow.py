@@ -7,15 +7,24 @@ import logging
 
 from chartmill.functions.splits import DEFAULT_RATIOS, SplitRatios
 from chartmill.plans.bronze import run_bronze
+from chartmill.plans.drop_zone import run_bronze_by_header
 from chartmill.plans.gold import DEFAULT_SEED, run_gold
 from chartmill.plans.silver import run_silver
 from chartmill.sources.csv_files import LINE_RECORDS, Dialect
-from chartmill.sources.lake import Lake
+from chartmill.sources.lake import Lake, SplitCheck
+from chartmill.sources.schemas import EXPORTS
+from chartmill.streaming.bronze import land_all_new_files
 
 log = logging.getLogger(__name__)
 
 StageCounts = dict[str, dict[str, int]]
 
+LANDINGS = {
+    "by-position": run_bronze,
+    "by-header": run_bronze_by_header,
+    "new-files": land_all_new_files,
+}
+
 
 class StageFailedError(RuntimeError):
     """A stage failed and the later ones did not start. `completed` has the earlier ones' counts."""
@@ -34,6 +43,8 @@ def run_workflow(
     *,
     ratios: SplitRatios = DEFAULT_RATIOS,
     seed: int = DEFAULT_SEED,
+    check: SplitCheck | None = None,
+    landing: str = "by-position",
     dialect: Dialect = LINE_RECORDS,
     written_at: dt.datetime | None = None,
     resume: bool = True,
@@ -43,16 +54,28 @@ def run_workflow(
     Each stage reads only what the one before it stored. Progress is kept in `runs/<date>.json`:
     after a failed or killed attempt, the next one for that date skips the stages that succeeded,
     unless `resume` is off. A date that finished is run again from the start.
+
+    `landing` is one of `LANDINGS`. The first two land the whole drop zone, so it must be emptied
+    between dates; `new-files` lands each file once. Unless columns go by position, a table or column
+    that has not been delivered so far is empty. `check` decides whether Gold is published.
     """
+    by_header = landing != "by-position"
+
+    def land() -> dict[str, int]:
+        options = {} if by_header else {"dialect": dialect}
+        counts = LANDINGS[landing](source, destination, run_date, written_at=written_at, **options)
+        for table in set(EXPORTS) - counts.keys():
+            log.warning("The drop zone has no folder for %s", table)
+            destination.files.make_folder(destination.bronze_folder(table))
+        return counts
+
     stages = {
-        "bronze": lambda: run_bronze(
-            source, destination, run_date, dialect=dialect, written_at=written_at
-        ),
+        "bronze": land,
         "silver": lambda: run_silver(
-            destination, destination, code_list_path, run_date, dialect=dialect
+            destination, destination, code_list_path, run_date, dialect=dialect, allow_absent=by_header
         ),
         "gold": lambda: run_gold(
-            destination, destination, run_date, ratios.train, ratios.val, seed
+            destination, destination, run_date, ratios.train, ratios.val, seed, check=check
         ),
     }
     status_path = destination.run_path(f"{run_date.isoformat()}.json")

@@ -13,7 +13,9 @@ from chartmill.operators.tables import counts_table, union_all
 from chartmill.plans.silver import current_encounters
 from chartmill.session import in_parallel
 from chartmill.sources.lake import Lake
-from chartmill.sources.schemas import EXPORTS, without_lineage
+from chartmill.sources.schemas import EXPORTS, LINEAGE_COLUMNS, without_lineage
+
+CELL = "struct<name: string, value: string>"
 
 
 def batch_contents(lake: Lake, ingestion_date: dt.date) -> DataFrame:
@@ -36,6 +38,20 @@ def batch_contents(lake: Lake, ingestion_date: dt.date) -> DataFrame:
     return union_all(in_parallel(lake.spark, describe, EXPORTS).values())
 
 
+def landed_records(lake: Lake, table: str) -> DataFrame:
+    """Each Bronze row with the lower-case names, ascending, and the values of its filled columns."""
+    stored = lake.read_batches(table)
+    names = [name for name in stored.columns if name not in LINEAGE_COLUMNS]
+    cells = F.array(*(F.struct(F.lower(F.lit(name)), column(name)).cast(CELL) for name in names))
+    filled = F.filter(cells.cast(f"array<{CELL}>"), lambda cell: cell["value"].isNotNull())
+    return stored.select("ingestion_date", F.sort_array(filled).alias("cells")).select(
+        F.lit(table).alias("table_name"),
+        "ingestion_date",
+        F.col("cells.name").alias("column_names"),
+        F.col("cells.value").alias("column_values"),
+    )
+
+
 def winning_batches(lake: Lake) -> DataFrame:
     """Each encounter batch's rows, and how many of them are their encounter's current version."""
     history = lake.read_history("encounters")

@@ -5,26 +5,22 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterable
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartmill.functions.rows import quoted
+from chartmill.functions.rows import column, quoted
 from chartmill.operators.tables import union_all
 from chartmill.session import in_parallel
+from chartmill.sources.files import Files
 from chartmill.sources.lake import Lake
-from chartmill.sources.schemas import EXPORTS
+from chartmill.sources.schemas import LINEAGE_COLUMNS
 
 log = logging.getLogger(__name__)
 
-# Every table by layer and name.
-TABLES = (
-    *(("bronze", export) for export in EXPORTS),
-    *(("silver", export) for export in EXPORTS),
-    ("gold", "features"),
-)
-
 # The partition columns of each layer's tables, with their types.
 PARTITION_COLUMNS = {
     "bronze": {"ingestion_date": "DATE"},
@@ -35,6 +31,27 @@ PARTITION_COLUMNS = {
 # The table property that records which lake a table was registered from.
 LAKE_PROPERTY = "chartmill.lake"
 
+PARTITION_COUNTS = "layer string, table_name string, partition_name string, row_count long"
+COLUMN_REPORT = (
+    "table_name string, column_name string, status string,"
+    " row_count long, filled_count long, batch_count long"
+)
+
+
+class Change(NamedTuple):
+    """A table, column or partition that a pass found `added` to storage or `missing` from it."""
+
+    table: str
+    kind: str
+    name: str
+    status: str
+
+
+def _differences(table: str, kind: str, known: Iterable[str], found: Iterable[str]) -> list[Change]:
+    known, found = set(known), set(found)
+    statuses = {name: "added" if name in found else "missing" for name in sorted(known ^ found)}
+    return [Change(table, kind, name, status) for name, status in statuses.items()]
+
 
 def _literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -43,8 +60,9 @@ def _literal(value: object) -> str:
 class LayerCatalog:
     """One database per layer, `<prefix>_<layer>_<stage>`, whose tables point at a lake's folders.
 
-    Definitions only ever grow. A column that vanishes from storage is logged for someone to look
-    into, and no table is dropped or pointed at another lake.
+    Tables and columns are whatever the layers hold. Definitions only ever grow: what vanishes from
+    storage is logged for someone to look into and then reads as null or empty, and no table is
+    dropped or pointed at another lake. Only partitions that are gone or unfinished are withdrawn.
     """
 
     def __init__(self, lake: Lake, stage: str = "dev", prefix: str = "clinical"):
@@ -67,21 +85,82 @@ class LayerCatalog:
         Run it after each workflow run: new tables, columns and partitions become visible, and a
         second call changes nothing.
         """
-        for layer in PARTITION_COLUMNS:
-            # Apart from the layer's own folder, so that dropping a database could delete no data.
-            home = _literal(f"{self.lake.root}/catalog/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION {home}")
-        is_stored = in_parallel(self.spark, lambda table: self._register(*table), TABLES)
-        return [self.table_name(*table) for table in TABLES if is_stored[table]]
+        in_parallel(self.spark, self.discover, PARTITION_COLUMNS)
+        return [self.table_name(*table) for table in self._all_defined()]
+
+    def discover(self, layer: str) -> list[Change]:
+        """Bring one layer's database up to date with its folder. Returns how the two differed."""
+        # Apart from the layer's own folder, so that dropping a database could delete no data.
+        home = _literal(f"{self.lake.root}/catalog/{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION {home}")
+        tables = sorted({*self._stored_tables(layer), *self._defined(layer)})
+        found = in_parallel(self.spark, lambda table: self._register(layer, table), tables)
+        changes = [change for table in tables for change in found[table]]
+        for (table, kind), same in groupby(changes, lambda change: change[:2]):
+            if vanished := [change.name for change in same if change.status == "missing"]:
+                name = self.table_name(layer, table)
+                log.warning("%s has a %s that is no longer stored: %s", name, kind, vanished)
+        return changes
 
     def partition_counts(self) -> DataFrame:
         """The rows in each partition of each registered table, queried by name."""
-        rows = union_all(
-            self._partition_of_each_row(*table)
-            for table in TABLES
-            if self.spark.catalog.tableExists(self.table_name(*table))
-        )
-        return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
+        tables = [self._partition_of_each_row(*table) for table in self._all_defined()]
+        if not tables:
+            return self.spark.createDataFrame([], PARTITION_COUNTS)
+        return union_all(tables).groupBy(tables[0].columns).agg(F.count("*").alias("row_count"))
+
+    def column_report(self, layer: str, changes: Iterable[Change]) -> DataFrame:
+        """Each defined source column with its status among `changes`, and how much of it is filled."""
+        statuses = {(c.table, c.name): c.status for c in changes if c.kind == "column"}
+
+        def report(table: str) -> DataFrame:
+            rows = self.spark.table(self.table_name(layer, table))
+            batch, *_ = keys = list(PARTITION_COLUMNS[layer])
+            names = rows.drop(*LINEAGE_COLUMNS, *keys).columns
+            filled = (F.count(column(name)).alias(f"filled_{n}") for n, name in enumerate(names))
+            batches = rows.groupBy(batch).agg(F.count("*").alias("rows"), *filled)
+            entries = (
+                F.struct(
+                    F.lit(table),
+                    F.lit(name),
+                    F.lit(statuses.get((table, name), "kept")),
+                    *(F.zeroifnull(F.sum(count)) for count in ("rows", f"filled_{n}")),
+                    F.count("*"),
+                )
+                for n, name in enumerate(map(str.lower, names))
+            )
+            as_report = F.array(*entries).cast(f"array<struct<{COLUMN_REPORT}>>")
+            return batches.agg(as_report.alias("entries")).select(F.inline("entries"))
+
+        reports = list(map(report, self._defined(layer)))
+        return union_all(reports) if reports else self.spark.createDataFrame([], COLUMN_REPORT)
+
+    def _defined(self, layer: str) -> list[str]:
+        """The tables of a layer's database that were registered from this lake."""
+        if not self.spark.catalog.databaseExists(self.database(layer)):
+            return []
+        listed = self.spark.sql(f"SHOW TABLES IN {self.database(layer)}").collect()
+        tables = (row.tableName for row in listed if not row.isTemporary)
+        return sorted(table for table in tables if self._owner(layer, table) == self.lake.root)
+
+    def _all_defined(self) -> list[tuple[str, str]]:
+        return [(layer, table) for layer in PARTITION_COLUMNS for table in self._defined(layer)]
+
+    def _owner(self, layer: str, table: str) -> str:
+        statement = f"SHOW TBLPROPERTIES {self.table_name(layer, table)} ('{LAKE_PROPERTY}')"
+        return self.spark.sql(statement).collect()[0]["value"]
+
+    def _stored_tables(self, layer: str) -> set[str]:
+        if layer == "gold":
+            return {"features"}
+        files, parents = self.lake.files, [f"{self.lake.root}/{layer}"]
+        if layer == "silver":
+            parents = [f"{parents[0]}/{snapshot}" for snapshot in files.subfolders(parents[0])]
+        folders = {name for parent in parents for name in files.subfolders(parent)}
+        tables = {name for name in folders if re.fullmatch("[a-z0-9_]+", name)}
+        if tables != folders:
+            log.warning("These %s folders cannot name a table: %s", layer, sorted(folders - tables))
+        return tables
 
     def _partition_of_each_row(self, layer: str, table: str) -> DataFrame:
         parts = (F.concat(F.lit(f"{name}="), name) for name in PARTITION_COLUMNS[layer])
@@ -91,39 +170,54 @@ class LayerCatalog:
             F.concat_ws("/", *parts).alias("partition_name"),
         )
 
-    def _stored_partitions(self, layer: str, table: str) -> dict[str, tuple]:
-        """The partition values of each of a table's folders."""
+    def _stored_partitions(self, layer: str, table: str) -> dict[str, str]:
+        """The folder of each finished partition, by a name such as `version=2025-01-06/split=val`."""
         lake = self.lake
         if layer == "bronze":
-            return {lake.batch_folder(table, day): (day,) for day in lake.batch_dates(table)}
+            return {f"ingestion_date={d}": lake.batch_folder(table, d) for d in lake.batch_dates(table)}
         if layer == "silver":
-            return {lake.silver_folder(table, day): (day,) for day in lake.snapshot_dates(table)}
+            days = lake.snapshot_dates(table)
+            return {f"processing_date={day}": lake.silver_folder(table, day) for day in days}
         return {
-            f"{lake.version_folder(version)}/split={split}": (version, split)
+            f"version={version}/split={split}": f"{lake.version_folder(version)}/split={split}"
             for version in lake.versions()
             for split in lake.files.partition_values(lake.version_folder(version), "split")
         }
 
-    def _register(self, layer: str, table: str) -> bool:
-        partitions = self._stored_partitions(layer, table)
-        if not partitions:
-            return False
-        name, keys = self.table_name(layer, table), PARTITION_COLUMNS[layer]
-        files = self.spark.read.parquet(*partitions, mergeSchema=True, recursiveFileLookup=True)
-        define = self._extend if self.spark.catalog.tableExists(name) else self._create
-        define(layer, table, files.drop(*keys).schema)
-        # A stream's file log lists the partitions of its table, and Spark reads them from there.
-        if not (layer == "bronze" and self.lake.is_landed_incrementally(table)):
-            self._add_partitions(name, keys, partitions)
-        self.spark.catalog.refreshTable(name)
-        return True
+    def _register(self, layer: str, table: str) -> list[Change]:
+        name, partitions = self.table_name(layer, table), self._stored_partitions(layer, table)
+        is_defined, stored, known = self.spark.catalog.tableExists(name), StructType(), []
+        if partitions:
+            reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+            stored = reader.parquet(*partitions.values()).drop(*PARTITION_COLUMNS[layer]).schema
+        if is_defined:
+            known = self._extend(layer, table, stored)
+        elif partitions:
+            self._create(layer, table, stored)
+        else:
+            return []
+        served = self._serve(name, partitions)
+        return [
+            *_differences(table, "table", [table] * is_defined, [table] * bool(partitions)),
+            *_differences(table, "column", known, map(str.lower, stored.names)),
+            *_differences(table, "partition", served, partitions),
+        ]
+
+    def _serve(self, name: str, partitions: dict[str, str]) -> set[str]:
+        """Make these the table's partitions and return its earlier ones. No file is touched."""
+
+        def clause(partition: str) -> str:
+            pairs = (part.split("=") for part in partition.split("/"))
+            return f"PARTITION ({', '.join(f'{key} = {_literal(value)}' for key, value in pairs)})"
 
-    def _add_partitions(self, name: str, keys: Iterable[str], partitions: dict[str, tuple]) -> None:
-        clauses = []
-        for folder, values in partitions.items():
-            spec = ", ".join(f"{key} = {_literal(value)}" for key, value in zip(keys, values))
-            clauses.append(f"PARTITION ({spec}) LOCATION {_literal(folder)}")
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        served = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        if gone := served - partitions.keys():
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(clause, gone))}")
+        if new := partitions.keys() - served:
+            located = (f"{clause(each)} LOCATION {_literal(partitions[each])}" for each in new)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(located)}")
+        self.spark.catalog.refreshTable(name)
+        return served
 
     def _table_folder(self, layer: str, table: str) -> str:
         if layer == "bronze":
@@ -144,15 +238,24 @@ class LayerCatalog:
             f" TBLPROPERTIES ('{LAKE_PROPERTY}' = {_literal(self.lake.root)})"
         )
 
-    def _extend(self, layer: str, table: str, stored: StructType) -> None:
+    def _extend(self, layer: str, table: str, stored: StructType) -> list[str]:
+        """Add the new columns to a definition, and return its earlier ones in lower case."""
         name = self.table_name(layer, table)
-        owner = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('{LAKE_PROPERTY}')").first()["value"]
-        if owner != self.lake.root:
+        if self._owner(layer, table) != self.lake.root:
             raise ValueError(f"{name} belongs to other data; choose another stage or prefix")
-        known = set(map(str.lower, self.spark.table(name).columns))
+        known = [each.lower() for each in self.spark.table(name).drop(*PARTITION_COLUMNS[layer]).columns]
         added = StructType([field for field in stored if field.name.lower() not in known])
         if added.fields:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-        vanished = known - {*PARTITION_COLUMNS[layer], *map(str.lower, stored.names)}
-        if vanished:
-            log.warning("%s keeps columns that are no longer stored: %s", name, sorted(vanished))
+        return known
+
+
+def catalog_layer(
+    spark: SparkSession, folder: str, stage: str = "dev", prefix: str = "clinical"
+) -> DataFrame:
+    """Catalog whatever the folder of one layer holds, and report on the columns now defined."""
+    root, _, layer = Files(spark).qualified(folder).rpartition("/")
+    if layer not in PARTITION_COLUMNS:
+        raise ValueError(f"{folder} is not the folder of one of {list(PARTITION_COLUMNS)}")
+    catalog = LayerCatalog(Lake(spark, root), stage, prefix)
+    return catalog.column_report(layer, catalog.discover(layer))

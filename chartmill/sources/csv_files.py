@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chartmill.sources.csv_lines import occurrences, parse_by_position, read_lines
+from chartmill.sources.files import Files
 from chartmill.sources.schemas import text_schema
 
 Dialect = Mapping[str, str]
@@ -13,7 +16,7 @@ Dialect = Mapping[str, str]
 # A record per line. Spark can split such files, so any file size spreads over the cluster.
 LINE_RECORDS: Dialect = {}
 
-# Quoted fields may hold line breaks and doubled quotes. Each file is read by one task.
+# Quoted fields may hold line breaks and doubled quotes. Spark reads each such file in one task.
 MULTILINE_RECORDS: Dialect = {
     "multiLine": "true",
     "escape": '"',
@@ -32,14 +35,40 @@ def read_csv(
 ) -> DataFrame:
     """Read headed CSV. Fields fill `columns`, by default those of one header, by position.
 
-    Missing and empty fields are null and surplus fields are dropped, so a ragged record never fails
-    the read. A dialect may hold any further option of Spark's CSV reader, such as
-    `enforceSchema=false` to refuse files whose header differs.
+    Missing and empty fields are null and surplus fields are dropped. A ragged record therefore never
+    fails the read, though one of over 20,480 fields needs a dialect from `with_room_for_all_fields`.
+    A dialect may hold any further option of Spark's CSV reader, such as `enforceSchema=false` to
+    refuse files whose header differs.
     """
     reader = spark.read.options(header=True, mode="PERMISSIVE").options(**dialect)
     return reader.csv(path, schema=text_schema(*columns) if columns else None)
 
 
+def with_room_for_all_fields(spark: SparkSession, path: str, dialect: Dialect) -> Dialect:
+    """The dialect with the parser sized, by a scan, for the widest record that `path` can hold.
+
+    A record that spans lines has its separators only on lines with a double quote.
+    """
+    lines = spark.read.options(**dialect).text(path)
+    commas, quotes = occurrences("value", ","), occurrences("value", '"')
+    spans_lines = F.bool_or(quotes % 2 == 1) & ("multiLine" in dialect)
+    most = F.greatest(F.max(commas), F.when(spans_lines, F.sum(F.when(quotes > 0, commas))))
+    per_file = lines.groupBy("_metadata.file_path").agg(most.alias("commas"))
+    return {**dialect, "maxColumns": str((per_file.agg(F.max("commas")).first()[0] or 0) + 2)}
+
+
+def read_export(spark: SparkSession, folder: str, dialect: Dialect = LINE_RECORDS) -> DataFrame:
+    """`read_csv` for a folder in which no file may be left to a single task.
+
+    If a file whose records span lines is larger than one split, the folder is read as lines instead.
+    """
+    rows = read_csv(spark, folder, dialect)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if dialect == MULTILINE_RECORDS and Files(spark).largest_file(folder) > split_bytes:
+        return parse_by_position(read_lines(spark, folder), rows.columns)
+    return rows
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Add `rows` to a folder as headed CSV that `MULTILINE_RECORDS` reads back unchanged.
 

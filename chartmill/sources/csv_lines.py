@@ -8,41 +8,54 @@ task seeing a whole file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartmill.operators.skew import lookup_join
 from chartmill.session import materialize
-from chartmill.sources.schemas import DROP_LINES_SCHEMA
 
 FILE = ("table_name", "drop_date", "file_name")
 BLOCK_LINES = 10_000
 
+# How Spark's text source has to read the files.
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
 _QUOTED_TEXT = r'"[^"]*+"'
 
 # Applied to a record plus a comma. The carriage return of a CRLF ending belongs to no field.
 _FIELD_AND_COMMA = rf'\G((?:[^",\r]++|{_QUOTED_TEXT}|"|\r(?!,\z))*+)\r?,'
 
 
-def read_lines(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
-    """The files of a folder as lines; `drop_date` is the day on which a file was last written.
+def with_origin(text: DataFrame) -> DataFrame:
+    """A batch or stream from the text source with the description of each line's file and split."""
+    return text.select("value", F.col("_metadata").alias("origin"))
+
 
-    `line_no` ascends within a file but jumps between its splits: each starts at its byte offset.
+def number_lines(text: DataFrame, table_name: str = "") -> DataFrame:
+    """Lines from `with_origin` as a table; `drop_date` is the day on which a file was last written.
+
+    `line_no` ascends within a file but has gaps, so it needs no shuffle: its upper bits are the
+    split's offset in units of 256 bytes, and the lower 28 count the lines that the task has read.
     """
-    lines = spark.read.text(folder, lineSep="\n").select(
-        F.col("_metadata.file_name"),
+    split_start = F.shiftleft(F.shiftright("origin.file_block_start", 8), 28)
+    return text.select(
+        F.col("origin.file_path").alias("file_name"),
         F.lit(table_name).alias("table_name"),
-        F.to_date("_metadata.file_modification_time").alias("drop_date"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("position"),
+        F.to_date("origin.file_modification_time").alias("drop_date"),
+        (split_start + F.monotonically_increasing_id() % (1 << 33) + 1).alias("line_no"),
         F.col("value").alias("line_text"),
     )
-    split = Window.partitionBy("file_name", "offset").orderBy("position")
-    numbered = lines.withColumn("line_no", F.col("offset") + F.row_number().over(split))
-    return numbered.select(*DROP_LINES_SCHEMA.names)
 
 
-def _occurrences(text: Column | str, character: str) -> Column:
+def read_lines(spark: SparkSession, folder: str, table_name: str = "") -> DataFrame:
+    """All files in and below a folder as numbered lines."""
+    return number_lines(with_origin(spark.read.options(**TEXT_OPTIONS).text(folder)), table_name)
+
+
+def occurrences(text: Column | str, character: str) -> Column:
+    """How often a text has an ASCII character."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
@@ -51,7 +64,7 @@ def _has_text(text: str) -> Column:
 
 
 def _toggles_quoting(text: Column | str) -> Column:
-    return _occurrences(text, '"') % 2 == 1
+    return occurrences(text, '"') % 2 == 1
 
 
 def cut_into_chunks(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -107,7 +120,7 @@ def count_fields(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """
     unquoted = F.regexp_replace("line_text", _QUOTED_TEXT + "?", "")
     counted = lines.where(_has_text("line_text")).withColumns(
-        {"commas": _occurrences("line_text", ","), "unquoted": F.regexp_count(unquoted, F.lit(","))}
+        {"commas": occurrences("line_text", ","), "unquoted": F.regexp_count(unquoted, F.lit(","))}
     )
     is_first = F.col("line_no") == F.col("first_line")
     separators = F.when(is_first, F.col("unquoted")).otherwise(F.col("commas") - F.col("unquoted"))
@@ -117,14 +130,17 @@ def count_fields(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 def _first_per_file(rows: DataFrame, position: str, text: str) -> DataFrame:
     candidate = F.struct(F.col(position).alias("header_line"), F.col(text).alias("header"))
     first = F.min(F.when(_has_text(text), candidate))
-    return rows.groupBy(*FILE).agg(first.alias("first")).select(*FILE, "first.*")
+    spans_lines = F.bool_or(_toggles_quoting(text) | F.contains(text, F.lit("\n")))
+    files = rows.groupBy(*FILE).agg(first.alias("first"), spans_lines.alias("spans_lines"))
+    return files.select(*FILE, "first.*", "spans_lines")
 
 
 def find_headers(lines: DataFrame) -> DataFrame:
     """Every file with its first record as `header_line` and `header`, null if it has none.
 
     That is the first line with any text, which takes one scan and no shuffle of the lines. Records
-    are assembled only for files in which this line ends inside quotes. The result is stored.
+    are assembled only for files in which this line ends inside quotes. `spans_lines` tells whether
+    any record of the file does. The result is stored.
     """
     first_lines = materialize(_first_per_file(lines, "line_no", "line_text"))
     is_unfinished = _toggles_quoting("header").eqNullSafe(True)
@@ -150,3 +166,24 @@ def split_fields(record: Column | str) -> Column:
 def header_names(header: Column | str) -> Column:
     """The names in a header record, lower-cased and not trimmed; empty ones are null."""
     return F.transform(split_fields(header), lambda name: F.lower(name))
+
+
+def data_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The `fields` of every record below its header, beside the file's row of `headers`.
+
+    If no record spans lines, no text is shuffled.
+    """
+    if headers.where("spans_lines").isEmpty():
+        names = {"line_no": "first_line", "line_text": "record"}
+        records = lines.where(_has_text("line_text")).withColumnsRenamed(names)
+    else:
+        records = assemble_records(lines)
+    below = lookup_join(records, headers, FILE).where(F.col("first_line") > F.col("header_line"))
+    # Behind a generator, the record is split once however many of its fields are used.
+    return below.withColumn("fields", F.explode(F.array(split_fields("record"))))
+
+
+def parse_by_position(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of all files, whose fields fill `columns` in order whatever their headers say."""
+    values = (F.get("fields", at).alias(name) for at, name in enumerate(columns))
+    return data_records(lines, find_headers(lines)).select(*values)

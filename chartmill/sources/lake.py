@@ -6,6 +6,7 @@
     silver/processing_date=<date>/<table>/      one validated snapshot per date
     gold/version=<date>/split=<split>/          one training dataset per date
     quarantine/<table>/processing_date=<date>/  rows that Silver dropped
+    aside/<layer>/<table>/copy=<name>/          output that is not yet, or no longer, published
     live/<job>/                                 tables that streams keep current
     runs/                                       status files and stream checkpoints
 """
@@ -14,7 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +29,7 @@ from chartmill.functions.splits import SPLITS
 from chartmill.session import in_parallel, scratch_folder
 from chartmill.sources.files import Files
 from chartmill.sources.schemas import (
+    EXPORTS,
     GOLD_SCHEMA,
     RENAMED_HEADERS,
     SOURCE_COLUMNS,
@@ -33,21 +38,42 @@ from chartmill.sources.schemas import (
     bronze_schema,
 )
 
+# The file in which a Gold version says how it was made.
+RECIPE_FILE = "_recipe.json"
+
+# Decides from the rows per split whether a version may be published.
+SplitCheck = Callable[[Mapping[str, int]], bool]
+
+
+class RefusedVersionError(RuntimeError):
+    """A Gold version did not pass the check of its splits and was not published."""
+
 
 class UnfinishedOutputError(RuntimeError):
     """A snapshot or version was asked for that is absent or only partly written."""
 
 
+def job_name(table: str, stored_name: str) -> str:
+    """The name by which the jobs know a stored column."""
+    renamed = {**RENAMED_HEADERS.get(table, {}), WRITTEN_AT: "ingested_at"}
+    return renamed.get(stored_name.lower(), stored_name.lower())
+
+
+def named_like(table: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give conformed rows back the column names of the stored table that they came from."""
+    spellings = {job_name(table, name): name for name in stored.columns}
+    return rows.toDF(*(spellings.get(name, name) for name in rows.columns))
+
+
 def conform(table: str, stored: DataFrame) -> DataFrame:
     """A stored table under the names and in the column order that the jobs expect.
 
     Headers may come in any case and order. The usual columns go first, then any others, then the
     lineage, because ties between versions of a row are broken from left to right.
     """
-    renamed = {**RENAMED_HEADERS.get(table, {}), WRITTEN_AT: "ingested_at"}
     spellings: dict[str, list[Column]] = {}
     for name in stored.columns:
-        spellings.setdefault(renamed.get(name.lower(), name.lower()), []).append(column(name))
+        spellings.setdefault(job_name(table, name), []).append(column(name))
     usual = SOURCE_COLUMNS.get(table, ())
     lineage = ("ingestion_date", "ingested_at", SOURCE_PATH)
     others = (name for name in spellings if name not in usual + lineage)
@@ -90,6 +116,14 @@ class Lake:
     def drop_folder(self, table: str) -> str:
         return f"{self.root}/drop-zone/{_folder_name(table)}/"
 
+    def drop_tables(self) -> list[str]:
+        """The tables that have a folder in the drop zone."""
+        folders = self.files.subfolders(f"{self.root}/drop-zone")
+        tables = [re.sub(r"\+([0-9a-f]+)\+", lambda x: chr(int(x[1], 16)), name) for name in folders]
+        if list(map(_folder_name, tables)) != folders:
+            raise ValueError(f"name table folders with letters, digits, - and _ only: {folders}")
+        return tables
+
     def code_list_path(self, name: str = "diagnosis_codes") -> str:
         return f"{self.root}/code-lists/{name}.csv"
 
@@ -118,6 +152,36 @@ class Lake:
     def run_path(self, name: str) -> str:
         return f"{self.root}/runs/{name}"
 
+    def aside_folder(self, layer: str, table: str, copy: str) -> str:
+        return f"{self.root}/aside/{layer}/{_folder_name(table)}/copy={copy}"
+
+    def aside_folders(self, layer: str, table: str) -> list[str]:
+        """The unpublished copies of parts of a table."""
+        parent = self.aside_folder(layer, table, "").rpartition("/")[0]
+        return [f"{parent}/{name}" for name in self.files.children(parent)]
+
+    @contextmanager
+    def _replacing(self, folder: str, layer: str, table: str, day: dt.date) -> Iterator[str]:
+        """A new folder to write, which takes the place of `folder` only if the block succeeds."""
+        attempt = self.aside_folder(layer, table, f"{day}-{uuid.uuid4().hex}")
+        candidate = f"{attempt}-candidate"
+        self.files.claim(candidate)
+        try:
+            yield candidate
+            self._switch(folder, candidate, f"{attempt}-superseded")
+        finally:
+            self.files.remove_if_own(candidate)
+
+    def _switch(self, folder: str, candidate: str, superseded: str) -> None:
+        """Publish a candidate. What it replaces is kept, so that the switch can be undone."""
+        if self.files.exists(folder):
+            self.files.move(folder, superseded)
+        try:
+            self.files.move(candidate, folder)
+        finally:
+            if self.files.exists(superseded) and not self.files.exists(folder):
+                self.files.move(superseded, folder)
+
     def _dates(self, folder: str, name: str) -> list[dt.date]:
         return [dt.date.fromisoformat(day) for day in self.files.partition_values(folder, name)]
 
@@ -126,18 +190,44 @@ class Lake:
     def batch_dates(self, table: str) -> list[dt.date]:
         return self._dates(self.bronze_folder(table), "ingestion_date")
 
+    def landing_folder(self, table: str) -> str:
+        """Where incremental landing remembers a table's files."""
+        return self.run_path(f"landing-{_folder_name(table)}")
+
     def is_landed_incrementally(self, table: str) -> bool:
-        """Whether a stream owns the table. Readers then see only the files in the stream's log."""
-        return self.files.exists(f"{self.bronze_folder(table)}/_spark_metadata")
+        return self.files.exists(self.landing_folder(table))
 
     def _check_takes_batches(self, table: str) -> None:
         if self.is_landed_incrementally(table):
-            raise ValueError(f"{table} is landed incrementally; readers would not see a batch")
+            raise ValueError(f"{table} is landed incrementally; a batch would repeat its files")
 
     def write_batch(self, table: str, rows: DataFrame, ingestion_date: dt.date) -> int:
-        """Replace one date's batch and no other. Returns the rows written."""
+        """Replace one date's batch and no other, or on failure none. Returns the rows written."""
         self._check_takes_batches(table)
-        return _replace_table(rows, self.batch_folder(table, ingestion_date))
+        folder = self.batch_folder(table, ingestion_date)
+        if not self.files.exists(folder):
+            return _replace_table(rows, folder)
+        with self._replacing(folder, "bronze", table, ingestion_date) as candidate:
+            return _replace_table(rows, candidate)
+
+    def extend_batch(self, table: str, rows: DataFrame, day: dt.date, portion: int) -> int:
+        """Add a numbered portion of rows to one date's batch, once however often it is tried.
+
+        The rows are written aside and noted as complete, and only then are their files moved in.
+        A further attempt just moves what is left. Returns the portion's rows.
+        """
+        staged = self.aside_folder("bronze", table, f"portion-{portion}")
+        note_path = f"{self.landing_folder(table)}/portion.json"
+        note = self.files.read_status(note_path) or {}
+        if note.get("portion") != portion:
+            self.files.claim(staged)
+            note = {"portion": portion, "day": str(day), "rows": _replace_table(rows, staged)}
+            self.files.write_status(note_path, note)
+        folder = self.batch_folder(table, dt.date.fromisoformat(note["day"]))
+        for name in self.files.children(staged):
+            self.files.move(f"{staged}/{name}", f"{folder}/{name}")
+        self.files.remove_if_own(staged)
+        return note["rows"]
 
     def import_batches(self, table: str, history: DataFrame, source_path: str) -> None:
         """Store rows that have `ingestion_date` and `ingested_at` as those dates' batches."""
@@ -181,33 +271,46 @@ class Lake:
         dates = self._dates(f"{self.root}/silver", "processing_date")
         return [day for day in dates if self.has_silver_table(table, day)]
 
+    def snapshot_inputs(self, processing_date: dt.date) -> dict[str, Any] | None:
+        """What a snapshot was built from, if that was recorded and holds for all its tables."""
+        return (self.files.read_status(self._manifest_path(processing_date)) or {}).get("_inputs")
+
     def write_snapshot(
-        self, tables: Mapping[str, DataFrame], processing_date: dt.date
+        self,
+        tables: Mapping[str, DataFrame],
+        processing_date: dt.date,
+        inputs: Mapping[str, Any] | None = None,
     ) -> dict[str, int]:
-        """Replace one date's snapshot and no other. Returns the rows written per table.
+        """Replace these tables of one date's snapshot. Returns the rows written per table.
 
-        The manifest is emptied first and filled last, so a run that stops in between leaves a
-        snapshot that no reader accepts, never a mix of old and new tables.
+        They leave the manifest first and return to it last, so after a run that stops in between
+        no reader accepts any of them. The date's other tables stay as they are.
         """
         manifest = self._manifest_path(processing_date)
-        self.files.write_status(manifest, {})
+        others = (table for table in EXPORTS if table not in tables)
+        kept = {table: None for table in others if self.has_silver_table(table, processing_date)}
+        self.files.write_status(manifest, kept)
         counts = in_parallel(
             self.spark,
             lambda table: self._write_silver_table(table, tables[table], processing_date),
             tables,
         )
-        self.files.write_status(manifest, counts)
+        self.files.write_status(manifest, {**kept, **counts, "_inputs": inputs})
         return counts
 
     def _write_silver_table(self, table: str, rows: DataFrame, processing_date: dt.date) -> int:
         stored = rows.withColumnRenamed("ingested_at", WRITTEN_AT)
         return _replace_table(stored, self.silver_folder(table, processing_date))
 
-    def read_silver_table(self, table: str, processing_date: dt.date) -> DataFrame:
-        """One table of one finished snapshot."""
+    def read_silver_files(self, table: str, processing_date: dt.date) -> DataFrame:
+        """One table of one finished snapshot, as stored."""
         if not self.has_silver_table(table, processing_date):
             raise UnfinishedOutputError(f"no finished Silver {table} for {processing_date}")
-        return conform(table, self.spark.read.parquet(self.silver_folder(table, processing_date)))
+        return self.spark.read.parquet(self.silver_folder(table, processing_date))
+
+    def read_silver_table(self, table: str, processing_date: dt.date) -> DataFrame:
+        """One table of one finished snapshot, conformed."""
+        return conform(table, self.read_silver_files(table, processing_date))
 
     def write_quarantine(self, table: str, rows: DataFrame, processing_date: dt.date) -> int:
         """Replace the rows set aside for one date. Returns how many there are."""
@@ -223,17 +326,38 @@ class Lake:
         dates = self._dates(self.gold_folder(), "version")
         return [day for day in dates if self.files.is_committed(self.version_folder(day))]
 
-    def write_version(self, gold: DataFrame, version: dt.date) -> dict[str, int]:
-        """Replace one version whole, emptied splits included. Returns the rows per split."""
-        counts = (F.count_if(F.col("split") == split).alias(split) for split in sorted(SPLITS))
-        return _replace(gold, self.version_folder(version), *counts, by="split")
+    def write_version(
+        self,
+        gold: DataFrame,
+        version: dt.date,
+        check: SplitCheck | None = None,
+        recipe: Mapping[str, Any] | None = None,
+    ) -> dict[str, int]:
+        """Replace one version whole, emptied splits included. Returns the rows per split.
+
+        The rows are written aside and counted first. If that fails or `check` refuses the counts,
+        the published version stays as it is.
+        """
+        totals = (F.count_if(F.col("split") == split).alias(split) for split in sorted(SPLITS))
+        with self._replacing(self.version_folder(version), "gold", "features", version) as candidate:
+            counts = dict(sorted(_replace(gold, candidate, *totals, by="split").items()))
+            if check and not check(counts):
+                raise RefusedVersionError(f"Gold version {version} was refused with {counts}")
+            self.files.write_status(f"{candidate}/{RECIPE_FILE}", dict(recipe or {}))
+        return counts
+
+    def version_recipe(self, version: dt.date) -> dict[str, Any]:
+        """What was recorded about the making of a finished version."""
+        return self.files.read_status(f"{self._finished_folder(version)}/{RECIPE_FILE}") or {}
+
+    def _finished_folder(self, version: dt.date) -> str:
+        if not self.files.is_committed(self.version_folder(version)):
+            raise UnfinishedOutputError(f"no finished Gold version {version}")
+        return self.version_folder(version)
 
     def read_version(self, version: dt.date, *extra: StructField) -> DataFrame:
         """The records of one finished version, followed by any `extra` columns stored with them."""
-        folder = self.version_folder(version)
-        if not self.files.is_committed(folder):
-            raise UnfinishedOutputError(f"no finished Gold version {version}")
-        schema = StructType([*GOLD_SCHEMA, *extra])
+        folder, schema = self._finished_folder(version), StructType([*GOLD_SCHEMA, *extra])
         return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
     def read_versions(self) -> DataFrame:

@@ -54,6 +54,15 @@ ENCOUNTER_KEY = {
     "notes": "encounter_id",
 }
 
+# The column in which each export names a patient.
+PATIENT_KEY = {
+    "encounters": "patient",
+    "conditions": "patient",
+    "procedures": "patient",
+    "patients": "id",
+    "notes": "patient_id",
+}
+
 # What Bronze adds to an export, as stored. Jobs see the first as `ingested_at`.
 WRITTEN_AT = "_ingestion_timestamp"
 SOURCE_PATH = "_source_path"

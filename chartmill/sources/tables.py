@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,21 +69,22 @@ def lake_tables(lake: Lake) -> Tables:
 
 def _lake_table(lake: Lake, name: str) -> DataFrame:
     if name == "drop_lines":
-        waiting = (table for table in EXPORTS if lake.files.exists(lake.drop_folder(table)))
-        return union_all(read_lines(lake.spark, lake.drop_folder(t), t) for t in waiting)
+        return union_all(read_lines(lake.spark, lake.drop_folder(t), t) for t in lake.drop_tables())
     if name in CODE_LIST_SCHEMAS:
         rows = read_csv(lake.spark, lake.code_list_path(name), MULTILINE_RECORDS)
-        usual = CODE_LIST_SCHEMAS[name].names
-    else:
-        rows, usual = lake.read_history(name), SOURCE_COLUMNS[name]
+        return with_text_columns(rows, CODE_LIST_SCHEMAS[name].names)
+    return with_text_columns(lake.read_history(name), SOURCE_COLUMNS[name])
+
+
+def with_text_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add, as null, those of these lower-case columns that the rows lack."""
     delivered = {header.lower() for header in rows.columns}
-    absent = (header for header in usual if header not in delivered)
-    return rows.withColumns({header: F.lit(None).cast("string") for header in absent})
+    return rows.withColumns({name: F.lit(None).cast("string") for name in names if name not in delivered})
 
 
 def _parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name not in EXPORTS:
-        schema = DROP_LINES_SCHEMA if name == "drop_lines" else CODE_LIST_SCHEMAS[name]
+        schema = DROP_LINES_SCHEMA if name.endswith("_lines") else CODE_LIST_SCHEMAS[name]
         return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
     rows = spark.read.schema(history_schema(name)).parquet(f"{folder}/raw_{name}.parquet")
     return use_all_cores(rows) if name == "notes" else rows

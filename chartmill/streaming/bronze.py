@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.plans.bronze import with_lineage
 from chartmill.plans.dates import today
-from chartmill.sources.csv_files import LINE_RECORDS, Dialect, read_csv
+from chartmill.plans.drop_zone import parse_one_batch
+from chartmill.session import in_parallel
+from chartmill.sources.csv_lines import TEXT_OPTIONS, number_lines, with_origin
 from chartmill.sources.lake import Lake
-from chartmill.sources.schemas import text_schema
 from chartmill.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
@@ -23,29 +25,45 @@ def land_new_files(
     table: str,
     ingestion_date: dt.date | None = None,
     *,
-    dialect: Dialect = LINE_RECORDS,
+    written_at: dt.datetime | None = None,
 ) -> int:
-    """Append a table's new files to Bronze exactly once, then stop. Returns this run's number.
+    """Add a table's new files to one date's batch exactly once, then stop. Returns their rows.
 
-    Files may stay in the drop zone: a checkpoint remembers them. Rows get the lineage columns and
-    `run_no`. The first run's header names the columns for good, so that a later file cannot
-    reorder them.
+    Files may stay in the drop zone: a checkpoint remembers them. Each is read by its own header and
+    by as many tasks as its size needs, so later files may reorder, add or omit columns. Rows get the
+    lineage columns and `run_no`, which counts the table's runs from 1.
     """
     if destination.batch_dates(table) and not destination.is_landed_incrementally(table):
-        raise ValueError(f"{table} is landed in batches, which a stream's file log would hide")
-    spark, folder = source.spark, source.drop_folder(table)
-    status_path = destination.run_path(f"landing-{table}.json")
-    earlier = destination.files.read_status(status_path) or {}
-    run_no = earlier.get("run_no", 0) + 1
-    columns = earlier.get("columns") or read_csv(spark, folder, dialect).columns
-    destination.files.write_status(status_path, {"run_no": run_no, "columns": columns})
+        raise ValueError(f"{table} is landed in batches, whose files would be landed again")
+    spark, folder, memory = source.spark, source.drop_folder(table), destination.landing_folder(table)
+    run_no = (destination.files.read_status(f"{memory}/run.json") or {}).get("run_no", 0) + 1
+    destination.files.write_status(f"{memory}/run.json", {"run_no": run_no})
+    day, landed = ingestion_date or today(), []
+
+    def land(text: DataFrame, portion: int) -> None:
+        rows = with_lineage(parse_one_batch(number_lines(text)), folder, written_at)
+        rows = rows.withColumn("run_no", F.lit(run_no))
+        landed.append(destination.extend_batch(table, rows, day, portion))
 
     # By default a file would be skipped if its time stamp is a week older than the newest one.
-    reader = spark.readStream.options(header=True, maxFileAge="36500d").options(**dialect)
-    rows = with_lineage(reader.csv(folder, schema=text_schema(*columns)), folder).withColumns(
-        {"run_no": F.lit(run_no), "ingestion_date": F.lit(ingestion_date or today())}
-    )
-    run = StreamRun(destination.run_path(f"landing-{table}"))
-    run.append(rows, destination.bronze_folder(table), "ingestion_date").awaitTermination()
-    log.info("Run %s has landed all new files of %s", run_no, table)
-    return run_no
+    arrivals = with_origin(spark.readStream.options(maxFileAge="36500d", **TEXT_OPTIONS).text(folder))
+    run = StreamRun(f"{memory}/checkpoint")
+    run.start(spark, arrivals.writeStream.foreachBatch(land)).awaitTermination()
+    log.info("Run %s has landed %s new rows of %s", run_no, sum(landed), table)
+    return sum(landed)
+
+
+def land_all_new_files(
+    source: Lake,
+    destination: Lake,
+    ingestion_date: dt.date | None = None,
+    *,
+    written_at: dt.datetime | None = None,
+) -> dict[str, int]:
+    """`land_new_files` for every table in the drop zone, under one time of writing."""
+    day, instant = ingestion_date or today(), written_at or dt.datetime.now(dt.timezone.utc)
+
+    def land(table: str) -> int:
+        return land_new_files(source, destination, table, day, written_at=instant)
+
+    return in_parallel(source.spark, land, source.drop_tables())

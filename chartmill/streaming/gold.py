@@ -8,14 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.functions.splits import DEFAULT_RATIOS, SplitRatios
 from chartmill.operators.code_list import CodeList
+from chartmill.operators.skew import KeySet
 from chartmill.operators.tables import union_all
 from chartmill.plans.gold import build_gold
 from chartmill.plans.incremental import narrow_to, touched_encounters
 from chartmill.plans.silver import Silver, complete_encounters, current_values, usable_notes
+from chartmill.session import materialize
+from chartmill.sources.schemas import ENCOUNTER_KEY, SOURCE_COLUMNS
 from chartmill.sources.tables import Tables
+from chartmill.streaming.history import History
 from chartmill.streaming.runner import StreamRun
 from chartmill.streaming.upserts import UpsertTable
 
+# By what each kind of stored row is looked up. Visits lead from a patient to their encounters.
+HISTORY_KEYS = {**ENCOUNTER_KEY, "patients": "id", "visits": "patient"}
+
 
 class _ArrivedSilver(Silver):
     """Rows validated and cleaned on arrival, among which encounters still have versions."""
@@ -37,33 +44,41 @@ def keep_gold_current(
     Rows are validated and cleaned once, on arrival, and appended to `silver_folder`. Each portion
     then rebuilds just the encounters that it touches from there, so a note waits for its encounter
     and no row is too late. History is kept in Parquet and not in stream state, because any of it
-    may be needed again and a patient's row reaches all of that patient's encounters.
+    may be needed again. It is bucketed by `HISTORY_KEYS`, and a portion reads only its own buckets.
     """
+    encounters = complete_encounters(streams["encounters"])
+    usual = (name for name in SOURCE_COLUMNS["encounters"] if name in encounters.columns)
     refined = {
-        "encounters": complete_encounters(streams["encounters"]),
+        "encounters": encounters.select(*usual, "ingested_at"),
+        "visits": encounters.select("id", "patient"),
         "conditions": codes.accepted(streams["conditions"]).select("encounter", "code"),
         "procedures": streams["procedures"].select("encounter", "code"),
         "patients": streams["patients"].select("id", "birthdate"),
         "notes": usable_notes(streams["notes"]).select("encounter_id", "note_text"),
     }
-    arrivals = union_all(rows.withColumn("export", F.lit(name)) for name, rows in refined.items())
+    arrivals = union_all(
+        rows.withColumns({"export": F.lit(name), "key": F.col(HISTORY_KEYS[name])})
+        for name, rows in refined.items()
+    ).dropna(subset="key")
 
     def revise(rows: DataFrame, portion: int) -> None:
         spark = rows.sparkSession
-        rows.write.option("partitionOverwriteMode", "static").parquet(
-            f"{silver_folder}/portion={portion}", mode="overwrite", partitionBy="export"
-        )
-        stored = spark.read.schema(f"{rows.schema.toDDL()}, portion long").parquet(silver_folder)
+        history = History(spark, silver_folder, rows.schema)
+        bucket = F.pmod(F.xxhash64("key"), F.lit(history.bucket_count()))
+        history.append(rows.withColumn("bucket", bucket), portion)
 
-        def exports(source: DataFrame) -> Tables:
-            return Tables(
-                lambda name: source.where(F.col("export") == name).select(*refined[name].columns)
-            )
+        def around(keys: DataFrame) -> Tables:
+            buckets = keys.toDF("key").agg(F.collect_set(bucket)).first()[0]
+            return Tables(lambda name: history.read(name, buckets).select(refined[name].columns))
 
-        history, new = exports(stored), exports(stored.where(F.col("portion") == portion))
+        new = Tables(lambda name: history.read_portion(name, portion))
         # Outdated versions count too. Rebuilding a few more is cheaper than shuffling them all.
-        touched = touched_encounters(history["encounters"], new)
-        gold = build_gold(_ArrivedSilver(narrow_to(history, touched)), ratios)
+        touched = touched_encounters(around(new["patients"].select("id"))["visits"], new)
+        relevant = narrow_to(around(touched.keys), touched)
+        patients = KeySet(materialize(relevant["encounters"].select("patient").distinct()))
+        charts = patients.thin_out(around(patients.keys)["patients"], "id")
+        tables = Tables(lambda name: charts if name == "patients" else relevant[name])
+        gold = build_gold(_ArrivedSilver(tables), ratios)
         UpsertTable(spark, gold_folder, ["encounter_id"]).upsert(gold, portion)
 
     return run.start(arrivals.sparkSession, arrivals.writeStream.foreachBatch(revise))

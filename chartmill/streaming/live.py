@@ -35,7 +35,7 @@ def _start(job: str, lake: Lake, folder: str, run: StreamRun) -> list[StreamingQ
         case "weekly-visits":
             return [count_weekly_visits(streams["encounters"], folder, run)]
         case "matches":
-            return [match_notes(streams, stored, folder, run)]
+            return [match_notes(streams, f"{folder}-input", folder, run)]
         case "gold":
             codes = CodeList(stored["diagnosis_codes"])
             return [keep_gold_current(streams, codes, f"{folder}-input", folder, run)]

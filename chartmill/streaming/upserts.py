@@ -7,64 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.operators.skew import salted_join
-from chartmill.sources.files import Files
+from chartmill.operators.skew import KeySet, salted_join
+from chartmill.streaming.portions import PORTION, PortionTable, Span
 
 
-class UpsertTable:
-    """Each portion's rows go to a folder of their own; readers take the newest portion of each key.
+class UpsertTable(PortionTable):
+    """Readers take the rows of the newest portion that has each key.
 
-    A portion thus costs what it changes and not what the table holds, and one that is replayed
-    after a failure merely replaces its own folder. A key may have several rows, which are replaced
-    together.
+    A portion thus costs what it changes and not what the table holds. A key may have several rows,
+    which are replaced together.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
-        self.spark = spark
-        self.folder = folder
+        super().__init__(spark, folder)
         self.key = key
-        self._files = Files(spark)
 
     def upsert(self, rows: DataFrame, portion: int) -> None:
         """Replace the rows of every key in `rows`. Fits `foreachBatch`."""
-        stamped = rows.withColumn("_portion", F.lit(portion).cast("long"))
-        stamped.write.parquet(f"{self.folder}/changes={portion}", mode="overwrite")
+        self.append(rows, portion)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._live_folders()).drop("_portion")
-
-    def compact(self) -> None:
-        """Store the current rows in one folder, so that readers can skip all portions so far.
-
-        It may run beside the stream. The skipped folders are left to the storage's retention rules.
-        """
-        folders = self._live_folders()
-        if len(folders) > 1:
-            target = f"{self.folder}/compacted={max(folders)}"
-            self._current(folders).write.parquet(target, mode="overwrite")
-
-    def _committed(self, kind: str, after: int) -> dict[int, str]:
-        portions = map(int, self._files.partition_values(self.folder, kind))
-        folders = {p: f"{self.folder}/{kind}={p}" for p in portions if p > after}
-        return {p: folder for p, folder in folders.items() if self._files.is_committed(folder)}
-
-    def _live_folders(self) -> dict[int, str]:
-        """The last compaction and the changes since, by portion."""
-        compacted = self._committed("compacted", after=-1)
-        if not compacted:
-            return self._committed("changes", after=-1)
-        last = max(compacted)
-        return {last: compacted[last], **self._committed("changes", after=last)}
-
-    def _current(self, folders: dict[int, str]) -> DataFrame:
-        if not folders:
+        """The current rows. They can be used until the stream next folds its folders."""
+        spans = self._live_spans()
+        if not spans:
             raise FileNotFoundError(f"no portion has been stored in {self.folder}")
-        stored = self.spark.read.parquet(*folders.values())
-        if len(folders) == 1:
-            return stored
+        return self._combine(spans).drop(PORTION)
+
+    def _combine(self, spans: Sequence[Span]) -> DataFrame:
+        """The oldest folder is the largest. It is scanned once, and only filtered by newer keys."""
+        base = super()._combine(spans[:1])
+        if len(spans) == 1:
+            return base
         # Inside a struct, null equals null.
-        keyed = stored.withColumn("_key", F.struct(*self.key))
-        newest = keyed.groupBy("_key").agg(F.max("_portion").alias("_newest"))
-        current = salted_join(keyed, newest, ["_key"]).where(F.col("_portion") == F.col("_newest"))
-        return current.drop("_key", "_newest")
+        key = F.struct(*self.key)
+        changes = super()._combine(spans[1:]).withColumn("_key", key)
+        unchanged = KeySet(changes.select("_key")).outside(base.withColumn("_key", key), "_key")
+        if len(spans) > 2:
+            newest = changes.groupBy("_key").agg(F.max(PORTION).alias(PORTION))
+            changes = salted_join(changes, newest, ["_key", PORTION])
+        return unchanged.unionByName(changes, allowMissingColumns=True).drop("_key")

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.functions.parsing import parse_date
-from chartmill.operators.skew import HotKeys, find_hot_keys
+from chartmill.operators.skew import find_hot_keys, many_to_many_join
+from chartmill.operators.tables import union_all
 from chartmill.plans.silver import complete_encounters, usable_notes
-from chartmill.sources.files import Files
-from chartmill.sources.schemas import ENCOUNTER_KEY
 from chartmill.sources.tables import Tables
 from chartmill.streaming.dedup import first_arrivals
+from chartmill.streaming.history import History
+from chartmill.streaming.portions import PORTION
 from chartmill.streaming.runner import StreamRun
 
 WEEKLY_KEY = ("week_start", "encounter_class")
-MICROS_PER_HOUR = 3_600_000_000
+SECONDS_PER_HOUR = 3_600
 
 
 def count_weekly_visits(encounters: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
@@ -41,61 +40,48 @@ def count_weekly_visits(encounters: DataFrame, folder: str, run: StreamRun) -> S
     return run.upsert(counts, folder, WEEKLY_KEY)
 
 
-def _pinned_hot_keys(rows: DataFrame, key: str, path: str) -> HotKeys:
-    """Hot keys as counted on the first start. Rows in the join's state must keep their slices."""
-    files = Files(rows.sparkSession)
-    status = files.read_status(path)
-    if not status:
-        status = {"slices": list(find_hot_keys(rows.dropna(subset=key), key).slices.items())}
-        files.write_status(path, status)
-    return HotKeys(dict(status["slices"]))
-
-
 def match_notes(
-    streams: Tables,
-    arrived: Tables,
-    folder: str,
-    run: StreamRun,
-    *,
-    within_hours: int = 720,
-    lateness: str = "1 day",
+    streams: Tables, history_folder: str, folder: str, run: StreamRun, within_hours: int = 720
 ) -> StreamingQuery:
     """Append every pair of an encounter row and one of its notes written within 30 days of it.
 
-    Each stream must arrive in the order of `ingested_at`, give or take `lateness`; a row is then
-    held only while a partner can still come. `arrived` is what the two streams have brought so far,
-    as plain tables. Ids that are hot in one of them are dealt out on that side and copied on the
-    other.
+    Rows may arrive in any order and none is too late. They are stored in `history_folder` by periods
+    of that length, and each portion is joined to the periods next to its own, with the ids that are
+    hot just then salted. A portion's pairs go to `portion=<number>` below `folder`.
     """
-    visits = complete_encounters(streams["encounters"]).select(
-        F.col("id").alias("encounter_id"),
-        F.col("patient").alias("patient_id"),
-        F.col("ingested_at").alias("encounter_ingested_at"),
-    )
-    notes = usable_notes(streams["notes"]).select(
-        "encounter_id",
-        F.col("note_text").alias("clinical_note"),
-        F.col("ingested_at").alias("note_ingested_at"),
-    )
-    sides = {"encounters": visits, "notes": notes}
-    on = ["encounter_id"]
-    for side, other in (("encounters", "notes"), ("notes", "encounters")):
-        pinned_in = f"{run.checkpoint}/hot-{side}.json"
-        hot = _pinned_hot_keys(arrived[side], ENCOUNTER_KEY[side], pinned_in)
-        if hot:
-            on.append(f"{side}_slice")
-            sides[side] = hot.scatter(sides[side], on[:1], on[-1])
-            sides[other] = hot.replicate(sides[other], on[:1], on[-1])
-    written, noted = F.col("encounter_ingested_at"), F.col("note_ingested_at")
-    # Only an interval lets Spark expire state, but it is added in local days, which daylight saving
-    # stretches. So it gets some slack, and the exact distance decides.
-    reach = F.lit(dt.timedelta(hours=within_hours, days=1))
-    hours_apart = F.abs(F.unix_micros(noted) - F.unix_micros(written)) / MICROS_PER_HOUR
-    pairs = (
-        sides["encounters"]
-        .withWatermark("encounter_ingested_at", lateness)
-        .join(sides["notes"].withWatermark("note_ingested_at", lateness), on)
-        .where(noted.between(written - reach, written + reach) & (hours_apart <= within_hours))
-        .select("encounter_id", "patient_id", "clinical_note", written, noted)
-    )
-    return run.part("pairs").append(pairs, folder)
+    sides = {
+        "encounters": complete_encounters(streams["encounters"]).select(
+            F.col("id").alias("key"), F.col("patient").alias("patient_id"), "ingested_at"
+        ),
+        "notes": usable_notes(streams["notes"]).select(
+            F.col("encounter_id").alias("key"), F.col("note_text").alias("clinical_note"), "ingested_at"
+        ),
+    }
+    arrivals = union_all(rows.withColumn("export", F.lit(name)) for name, rows in sides.items())
+    period = F.floor(F.unix_seconds("ingested_at") / (SECONDS_PER_HOUR * (within_hours + 1)))
+    times = ("encounter_ingested_at", "note_ingested_at")
+    seconds_apart = F.abs(F.unix_micros(times[0]) - F.unix_micros(times[1])) / 1_000_000
+
+    def pair_up(rows: DataFrame, portion: int) -> None:
+        history = History(rows.sparkSession, history_folder, rows.schema)
+        history.append(rows.withColumn("bucket", period), portion)
+        periods = {own + step for own in history.buckets_of(portion) for step in (-1, 0, 1)}
+        visits, notes = (
+            history.read(name, periods)
+            .select(*sides[name].columns, (F.col(PORTION) == portion).alias("is_new"))
+            .withColumnRenamed("ingested_at", time)
+            for name, time in zip(sides, times)
+        )
+        hot = find_hot_keys(visits, "key"), find_hot_keys(notes, "key")
+        pairs = union_all(
+            many_to_many_join(left.drop("is_new"), right.drop("is_new"), "key", hot)
+            for left, right in (
+                (visits.where("is_new"), notes),
+                (visits.where("NOT is_new"), notes.where("is_new")),
+            )
+        )
+        pairs.where(seconds_apart <= within_hours * SECONDS_PER_HOUR).select(
+            F.col("key").alias("encounter_id"), "patient_id", "clinical_note", *times
+        ).write.parquet(f"{folder}/portion={portion}", mode="overwrite")
+
+    return run.start(arrivals.sparkSession, arrivals.writeStream.foreachBatch(pair_up))

@@ -16,6 +16,7 @@ SCHEMAS = {
     **{export: history_schema(export) for export in EXPORTS},
     **CODE_LIST_SCHEMAS,
     "drop_lines": DROP_LINES_SCHEMA,
+    "inbox_lines": DROP_LINES_SCHEMA,
 }
 
 
@@ -107,9 +108,25 @@ ODD_FILES = {
         'encounter_id,note_text,patient_id\nE1,"a\r\n\n""b"", c\\",P1\n\n \nE2'
     ),
     ("notes", "2025-01-13", "o.csv"): '"encounter\nid",note_text\n" E3 ","\n",P3,surplus\n"",""""',
+    ("encounters", "2025-01-27", "n" * 200 + ".csv"): "Id,START\nE6,2025" + ",x" * 21_000,
+    ("notes", "2025-01-27", "n" * 200 + ".csv"): 'a,b\nE4,"x\ny"' + ',"\n"' * 21_000,
     ("../_other", "2025-01-13", "x.csv"): "a,b\n1,2",
 }
 
+INBOX_FILES = {
+    ("encounters", "2025-03-10", "a.csv"): (
+        "\ufeffId,START,PATIENT,WARD\r\nE1,2025,P1,w\r\n\r\nE2,2025,P2\n,,\r\n \nE1,2025-2,P1,,more"
+    ),
+    ("encounters", "2025-03-24", "b.csv"): '"patient",,id,ID,Start\r\nP3,x,E3,E9,"2025"\r',
+    ("encounters", "2025-04-07", "b.csv"): "ORGANIZATION,Id,PATIENT,START, pay.er`s\nNEW,E1,P1,2024,y",
+    ("notes", "2025-03-24", "n.csv"): 'note_text,encounter_id\r\n"a\r\n""b""\r",E1\r\nc,E3\nc,E3',
+    ("notes", "2025-04-21", "n.csv"): "\ufeffEncounter_Id,NOTE_TEXT,Form Name\nE2,late,",
+    ("patients", "2025-04-07", "p.csv"): "BIRTHDATE,Id\n2000,P1\n2000,P1",
+    ("conditions", "2025-03-10", "blank.csv"): "\r\n",
+    ("devices", "2025-03-10", "d.csv"): "DESCRIPTION\npump",
+    ("allergies", "2025-04-21", "header.csv"): "DESCRIPTION,É\r",
+}
+
 
 def awkward_records(seed: int = 7) -> dict[str, list[dict]]:
     """Tables full of nulls, blanks, ties and copies, where one key holds a third of the rows."""
@@ -189,4 +206,5 @@ def awkward_records(seed: int = 7) -> dict[str, list[dict]]:
     changes += [("LOOP1", "LOOP2"), ("LOOP2", "LOOP1"), ("OLD4", "OLD1"), ("OLD1", "OLD2")]
     tables["code_changes"] = [{"old_code": old, "new_code": new} for old, new in changes]
     tables["drop_lines"] = [n for file, text in ODD_FILES.items() for n in lines_of(*file, text)]
+    tables["inbox_lines"] = [n for file, text in INBOX_FILES.items() for n in lines_of(*file, text)]
     return tables

@@ -8,7 +8,7 @@ import pytest
 
 from chartmill.plans.bronze import with_lineage
 from chartmill.plans.gold import run_gold
-from chartmill.sources.catalog import LayerCatalog
+from chartmill.sources.catalog import LayerCatalog, catalog_layer
 from chartmill.sources.lake import Lake
 from chartmill.streaming.bronze import land_new_files
 from tests.comparison import assert_same_rows, bag
@@ -59,7 +59,9 @@ def test_an_incrementally_landed_table_shows_only_committed_files(spark, lake, c
     deliver(lake, FIRST_EXPORT)
     land_new_files(lake, lake, "patients", DAY_1)
     (landed,) = Path(lake.batch_folder("patients", DAY_1)).glob("*.parquet")
-    shutil.copy(landed, landed.with_name("left-by-a-lost-task.parquet"))
+    unfinished = Path(lake.aside_folder("bronze", "patients", "portion-1"))
+    unfinished.mkdir()
+    shutil.copy(landed, unfinished / "left-by-a-lost-task.parquet")
     (name,) = catalog.refresh()
     assert spark.table(name).count() == 3
 
@@ -69,6 +71,33 @@ def test_an_incrementally_landed_table_shows_only_committed_files(spark, lake, c
     assert spark.table(name).count() == 4
 
 
+def test_unfinished_snapshots_and_emptied_splits_are_withdrawn(spark, filled_lake, catalog):
+    catalog.refresh()
+    run_gold(filled_lake, filled_lake, DAY_2, train_ratio=0.8, val_ratio=0.2)
+    failing = spark.range(1).selectExpr("assert_true(id < 0) IS NULL AS fine")
+    patients = filled_lake.read_silver_files("patients", DAY_1)
+    with pytest.raises(Exception, match="is not true"):
+        filled_lake.write_snapshot({"patients": patients, "notes": failing}, DAY_2)
+    catalog.refresh()
+    served = spark.table(catalog.table_name("silver", "patients")).select("processing_date")
+    assert set(bag(served)) == {(DAY_1,)}
+    assert filled_lake.files.is_committed(filled_lake.silver_folder("patients", DAY_2))
+    splits = bag(spark.sql(f"SHOW PARTITIONS {catalog.table_name('gold', 'features')}"))
+    assert (f"version={DAY_2}/split=test",) not in splits
+
+
+def test_any_table_is_discovered_and_stays_defined_when_it_vanishes(spark, lake, catalog, caplog):
+    def report():
+        return catalog_layer(spark, f"{lake.root}/bronze/", prefix=catalog.prefix)
+
+    lake.write_batch("devices", spark.createDataFrame([("pump",), (None,)], ["Kind"]), DAY_1)
+    assert_same_rows(report(), [("devices", "kind", "added", 2, 1, 1)])
+    assert catalog.discover("bronze") == []
+    shutil.rmtree(lake.bronze_folder("devices"))
+    assert_same_rows(report(), [("devices", "kind", "missing", 0, 0, 0)])
+    assert "table that is no longer stored" in caplog.text
+
+
 def test_a_name_is_never_pointed_at_another_lake(spark, lake, catalog, tmp_path):
     other = Lake(spark, str(tmp_path / "other"))
     for each in (lake, other):

@@ -5,6 +5,9 @@ import json
 import pytest
 
 from chartmill.cli import find_queries, main
+from chartmill.plans.gold import build_gold
+from chartmill.plans.silver import DerivedSilver
+from chartmill.sources.tables import lake_tables
 from chartmill.streaming.upserts import UpsertTable
 from tests.comparison import assert_same_rows
 from tests.exports import FIRST_EXPORT, GOLD_AFTER_BOTH, SECOND_EXPORT, deliver
@@ -27,6 +30,21 @@ def test_files_with_different_columns_can_be_landed_by_header(lake):
     assert_same_rows(landed, [("P1", "two\r\nlines", None), ("P2", None, "007")])
 
 
+@pytest.mark.parametrize("change", ["new batch", "backfill", "code list"])
+def test_a_refresh_equals_a_rebuild_even_from_a_version_dated_ahead(lake, caplog, change):
+    deliver(lake, FIRST_EXPORT)
+    assert main(["workflow", "--lake", lake.root, "--date", "2099-01-01"]) == 0
+    deliver(lake, SECOND_EXPORT | {"notes": ["E1,Amended"]})
+    if change == "code list":
+        write_file(f"{lake.root}/code-lists", "diagnosis_codes.csv", "code\nZZZ")
+    else:
+        day = "2099-01-01" if change == "backfill" else "2024-01-02"
+        assert main(["bronze", "--lake", lake.root, "--batch-date", day]) == 0
+    assert main(["refresh", "--lake", lake.root, "--since", "2099-01-01", "--date", "2099-01-02"]) == 0
+    assert_same_rows(lake.read_version(lake.versions()[-1]), build_gold(DerivedSilver(lake_tables(lake))))
+    assert ("rebuilding all" in caplog.text) == (change != "new batch")
+
+
 def test_a_failed_stage_is_named_and_sets_the_exit_status(lake, caplog):
     assert main(["workflow", "--lake", lake.root, "--date", "2024-01-01"]) == 1
     assert "the bronze stage of the run for 2024-01-01 failed" in caplog.text

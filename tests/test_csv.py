@@ -7,7 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chartmill.sources.csv_files import MULTILINE_RECORDS, read_csv, write_csv
+from chartmill.plans.bronze import run_bronze
+from chartmill.plans.workflow import LANDINGS
+from chartmill.sources.csv_files import DIALECTS, MULTILINE_RECORDS, read_csv, write_csv
 from chartmill.sources.csv_lines import (
     assemble_records,
     count_fields,
@@ -90,3 +92,22 @@ def test_real_files_are_read_as_lines_in_order_across_splits(spark, tmp_path):
         assembled = assemble_records(read_lines(spark, str(tmp_path), "notes"), 300)
         parsed = assembled.orderBy("first_line").select(split_fields("record")).collect()
     assert [fields for (fields,) in parsed] == records
+
+
+@pytest.mark.parametrize("dialect", DIALECTS)
+def test_bronze_lands_a_record_of_any_width(lake, dialect):
+    write_file(lake.drop_folder("patients"), "wide.csv", "Id,CITY\nP1,X" + ",y" * 21_000)
+    run_bronze(lake, lake, dialect=DIALECTS[dialect], tables=["patients"])
+    assert_same_rows(lake.read_history("patients").select("id", "city"), [("P1", "X")])
+
+
+@pytest.mark.parametrize("landing", LANDINGS)
+def test_one_large_multiline_file_is_landed_by_many_tasks(spark, lake, small_partitions, landing):
+    records = random_records(2000)
+    write_file(lake.drop_folder("notes"), "large.csv", as_csv([["\ufeffn", "a", "b"], *records]))
+    options = {"dialect": MULTILINE_RECORDS, "tables": ["notes"]} if landing == "by-position" else {}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        LANDINGS[landing](lake, lake, **options)
+    landed = lake.read_batches("notes")
+    assert_same_rows(landed.select("n", "a", "b"), records)
+    assert len(landed.inputFiles()) > 4

@@ -11,10 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from chartmill.operators.code_list import CodeList
 from chartmill.plans.bronze import run_bronze
-from chartmill.sources.schemas import EXPORTS, history_schema
+from chartmill.sources.files import Files
+from chartmill.sources.schemas import EXPORTS
 from chartmill.sources.tables import Tables
+from chartmill.streaming import portions
 from chartmill.streaming.bronze import land_new_files
 from chartmill.streaming.gold import keep_gold_current
+from chartmill.streaming.history import History
 from chartmill.streaming.runner import STREAM_DEFAULTS, StreamRun, stream_history
 from chartmill.streaming.silver import (
     keep_latest_encounters,
@@ -26,7 +29,7 @@ from chartmill.streaming.upserts import UpsertTable
 from chartmill.streaming.visits import WEEKLY_KEY, count_weekly_visits, match_notes
 from tests.comparison import assert_same_rows
 from tests.exports import DAY_1, FIRST_EXPORT, SECOND_EXPORT, deliver
-from tests.records import SECOND_BATCH, as_arrow, batch
+from tests.records import SECOND_BATCH, as_arrow, batch, write_file
 
 
 class Inbox:
@@ -39,7 +42,10 @@ class Inbox:
         for export in EXPORTS:
             (root / export).mkdir()
         self.streams = Tables(lambda name: stream_history(spark, str(root / name), name, 1))
-        self.arrived = Tables(lambda t: spark.read.schema(history_schema(t)).parquet(str(root / t)))
+        self.history = str(root / "history")
+
+    def match_notes(self):
+        match_notes(self.streams, self.history, self.output, self.run).awaitTermination()
 
     def add(self, **exports):
         for export, rows in exports.items():
@@ -82,10 +88,37 @@ def test_files_are_landed_once_however_old_their_time_stamp(lake):
     land_new_files(lake, lake, "encounters")
     deliver(lake, SECOND_EXPORT, "second.csv")
     os.utime(Path(lake.drop_folder("encounters"), "second.csv"), (1e9, 1e9))
-    assert [land_new_files(lake, lake, "encounters") for _ in range(2)] == [2, 3]
+    assert [land_new_files(lake, lake, "encounters") for _ in range(2)] == [2, 0]
     assert_same_rows(lake.read_history("encounters").groupBy("run_no").count(), [(1, 8), (2, 2)])
 
 
+def test_later_files_may_add_and_reorder_columns(lake):
+    texts = ["Id,START,PATIENT\nE1,1,P1", "Id,START,PATIENT,WARD\nE2,2,P2,w", "id,PATIENT,START\nE3,P3,3"]
+    for number, text in enumerate(texts):
+        write_file(lake.drop_folder("encounters"), f"{number}.csv", text)
+        assert land_new_files(lake, lake, "encounters", DAY_1) == 1
+    landed = lake.read_history("encounters").select("id", "start_time", "patient", "ward")
+    assert_same_rows(landed, [("E1", "1", "P1", None), ("E2", "2", "P2", "w"), ("E3", "3", "P3", None)])
+
+
+@pytest.mark.parametrize("step", ["claim", "move", "remove_if_own"])
+def test_a_landing_that_crashes_at_any_step_loses_and_doubles_nothing(lake, monkeypatch, step):
+    original = getattr(Files, step)
+
+    def do_and_crash(*arguments):
+        original(*arguments)
+        raise OSError("a crash made up for the test")
+
+    for number in range(6):
+        write_file(lake.drop_folder("patients"), f"{number}.csv", f"Id\nP{number}")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Files, step, do_and_crash)
+        land_new_files(lake, lake, "patients", DAY_1)
+    write_file(lake.drop_folder("patients"), "6.csv", "Id\nP6")
+    land_new_files(lake, lake, "patients")
+    assert_same_rows(lake.read_history("patients").select("id"), [(f"P{n}",) for n in range(7)])
+
+
 def test_batch_and_incremental_landing_do_not_mix(lake):
     deliver(lake, FIRST_EXPORT)
     land_new_files(lake, lake, "notes")
@@ -152,18 +185,63 @@ def test_notes_match_within_exactly_720_hours_across_daylight_saving(spark, inbo
         },
     ):
         inbox.add(**portion)
-        match_notes(inbox.streams, inbox.arrived, inbox.output, inbox.run).awaitTermination()
+        inbox.match_notes()
     pairs = spark.read.parquet(inbox.output).select("encounter_id", "clinical_note")
     assert_same_rows(pairs, [("E1", "late")] * 13 + [("E2", "early")] * 14)
 
 
-def test_the_match_forgets_rows_for_which_no_partner_can_come(inbox):
-    for day in ("2024-01-01", "2024-03-01", "2024-03-02"):
-        inbox.add(encounters=[visit("E1", **batch(day))], notes=[note("E1", "x", **batch(day))])
-        query = match_notes(inbox.streams, inbox.arrived, inbox.output, inbox.run)
-        query.awaitTermination()
-    (join,) = query.lastProgress.stateOperators
-    assert join.numRowsRemoved == 2
+@pytest.fixture
+def folders_read(monkeypatch):
+    """The `export=.../bucket=...` folders of stored history that lookups have opened."""
+    read, seen = History.read, set()
+
+    def read_and_note(history, export, buckets):
+        rows = read(history, export, buckets)
+        seen.update("/".join(Path(file).parts[-3:-1]) for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(History, "read", read_and_note)
+    return seen
+
+
+def test_no_row_is_too_early_or_too_late_and_only_near_periods_are_read(spark, inbox, folders_read):
+    epoch, summer = batch("1970-01-01"), batch("2024-07-01")
+    for portion in (
+        {"encounters": [visit("E1", **epoch)], "notes": [note("E1", "first", **epoch)]},
+        {"encounters": [visit("E1", **summer), visit("E1", **batch("2030-01-01"))]},
+        {"notes": [note("E1", "late", **batch("2024-06-28"))]},
+    ):
+        folders_read.clear()
+        inbox.add(**portion)
+        inbox.match_notes()
+    assert_same_rows(spark.read.parquet(inbox.output).select("clinical_note"), [("first",), ("late",)])
+    assert len(folders_read) == 2
+
+
+def test_an_id_that_turns_hot_later_is_spread_over_tasks(spark, inbox, as_if_huge, small_partitions):
+    inbox.add(encounters=[visit("E1")])
+    inbox.match_notes()
+    inbox.add(notes=[note("E1", str(number)) for number in range(400)])
+    inbox.match_notes()
+    per_task = spark.read.parquet(inbox.output).groupBy("_metadata.file_path").count().collect()
+    assert sum(rows for _, rows in per_task) == 400
+    assert max(rows for _, rows in per_task) < 150
+
+
+def test_a_portion_of_one_encounter_reads_only_its_buckets(spark, inbox, codes, folders_read):
+    keys = [f"E{number}" for number in range(60)]
+    everything = {
+        "encounters": [visit(key, patient=key) for key in keys],
+        "patients": [{"id": key, "birthdate": "2000"} for key in keys],
+        "notes": [note(key, "x") for key in keys],
+    }
+    for portion in (everything, {"notes": [note("E7", "y")]}):
+        folders_read.clear()
+        inbox.add(**portion)
+        keep_gold_current(inbox.streams, codes, inbox.history, inbox.output, inbox.run).awaitTermination()
+    assert len(folders_read) == len(everything)
+    gold = UpsertTable(spark, inbox.output, ["encounter_id"]).read()
+    assert_same_rows(gold.select("encounter_id", "patient_age"), [(k, 24) for k in [*keys, "E7"]])
 
 
 def test_gold_is_revised_by_late_rows_and_survives_a_crash(spark, inbox, codes, monkeypatch):
@@ -192,12 +270,42 @@ def test_gold_is_revised_by_late_rows_and_survives_a_crash(spark, inbox, codes,
 
 def test_compaction_keeps_the_rows_and_later_portions_still_win(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"])
-    portions = {8: [("a", 1), ("a", 2), (None, 3), ("b", 4)], 9: [("a", 5)], 10: [(None, 6)] * 2}
-    for portion, rows in portions.items():
+    changes = {8: [("a", 1), ("a", 2), (None, 3), ("b", 4)], 9: [("a", 5)], 10: [(None, 6)] * 2}
+    for portion, rows in changes.items():
         table.upsert(spark.createDataFrame(rows, "key string, value int"), portion)
         if portion == 9:
             table.compact()
     current = table.read()
     assert_same_rows(current, [("a", 5), ("b", 4), (None, 6), (None, 6)])
     folders_read = {Path(file).parent.name for file in current.inputFiles()}
-    assert folders_read == {"compacted=9", "changes=10"}
+    assert folders_read == {"portions=8-9", "portions=10-10"} == {path.name for path in tmp_path.iterdir()}
+
+
+def test_the_folders_stay_few_over_many_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(portions, "FAN_IN", 2)
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    for portion in range(14):
+        table.upsert(spark.range(1).selectExpr(f"{portion % 5} AS key", f"{portion} AS value"), portion)
+        assert len(list(tmp_path.iterdir())) <= 4
+    assert_same_rows(table.read(), [(portion % 5, portion) for portion in range(9, 14)])
+
+
+def test_folding_spares_foreign_folders_and_an_unfinished_fold_is_not_read(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    spark.range(2).selectExpr("id", "0L AS _portion").write.parquet(str(tmp_path / "portions=0-0"))
+    table.upsert(spark.range(1, 3), 1)
+    (tmp_path / "portions=0-1").mkdir()
+    for _ in range(3):
+        assert_same_rows(table.read(), [(0,), (1,), (2,)])
+        table.compact()
+    assert {path.name for path in tmp_path.iterdir()} == {"portions=0-0", "portions=0-1"}
+
+
+def test_history_keeps_its_rows_and_buckets_when_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(portions, "FAN_IN", 2)
+    rows = spark.range(4).selectExpr("string(id) AS key", "'notes' AS export")
+    history = History(spark, str(tmp_path), rows.schema)
+    for portion, size in enumerate([4, 0, 4]):
+        history.append(rows.limit(size).selectExpr("*", "bigint(key) % 2 AS bucket"), portion)
+    expected = [(key, portion) for key in "13" for portion in (0, 2)]
+    assert_same_rows(history.read("notes", [1, 5]).select("key", "_portion"), expected)

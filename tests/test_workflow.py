@@ -6,7 +6,7 @@ import pytest
 
 from chartmill.plans.bronze import run_bronze
 from chartmill.plans.dates import today
-from chartmill.plans.gold import run_gold
+from chartmill.plans.gold import has_all_splits, run_gold
 from chartmill.plans.incremental import run_encounter_merge, run_gold_refresh
 from chartmill.plans.silver import read_snapshot
 from chartmill.plans.versions import (
@@ -18,10 +18,11 @@ from chartmill.plans.versions import (
 )
 from chartmill.plans.workflow import StageFailedError
 from chartmill.reports.stored import batch_contents, output_sizes, winning_batches
-from chartmill.sources.lake import Lake, UnfinishedOutputError
+from chartmill.sources.files import Files
+from chartmill.sources.lake import Lake, RefusedVersionError, UnfinishedOutputError
 from chartmill.sources.tables import lake_tables
 from tests.comparison import assert_same_rows, bag
-from tests.exports import DAY_1, DAY_2, FIRST_EXPORT, GOLD_AFTER_BOTH, deliver, run
+from tests.exports import DAY_1, DAY_2, FIRST_EXPORT, GOLD_AFTER_BOTH, SECOND_EXPORT, deliver, run
 
 
 def files_below(folder):
@@ -53,10 +54,10 @@ def test_each_stage_reports_its_counts_and_a_rerun_changes_nothing(filled_lake):
     assert list(map(files_below, other_dates)) == before
 
 
-def test_lineage_and_extra_columns_reach_silver(spark, filled_lake):
+def test_lineage_and_all_columns_reach_silver_under_their_source_names(spark, filled_lake):
     stored = spark.read.parquet(filled_lake.silver_folder("encounters", DAY_2))
     row = stored.where("id = 'E1'").first()
-    assert (row.payer, row.ingestion_date) == ("fund", DAY_2)
+    assert (row.START, row.PAYER, row.ingestion_date) == ("2020-06-05T08:30:00Z", "fund", DAY_2)
     assert row["_source_path"].endswith("/drop-zone/encounters/")
     assert row["_ingestion_timestamp"] is not None
 
@@ -84,6 +85,48 @@ def test_rewriting_a_version_removes_its_emptied_split(filled_lake):
     assert set(bag(splits)) & {(DAY_1, "test"), (DAY_2, "test")} == {(DAY_1, "test")}
 
 
+def test_a_refused_or_failed_rewrite_leaves_the_published_output_alone(spark, filled_lake):
+    before = files_below(filled_lake.root)
+    with pytest.raises(RefusedVersionError):
+        run_gold(filled_lake, filled_lake, DAY_2, 0.8, 0.2, check=has_all_splits)
+    failing = spark.range(9).selectExpr("assert_true(id < 8) IS NULL AS fine", "'val' AS split")
+    with pytest.raises(Exception, match="is not true"):
+        filled_lake.write_version(failing, DAY_2)
+    with pytest.raises(Exception, match="is not true"):
+        filled_lake.write_batch("notes", failing, DAY_1)
+    assert {path: files_below(filled_lake.root).get(path) for path in before} == before
+    assert_same_rows(filled_lake.read_version(DAY_2), GOLD_AFTER_BOTH)
+
+
+def test_a_switch_that_fails_half_way_is_undone(filled_lake, monkeypatch):
+    move = Files.move
+
+    def move_all_but_candidates(files, path, target):
+        if path.endswith("candidate"):
+            raise OSError("an outage made up for the test")
+        move(files, path, target)
+
+    monkeypatch.setattr(Files, "move", move_all_but_candidates)
+    with pytest.raises(OSError):
+        run_gold(filled_lake, filled_lake, DAY_2, train_ratio=1, val_ratio=0)
+    assert_same_rows(filled_lake.read_version(DAY_2), GOLD_AFTER_BOTH)
+
+
+def test_a_kept_drop_zone_multiplies_nothing_if_only_new_files_are_landed(lake):
+    for day, export in ((DAY_1, FIRST_EXPORT), (DAY_2, SECOND_EXPORT)):
+        deliver(lake, export, f"{day}.csv")
+        run(lake, day, landing="new-files")
+    assert not any(run(lake, DAY_2, landing="new-files")["bronze"].values())
+    assert_same_rows(lake.read_version(DAY_2), GOLD_AFTER_BOTH)
+
+
+def test_gold_can_be_built_after_a_merge_into_a_finished_snapshot(filled_lake):
+    incoming = filled_lake.read_history("encounters").where(f"ingestion_date = '{DAY_2}'")
+    run_encounter_merge(filled_lake, incoming, DAY_1, DAY_2)
+    run_gold(filled_lake, filled_lake, DAY_2)
+    assert_same_rows(filled_lake.read_version(DAY_2), GOLD_AFTER_BOTH)
+
+
 def test_a_stored_version_can_be_compared_with_a_stored_or_an_unbuilt_one(filled_lake):
     before = outline_stored_gold(filled_lake.read_version(DAY_1))
     expected = [
