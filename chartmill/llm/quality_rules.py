@@ -4,6 +4,10 @@ Two multinomials over hashed unigrams and bigrams are counted, one on a trusted
 the raw corpus (Xie et al. 2023, "Data Selection for Language Models via Importance Resampling").
 A text's score is its log-likelihood ratio per n-gram. Everything on the executors is a built-in
 expression. Counting shuffles one row per bucket and task, and scoring shuffles nothing.
+
+A good text with very many copies would make its own n-grams look like junk. Texts are therefore
+counted in three lots, chosen by MinHash so that exact and near copies stay together, and in each
+bucket the lot with the highest count is taken to have only that of the middle one.
 """
 
 from __future__ import annotations
@@ -70,16 +74,23 @@ class LikelihoodRatio:
     @classmethod
     def fit_marked(cls, texts: DataFrame) -> LikelihoodRatio:
         """`fit` in one pass over a table whose rows are `in_target`, `in_raw` or both."""
-        sides, token = ("in_target", "in_raw"), _unigram(F.col("col"))
-        pair = F.when(F.col("pos") > 0, _bigram(_unigram(F.get("tokens", F.col("pos") - 1)), token))
+        sides, unigram = ("in_target", "in_raw"), F.col("col")
+        unigrams = F.transform(_matches(F.col("text"), TOKEN), _unigram).alias("unigrams")
+        bigram = _bigram(F.get("unigrams", F.col("pos") - 1), unigram)
+
+        def robust_count(side: str) -> Column:
+            lots = F.sort_array(F.array(*(F.count_if(F.col(side) == lot) for lot in range(3))))
+            return (lots[0] + 2 * lots[1]).alias(side)
+
+        # The generator names the lots so that they are worked out once per text, not per n-gram.
         counts = (
-            texts.select(*sides, _matches(F.col("text"), TOKEN).alias("tokens"))
-            .select("*", F.posexplode_outer("tokens"))
-            .where("pos IS NOT NULL")
-            .select(*sides, F.explode(F.array(token, pair)).alias("bucket"))
+            texts.select(*sides, unigrams)
+            .withColumns({side: F.when(F.col(side), F.array_min("unigrams") % 3) for side in sides})
+            .select("*", F.posexplode(F.when(F.coalesce(*sides) >= 0, F.col("unigrams"))))
+            .select(*sides, F.explode(F.array(unigram, bigram)).alias("bucket"))
             .where("bucket IS NOT NULL")
             .groupBy("bucket")
-            .agg(*(F.count_if(side).alias(side) for side in sides))
+            .agg(*map(robust_count, sides))
         )
         share = F.expr("try_divide(sum(in_target) OVER (), sum(in_raw) OVER ())")
         ratio = (F.col("in_target") + PSEUDO_COUNT) / (F.col("in_raw") * share + PSEUDO_COUNT)

@@ -15,7 +15,7 @@ from chartmill.llm.quality_rules import (
     quality_verdicts,
 )
 from tests.comparison import assert_same_rows, physical_plan
-from tests.llm.texts import BLANK_TEXTS, by_id, documents, prose, stored_rows, with_clashes, words_of
+from tests.llm.texts import BLANK_TEXTS, by_id, documents, edited, prose, stored_rows, with_clashes, words_of
 
 COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed"
 INDIFFERENT = LikelihoodRatio()
@@ -65,11 +65,20 @@ def test_the_score_is_the_mean_log_ratio_of_two_smoothed_multinomials(spark):
         tokens = re.findall(r"\w+|[^\w\s]+", text)
         return [*tokens, *zip(tokens, tokens[1:])]
 
-    # The second text is made-up junk.
-    texts = ["the cat sat on the mat.", "the### cat### sat###", "The mat sat."]
-    target, raw = texts[:1] * 20, texts[:2] * 30 + texts[2:]
+    def counted(side):
+        lots = [Counter(n for t in side if lot_of[t] == lot for n in ngrams(t)) for lot in range(3)]
+        ranked = {n: sorted(lot[n] for lot in lots) for n in sum(lots, Counter())}
+        return Counter({n: low + 2 * middle for n, (low, middle, _) in ranked.items()})
+
+    # Every third text is made-up junk.
+    chance, tokens = random.Random(2), ["The", "the", "cat", "sat", "on", "a", "mat", "rug", "."]
+    texts = [(" " if n % 3 else "### ").join(chance.choices(tokens, k=3)) for n in range(300)]
+    target, raw = texts[1::3], texts
+    hashed = documents(spark, enumerate([*tokens, "###", ".###"])).selectExpr("text", "hash(text) & 65535")
+    bucket = dict(hashed.collect())
+    lot_of = {text: min(bucket[n] for n in ngrams(text) if n in bucket) % 3 for text in texts}
     model = LikelihoodRatio.fit(*(documents(spark, enumerate(side)) for side in (target, raw)))
-    in_target, in_raw = (Counter(n for text in side for n in ngrams(text)) for side in (target, raw))
+    in_target, in_raw = counted(target), counted(raw)
     uniform = PSEUDO_COUNT / in_target.total()
     for row in judge_quality(documents(spark, enumerate(texts)), model).collect():
         logs = [
@@ -80,6 +89,17 @@ def test_the_score_is_the_mean_log_ratio_of_two_smoothed_multinomials(spark):
         assert row.log_ratio == pytest.approx(sum(logs) / len(logs), abs=1e-3)
 
 
+def test_a_good_text_is_kept_however_many_untrusted_copies_it_has(spark):
+    chance = random.Random(3)
+    good, popular = [prose(chance, 200) for _ in range(200)], prose(chance, 200)
+    copies = [edited(chance, popular, number % 2) for number in range(200)]
+    # Made-up junk.
+    junk = [prose(chance, 200).replace(" ", " | ") for _ in range(20)]
+    docs = documents(spark, enumerate(good + copies + junk))
+    kept = drop_low_quality(docs, LikelihoodRatio.fit(docs.where("doc_id < 80"), docs))
+    assert_same_rows(kept, enumerate(good + copies))
+
+
 def test_empty_tables_give_an_indifferent_model(spark):
     empty, some = documents(spark, []), documents(spark, [(1, "some words")])
     for target, raw in ((empty, some), (some, empty), (empty, empty)):
