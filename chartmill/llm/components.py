@@ -19,7 +19,9 @@ MAX_LEFTOVER_LINKS = 100_000
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each linked node, whichever of itself and its neighbours has the lowest hash."""
-    lower = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in "ab"))
+    lower = F.least(
+        *(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in "ab")
+    )
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
@@ -53,7 +55,9 @@ def merge_components(members: DataFrame, links: DataFrame) -> DataFrame:
     for seed in count():
         leaders = stored(_leaders(links, seed))
         members = _follow(members, "component", leaders)
-        links = stored(_follow(_follow(links, "a", leaders), "b", leaders).where("a != b").distinct())
+        links = stored(
+            _follow(_follow(links, "a", leaders), "b", leaders).where("a != b").distinct()
+        )
         leftover = links.count()
         if 0 < leftover <= MAX_LEFTOVER_LINKS:
             leaders = stored(map_batches(links.coalesce(1), _finish, leaders.schema))

@@ -100,7 +100,9 @@ def template_windows(texts: DataFrame, widths: Sequence[int], rules: LeakRules)
     placed = templates.withColumn("width", F.explode(F.lit(list(widths)))).withColumn(
         "start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start)))
     )
-    kinds, values, template = (F.slice(c, "start", "width") for c in ("kinds", "values", "template"))
+    kinds, values, template = (
+        F.slice(c, "start", "width") for c in ("kinds", "values", "template")
+    )
     literals = F.col("width") - F.size(F.array_remove(kinds, LITERAL))
     key = F.when(literals < rules.min_literals, F.xxhash64(values)).otherwise(F.xxhash64(template))
     return placed.withColumns({"key": key, "kinds": kinds, "values": values}).drop("template")
@@ -123,9 +125,9 @@ def _union(arrays: Column | str) -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row for each distinct text, named by its `digest`, and each item that it holds.
 
-    `matched_tokens` and `coverage` tell how much of the item was found, and `changed_slots` how many
-    of its values were replaced. Items with equal texts count once, under their smallest `item_id`.
-    Only matching windows are shuffled while the items' windows fit a broadcast.
+    `matched_tokens` and `coverage` tell how much of the item was found, and `changed_slots` how
+    many of its values were replaced. Items with equal texts count once, under their smallest
+    `item_id`. Only matching windows are shuffled while the items' windows fit a broadcast.
     """
     index = materialize(_index_items(benchmark, rules))
     widths = index.agg(F.collect_set("width")).first()[0] or [rules.window]
@@ -164,7 +166,7 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, how: st
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """For every row its `doc_id`, whether it is `contaminated`, by how many items, and the best one.
+    """Each row's `doc_id`, whether it is `contaminated`, by how many items, and the best one.
 
     The best item has the most matched tokens, then the highest coverage, then the greatest id. Each
     row is judged by its whole text alone, so null and repeated ids and further columns do not

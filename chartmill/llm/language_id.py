@@ -58,7 +58,7 @@ def count_ngrams(texts: pa.Array, bucket_bits: int) -> SparseCounts:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in alphabetical order, their log priors, and a row of log-probabilities each."""
+    """The languages, sorted, their log priors, and a row of log-probabilities each."""
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
@@ -75,13 +75,15 @@ class LanguageModel:
         posterior = 1 / np.exp(joint - joint.max(1, keepdims=True)).sum(1)
         likeliest = pa.array(self.languages).take(joint.argmax(1))
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        return pc.if_else(has_letter, likeliest, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)
+        language = pc.if_else(has_letter, likeliest, UNDETERMINED)
+        return language, pc.if_else(has_letter, posterior, 0.0)
 
 
 def train_language_model(docs: DataFrame, bucket_bits: int = BUCKET_BITS) -> LanguageModel:
     """Count the n-grams of every row with a `text` and a `lang`; repeated rows count again.
 
-    Each task sums its own counts before the shuffle, so one language may have any share of the rows.
+    Each task sums its own counts before the shuffle, so one language may have any share of the
+    rows.
     """
     if SLICE_ROWS << bucket_bits > 1 << 32:
         raise ValueError(f"{bucket_bits} bits are too many for a bucket number")
@@ -97,7 +99,9 @@ def train_language_model(docs: DataFrame, bucket_bits: int = BUCKET_BITS) -> Lan
         for part in slices(batches):
             ngrams = count_ngrams(part["text"], bucket_bits)
             rows = pc.index_in(part["lang"], pa.array(languages)).to_numpy() << bucket_bits
-            np.add.at(totals, np.repeat(rows, np.diff(ngrams.offsets)) + ngrams.buckets, ngrams.counts)
+            np.add.at(
+                totals, np.repeat(rows, np.diff(ngrams.offsets)) + ngrams.buckets, ngrams.counts
+            )
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "n": totals[cells]})
 
@@ -115,9 +119,10 @@ def identify_languages(
 ) -> DataFrame:
     """For every row its `keep` columns, the `lang_pred` of its whole `text`, and a `score` for it.
 
-    A text that is null or has no letter is `und` with score 0, as is every text if the model learned
-    from no rows. A tie goes to the first language in the alphabet. Each row is judged by its text
-    alone, so null or repeated ids and further columns do not matter; an empty table stays empty.
+    A text that is null or has no letter is `und` with score 0, as is every text if the model
+    learned from no rows. A tie goes to the first language in the alphabet. Each row is judged by
+    its text alone, so null or repeated ids and further columns do not matter; an empty table stays
+    empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = "lang_pred string, score double"

@@ -56,7 +56,8 @@ def _screen(texts: DataFrame, similarity: Similarity, n_shingles: int) -> DataFr
     """The ids of the documents that share enough cells with the corpus to have a similar one."""
 
     def post(part: pa.RecordBatch) -> dict[str, np.ndarray]:
-        coarse = Sketches.of(ShingleSets.of_texts(part["text"], similarity.words), similarity, COARSE)
+        sets = ShingleSets.of_texts(part["text"], similarity.words)
+        coarse = Sketches.of(sets, similarity, COARSE)
         needed = np.bincount(coarse.sketch) - coarse.tolerance
         per_sketch = {"doc_id": part["doc_id"].to_numpy()[coarse.row], "band": coarse.band}
         details = {name: values[coarse.sketch] for name, values in per_sketch.items()}
@@ -114,7 +115,7 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _open_pairs(
     members: DataFrame, partners: DataFrame, similarity: Similarity, hot: HotKeys
 ) -> DataFrame:
-    """Members with each `partner` of their bucket that is in another component and may be similar."""
+    """Members with each `partner` of their bucket from another component that may be similar."""
     sizes = F.col("size"), F.col("partner.size")
     return salted_join(members, partners, ["bucket"], hot=hot).where(
         (F.col("component") != F.col("partner.component"))
@@ -153,7 +154,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
 
 def _unsettled(members: DataFrame, components: DataFrame, hot: HotKeys) -> DataFrame:
     """The buckets that hold several components. A `stray` is outside its bucket's largest one."""
-    labelled = members.select("bucket", "doc_id", "band", "size", "slack").join(components, "doc_id")
+    members = members.select("bucket", "doc_id", "band", "size", "slack")
+    labelled = members.join(components, "doc_id")
     parts = labelled.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
@@ -212,7 +214,8 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = stored(with_first_copy(stored(_profile(texts, similarity))).drop("digest"))
-    distinct = KeySet(profiles.where("doc_id > first_copy").select("doc_id")).outside(texts, "doc_id")
+    later_copies = KeySet(profiles.where("doc_id > first_copy").select("doc_id"))
+    distinct = later_copies.outside(texts, "doc_id")
     suspects = KeySet(stored(_screen(distinct, similarity, _total(profiles, "n_shingles"))))
     sets = stored(_shingle(suspects.inside(texts, "doc_id"), similarity))
     components = _components(sets, similarity).toDF("same_set_as", "component")
@@ -225,7 +228,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each integer `doc_id` with its `n_shingles` and the smallest id that similar texts link it to.
+    """Each integer `doc_id` with its `n_shingles` and the smallest id that it is linked to.
 
     That is its `component_id`; `same_set_as` is the smallest id with the very same shingles. Words
     are separated by ASCII white space, shingles of the whole `text` are compared by 64-bit hashes,
@@ -237,7 +240,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, unchanged, one row with the smallest id of each component and all rows without an id."""
+    """Keep one row with the smallest id of each component, and all rows without an id."""
     named = one_row_per_id(docs)
     later = _groups(named, similarity).where("doc_id > component_id").select("doc_id")
     return KeySet(stored(later)).outside(named, "doc_id").union(docs.where("doc_id IS NULL"))

@@ -51,7 +51,7 @@ class UnigramModel:
 
     @classmethod
     def of(cls, pieces: Sequence[str | None], scores: Sequence[float]) -> UnigramModel:
-        """A model from pieces and log scores in id order. None is a control id, which has no text."""
+        """A model from pieces and log scores in id order. None is a control id without text."""
         ids = {piece: number for number, piece in enumerate(pieces) if piece}
         if not ids.keys() >= set(BYTE_PIECES):
             raise ValueError("the vocabulary lacks the 256 byte pieces")

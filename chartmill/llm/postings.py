@@ -50,7 +50,9 @@ def _hot_keys(rows: DataFrame, post: Poster) -> pa.Table:
             posted = post(part)
             yield pa.record_batch({"key": posted["key"].view(np.int64), "doc_id": posted["doc_id"]})
 
-    probed = map_batches(rows.where(F.xxhash64("doc_id") % stride == 0), keys, "key long, doc_id long")
+    probed = map_batches(
+        rows.where(F.xxhash64("doc_id") % stride == 0), keys, "key long, doc_id long"
+    )
     holders = F.bit_xor(F.xxhash64("doc_id")).alias("holders")
     counts = probed.groupBy("key").agg((F.count("*") * stride).alias("copies"), holders)
     hot = counts.where(F.col("copies") > min_copies).orderBy(F.desc("copies"), "key")
@@ -76,7 +78,9 @@ def _pack(records: np.ndarray) -> bytes:
 
 def _unpack(parcels: Iterable[bytes], layout: np.dtype) -> np.ndarray:
     planes = (np.frombuffer(zstandard.decompress(parcel), np.uint8) for parcel in parcels)
-    return np.frombuffer(b"".join(p.reshape(layout.itemsize, -1).T.tobytes() for p in planes), layout)
+    return np.frombuffer(
+        b"".join(p.reshape(layout.itemsize, -1).T.tobytes() for p in planes), layout
+    )
 
 
 def repeated_postings(
@@ -124,7 +128,9 @@ def repeated_postings(
             known = _unpack(batch["parcel"].filter(batch["hot"]).tolist(), layout)
             if len(known):
                 ranks = known["key"]
-                yield as_batch(known, *(hot.value[c].to_numpy()[ranks] for c in ("copies", "holders")))
+                yield as_batch(
+                    known, *(hot.value[c].to_numpy()[ranks] for c in ("copies", "holders"))
+                )
         records = _unpack(parcels, layout)
         order = np.argsort(records["key"])
         bounds = run_offsets(records["key"][order])

@@ -67,7 +67,7 @@ class LikelihoodRatio:
 
     @classmethod
     def fit(cls, target: DataFrame, raw: DataFrame) -> LikelihoodRatio:
-        """Count every n-gram of the `text` of both tables. If either has none, all weights are 0."""
+        """Count every n-gram in both `text` columns. If either has none, all weights are 0."""
         trusted = target.selectExpr("text", "true AS in_target", "false AS in_raw")
         return cls.fit_marked(trusted.union(raw.selectExpr("text", "false", "true")))
 
@@ -167,7 +167,9 @@ def _judged(docs: DataFrame, model: LikelihoodRatio, min_log_ratio: float) -> Da
     return (
         split_up.withColumn("windows", bind(F.col("words"), _window_hashes))
         .withColumns({name: count.cast("long") for name, count in counts.items()})
-        .withColumn("base_failed", (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words))
+        .withColumn(
+            "base_failed", (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
+        )
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
     )
 
@@ -195,16 +197,19 @@ def drop_low_quality(
     docs: DataFrame, model: LikelihoodRatio, min_log_ratio: float = MIN_LOG_RATIO
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged."""
-    # A filter would be pushed below the steps that it depends on, and split each text several times.
+    # A filter would be pushed below the steps that it depends on, and split each text several
+    # times.
     if_kept = F.when(F.col("kept"), F.array("row"))
     return _judged(docs, model, min_log_ratio).select(F.inline(if_kept))
 
 
 def fit_to_labels(docs: DataFrame, labels: DataFrame) -> LikelihoodRatio:
-    """The ratio between the documents that `labels` marks as good and not toxic, and all of them."""
+    """The ratio of the documents that `labels` marks as good and not toxic to all of them."""
     trusted = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
     raw = docs.selectExpr("doc_id", "text", "true AS in_raw")
-    return LikelihoodRatio.fit_marked(KeySet(trusted.select("doc_id")).mark(raw, "doc_id", "in_target"))
+    return LikelihoodRatio.fit_marked(
+        KeySet(trusted.select("doc_id")).mark(raw, "doc_id", "in_target")
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

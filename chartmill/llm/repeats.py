@@ -23,7 +23,15 @@ from pyspark.sql.window import Window
 
 from chartmill.functions.rows import column
 from chartmill.llm.batches import SLICE_ROWS, Batches, flat_bytes, map_batches, slices
-from chartmill.llm.corpus import bind, digest, one_row_per_id, open_documents, stored, utf8, with_first_copy
+from chartmill.llm.corpus import (
+    bind,
+    digest,
+    one_row_per_id,
+    open_documents,
+    stored,
+    utf8,
+    with_first_copy,
+)
 from chartmill.llm.postings import repeated_postings, task_count
 from chartmill.llm.suffixes import FIRST_COPY, LATER_COPY, UNMATCHED, SuffixArray, anchor_runs
 from chartmill.llm.vectors import offsets_of, owners, run_offsets
@@ -38,7 +46,7 @@ SEGMENT_BYTES_PER_TASK = 1 << 22
 
 
 def _shared_runs(pieces: DataFrame, n_bytes: int, window: int, anchor: int) -> DataFrame:
-    """The `runs` of each piece whose anchor occurs elsewhere, and the `n_bytes` of their segments."""
+    """The `runs` of each piece whose anchor occurs elsewhere, and their segments' `n_bytes`."""
 
     def post(part: pa.RecordBatch) -> dict[str, np.ndarray]:
         runs = anchor_runs(*flat_bytes(part["data"]), window, anchor)
@@ -144,7 +152,9 @@ def _with_spans(named: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame
     doc_id, start = F.col("doc_id").cast("long"), F.lit(0).alias("start")
 
     # Copies of a whole text need no search.
-    wholes = named.select(doc_id, start, F.octet_length("text").alias("end"), digest().alias("digest"))
+    wholes = named.select(
+        doc_id, start, F.octet_length("text").alias("end"), digest().alias("digest")
+    )
     wholes = stored(wholes.where(F.col("end") >= min_bytes))
     state = F.when(F.col("doc_id") > F.col("first_copy"), LATER_COPY).otherwise(FIRST_COPY)
     copies = with_first_copy(wholes).where("first_copy IS NOT NULL")
@@ -187,10 +197,10 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, keep_first: bool =
     """Each integer `doc_id` with its `n_bytes`, the `spans` removed, and the `kept_bytes`.
 
     A byte of the UTF-8 `text` goes if a string of `min_bytes` bytes covers it that also starts at
-    an earlier place, by id and then offset, or without `keep_first` at any other. Matches may overlap
-    but never cross documents, and all are judged on the input. Spans are maximal, ascending and
-    half-open. A null text is empty, and texts of any length are searched whole. Rows without an id
-    are left out, and rows that share one count once, with the greatest text. Further columns are
+    an earlier place, by id and then offset, or without `keep_first` at any other. Matches may
+    overlap but never cross documents, and all are judged on the input. Spans are maximal, ascending
+    and half-open. A null text is empty, and texts of any length are searched whole. Rows without an
+    id are left out, and rows that share one count once, with the greatest text. Further columns are
     ignored, and an empty table gives no rows.
     """
     marked = _with_spans(one_row_per_id(docs.select("doc_id", "text")), min_bytes, keep_first)

@@ -41,7 +41,7 @@ def preference_order(shard: str, size: int) -> Iterator[int]:
 
 def fill_lookup_table(shards: Sequence[str], size: int = TABLE_SIZE) -> list[str]:
     """The shard of each slot. The order in which the shards are given does not matter."""
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % n == 0 for n in range(2, math.isqrt(size) + 1)):
+    if not (2 <= size <= MAX_TABLE_SIZE and all(size % n for n in range(2, math.isqrt(size) + 1))):
         raise ValueError(f"the table size must be a prime of at most {MAX_TABLE_SIZE}, not {size}")
     preferences = {shard: preference_order(shard, size) for shard in sorted(shards)}
     if not 0 < len(preferences) <= size:

@@ -19,7 +19,7 @@ UNMATCHED, FIRST_COPY, LATER_COPY = range(3)
 
 
 class Runs(NamedTuple):
-    """Runs of windows: their text, first position and number, and the offset and hash of the anchor."""
+    """Runs of windows: their text, first position and number, and the anchor's offset and hash."""
 
     row: np.ndarray
     start: np.ndarray
@@ -29,7 +29,7 @@ class Runs(NamedTuple):
 
 
 def _widen(values: np.ndarray, covered: int, wanted: int, combine: Callable) -> np.ndarray:
-    """From a value for each stretch of `covered` positions to one for each of `wanted`, by doubling."""
+    """From a value per stretch of `covered` positions to one per `wanted`, by doubling."""
     while covered < wanted:
         step = min(covered, wanted - covered)
         values = combine(values[:-step], values[step:])
@@ -62,18 +62,21 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int)
 
 
 class SuffixArray(NamedTuple):
-    """The positions of windows in suffix order, and the bytes each shares with the one before it."""
+    """The positions of windows in suffix order, and the bytes each shares with the one before."""
 
     positions: np.ndarray
     lcp: np.ndarray
 
     @classmethod
-    def of(cls, data: np.ndarray, offsets: np.ndarray, leads: np.ndarray, window: int) -> SuffixArray:
+    def of(
+        cls, data: np.ndarray, offsets: np.ndarray, leads: np.ndarray, window: int
+    ) -> SuffixArray:
         """Order the windows of segments by their anchor's offset and then by their suffixes.
 
-        The segments are the rows of a matrix, aligned at their anchors. A stable sort by each column
-        from right to left leaves the rows in the order of the suffixes that start in that column.
-        Windows are numbered segment by segment, and common prefixes are measured up to `window`.
+        The segments are the rows of a matrix, aligned at their anchors. A stable sort by each
+        column from right to left leaves the rows in the order of the suffixes that start in that
+        column. Windows are numbered segment by segment, and common prefixes are measured up to
+        `window`.
         """
         lengths = np.diff(offsets)
         first = leads.max() - leads
@@ -100,7 +103,7 @@ class SuffixArray(NamedTuple):
         return SuffixArray(self.positions[::-1], np.roll(self.lcp, -1)[::-1])
 
     def previous_smaller(self, shortest: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each suffix, the bytes shared with the nearest smaller position before it, and that one.
+        """Per suffix: the bytes shared with the previous smaller position, and that position.
 
         The search jumps along the links found so far, and gives 0 for less than `shortest` bytes.
         """
@@ -115,7 +118,7 @@ class SuffixArray(NamedTuple):
         return shared * (shared >= shortest), self.positions[nearest]
 
     def longest_previous_factors(self, shortest: int) -> tuple[np.ndarray, np.ndarray]:
-        """By position: the length of the longest match at an earlier one, and that earlier position.
+        """By position: the length of the longest match at an earlier one, and where that starts.
 
         It is the previous or the next smaller position in suffix order (Crochemore and Ilie 2008).
         """

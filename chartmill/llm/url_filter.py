@@ -64,7 +64,7 @@ def _url_part(group: int) -> Column:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each `page_id` with its `host` and `path`, and the longest `rule` that fits with its `ruling`."""
+    """Each `page_id` with its `host` and `path`, the longest `rule` that fits and its `ruling`."""
     host, path = F.col("host"), F.col("path")
     fitting = (
         F.when(
@@ -79,7 +79,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """The distinct pairs of a `source` host and another, `target`, that one of its pages links to."""
+    """The distinct pairs of a `source` host and another, `target`, that its pages link to."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(LINKED_HOST), 1))
     links = pages.select(_url_part(1).alias("source"), F.explode(targets).alias("target"))
     links = links.select(*(_ascii_lower(F.col(end)).alias(end) for end in links.columns))
@@ -142,16 +142,17 @@ def judge_urls(
     seeds: DataFrame | None = None,
     flow: Propagation = Propagation(),
 ) -> DataFrame:
-    """For every row of `page_id`, `url` and `html`: host, path, rule, `verdict`, trust and distrust.
+    """For each row of `page_id`, `url` and `html`: host, path, rule, `verdict` and host scores.
 
-    The verdict is that of the longest rule, with block winning a tie; else the host's standing; else
-    allow. `seeds` default to `seed_hosts`. A url that is null or lacks `://` has an empty host and
-    path, and null html has no links. Each row gets its own result, so null or repeated ids do not
-    matter, and a link counts once however often it is repeated. Further columns are ignored, and an
-    empty table gives no rows.
+    The verdict is that of the longest rule, with block winning a tie; else the host's standing;
+    else allow. `seeds` default to `seed_hosts`. A url that is null or lacks `://` has an empty host
+    and path, and null html has no links. Each row gets its own result, so null or repeated ids do
+    not matter, and a link counts once however often it is repeated. Further columns are ignored,
+    and an empty table gives no rows.
     """
     ruled = apply_rules(pages, rules)
     hosts = rank_hosts(host_links(pages), seed_hosts(ruled) if seeds is None else seeds, flow)
-    judged = lookup_join(ruled, materialize(hosts), ["host"], "left").fillna(0, ["trust", "distrust"])
+    judged = lookup_join(ruled, materialize(hosts), ["host"], "left")
+    scores = (F.zeroifnull(name).alias(name) for name in ("trust", "distrust"))
     verdict = F.coalesce("ruling", "standing", F.lit(ALLOW)).alias("verdict")
-    return judged.select("page_id", "host", "path", "rule", verdict, "trust", "distrust")
+    return judged.select("page_id", "host", "path", "rule", verdict, *scores)

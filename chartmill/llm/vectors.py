@@ -80,7 +80,7 @@ class Words(NamedTuple):
         return cls(starts, lengths, hashes, np.searchsorted(starts, offsets))
 
     def window_hashes(self, width: int) -> np.ndarray:
-        """For each word, a hash of `width` words from there on, or of all that its text has left."""
+        """For each word, a hash of `width` words from there on, or of the rest of its text."""
         places = np.arange(len(self.hashes)) + owners(self.offsets) * width
         padded = np.zeros(len(self.hashes) + len(self.offsets) * width, np.uint64)
         padded[places] = self.hashes

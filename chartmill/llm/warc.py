@@ -74,7 +74,7 @@ FROM payloads
 
 @dataclass(frozen=True)
 class BundleFormat:
-    """When a frame and a bundle are full, the compression level, and the least payload to revisit."""
+    """Frame and bundle sizes, the compression level, and the least payload to revisit."""
 
     frame_bytes: int = 1 << 18
     bundle_bytes: int = 1 << 30
@@ -100,7 +100,8 @@ def _write_bundles(
             writer.append(info_record(date, bundle))
             for page in chain([first_page], pages):
                 record, page_id = page_record(date, **page), page["page_id"]
-                entry = record_id(date, page_id), page_id, bundle, *writer.append(record), len(record)
+                frame, offset = writer.append(record)
+                entry = record_id(date, page_id), page_id, bundle, frame, offset, len(record)
                 yield dict(zip(INDEX.names, entry))
                 if stream.tell() >= shape.bundle_bytes:
                     break
@@ -117,9 +118,9 @@ def write_archive(
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the smallest id is a
     response and the others revisit it. Null html is an empty payload, and a long one is never split
-    over frames. A missing url becomes `about:blank`, and what a header cannot hold is percent-encoded.
-    Rows without an id are left out, and rows that share one count once, with the greatest html.
-    Further columns are ignored; no rows make an archive without bundles.
+    over frames. A missing url becomes `about:blank`, and what a header cannot hold is
+    percent-encoded. Rows without an id are left out, and rows that share one count once, with the
+    greatest html. Further columns are ignored; no rows make an archive without bundles.
     """
     spark = pages.sparkSession
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")

@@ -29,9 +29,12 @@ def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
 
 
-def _record(kind: str, date: str, name: object, fields: Mapping[str, object], block: bytes) -> bytes:
+def _record(
+    kind: str, date: str, name: object, fields: Mapping[str, object], block: bytes
+) -> bytes:
     common = {"WARC-Type": kind, "WARC-Record-ID": record_id(date, name), "WARC-Date": date}
-    return _head("WARC/1.1", {**common, **fields, "Content-Length": len(block)}) + block + BLANK_LINE
+    head = _head("WARC/1.1", {**common, **fields, "Content-Length": len(block)})
+    return head + block + BLANK_LINE
 
 
 def info_record(date: str, bundle: str) -> bytes:

@@ -12,7 +12,15 @@ from chartmill.llm.decontamination import (
     flag_contamination,
 )
 from tests.comparison import assert_same_rows, physical_plan
-from tests.llm.texts import BLANK_TEXTS, by_id, documents, prose, stored_rows, table_of, with_clashes
+from tests.llm.texts import (
+    BLANK_TEXTS,
+    by_id,
+    documents,
+    prose,
+    stored_rows,
+    table_of,
+    with_clashes,
+)
 
 QUESTION = (
     "{} walks {} {} to the market and meets {}, who has already walked {} {} that morning."
@@ -22,7 +30,9 @@ ITEM = QUESTION.format(*"Ann 3 miles Bob 5 miles Ann Bob Ann Bob".split())
 RENAMED = QUESTION.format(*"Émile twelve km Zoe 1,250.5 km Émile Zoe Émile Zoe".split())
 SCRAMBLED = QUESTION.format(*"Kim 3 km Lee 5 hours Max Noor Omar Pat".split())
 SHORT_ITEM, FIGURES = "Which planet has the most moons?", "12 15 18 21 24 27 30 33 36 39"
-ITEMS = [(7, ITEM), (9, ITEM), (None, SHORT_ITEM), (3, FIGURES), (4, "Yes"), *enumerate(BLANK_TEXTS)]
+ITEMS = [
+    (7, ITEM), (9, ITEM), (None, SHORT_ITEM), (3, FIGURES), (4, "Yes"), *enumerate(BLANK_TEXTS)
+]
 
 
 @pytest.fixture
@@ -40,7 +50,9 @@ def test_the_sample_documents_against_a_substring_search(spark, sample_dir):
 
 def test_what_counts_as_a_leak(spark, benchmark):
     leaks = [ITEM, RENAMED, ITEM.upper(), ITEM.lower(), ITEM.title(), ITEM.replace(" ", " |\n")]
-    leaks += [ITEM.replace("that", "early that"), ITEM[:85], f"{RENAMED} {ITEM}", SHORT_ITEM, FIGURES]
+    leaks += [
+        ITEM.replace("that", "early that"), ITEM[:85], f"{RENAMED} {ITEM}", SHORT_ITEM, FIGURES
+    ]
     clean = [SCRAMBLED, ITEM[:45], "1 2 3 4 5 6 7 8 9 10 11 12", "Yes", "Which planet has the most"]
     chance = random.Random(2)
     texts = [f"{prose(chance, 30)} {text} {prose(chance, 30)}" for text in leaks + clean]

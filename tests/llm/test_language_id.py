@@ -15,7 +15,15 @@ from chartmill.llm.language_id import (
     train_language_model,
 )
 from tests.comparison import assert_same_rows
-from tests.llm.texts import BLANK_TEXTS, by_id, documents, prose, stored_rows, table_of, with_clashes
+from tests.llm.texts import (
+    BLANK_TEXTS,
+    by_id,
+    documents,
+    prose,
+    stored_rows,
+    table_of,
+    with_clashes,
+)
 
 
 def trained(spark, *examples):
@@ -40,7 +48,9 @@ def test_the_score_is_the_posterior_probability(spark):
     def joint(texts, probe):
         counts = Counter(ngram for text in texts for ngram in ngrams(text))
         total = counts.total() + SMOOTHING * 2**BUCKET_BITS
-        return len(texts) * math.prod((counts[ngram] + SMOOTHING) / total for ngram in ngrams(probe))
+        return len(texts) * math.prod(
+            (counts[ngram] + SMOOTHING) / total for ngram in ngrams(probe)
+        )
 
     model = trained(spark, ("x", "Añb ba"), ("x", "ab"), ("y", "ba ñb"))
     row = identify_languages(documents(spark, [(1, "ñba")]), model).first()

@@ -44,7 +44,8 @@ def brute_force(rows, similarity=Similarity()):
         for shingle in shingles:
             holders[shingle].append(doc_id)
     groups = {doc_id: {doc_id} for doc_id in sets}
-    for (a, b), common in Counter(p for ids in holders.values() for p in combinations(ids, 2)).items():
+    overlaps = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
+    for (a, b), common in overlaps.items():
         if 100 * common >= similarity.percent * (len(sets[a]) + len(sets[b]) - common):
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
@@ -70,11 +71,17 @@ def borderline_rows(seed):
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("abABÉé \n\t\0\xa0", max_size=60), min_size=1), st.integers(1, 5))
+@given(
+    st.lists(st.none() | st.text("abABÉé \n\t\0\xa0", max_size=60), min_size=1), st.integers(1, 5)
+)
 def test_shingle_hashes_are_equal_exactly_where_shingles_are(texts, width):
-    hashed = [set(one) for one in ShingleSets.of_texts(pa.array(texts, "str"), width).to_arrow().tolist()]
+    hashed = [
+        set(one) for one in ShingleSets.of_texts(pa.array(texts, "str"), width).to_arrow().tolist()
+    ]
     plain = [shingles_of(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 @pytest.mark.parametrize("resolution", [0.5, 1.5, 96])
@@ -115,11 +122,15 @@ def test_large_groups_cost_comparisons_in_proportion_to_their_size(spark, monkey
     rows = shuffled_rows(chance, texts)
 
     def counting(pairs, *rest):
-        compared.append(pairs.select("doc_id", F.col("partner.doc_id").alias("b")).distinct().count())
+        compared.append(
+            pairs.select("doc_id", F.col("partner.doc_id").alias("b")).distinct().count()
+        )
         return verify(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
-    assert_same_rows(group_near_duplicates(documents(spark, rows)).select(*COLUMNS), brute_force(rows))
+    assert_same_rows(
+        group_near_duplicates(documents(spark, rows)).select(*COLUMNS), brute_force(rows)
+    )
     assert sum(compared) < 8 * len(rows)
 
 
@@ -134,7 +145,9 @@ def test_odd_rows(spark):
     assert (2, 4, 1) in groups
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id", "text"), [r for r in rows + odd[:2] if r[0] not in (2, 7)])
+    assert_same_rows(
+        kept.select("doc_id", "text"), [r for r in rows + odd[:2] if r[0] not in (2, 7)]
+    )
 
 
 def test_no_rows_and_bad_parameters(spark):

@@ -46,17 +46,25 @@ def unigram_model_file(scores: dict[str, float]) -> bytes:
     return b"".join(pieces) + nested(2, unigram_with_byte_fallback) + nested(3, keep_spaces)
 
 
-@given(st.sets(st.lists(st.sampled_from(b"\0ab\xff"), min_size=1, max_size=4).map(bytes)), st.data())
+@given(
+    st.sets(st.lists(st.sampled_from(b"\0ab\xff"), min_size=1, max_size=4).map(bytes)), st.data()
+)
 def test_the_trie_finds_every_key_at_every_position(keys, data):
     text, keys = bytes(data.draw(st.lists(st.sampled_from(b"\0abc\xff")))), sorted(keys)
     trie = DoubleArrayTrie.of({key: number for number, key in enumerate(keys)})
-    found = [pair for _, *matches in trie.matches(np.array([*text, STOP])) for pair in zip(*matches)]
+    found = [
+        pair for _, *matches in trie.matches(np.array([*text, STOP])) for pair in zip(*matches)
+    ]
     places = range(len(text))
-    assert sorted(found) == [(at, n) for at in places for n, k in enumerate(keys) if text.startswith(k, at)]
+    assert sorted(found) == [
+        (at, n) for at in places for n, k in enumerate(keys) if text.startswith(k, at)
+    ]
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.text("abé", min_size=2, max_size=4), st.integers(-9, -1)), st.text("abé "))
+@given(
+    st.dictionaries(st.text("abé", min_size=2, max_size=4), st.integers(-9, -1)), st.text("abé ")
+)
 def test_no_segmentation_scores_higher(scores, text):
     scores |= dict.fromkeys(f"abé{SPACE_MARKER}", -4)
 
@@ -102,7 +110,9 @@ def test_odd_rows(spark, model):
     docs = with_clashes(documents(spark, rows), "token_ids n_tokens column_0")
     encoded = encode_documents(docs, model, keep=docs.columns)
     assert_same_rows(decode_documents(encoded, model), rows)
-    counts = encoded.where("doc_id IN (0, 1, 3)").selectExpr("n_tokens", "n_byte_tokens", "round_trip")
+    counts = encoded.where("doc_id IN (0, 1, 3)").selectExpr(
+        "n_tokens", "n_byte_tokens", "round_trip"
+    )
     assert_same_rows(counts, [(0, 0, True), (0, 0, True), (4, 3, True)])
     assert encode_documents(documents(spark, []), model).collect() == []
 

@@ -15,7 +15,16 @@ from chartmill.llm.quality_rules import (
     quality_verdicts,
 )
 from tests.comparison import assert_same_rows, physical_plan
-from tests.llm.texts import BLANK_TEXTS, by_id, documents, edited, prose, stored_rows, with_clashes, words_of
+from tests.llm.texts import (
+    BLANK_TEXTS,
+    by_id,
+    documents,
+    edited,
+    prose,
+    stored_rows,
+    with_clashes,
+    words_of,
+)
 
 COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed"
 INDIFFERENT = LikelihoodRatio()
@@ -48,7 +57,9 @@ def test_the_sample_documents_without_python_on_the_executors(spark, sample_dir)
 
 def test_odd_rows(spark):
     filler = " ".join(map(str, range(40)))
-    texts = [*BLANK_TEXTS, "a " * 6, "x\n\nx\nx\r\n \n \nx", "😀\xa0é\x0b<#|>\0", "1 2 3 4 5 6 7 8 9"]
+    texts = [
+        *BLANK_TEXTS, "a " * 6, "x\n\nx\nx\r\n \n \nx", "😀\xa0é\x0b<#|>\0", "1 2 3 4 5 6 7 8 9"
+    ]
     texts += [f"a b c d e {filler} a b c d e", f"a b c d e {filler[2:]} a b c d e"]
     texts += [prose(random.Random(1), 100_000), "again " * 100_000]
     rows = [*enumerate(texts), (None, filler), (None, filler), (0, filler)]
@@ -74,7 +85,9 @@ def test_the_score_is_the_mean_log_ratio_of_two_smoothed_multinomials(spark):
     chance, tokens = random.Random(2), ["The", "the", "cat", "sat", "on", "a", "mat", "rug", "."]
     texts = [(" " if n % 3 else "### ").join(chance.choices(tokens, k=3)) for n in range(300)]
     target, raw = texts[1::3], texts
-    hashed = documents(spark, enumerate([*tokens, "###", ".###"])).selectExpr("text", "hash(text) & 65535")
+    hashed = documents(spark, enumerate([*tokens, "###", ".###"])).selectExpr(
+        "text", "hash(text) & 65535"
+    )
     bucket = dict(hashed.collect())
     lot_of = {text: min(bucket[n] for n in ngrams(text) if n in bucket) % 3 for text in texts}
     model = LikelihoodRatio.fit(*(documents(spark, enumerate(side)) for side in (target, raw)))

@@ -41,7 +41,9 @@ def brute_force(rows, size, keep_first):
 def repetitive_rows(size):
     chance = random.Random(size)
     passage, base, block = prose(chance, 70), prose(chance, 200), chance.randbytes(size).hex()
-    texts = [f"{prose(chance, 9)} {passage} {prose(chance, chance.randint(0, 5))}" for _ in range(40)]
+    texts = [
+        f"{prose(chance, 9)} {passage} {prose(chance, chance.randint(0, 5))}" for _ in range(40)
+    ]
     texts += [edited(chance, base, chance.randint(0, 3)) for _ in range(20)]
     texts += ["a" * 3 * size, "b" * size, "c" * (size + 1), "éx " * size, *BLANK_TEXTS]
     texts += [f"<{block[:size]}>", f"[{block[:size]}]", block[size + 1 :], block[size + 1 :]]
@@ -64,7 +66,9 @@ def test_longest_previous_factors_of_anchored_segments(texts):
     lengths, _ = suffixes.longest_previous_factors(shortest=1)
     for at, window in enumerate(windows):
         earlier = (other for other, lead in zip(windows[:at], leads) if lead == leads[at])
-        assert lengths[at] == max((len(os.path.commonprefix([window, w])) for w in earlier), default=0)
+        assert lengths[at] == max(
+            (len(os.path.commonprefix([window, w])) for w in earlier), default=0
+        )
         assert (lengths[at] == size) == (window in windows[:at])
 
 

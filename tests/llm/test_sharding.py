@@ -39,15 +39,23 @@ def test_unusable_tables_are_refused(count, size):
 
 
 def test_every_sample_document_is_stored_in_the_shard_of_its_slot(spark, sample_dir):
-    rows, table = sharded_documents(spark, sample_dir).collect(), fill_lookup_table(shard_names(SHARDS))
+    rows, table = sharded_documents(spark, sample_dir).collect(), fill_lookup_table(
+        shard_names(SHARDS)
+    )
     assert all(row.shard == table[row.slot] for row in rows)
     texts = stored_rows(sample_dir, "documents", "doc_id", "text")
-    assert_same_rows([(r.doc_id, r.n_bytes) for r in rows], [(i, len(t.encode())) for i, t in texts])
+    assert_same_rows(
+        [(r.doc_id, r.n_bytes) for r in rows], [(i, len(t.encode())) for i, t in texts]
+    )
 
 
 def test_odd_rows_are_placed_without_a_shuffle(spark, tmp_path):
-    rows = [*enumerate(BLANK_TEXTS), (None, "a"), (None, "b"), (5, "x" * 1_000_000), (5, "c"), (5, "c")]
-    placed = assign_shards(with_clashes(documents(spark, rows), "slot shard"), shard_names(9), size=101)
+    rows = [
+        *enumerate(BLANK_TEXTS), (None, "a"), (None, "b"), (5, "x" * 1_000_000), (5, "c"), (5, "c")
+    ]
+    placed = assign_shards(
+        with_clashes(documents(spark, rows), "slot shard"), shard_names(9), size=101
+    )
     assert "Exchange hashpartitioning" not in physical_plan(placed)
     stored = write_shards(placed, str(tmp_path / "odd"))
     assert_same_rows(stored.select("doc_id", "text"), rows)

@@ -18,7 +18,9 @@ from chartmill.llm.url_filter import (
 from tests.comparison import assert_same_rows
 from tests.llm.texts import by_id, table_of, with_clashes
 
-RULES = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/"), Rule(ALLOW, "example.org", "/es/")]
+RULES = [
+    Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/"), Rule(ALLOW, "example.org", "/es/")
+]
 FEW_STEPS = Propagation(steps=3)
 
 
@@ -32,7 +34,9 @@ def linking_to(*hosts):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
-        "http://WWW.Example.org/es/1?q=/x#y": ("www.example.org", "/es/1", "example.org/es/", BLOCK),
+        "http://WWW.Example.org/es/1?q=/x#y": (
+            "www.example.org", "/es/1", "example.org/es/", BLOCK
+        ),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", ALLOW),
         "http://myexample.org/es/": ("myexample.org", "/es/", "org/", ALLOW),
         "http://example.org?to=http://b.org/": ("example.org", "", None, None),
@@ -45,9 +49,12 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 
 def test_only_links_to_other_hosts_are_edges(spark):
-    html = "<A HREF='//B.test'><a href=http://c.test?x><a href=\"/local\"><img src='http://d.test/'>"
+    html = "<A HREF='//B.test'><a href=http://c.test?x><a href=\"/local\">"
+    html += "<img src='http://d.test/'>"
     rows = [(1, "http://a.test/", html + linking_to("a.test", "c.test")), (2, None, html)]
-    assert_same_rows(host_links(pages_of(spark, rows)), [("a.test", "b.test"), ("a.test", "c.test")])
+    assert_same_rows(
+        host_links(pages_of(spark, rows)), [("a.test", "b.test"), ("a.test", "c.test")]
+    )
 
 
 def test_scores_equal_a_power_iteration_around_a_hub(spark, as_if_huge):
@@ -63,7 +70,9 @@ def test_scores_equal_a_power_iteration_around_a_hub(spark, as_if_huge):
             scores = restart + flow.damping * (scores / steps.sum(1).clip(1)) @ steps
         return scores
 
-    seeds = spark.createDataFrame([(1, ALLOW), (2, ALLOW), (2, BLOCK), (30, BLOCK)], ["host", "seed"])
+    seeds = spark.createDataFrame(
+        [(1, ALLOW), (2, ALLOW), (2, BLOCK), (30, BLOCK)], ["host", "seed"]
+    )
     ranked = by_id(rank_hosts(spark.createDataFrame(links, ["source", "target"]), seeds, flow))
     for host, expected in enumerate(zip(walk(matrix, [1]), walk(matrix.T, [2, 30]))):
         assert tuple(ranked.get(host, (host, 0, 0))[1:3]) == pytest.approx(expected, abs=1e-8)

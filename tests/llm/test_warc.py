@@ -34,7 +34,9 @@ def test_the_sample_pages(spark, sample_dir):
 def test_odd_pages_and_a_hot_payload(spark, as_if_huge, tmp_path):
     # Made up to look like the end of a record and the start of another.
     forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0"
-    htmls = ["é" * 50, "é" * 50, "x" * 99, "x" * 99, None, "", forged, prose(random.Random(1), 300_000)]
+    htmls = [
+        "é" * 50, "é" * 50, "x" * 99, "x" * 99, None, "", forged, prose(random.Random(1), 300_000)
+    ]
     rows = [(n, f"http://a.test/{n}", html) for n, html in enumerate(htmls + ["é" * 50] * 40)]
     rows += [(50, None, "a"), (51, "http://a.test/é b\r\nPage-ID: 1", "b")]
     odd = [(None, "http://a.test/", "lost"), rows[0], (50, None, None)]
@@ -44,7 +46,9 @@ def test_odd_pages_and_a_hot_payload(spark, as_if_huge, tmp_path):
     assert len(records) == len(rows)
     for page_id, _, html in rows:
         record, payload = records[page_id], (html or "").encode()
-        stored = ("revisit", 0, None) if page_id and html == htmls[0] else ("response", None, payload)
+        stored = ("revisit", 0, None) if page_id and html == htmls[0] else (
+            "response", None, payload
+        )
         assert (record.record_type, record.refers_to, record.payload) == stored
         assert record.payload_bytes == len(payload)
     assert records[50].url == "about:blank"
@@ -59,7 +63,9 @@ def test_bundles_are_plain_warc_files_and_single_frames_can_be_read(spark, tmp_p
     bundles, found = list((tmp_path / "bundles").glob("*.warc.zst")), []
     assert len(bundles) > 3
     for bundle in bundles:
-        reader = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
+        reader = zstandard.ZstdDecompressor().stream_reader(
+            bundle.read_bytes(), read_across_frames=True
+        )
         content = reader.read().decode()
         assert content.startswith("WARC/1.1\r\nWARC-Type: warcinfo\r\n")
         found += re.findall(r"response\r\nWARC-Record-ID: (\S+)\r\nWARC-Date: (\S+)", content)

@@ -16,7 +16,9 @@ BLANK_TEXTS = [None, "", " \t\r\n"]
 
 
 def prose(chance: random.Random, n_words: int, syllables=SYLLABLES) -> str:
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(n_words)
+    )
 
 
 def edited(chance: random.Random, text: str, n_edits: int) -> str:
