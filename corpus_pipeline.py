@@ -7,6 +7,8 @@ all; its docstring says what becomes of them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.llm.corpus import open_table
@@ -16,7 +18,7 @@ from chartmill.llm.pieces import UnigramModel, encode_documents
 from chartmill.llm.quality_rules import drop_low_quality, fit_to_labels
 from chartmill.llm.repeats import drop_repeats
 from chartmill.operators.tables import use_all_cores
-from chartmill.session import scratch_folder
+from chartmill.session import get_session, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, use_all_cores(docs), sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(get_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
