@@ -58,7 +58,9 @@ def run_bronze(
             if not re.search("MALFORMED_CSV_RECORD|TextParsingException", str(error)):
                 raise
         log.warning("A record of %s has very many fields; measuring them and starting again", table)
-        return write(table, with_room_for_all_fields(source.spark, source.drop_folder(table), dialect))
+        return write(
+            table, with_room_for_all_fields(source.spark, source.drop_folder(table), dialect)
+        )
 
     counts = in_parallel(source.spark, land, tables)
     log.info("Bronze batch %s: %s", day, counts)

@@ -14,7 +14,7 @@ from chartmill.functions.rows import column
 from chartmill.operators.tables import sorted_set, union_all
 from chartmill.plans.bronze import with_lineage
 from chartmill.plans.dates import today
-from chartmill.session import in_parallel, materialize, scratch_folder
+from chartmill.session import in_parallel, scratch_folder
 from chartmill.sources.csv_lines import (
     FILE,
     count_fields,
@@ -120,8 +120,9 @@ def _columns_by_batch(headers: DataFrame) -> dict[Batch, dict[str, str]]:
     """The columns that each batch's files name, lower-cased, and as the first file spells them."""
     distinct = headers.groupBy(*BATCH, "header").agg(F.min("file_name").alias("first_file"))
     names = (_or_empty(read("header")) for read in (header_names, split_fields))
+    found = distinct.select(*BATCH, "first_file", *names).collect()
     batches: dict[Batch, dict[str, str]] = {}
-    for table, day, _, *spellings in sorted(distinct.select(*BATCH, "first_file", *names).collect()):
+    for table, day, _, *spellings in sorted(found):
         columns = batches.setdefault((table, day), {})
         for folded, spelled in zip(*spellings):
             if folded and folded not in LINEAGE_COLUMNS:

@@ -53,17 +53,21 @@ def _stored_folders(lake: Lake) -> list[Stored]:
     ]
     for table in EXPORTS:
         snapshots = [f"{silver}/{name}/{table}" for name in lake.files.subfolders(silver)]
-        found += [Stored("silver", table, f) for f in snapshots + lake.aside_folders("silver", table)]
+        found += [
+            Stored("silver", table, f) for f in snapshots + lake.aside_folders("silver", table)
+        ]
         found += [Stored("bronze", table, folder) for folder in lake.aside_folders("bronze", table)]
         found.append(Stored("bronze", table, lake.bronze_folder(table), "ingestion_date"))
     return [stored for stored in found if lake.files.children(stored.folder)]
 
 
 def _read(lake: Lake, stored: Stored) -> DataFrame:
-    """The rows as stored, with their `_patient` and `_encounter`; null if there is no such column."""
+    """The rows as stored, with their `_patient` and `_encounter`; null if they name none."""
     rows = lake.spark.read.parquet(stored.folder, mergeSchema=True)
     present = {name.lower(): column(name) for name in rows.columns}
-    patient, encounter = (present.get(key, F.lit(None).cast("string")) for key in KEYS[stored.table])
+    patient, encounter = (
+        present.get(key, F.lit(None).cast("string")) for key in KEYS[stored.table]
+    )
     return rows.withColumns({"_patient": patient, "_encounter": encounter})
 
 
@@ -104,7 +108,7 @@ class _Journal:
 
 
 class _Erasure:
-    """One list of patients, the encounters that go with them, and those that only lose some rows."""
+    """One list of patients, the encounters that go with them, and those that only lose rows."""
 
     def __init__(self, lake: Lake, patients: DataFrame, contents: dict[Stored, DataFrame]):
         self.lake, self.contents, self.journal = lake, contents, _Journal(lake)
@@ -184,8 +188,9 @@ def erase_patients(lake: Lake, patients: DataFrame) -> dict[str, int]:
     if not contents:
         return {}
     erasure, counts = _Erasure(lake, patients, contents), Counter()
-    for clear, layers in ((erasure.clear_export, ("bronze", "silver")), (erasure.clear_gold, ("gold",))):
-        folders = (stored for stored in contents if stored.layer in layers)
+    gold = {stored for stored in contents if stored.layer == "gold"}
+    exports = contents.keys() - gold
+    for clear, folders in ((erasure.clear_export, exports), (erasure.clear_gold, gold)):
         for stored, rows in in_parallel(lake.spark, clear, folders).items():
             counts[f"{stored.layer}/{stored.table}"] += rows
     log.info("Erased rows: %s", dict(counts))

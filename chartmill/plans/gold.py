@@ -220,7 +220,9 @@ def run_gold(
 
     build = build_one_per_encounter if one_per_encounter else build_gold
     gold = build(read_snapshot(source, processing_date), ratios)
-    recipe = {"one_per_encounter": one_per_encounter, "inputs": source.snapshot_inputs(processing_date)}
+    recipe = {
+        "one_per_encounter": one_per_encounter, "inputs": source.snapshot_inputs(processing_date)
+    }
     counts = destination.write_version(gold, processing_date, review, recipe)
     log.info("Gold version %s is published", processing_date)
     return {**counts, "rows": sum(counts.values())}

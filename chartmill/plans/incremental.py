@@ -48,8 +48,8 @@ def run_encounter_merge(
 ) -> int:
     """Merge new rows into the encounters of one snapshot and store the result under a new date.
 
-    The stored table is only read, so a merge that stops can simply be run again. Only encounters are
-    written; `refresh_from_bronze` is the incremental way to Gold.
+    The stored table is only read, so a merge that stops can simply be run again. Only encounters
+    are written; `refresh_from_bronze` is the incremental way to Gold.
     """
     if processing_date == stored_date:
         raise ValueError("a merge cannot replace the snapshot that it reads")
@@ -113,18 +113,20 @@ def run_gold_refresh(
 def refresh_from_bronze(
     lake: Lake, stored_version: dt.date, version: dt.date, ratios: SplitRatios = DEFAULT_RATIOS
 ) -> dict[str, int]:
-    """Publish a version that equals a rebuild from the lake's Bronze, reusing a stored one if it can.
+    """Publish a version that equals a rebuild from Bronze, reusing a stored one if it can.
 
     Each version records the Bronze writes and the code list that it saw; its date plays no part.
-    If Bronze has only grown since, the batches with new writes decide what is rebuilt. If a batch was
-    replaced, the code list changed or there is no such record, everything is.
+    If Bronze has only grown since, the batches with new writes decide what is rebuilt. If a batch
+    was replaced, the code list changed or there is no such record, everything is.
     """
     history, earlier = lake_tables(lake), lake.version_recipe(stored_version)
     recipe = {"inputs": describe_inputs(history)}
     grown = grown_batches(earlier.get("inputs"), recipe["inputs"])
     if grown is None or earlier.get("one_per_encounter"):
         log.warning("Gold version %s cannot be carried over; rebuilding all of it", stored_version)
-        return lake.write_version(build_gold(DerivedSilver(history), ratios), version, recipe=recipe)
+        return lake.write_version(
+            build_gold(DerivedSilver(history), ratios), version, recipe=recipe
+        )
     new = Tables(lambda name: history[name].where(F.col("ingestion_date").isin(grown[name])))
     return run_gold_refresh(lake, history, new, stored_version, version, ratios, recipe)
 

@@ -56,8 +56,8 @@ def run_workflow(
     unless `resume` is off. A date that finished is run again from the start.
 
     `landing` is one of `LANDINGS`. The first two land the whole drop zone, so it must be emptied
-    between dates; `new-files` lands each file once. Unless columns go by position, a table or column
-    that has not been delivered so far is empty. `check` decides whether Gold is published.
+    between dates; `new-files` lands each file once. Unless columns go by position, a table or
+    column that has not been delivered so far is empty. `check` decides whether Gold is published.
     """
     by_header = landing != "by-position"
 
@@ -72,7 +72,12 @@ def run_workflow(
     stages = {
         "bronze": land,
         "silver": lambda: run_silver(
-            destination, destination, code_list_path, run_date, dialect=dialect, allow_absent=by_header
+            destination,
+            destination,
+            code_list_path,
+            run_date,
+            dialect=dialect,
+            allow_absent=by_header,
         ),
         "gold": lambda: run_gold(
             destination, destination, run_date, ratios.train, ratios.val, seed, check=check

@@ -32,7 +32,9 @@ def trace_gold(silver: Silver) -> DataFrame:
 
     Rows are counted before anything is joined, so a key has at most one entry per table and batch.
     """
-    children = {"conditions": silver.diagnoses, "procedures": silver.procedures, "notes": silver.notes}
+    children = {
+        "conditions": silver.diagnoses, "procedures": silver.procedures, "notes": silver.notes
+    }
     details = _sources(children, ENCOUNTER_KEY, "id", "details")
     with_note = details.where(F.array_contains("details.table_name", "notes"))
     charts = _sources({"patients": silver.patients}, {"patients": "id"}, "patient", "charts")

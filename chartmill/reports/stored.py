@@ -39,7 +39,7 @@ def batch_contents(lake: Lake, ingestion_date: dt.date) -> DataFrame:
 
 
 def landed_records(lake: Lake, table: str) -> DataFrame:
-    """Each Bronze row with the lower-case names, ascending, and the values of its filled columns."""
+    """Each Bronze row with the sorted lower-case names and the values of its filled columns."""
     stored = lake.read_batches(table)
     names = [name for name in stored.columns if name not in LINEAGE_COLUMNS]
     cells = F.array(*(F.struct(F.lower(F.lit(name)), column(name)).cast(CELL) for name in names))

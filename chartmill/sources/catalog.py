@@ -110,7 +110,7 @@ class LayerCatalog:
         return union_all(tables).groupBy(tables[0].columns).agg(F.count("*").alias("row_count"))
 
     def column_report(self, layer: str, changes: Iterable[Change]) -> DataFrame:
-        """Each defined source column with its status among `changes`, and how much of it is filled."""
+        """Each defined source column with its status among `changes`, and how well it is filled."""
         statuses = {(c.table, c.name): c.status for c in changes if c.kind == "column"}
 
         def report(table: str) -> DataFrame:
@@ -171,10 +171,12 @@ class LayerCatalog:
         )
 
     def _stored_partitions(self, layer: str, table: str) -> dict[str, str]:
-        """The folder of each finished partition, by a name such as `version=2025-01-06/split=val`."""
+        """The folder of each finished partition, by names like `version=2025-01-06/split=val`."""
         lake = self.lake
         if layer == "bronze":
-            return {f"ingestion_date={d}": lake.batch_folder(table, d) for d in lake.batch_dates(table)}
+            return {
+                f"ingestion_date={d}": lake.batch_folder(table, d) for d in lake.batch_dates(table)
+            }
         if layer == "silver":
             days = lake.snapshot_dates(table)
             return {f"processing_date={day}": lake.silver_folder(table, day) for day in days}
@@ -243,7 +245,9 @@ class LayerCatalog:
         name = self.table_name(layer, table)
         if self._owner(layer, table) != self.lake.root:
             raise ValueError(f"{name} belongs to other data; choose another stage or prefix")
-        known = [each.lower() for each in self.spark.table(name).drop(*PARTITION_COLUMNS[layer]).columns]
+        known = [
+            each.lower() for each in self.spark.table(name).drop(*PARTITION_COLUMNS[layer]).columns
+        ]
         added = StructType([field for field in stored if field.name.lower() not in known])
         if added.fields:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")

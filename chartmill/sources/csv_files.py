@@ -35,10 +35,10 @@ def read_csv(
 ) -> DataFrame:
     """Read headed CSV. Fields fill `columns`, by default those of one header, by position.
 
-    Missing and empty fields are null and surplus fields are dropped. A ragged record therefore never
-    fails the read, though one of over 20,480 fields needs a dialect from `with_room_for_all_fields`.
-    A dialect may hold any further option of Spark's CSV reader, such as `enforceSchema=false` to
-    refuse files whose header differs.
+    Missing and empty fields are null and surplus fields are dropped. A ragged record therefore
+    never fails the read, though one of over 20,480 fields needs a dialect from
+    `with_room_for_all_fields`. A dialect may hold any further option of Spark's CSV reader, such as
+    `enforceSchema=false` to refuse files whose header differs.
     """
     reader = spark.read.options(header=True, mode="PERMISSIVE").options(**dialect)
     return reader.csv(path, schema=text_schema(*columns) if columns else None)
@@ -60,7 +60,8 @@ def with_room_for_all_fields(spark: SparkSession, path: str, dialect: Dialect) -
 def read_export(spark: SparkSession, folder: str, dialect: Dialect = LINE_RECORDS) -> DataFrame:
     """`read_csv` for a folder in which no file may be left to a single task.
 
-    If a file whose records span lines is larger than one split, the folder is read as lines instead.
+    If a file whose records span lines is larger than one split, the folder is read as lines
+    instead.
     """
     rows = read_csv(spark, folder, dialect)
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from chartmill.sources.schemas import EXPORTS
 from chartmill.sources.tables import Tables
 
-# Spark names all files of one write after the same UUID. Any other file counts as a write of its own.
+# Spark names all files of one write after the same UUID. Any other file counts as a write of its
+# own.
 _BATCH_AND_WRITE = re.compile(r".*/ingestion_date=([^/]+)/(?:part-\d+-([0-9a-f-]{36}).*|(.*))")
 
 

@@ -119,7 +119,9 @@ class Lake:
     def drop_tables(self) -> list[str]:
         """The tables that have a folder in the drop zone."""
         folders = self.files.subfolders(f"{self.root}/drop-zone")
-        tables = [re.sub(r"\+([0-9a-f]+)\+", lambda x: chr(int(x[1], 16)), name) for name in folders]
+        tables = [
+            re.sub(r"\+([0-9a-f]+)\+", lambda x: chr(int(x[1], 16)), name) for name in folders
+        ]
         if list(map(_folder_name, tables)) != folders:
             raise ValueError(f"name table folders with letters, digits, - and _ only: {folders}")
         return tables
@@ -339,7 +341,8 @@ class Lake:
         the published version stays as it is.
         """
         totals = (F.count_if(F.col("split") == split).alias(split) for split in sorted(SPLITS))
-        with self._replacing(self.version_folder(version), "gold", "features", version) as candidate:
+        folder = self.version_folder(version)
+        with self._replacing(folder, "gold", "features", version) as candidate:
             counts = dict(sorted(_replace(gold, candidate, *totals, by="split").items()))
             if check and not check(counts):
                 raise RefusedVersionError(f"Gold version {version} was refused with {counts}")

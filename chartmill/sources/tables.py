@@ -79,7 +79,9 @@ def _lake_table(lake: Lake, name: str) -> DataFrame:
 def with_text_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add, as null, those of these lower-case columns that the rows lack."""
     delivered = {header.lower() for header in rows.columns}
-    return rows.withColumns({name: F.lit(None).cast("string") for name in names if name not in delivered})
+    return rows.withColumns(
+        {name: F.lit(None).cast("string") for name in names if name not in delivered}
+    )
 
 
 def _parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

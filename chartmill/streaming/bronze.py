@@ -30,12 +30,13 @@ def land_new_files(
     """Add a table's new files to one date's batch exactly once, then stop. Returns their rows.
 
     Files may stay in the drop zone: a checkpoint remembers them. Each is read by its own header and
-    by as many tasks as its size needs, so later files may reorder, add or omit columns. Rows get the
-    lineage columns and `run_no`, which counts the table's runs from 1.
+    by as many tasks as its size needs, so later files may reorder, add or omit columns. Rows get
+    the lineage columns and `run_no`, which counts the table's runs from 1.
     """
     if destination.batch_dates(table) and not destination.is_landed_incrementally(table):
         raise ValueError(f"{table} is landed in batches, whose files would be landed again")
-    spark, folder, memory = source.spark, source.drop_folder(table), destination.landing_folder(table)
+    spark, folder = source.spark, source.drop_folder(table)
+    memory = destination.landing_folder(table)
     run_no = (destination.files.read_status(f"{memory}/run.json") or {}).get("run_no", 0) + 1
     destination.files.write_status(f"{memory}/run.json", {"run_no": run_no})
     day, landed = ingestion_date or today(), []
@@ -46,7 +47,9 @@ def land_new_files(
         landed.append(destination.extend_batch(table, rows, day, portion))
 
     # By default a file would be skipped if its time stamp is a week older than the newest one.
-    arrivals = with_origin(spark.readStream.options(maxFileAge="36500d", **TEXT_OPTIONS).text(folder))
+    arrivals = with_origin(
+        spark.readStream.options(maxFileAge="36500d", **TEXT_OPTIONS).text(folder)
+    )
     run = StreamRun(f"{memory}/checkpoint")
     run.start(spark, arrivals.writeStream.foreachBatch(land)).awaitTermination()
     log.info("Run %s has landed %s new rows of %s", run_no, sum(landed), table)

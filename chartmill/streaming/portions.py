@@ -61,7 +61,7 @@ class PortionTable:
             self._fold(spans)
 
     def _fold(self, spans: Sequence[Span]) -> None:
-        """Replace folders by one. Those of earlier runs are left to the storage's retention rules."""
+        """Replace folders by one. Those of earlier runs are left to retention rules."""
         self._store(self._combine(spans), Span(spans[0].first, spans[-1].last))
         left = [path for path in map(self._path, spans) if not self._files.remove_if_own(path)]
         if left:

@@ -45,16 +45,18 @@ def match_notes(
 ) -> StreamingQuery:
     """Append every pair of an encounter row and one of its notes written within 30 days of it.
 
-    Rows may arrive in any order and none is too late. They are stored in `history_folder` by periods
-    of that length, and each portion is joined to the periods next to its own, with the ids that are
-    hot just then salted. A portion's pairs go to `portion=<number>` below `folder`.
+    Rows may arrive in any order and none is too late. They are stored in `history_folder` by
+    periods of that length, and each portion is joined to the periods next to its own, with the ids
+    that are hot just then salted. A portion's pairs go to `portion=<number>` below `folder`.
     """
     sides = {
         "encounters": complete_encounters(streams["encounters"]).select(
             F.col("id").alias("key"), F.col("patient").alias("patient_id"), "ingested_at"
         ),
         "notes": usable_notes(streams["notes"]).select(
-            F.col("encounter_id").alias("key"), F.col("note_text").alias("clinical_note"), "ingested_at"
+            F.col("encounter_id").alias("key"),
+            F.col("note_text").alias("clinical_note"),
+            "ingested_at",
         ),
     }
     arrivals = union_all(rows.withColumn("export", F.lit(name)) for name, rows in sides.items())

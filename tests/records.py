@@ -118,7 +118,9 @@ INBOX_FILES = {
         "\ufeffId,START,PATIENT,WARD\r\nE1,2025,P1,w\r\n\r\nE2,2025,P2\n,,\r\n \nE1,2025-2,P1,,more"
     ),
     ("encounters", "2025-03-24", "b.csv"): '"patient",,id,ID,Start\r\nP3,x,E3,E9,"2025"\r',
-    ("encounters", "2025-04-07", "b.csv"): "ORGANIZATION,Id,PATIENT,START, pay.er`s\nNEW,E1,P1,2024,y",
+    ("encounters", "2025-04-07", "b.csv"): (
+        "ORGANIZATION,Id,PATIENT,START, pay.er`s\nNEW,E1,P1,2024,y"
+    ),
     ("notes", "2025-03-24", "n.csv"): 'note_text,encounter_id\r\n"a\r\n""b""\r",E1\r\nc,E3\nc,E3',
     ("notes", "2025-04-21", "n.csv"): "\ufeffEncounter_Id,NOTE_TEXT,Form Name\nE2,late,",
     ("patients", "2025-04-07", "p.csv"): "BIRTHDATE,Id\n2000,P1\n2000,P1",

@@ -40,8 +40,12 @@ def test_a_refresh_equals_a_rebuild_even_from_a_version_dated_ahead(lake, caplog
     else:
         day = "2099-01-01" if change == "backfill" else "2024-01-02"
         assert main(["bronze", "--lake", lake.root, "--batch-date", day]) == 0
-    assert main(["refresh", "--lake", lake.root, "--since", "2099-01-01", "--date", "2099-01-02"]) == 0
-    assert_same_rows(lake.read_version(lake.versions()[-1]), build_gold(DerivedSilver(lake_tables(lake))))
+    assert main(
+        ["refresh", "--lake", lake.root, "--since", "2099-01-01", "--date", "2099-01-02"]
+    ) == 0
+    assert_same_rows(
+        lake.read_version(lake.versions()[-1]), build_gold(DerivedSilver(lake_tables(lake)))
+    )
     assert ("rebuilding all" in caplog.text) == (change != "new batch")
 
 

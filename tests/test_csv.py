@@ -105,7 +105,7 @@ def test_bronze_lands_a_record_of_any_width(lake, dialect):
 def test_one_large_multiline_file_is_landed_by_many_tasks(spark, lake, small_partitions, landing):
     records = random_records(2000)
     write_file(lake.drop_folder("notes"), "large.csv", as_csv([["\ufeffn", "a", "b"], *records]))
-    options = {"dialect": MULTILINE_RECORDS, "tables": ["notes"]} if landing == "by-position" else {}
+    options = {"by-position": {"dialect": MULTILINE_RECORDS, "tables": ["notes"]}}.get(landing, {})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         LANDINGS[landing](lake, lake, **options)
     landed = lake.read_batches("notes")

@@ -48,7 +48,9 @@ def assert_erased(lake):
     files = (path for path in Path(lake.root).rglob("*.parquet") if "runs" not in path.parts)
     rows = (row for path in files for row in pq.ParquetFile(path).read().to_pylist())
     assert not ERASED & {str(value) for row in rows for value in row.values()}
-    for gold in (*map(lake.read_version, (DAY_2, DAY_3)), build_gold(DerivedSilver(lake_tables(lake)))):
+    for gold in (
+        *map(lake.read_version, (DAY_2, DAY_3)), build_gold(DerivedSilver(lake_tables(lake)))
+    ):
         assert_same_rows(gold, GOLD_AFTER_BOTH[1:])
     assert lake.read_version(DAY_1).count() == 3
 
@@ -67,7 +69,9 @@ def test_no_stored_file_keeps_an_erased_row_and_no_other_is_touched(grown_lake,
     assert list(map(files_below, layers)) == before
 
 
-def test_an_erasure_that_stops_while_replacing_folders_can_be_run_again(grown_lake, patients, monkeypatch):
+def test_an_erasure_that_stops_while_replacing_folders_can_be_run_again(
+    grown_lake, patients, monkeypatch
+):
     finish = erasure._Journal._finish
 
     def lose_the_notes(journal, path):

@@ -51,8 +51,12 @@ def test_a_stored_decision_list_learns_context_and_ignores_test_labels(spark, tm
 
 
 def test_a_decision_list_keeps_a_rule_for_every_telling_term(spark):
-    examples = spark.range(1, 9001).selectExpr("array(id) AS terms", "array(string(id % 9)) AS labels")
-    predictions = DecisionList.fit(examples).predict_best(examples.withColumn("id", F.col("terms")[0]))
+    examples = spark.range(1, 9001).selectExpr(
+        "array(id) AS terms", "array(string(id % 9)) AS labels"
+    )
+    predictions = DecisionList.fit(examples).predict_best(
+        examples.withColumn("id", F.col("terms")[0])
+    )
     assert predictions.where("predicted = labels[0]").count() == 9000
 
 

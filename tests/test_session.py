@@ -39,7 +39,8 @@ def test_no_checkpoint_outlives_the_application(tmp_path):
         assert materialize(spark.range(3)).count() == 3
         spark.stop()
     """
-    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], capture_output=True, check=True, timeout=120)
+    command, root = [sys.executable, "-c", script], Path(__file__).parents[1]
+    subprocess.run(command, cwd=root, capture_output=True, check=True, timeout=120)
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]
 
 

@@ -93,12 +93,16 @@ def test_files_are_landed_once_however_old_their_time_stamp(lake):
 
 
 def test_later_files_may_add_and_reorder_columns(lake):
-    texts = ["Id,START,PATIENT\nE1,1,P1", "Id,START,PATIENT,WARD\nE2,2,P2,w", "id,PATIENT,START\nE3,P3,3"]
+    texts = [
+        "Id,START,PATIENT\nE1,1,P1", "Id,START,PATIENT,WARD\nE2,2,P2,w", "id,PATIENT,START\nE3,P3,3"
+    ]
     for number, text in enumerate(texts):
         write_file(lake.drop_folder("encounters"), f"{number}.csv", text)
         assert land_new_files(lake, lake, "encounters", DAY_1) == 1
     landed = lake.read_history("encounters").select("id", "start_time", "patient", "ward")
-    assert_same_rows(landed, [("E1", "1", "P1", None), ("E2", "2", "P2", "w"), ("E3", "3", "P3", None)])
+    assert_same_rows(
+        landed, [("E1", "1", "P1", None), ("E2", "2", "P2", "w"), ("E3", "3", "P3", None)]
+    )
 
 
 @pytest.mark.parametrize("step", ["claim", "move", "remove_if_own"])
@@ -214,11 +218,15 @@ def test_no_row_is_too_early_or_too_late_and_only_near_periods_are_read(spark, i
         folders_read.clear()
         inbox.add(**portion)
         inbox.match_notes()
-    assert_same_rows(spark.read.parquet(inbox.output).select("clinical_note"), [("first",), ("late",)])
+    assert_same_rows(
+        spark.read.parquet(inbox.output).select("clinical_note"), [("first",), ("late",)]
+    )
     assert len(folders_read) == 2
 
 
-def test_an_id_that_turns_hot_later_is_spread_over_tasks(spark, inbox, as_if_huge, small_partitions):
+def test_an_id_that_turns_hot_later_is_spread_over_tasks(
+    spark, inbox, as_if_huge, small_partitions
+):
     inbox.add(encounters=[visit("E1")])
     inbox.match_notes()
     inbox.add(notes=[note("E1", str(number)) for number in range(400)])
@@ -238,7 +246,8 @@ def test_a_portion_of_one_encounter_reads_only_its_buckets(spark, inbox, codes,
     for portion in (everything, {"notes": [note("E7", "y")]}):
         folders_read.clear()
         inbox.add(**portion)
-        keep_gold_current(inbox.streams, codes, inbox.history, inbox.output, inbox.run).awaitTermination()
+        query = keep_gold_current(inbox.streams, codes, inbox.history, inbox.output, inbox.run)
+        query.awaitTermination()
     assert len(folders_read) == len(everything)
     gold = UpsertTable(spark, inbox.output, ["encounter_id"]).read()
     assert_same_rows(gold.select("encounter_id", "patient_age"), [(k, 24) for k in [*keys, "E7"]])
@@ -278,14 +287,18 @@ def test_compaction_keeps_the_rows_and_later_portions_still_win(spark, tmp_path)
     current = table.read()
     assert_same_rows(current, [("a", 5), ("b", 4), (None, 6), (None, 6)])
     folders_read = {Path(file).parent.name for file in current.inputFiles()}
-    assert folders_read == {"portions=8-9", "portions=10-10"} == {path.name for path in tmp_path.iterdir()}
+    assert folders_read == {"portions=8-9", "portions=10-10"} == {
+        path.name for path in tmp_path.iterdir()
+    }
 
 
 def test_the_folders_stay_few_over_many_portions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(portions, "FAN_IN", 2)
     table = UpsertTable(spark, str(tmp_path), ["key"])
     for portion in range(14):
-        table.upsert(spark.range(1).selectExpr(f"{portion % 5} AS key", f"{portion} AS value"), portion)
+        table.upsert(
+            spark.range(1).selectExpr(f"{portion % 5} AS key", f"{portion} AS value"), portion
+        )
         assert len(list(tmp_path.iterdir())) <= 4
     assert_same_rows(table.read(), [(portion % 5, portion) for portion in range(9, 14)])
 
