@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chartmill.session import is_local
+from chartmill.session import default_settings, is_local
 from chartmill.settings import SHUFFLE_PARTITIONS
 from chartmill.sources.lake import Lake, conform
 from chartmill.sources.schemas import history_schema
@@ -47,19 +46,6 @@ def stream_bronze(lake: Lake, export: str) -> DataFrame:
     return conform(export, reader.parquet(lake.bronze_folder(export)))
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset, and unset them again afterwards."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """Where a query keeps its progress, on shared storage, and how long it runs.
@@ -81,7 +67,7 @@ class StreamRun:
         if is_local(spark):
             # Spark would otherwise open 200 state stores per operator on this one machine.
             defaults[SHUFFLE_PARTITIONS.key] = str(spark.sparkContext.defaultParallelism)
-        with _STARTING, _defaults(spark, defaults):
+        with _STARTING, default_settings(spark, defaults):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def append(self, rows: DataFrame, folder: str, *partition_by: str) -> StreamingQuery:
