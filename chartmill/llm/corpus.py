@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from chartmill.functions.rows import column
 from chartmill.operators.skew import KeySet, lookup_join
 from chartmill.operators.tables import use_all_cores
-from chartmill.session import scratch_folder
+from chartmill.session import default_settings, scratch_folder
+
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,10 +29,13 @@ def stored(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint, such a table is read by as many tasks as its size needs, column by column.
+    The shuffles behind it are never needed again, so Spark frees their disk space at once.
     """
-    folder = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark, 'table')}/rows"
+    with default_settings(spark, {FREE_SHUFFLES: "true"}):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def in_fold(fold: int, folds: int) -> Column:
