@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.rows import column
 from chartmill.llm.corpus import digest, open_documents, open_table
-from chartmill.operators.skew import lookup_join
+from chartmill.operators.skew import lookup_join, measure_bytes, salted_join
 from chartmill.session import materialize
+from chartmill.settings import BROADCAST_BYTES
 
 # Numbers and runs of letters. All else only separates tokens.
 TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,6}"
@@ -46,6 +47,9 @@ SENTENCE_OPENERS = """
     we what when where which who why you
 """.split()
 
+# A filter of this many 64-bit words passes 1 in 100 windows against five million of the benchmark.
+BLOOM_WORDS = 1 << 20
+
 LEAK_COLUMNS = ("n_items", "item_id", "matched_tokens", "coverage", "changed_slots")
 
 
@@ -118,6 +122,17 @@ def _index_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     return widest.withColumnsRenamed({"start": "item_start", "values": "item_values"}).distinct()
 
 
+def _join_windows(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Join by `key`. If the index cannot be broadcast, a Bloom filter of its keys is instead."""
+    if measure_bytes(index) <= BROADCAST_BYTES.get(index.sparkSession):
+        return windows.join(F.broadcast(index), "key")
+    word = F.pmod("key", F.lit(BLOOM_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(key >> {at}))" for at in (40, 46, 52)))
+    bloom = F.broadcast(index.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("mask")))
+    may_match = (word == F.col("word")) & (bits.bitwiseAND(F.col("mask")) == bits)
+    return salted_join(materialize(windows.join(bloom, may_match, "left_semi")), index, ["key"])
+
+
 def _union(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
@@ -132,7 +147,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     index = materialize(_index_items(benchmark, rules))
     widths = index.agg(F.collect_set("width")).first()[0] or [rules.window]
     windows = template_windows(docs.select(digest().alias("digest"), "text"), widths, rules)
-    hits = lookup_join(windows.select("digest", "key", "start", "values"), index, ["key"])
+    hits = _join_windows(windows.select("digest", "key", "start", "values"), index)
 
     pair = ("digest", "item", "item_id", "n_tokens")
     covered = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
