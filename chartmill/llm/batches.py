@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -40,7 +41,7 @@ def ship_library(spark: SparkSession) -> None:
                 waiting.extend((child, f"{name}/{child.name}") for child in entry.iterdir())
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}/chartmill-tasks.zip"
+    path = f"{scratch_folder(spark, 'library')}/chartmill-{uuid.uuid4().hex}.zip"
     Files(spark).write_bytes(path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)

@@ -2,27 +2,34 @@
 
 There is about one such posting per word, and most are unique. As rows they would shuffle several
 times the corpus, so they travel in compressed parcels of about six bytes a posting, and only the
-repeated ones become rows.
+repeated ones become rows. A task writes parcels for a bounded number of others. If there are more,
+parcels are relayed and split again on the way, so they stay full however large the corpus is.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.llm.batches import Batches, map_batches, slices
-from chartmill.llm.vectors import mix, ranges, run_offsets
-from chartmill.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from chartmill.llm.vectors import mix, offsets_of, ranges, run_offsets
+from chartmill.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, Setting
 
-POSTINGS_PER_TASK = 1 << 20
+# The working memory that a task may use for its share of postings or suffixes.
+TASK_BYTES = Setting("spark.chartmill.llm.taskBytes", 80 * 1024 * 1024)
+BYTES_PER_POSTING = 80
+
+MAX_FAN_OUT = 2048
 POSTINGS_PER_DELIVERY = 1 << 19
 RUNS_PER_BATCH = 1 << 14
 
@@ -35,9 +42,9 @@ SIGHTINGS_OF_HOT_KEY = 16
 Poster = Callable[[pa.RecordBatch], Mapping[str, np.ndarray]]
 
 
-def task_count(spark: SparkSession, items: float, items_per_task: int) -> int:
+def task_count(spark: SparkSession, working_bytes: float) -> int:
     """Enough tasks to use the cluster and to bound what each holds in memory."""
-    return max(SHUFFLE_PARTITIONS.get(spark), math.ceil(items / items_per_task))
+    return max(SHUFFLE_PARTITIONS.get(spark), math.ceil(working_bytes / TASK_BYTES.get(spark)))
 
 
 def _hot_keys(rows: DataFrame, post: Poster) -> pa.Table:
@@ -76,11 +83,27 @@ def _pack(records: np.ndarray) -> bytes:
     return zstandard.compress(records.view(np.uint8).reshape(len(records), -1).T.tobytes(), 1)
 
 
-def _unpack(parcels: Iterable[bytes], layout: np.dtype) -> np.ndarray:
-    planes = (np.frombuffer(zstandard.decompress(parcel), np.uint8) for parcel in parcels)
-    return np.frombuffer(
-        b"".join(p.reshape(layout.itemsize, -1).T.tobytes() for p in planes), layout
-    )
+def _unpack(batches: Batches, layout: np.dtype) -> np.ndarray:
+    records = bytearray()
+    for batch in batches:
+        for parcel in batch["parcel"].tolist():
+            planes = np.frombuffer(zstandard.decompress(parcel), np.uint8)
+            records += planes.reshape(layout.itemsize, -1).T.tobytes()
+    return np.frombuffer(records, layout)
+
+
+def _dispatch(records: np.ndarray, span: int, tasks: int) -> pa.RecordBatch:
+    """A parcel for each range of `span` home tasks, addressed to one task of that range.
+
+    Which one depends on the sender alone, and so stays the same if the sender has to run again.
+    """
+    ranges_of = records["home"] // span
+    order = np.argsort((ranges_of - ranges_of.min()).astype(np.uint16), kind="stable")
+    bounds = run_offsets(ranges_of[order])
+    parcels = [_pack(records.take(order[low:high])) for low, high in pairwise(bounds)]
+    firsts = ranges_of[order[bounds[:-1]]] * span
+    receivers = firsts + TaskContext.get().partitionId() % np.minimum(span, tasks - firsts)
+    return pa.record_batch({"task": receivers, "parcel": parcels})
 
 
 def repeated_postings(
@@ -95,54 +118,55 @@ def repeated_postings(
     The postings of a hot key are known to be repeated and need not meet. They are dealt out by
     document, and their `copies` and `holders` are those estimated when they were found.
     """
-    tasks = task_count(rows.sparkSession, expected, POSTINGS_PER_TASK)
+    tasks = task_count(rows.sparkSession, expected * BYTES_PER_POSTING)
+    hops = max(1, math.ceil(math.log(tasks, MAX_FAN_OUT)))
+    first_span, *spans = (math.ceil(tasks ** (1 / hops)) ** n for n in reversed(range(hops)))
     hot = rows.sparkSession.sparkContext.broadcast(_hot_keys(rows, post))
-    layout = np.dtype([("key", "<i4"), ("doc_id", "<i8"), *((name, "<i4") for name in details)])
+    fields = {"key": "int", "doc_id": "long"} | dict.fromkeys(details, "int")
+    widths = [(name, "<i8" if kind == "long" else "<i4") for name, kind in fields.items()]
+    layout = np.dtype([*widths, ("home", "<i4"), ("is_hot", "?")])
 
     def send(batches: Batches) -> Batches:
         for delivery in _deliveries(map(post, slices(batches))):
             records = np.empty(len(delivery), layout)
-            for name in layout.names:
+            for name in fields:
                 records[name] = delivery[name].to_numpy()
             keys = delivery["key"].to_numpy()
             ranks = pc.index_in(keys.view(np.int64), hot.value["key"]).fill_null(-1).to_numpy()
-            is_hot = ranks >= 0
-            # The upper half of a key picks the task, so only the lower half has to travel.
-            homes = keys >> 32
+            # The upper half of a key picks its home task, so only the lower half has to travel.
+            homes, is_hot = keys >> 32, ranks >= 0
             homes[is_hot], records["key"][is_hot] = mix(records["doc_id"][is_hot]), ranks[is_hot]
-            addresses = (homes % tasks * 2 + is_hot).astype(np.min_scalar_type(2 * tasks))
-            order = np.argsort(addresses, kind="stable")
-            bounds = run_offsets(addresses[order])
-            parcels = [_pack(records.take(order[low:high])) for low, high in pairwise(bounds)]
-            used = addresses[order[bounds[:-1]]].astype(np.int32)
-            yield pa.record_batch({"task": used // 2, "hot": used % 2 == 1, "parcel": parcels})
+            records["home"], records["is_hot"] = homes % tasks, is_hot
+            yield _dispatch(records, first_span, tasks)
+
+    def relay(span: int, batches: Batches) -> Batches:
+        records = _unpack(batches, layout)
+        if len(records):
+            yield _dispatch(records, span, tasks)
 
     def as_batch(records: np.ndarray, copies: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
-        columns = {name: records[name].copy() for name in layout.names}
+        columns = {name: records[name].copy() for name in fields}
         return pa.record_batch(columns | {"copies": copies, "holders": holders.view(np.int64)})
 
     def receive(batches: Batches) -> Batches:
-        parcels = []
-        for batch in slices(batches):
-            parcels += batch["parcel"].filter(pc.invert(batch["hot"])).tolist()
-            known = _unpack(batch["parcel"].filter(batch["hot"]).tolist(), layout)
-            if len(known):
-                ranks = known["key"]
-                yield as_batch(
-                    known, *(hot.value[c].to_numpy()[ranks] for c in ("copies", "holders"))
-                )
-        records = _unpack(parcels, layout)
-        order = np.argsort(records["key"])
-        bounds = run_offsets(records["key"][order])
+        records = _unpack(batches, layout)
+        known, order = records.compress(records["is_hot"]), np.flatnonzero(~records["is_hot"])
+        if len(known):
+            estimates = (hot.value[name].to_numpy()[known["key"]] for name in ("copies", "holders"))
+            yield as_batch(known, *estimates)
+        keys = records["key"].copy()
+        order = order[np.argsort(keys[order])]
+        bounds = run_offsets(keys[order])
         copies = np.diff(bounds)
-        holders = np.add.reduceat(mix(~records["doc_id"][order]), bounds[:-1])
         repeated = np.flatnonzero(copies > 1)
         for first in range(0, len(repeated), RUNS_PER_BATCH):
             runs = repeated[first : first + RUNS_PER_BATCH]
-            found = records.take(order[ranges(bounds[runs], copies[runs])])
-            yield as_batch(found, *(np.repeat(v[runs], copies[runs]) for v in (copies, holders)))
-
-    sent = map_batches(rows, send, "task int, hot boolean, parcel binary")
-    fields = ["key int", "doc_id long", *(f"{name} int" for name in details)]
-    schema = ", ".join([*fields, "copies long", "holders long"])
-    return map_batches(sent.repartitionById(tasks, "task"), receive, schema)
+            sizes = copies[runs]
+            found = records.take(order[ranges(bounds[runs], sizes)])
+            holders = np.add.reduceat(mix(~found["doc_id"]), offsets_of(sizes)[:-1])
+            yield as_batch(found, np.repeat(sizes, sizes), np.repeat(holders, sizes))
+
+    for step in (send, *(partial(relay, span) for span in spans)):
+        rows = map_batches(rows, step, "task int, parcel binary").repartitionById(tasks, "task")
+    columns = [*map(" ".join, fields.items()), "copies long", "holders long"]
+    return map_batches(rows, receive, ", ".join(columns))

@@ -41,8 +41,25 @@ from chartmill.settings import HOT_KEY_ROWS
 
 MIN_BYTES = 200
 SHORTEST_SUPPORTED = 16
-# A task needs about twenty bytes of memory for each byte of its segments.
-SEGMENT_BYTES_PER_TASK = 1 << 22
+MEMORY_PER_SEGMENT_BYTE = 20
+# A longer text is searched as overlapping pieces, each with this many of its windows.
+PIECE_WINDOWS = 1 << 18
+
+
+def _pieces(texts: DataFrame, window: int) -> DataFrame:
+    """Each `doc_id` with the `start` and `data` of pieces that hold each of its windows once."""
+
+    def cut(data: Column) -> Column:
+        def piece(start: Column) -> Column:
+            content = data.substr(start + 1, F.lit(PIECE_WINDOWS + window - 1))
+            return F.struct(start.alias("start"), content.alias("data"))
+
+        last = F.length(data) - window
+        return F.when(
+            last >= 0, F.transform(F.sequence(F.lit(0), last, F.lit(PIECE_WINDOWS)), piece)
+        )
+
+    return texts.select("doc_id", F.inline(bind(utf8(), cut)))
 
 
 def _shared_runs(pieces: DataFrame, n_bytes: int, window: int, anchor: int) -> DataFrame:
@@ -117,7 +134,7 @@ def _search(pieces: DataFrame, n_bytes: int | None, window: int) -> Iterator[Dat
     while n_bytes:
         runs = stored(_shared_runs(pieces, n_bytes, window, anchor))
         segment_bytes = runs.agg(F.sum("n_bytes")).first()[0] or 0
-        tasks = task_count(pieces.sparkSession, segment_bytes, SEGMENT_BYTES_PER_TASK)
+        tasks = task_count(pieces.sparkSession, segment_bytes * MEMORY_PER_SEGMENT_BYTE)
         touched = KeySet(runs.select("doc_id")).thin_out(pieces, "doc_id")
         segments = map_batches(
             runs.join(touched, ["doc_id", "start"]),
@@ -160,9 +177,9 @@ def _with_spans(named: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame
     copies = with_first_copy(wholes).where("first_copy IS NOT NULL")
     copies = stored(copies.select("doc_id", "start", "end", state.alias("state")))
     later_copies = KeySet(copies.where(F.col("state") == LATER_COPY).select("doc_id"))
-    texts = later_copies.outside(named.select(doc_id, start, utf8().alias("data")), "doc_id")
+    pieces = _pieces(later_copies.outside(named.select(doc_id, "text"), "doc_id"), min_bytes)
 
-    found = union_all([copies, *_search(texts, wholes.agg(F.sum("end")).first()[0], min_bytes)])
+    found = union_all([copies, *_search(pieces, wholes.agg(F.sum("end")).first()[0], min_bytes)])
     removed = found.where(F.col("state") >= (LATER_COPY if keep_first else FIRST_COPY))
     row = F.struct(*map(column, named.columns)).alias("row")
     rows = named.select(doc_id, row, utf8().alias("data"))
