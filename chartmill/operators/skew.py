@@ -26,6 +26,7 @@ MAX_HOT_KEYS = 4096
 
 # Slices are hashed to tasks, so it takes many per task to load the tasks evenly.
 SLICES_PER_TASK = 16
+SLICES_OF_STREAM_KEYS = 32
 
 # What a value costs in a hashed relation on top of its own bytes.
 VALUE_OVERHEAD_BYTES = 32
@@ -36,9 +37,10 @@ class HotKeys:
     """Into how many slices each hot key is cut. Keys are held as hashes, so plans show no ids."""
 
     slices: Mapping[int, int]
+    slices_of_others: int = 1
 
     def __bool__(self) -> bool:
-        return bool(self.slices)
+        return bool(self.slices) or self.slices_of_others > 1
 
     def include(self, *on: str) -> Column:
         """Whether a row's key is one of these."""
@@ -59,10 +61,10 @@ class HotKeys:
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._slices_of(on) - 1)))
 
     def _slices_of(self, on: Sequence[str]) -> Column:
-        if not self:
-            return F.lit(1)
+        if not self.slices:
+            return F.lit(self.slices_of_others)
         slices = F.create_map(*map(F.lit, chain.from_iterable(self.slices.items())))
-        return F.when(self.include(*on), slices[F.xxhash64(*on)]).otherwise(1)
+        return F.when(self.include(*on), slices[F.xxhash64(*on)]).otherwise(self.slices_of_others)
 
 
 def find_hot_keys(rows: DataFrame, *on: str) -> HotKeys:
@@ -170,7 +172,9 @@ class KeySet:
             keys = keys.distinct().withColumn("_found", F.lit(True))
         if self.is_small:
             return rows.join(F.broadcast(keys), key, how)
-        return salted_join(rows, keys, [key], how, HotKeys({}) if rows.isStreaming else None)
+        # A stream's keys cannot be counted beforehand, so all of them are treated as hot.
+        hot = HotKeys({}, SLICES_OF_STREAM_KEYS) if rows.isStreaming else None
+        return salted_join(rows, keys, [key], how, hot)
 
 
 def repeat_rows(rows: DataFrame, copies: str, *, spread: bool) -> DataFrame:

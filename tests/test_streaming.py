@@ -148,7 +148,9 @@ def test_latest_encounters_ignore_arrival_order_and_survive_a_crash(spark, inbox
     assert all(spark.conf.get(key, None) is None for key in STREAM_DEFAULTS)
 
 
-def test_every_condition_goes_to_exactly_one_table(spark, inbox, codes):
+@pytest.mark.parametrize("session", ["spark", "as_if_huge"])
+def test_every_condition_goes_to_exactly_one_table(spark, inbox, request, session):
+    _, codes = map(request.getfixturevalue, (session, "codes"))
     folders = (f"{inbox.output}/valid", f"{inbox.output}/rejected")
     for portion in (["i1.0", "i1.0", None], ["I10", "z.1", "Z1", "."]):
         inbox.add(conditions=[{"code": code} for code in portion])
