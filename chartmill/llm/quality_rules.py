@@ -6,8 +6,8 @@ A text's score is its log-likelihood ratio per n-gram. Everything on the executo
 expression. Counting shuffles one row per bucket and task, and scoring shuffles nothing.
 
 A good text with very many copies would make its own n-grams look like junk. Texts are therefore
-counted in three lots, chosen by MinHash so that exact and near copies stay together, and in each
-bucket the lot with the highest count is taken to have only that of the middle one.
+counted in three lots, chosen by MinHash so that exact and near copies stay together. In each
+bucket, a lot counts for at most one text more than the middle lot has there.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 
+SIDES = ("in_target", "in_raw")
+LOTS = 3
 BUCKETS = 1 << 16
 # Odd, and small enough for its product with a bucket to fit 32 bits.
 BIGRAM_STRIDE = 25_033
@@ -49,9 +51,9 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
-def _unigram(token: Column) -> Column:
-    """The bucket of a token."""
-    return F.hash(token).bitwiseAND(BUCKETS - 1)
+def _unigrams(text: Column) -> Column:
+    """The buckets of a text's tokens."""
+    return F.transform(_matches(text, TOKEN), lambda token: F.hash(token).bitwiseAND(BUCKETS - 1))
 
 
 def _bigram(first: Column, second: Column) -> Column:
@@ -59,6 +61,38 @@ def _bigram(first: Column, second: Column) -> Column:
     return (first * BIGRAM_STRIDE + second).bitwiseAND(BUCKETS - 1)
 
 
+def _sightings(texts: DataFrame) -> DataFrame:
+    """A row per n-gram with its `bucket`, and on either side its text's lot or null.
+
+    An n-gram `is_use` of its bucket. What `is_witness` stands for a text that has the bucket: each
+    of its distinct unigrams, and each bigram, as these seldom repeat.
+    """
+    unigrams, at = F.col("unigrams"), F.col("at")
+    lots = (F.when(F.col(side), F.array_min(unigrams) % LOTS).alias(side) for side in SIDES)
+    then_distinct = F.when(F.coalesce(*SIDES) >= 0, F.concat(unigrams, F.array_distinct(unigrams)))
+    is_use = at < F.size(unigrams)
+    bigram = F.when(is_use, _bigram(F.get(unigrams, at - 1), F.col("unigram")))
+    return (
+        texts.select(*SIDES, _unigrams(F.col("text")).alias("unigrams"))
+        .select(*lots, unigrams)
+        .select("*", F.posexplode(then_distinct).alias("at", "unigram"))
+        .select(*SIDES, is_use.alias("is_use"), F.array("unigram", bigram).alias("ngrams"))
+        .select("*", F.posexplode_outer("ngrams").alias("order", "bucket"))
+        .where("bucket IS NOT NULL")
+        .selectExpr(*SIDES, "bucket", "is_use", "order = 1 OR NOT is_use AS is_witness")
+    )
+
+
+def _robust_count(side: str) -> Column:
+    """Aggregate: the uses of a bucket, with any lot scaled down that has too many witnesses."""
+    in_lot = [F.col(side) == lot for lot in range(LOTS)]
+    uses, witnesses = (
+        [F.count_if(here & F.col(kind)) for here in in_lot] for kind in ("is_use", "is_witness")
+    )
+    allowed = F.sort_array(F.array(*witnesses))[LOTS // 2] + 1
+    return sum(n * (allowed / F.greatest(allowed, w)) for n, w in zip(uses, witnesses)).alias(side)
+
+
 @dataclass(frozen=True)
 class LikelihoodRatio:
     """For each hash bucket, the scaled log of its target probability over its raw probability."""
@@ -74,24 +108,7 @@ class LikelihoodRatio:
     @classmethod
     def fit_marked(cls, texts: DataFrame) -> LikelihoodRatio:
         """`fit` in one pass over a table whose rows are `in_target`, `in_raw` or both."""
-        sides, unigram = ("in_target", "in_raw"), F.col("col")
-        unigrams = F.transform(_matches(F.col("text"), TOKEN), _unigram).alias("unigrams")
-        bigram = _bigram(F.get("unigrams", F.col("pos") - 1), unigram)
-
-        def robust_count(side: str) -> Column:
-            lots = F.sort_array(F.array(*(F.count_if(F.col(side) == lot) for lot in range(3))))
-            return (lots[0] + 2 * lots[1]).alias(side)
-
-        # The generator names the lots so that they are worked out once per text, not per n-gram.
-        counts = (
-            texts.select(*sides, unigrams)
-            .withColumns({side: F.when(F.col(side), F.array_min("unigrams") % 3) for side in sides})
-            .select("*", F.posexplode(F.when(F.coalesce(*sides) >= 0, F.col("unigrams"))))
-            .select(*sides, F.explode(F.array(unigram, bigram)).alias("bucket"))
-            .where("bucket IS NOT NULL")
-            .groupBy("bucket")
-            .agg(*map(robust_count, sides))
-        )
+        counts = _sightings(texts).groupBy("bucket").agg(*map(_robust_count, SIDES))
         share = F.expr("try_divide(sum(in_target) OVER (), sum(in_raw) OVER ())")
         ratio = (F.col("in_target") + PSEUDO_COUNT) / (F.col("in_raw") * share + PSEUDO_COUNT)
         weight = F.round(WEIGHT_SCALE * F.log(ratio)).cast("int")
@@ -112,7 +129,7 @@ class LikelihoodRatio:
             total = F.aggregate(others, first, lambda so_far, weight: so_far + weight)
             return total / F.greatest(2 * F.size(unigrams) - 1, F.lit(1)) / WEIGHT_SCALE
 
-        return bind(F.transform(_matches(text, TOKEN), _unigram), mean)
+        return bind(_unigrams(text), mean)
 
 
 def _surplus(items: Column) -> Column:

@@ -77,9 +77,14 @@ def test_the_score_is_the_mean_log_ratio_of_two_smoothed_multinomials(spark):
         return [*tokens, *zip(tokens, tokens[1:])]
 
     def counted(side):
-        lots = [Counter(n for t in side if lot_of[t] == lot for n in ngrams(t)) for lot in range(3)]
-        ranked = {n: sorted(lot[n] for lot in lots) for n in sum(lots, Counter())}
-        return Counter({n: low + 2 * middle for n, (low, middle, _) in ranked.items()})
+        lots = [[ngrams(text) for text in side if lot_of[text] == lot] for lot in range(3)]
+        counts = Counter()
+        for ngram in {ngram for text in side for ngram in ngrams(text)}:
+            uses = [[text.count(ngram) for text in lot if ngram in text] for lot in lots]
+            witnesses = sum if isinstance(ngram, tuple) else len
+            allowed = sorted(map(witnesses, uses))[1] + 1
+            counts[ngram] = sum(sum(lot) * allowed / max(allowed, witnesses(lot)) for lot in uses)
+        return counts
 
     # Every third text is made-up junk.
     chance, tokens = random.Random(2), ["The", "the", "cat", "sat", "on", "a", "mat", "rug", "."]
@@ -102,12 +107,13 @@ def test_the_score_is_the_mean_log_ratio_of_two_smoothed_multinomials(spark):
         assert row.log_ratio == pytest.approx(sum(logs) / len(logs), abs=1e-3)
 
 
-def test_a_good_text_is_kept_however_many_untrusted_copies_it_has(spark):
+@pytest.mark.parametrize("n_junk", [1, 20])
+def test_junk_goes_and_a_good_text_stays_however_many_untrusted_copies_it_has(spark, n_junk):
     chance = random.Random(3)
     good, popular = [prose(chance, 200) for _ in range(200)], prose(chance, 200)
     copies = [edited(chance, popular, number % 2) for number in range(200)]
     # Made-up junk.
-    junk = [prose(chance, 200).replace(" ", " | ") for _ in range(20)]
+    junk = [prose(chance, 200).replace(" ", " | ") for _ in range(n_junk)]
     docs = documents(spark, enumerate(good + copies + junk))
     kept = drop_low_quality(docs, LikelihoodRatio.fit(docs.where("doc_id < 80"), docs))
     assert_same_rows(kept, enumerate(good + copies))
