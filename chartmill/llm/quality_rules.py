@@ -137,10 +137,15 @@ def _surplus(items: Column) -> Column:
 
 
 def _window_hashes(words: Column) -> Column:
-    def window(last: Column, start: Column) -> Column:
-        return F.xxhash64(*(words[start + ahead] for ahead in range(REPEAT_WINDOW - 1)), last)
+    """A 64-bit hash of every run of `REPEAT_WINDOW` words. Each word is hashed only once."""
 
-    return F.transform(F.slice(words, REPEAT_WINDOW, F.size(words)), window)
+    def windows(hashes: Column) -> Column:
+        def window(last: Column, start: Column) -> Column:
+            return F.xxhash64(*(hashes[start + ahead] for ahead in range(REPEAT_WINDOW - 1)), last)
+
+        return F.transform(F.slice(hashes, REPEAT_WINDOW, F.size(hashes)), window)
+
+    return bind(F.transform(words, lambda word: F.xxhash64(word)), windows)
 
 
 def _starts_of_twins(ranked: Column) -> Column:
@@ -182,7 +187,7 @@ def _judged(docs: DataFrame, model: LikelihoodRatio, min_log_ratio: float) -> Da
         "n_repeat_words": _repeat_words(F.col("windows")),
     }
     return (
-        split_up.withColumn("windows", bind(F.col("words"), _window_hashes))
+        split_up.withColumn("windows", _window_hashes(F.col("words")))
         .withColumns({name: count.cast("long") for name, count in counts.items()})
         .withColumn(
             "base_failed", (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
