@@ -19,6 +19,7 @@ from chartmill.sources.csv_lines import (
     FILE,
     count_fields,
     data_records,
+    field_at,
     find_headers,
     header_names,
     read_lines,
@@ -151,7 +152,7 @@ def parse_by_header(lines: DataFrame) -> dict[Batch, DataFrame]:
         records = spark.read.schema(records.schema).parquet(parsed)
 
     def rows_of(number: int, names: Iterable[str]) -> DataFrame:
-        values = (F.get("fields", F.col("positions")[at]).alias(n) for at, n in enumerate(names))
+        values = (field_at(F.col("positions")[at]).alias(n) for at, n in enumerate(names))
         return records.where(F.col("batch") == number).select(*values)
 
     return {key: rows_of(number, batches[key].values()) for number, key in enumerate(batches)}

@@ -171,7 +171,7 @@ def header_names(header: Column | str) -> Column:
 def data_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The `fields` of every record below its header, beside the file's row of `headers`.
 
-    If no record spans lines, no text is shuffled.
+    Read them with `field_at`. If no record spans lines, no text is shuffled.
     """
     if headers.where("spans_lines").isEmpty():
         names = {"line_no": "first_line", "line_text": "record"}
@@ -179,11 +179,19 @@ def data_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     else:
         records = assemble_records(lines)
     below = lookup_join(records, headers, FILE).where(F.col("first_line") > F.col("header_line"))
+    record = F.col("record")
+    unended = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    fields = F.when(record.contains('"'), split_fields(record)).otherwise(F.split(unended, ","))
     # Behind a generator, the record is split once however many of its fields are used.
-    return below.withColumn("fields", F.explode(F.array(split_fields("record"))))
+    return below.withColumn("fields", F.explode(F.array(fields)))
+
+
+def field_at(position: Column | int) -> Column:
+    """One of the `fields` of `data_records`, from 0; null if it is empty or absent."""
+    return F.nullif(F.get("fields", position), F.lit(""))
 
 
 def parse_by_position(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of all files, whose fields fill `columns` in order whatever their headers say."""
-    values = (F.get("fields", at).alias(name) for at, name in enumerate(columns))
+    values = (field_at(at).alias(name) for at, name in enumerate(columns))
     return data_records(lines, find_headers(lines)).select(*values)

@@ -15,11 +15,11 @@ class Files:
     """The few Hadoop file-system calls that the DataFrame API lacks."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str) -> tuple[Any, Any]:
-        location = self._jvm.org.apache.hadoop.fs.Path(path)
+        location = self._path_type(path)
         return location.getFileSystem(self._conf), location
 
     def exists(self, path: str) -> bool:
