@@ -18,12 +18,17 @@ from pyspark.sql.types import StructType
 
 from chartmill.functions.rows import column
 from chartmill.session import scratch_folder
+from chartmill.settings import Setting
 from chartmill.sources.files import Files
 
 # Working arrays take some tens of bytes per byte of text, so slices of this size stay in the cache.
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 1 << 12
 
+# Spark's own batches of text are many times larger, and each is held several times over, off the
+# heap and in Python.
+BATCH_BYTES = Setting("spark.sql.execution.arrow.maxBytesPerBatch", 1 << 21)
+
 Batches = Iterable[pa.RecordBatch]
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -50,9 +55,18 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow` for a function of this package."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    """`mapInArrow` for a function of this package. Sets `BATCH_BYTES` unless the session has."""
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES.key, None) is None:
+        spark.conf.set(*BATCH_BYTES)
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        # The worker lives on, and would hold its largest task's memory during all later stages.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
