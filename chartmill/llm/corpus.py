@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.rows import column
-from chartmill.operators.skew import KeySet, lookup_join
+from chartmill.operators.skew import KeySet, lookup_join, measure_bytes
 from chartmill.operators.tables import use_all_cores
 from chartmill.session import default_settings, scratch_folder
+from chartmill.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS, Setting
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MAX_BUCKETS = Setting("spark.sql.sources.bucketing.maxBuckets", 100_000)
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,6 +41,27 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def colocated(docs: DataFrame) -> DataFrame:
+    """The same rows, laid out so that joining ids to them by `doc_id` moves no text.
+
+    If all their ids fit a broadcast, any subset does, and nothing needs doing. Otherwise they are
+    shuffled this once, into a bucketed table in the shared folder. The ids must not repeat.
+    """
+    spark = docs.sparkSession
+    if measure_bytes(docs.select("doc_id")) <= BROADCAST_BYTES.get(spark):
+        return docs
+    buckets = min(SHUFFLE_PARTITIONS.get(spark), MAX_BUCKETS.get(spark))
+    name, folder = f"chartmill_{uuid.uuid4().hex}", f"{scratch_folder(spark, 'buckets')}/rows"
+    writer = docs.repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id")
+    try:
+        with default_settings(spark, {FREE_SHUFFLES: "true"}):
+            writer.saveAsTable(name, format="parquet", path=folder)
+        return spark.table(name)
+    finally:
+        # Only the catalog can tell a reader about buckets. The opened table outlives its entry.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row's `doc_id` falls into this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

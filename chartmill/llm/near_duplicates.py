@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 
 from chartmill.llm.batches import SLICE_BYTES, Batches, map_batches, map_column, slices
 from chartmill.llm.components import merge_components
-from chartmill.llm.corpus import one_row_per_id, open_documents, stored, with_first_copy
+from chartmill.llm.corpus import colocated, one_row_per_id, open_documents, stored, with_first_copy
 from chartmill.llm.postings import repeated_postings
 from chartmill.llm.sketches import ShingleSets, Similarity, Sketches
 from chartmill.operators.skew import HotKeys, KeySet, find_hot_keys, salted_join
@@ -236,12 +236,12 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     nothing. Rows without an id are left out, and rows that share one count once, with the greatest
     text. Further columns are ignored, and an empty table gives no rows.
     """
-    return _groups(one_row_per_id(docs.select("doc_id", "text")), similarity)
+    return _groups(colocated(one_row_per_id(docs.select("doc_id", "text"))), similarity)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row with the smallest id of each component, and all rows without an id."""
-    named = one_row_per_id(docs)
+    named = colocated(one_row_per_id(docs))
     later = _groups(named, similarity).where("doc_id > component_id").select("doc_id")
     return KeySet(stored(later)).outside(named, "doc_id").union(docs.where("doc_id IS NULL"))
 

@@ -25,6 +25,7 @@ from chartmill.functions.rows import column
 from chartmill.llm.batches import SLICE_ROWS, Batches, flat_bytes, map_batches, slices
 from chartmill.llm.corpus import (
     bind,
+    colocated,
     digest,
     one_row_per_id,
     open_documents,
@@ -37,6 +38,7 @@ from chartmill.llm.suffixes import FIRST_COPY, LATER_COPY, UNMATCHED, SuffixArra
 from chartmill.llm.vectors import offsets_of, owners, run_offsets
 from chartmill.operators.skew import KeySet, lookup_join
 from chartmill.operators.tables import union_all
+from chartmill.session import default_settings
 from chartmill.settings import HOT_KEY_ROWS
 
 MIN_BYTES = 200
@@ -44,6 +46,8 @@ SHORTEST_SUPPORTED = 16
 MEMORY_PER_SEGMENT_BYTE = 20
 # A longer text is searched as overlapping pieces, each with this many of its windows.
 PIECE_WINDOWS = 1 << 18
+# Lets pieces that are bucketed by document stay in place for a join by document and offset.
+JOIN_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
@@ -146,7 +150,8 @@ def _search(pieces: DataFrame, n_bytes: int | None, window: int) -> Iterator[Dat
             partial(_match_segments, window),
             "doc_id long, start int, end int, state tinyint, data binary",
         )
-        stretches = stored(stretches)
+        with default_settings(pieces.sparkSession, JOIN_WITHIN_BUCKETS):
+            stretches = stored(stretches)
         yield stretches.drop("data")
         pieces = stretches.where("data IS NOT NULL").select("doc_id", "start", "data")
         anchor, n_bytes = window, pieces.agg(F.sum(F.length("data"))).first()[0]
@@ -166,6 +171,7 @@ def _with_spans(named: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame
     """Each row, as the struct `row`, with its text as `data` and the `spans` to remove from it."""
     if min_bytes < SHORTEST_SUPPORTED:
         raise ValueError(f"repeats must have at least {SHORTEST_SUPPORTED} bytes, not {min_bytes}")
+    named = colocated(named)
     doc_id, start = F.col("doc_id").cast("long"), F.lit(0).alias("start")
 
     # Copies of a whole text need no search.
