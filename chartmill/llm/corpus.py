@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.rows import column
 from chartmill.operators.skew import KeySet, lookup_join, measure_bytes
-from chartmill.operators.tables import use_all_cores
 from chartmill.session import default_settings, scratch_folder
 from chartmill.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS, Setting
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_BUCKETS = Setting("spark.sql.sources.bucketing.maxBuckets", 100_000)
+# Spark cuts no file into smaller splits than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,9 +24,17 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Deal out a stored table whose files would leave half the cores idle. No other is shuffled."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    is_small = 2 * size <= cores * SMALLEST_SPLIT_BYTES and 2 * len(table.inputFiles()) <= cores
+    return table.repartition(cores) if is_small else table
+
+
 def open_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus, with at least `doc_id` and `text`."""
-    return use_all_cores(open_table(spark, data_dir, "documents"))
+    return spread_if_small(open_table(spark, data_dir, "documents"))
 
 
 def stored(rows: DataFrame) -> DataFrame:
