@@ -11,13 +11,12 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.llm.corpus import open_table
+from chartmill.llm.corpus import open_table, spread_if_small
 from chartmill.llm.decontamination import drop_contaminated
 from chartmill.llm.near_duplicates import drop_near_duplicates
 from chartmill.llm.pieces import UnigramModel, encode_documents
 from chartmill.llm.quality_rules import drop_low_quality, fit_to_labels
 from chartmill.llm.repeats import drop_repeats
-from chartmill.operators.tables import use_all_cores
 from chartmill.session import get_session, scratch_folder
 
 
@@ -69,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
     folder, docs = scratch_folder(spark, "pipeline"), open_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, use_all_cores(docs), sf_dir).write.parquet(f"{folder}/{name}")
+        stage(spark, spread_if_small(docs), sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
