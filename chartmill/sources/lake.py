@@ -17,7 +17,8 @@ import datetime as dt
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -179,17 +180,40 @@ class Lake:
         if self.files.exists(folder):
             self.files.move(folder, superseded)
         try:
-            self.files.move(candidate, folder)
+            self._move_in(candidate, folder)
         finally:
             if self.files.exists(superseded) and not self.files.exists(folder):
                 self.files.move(superseded, folder)
 
+    def _move_in(self, candidate: str, folder: str) -> None:
+        """Give a candidate its place, unless another job has just done so."""
+        try:
+            self.files.move(candidate, folder)
+        except OSError:
+            if self.files.exists(candidate) or not self.files.exists(folder):
+                raise
+
+    def _finish_switches(self, layer: str, table: str, folder_of: Callable[[dt.date], str]) -> None:
+        """Publish the candidates of jobs that were killed between the two moves of a switch.
+
+        A candidate is complete once its predecessor has been moved aside. Left there, its date
+        would be missing from the table without any error.
+        """
+        copies = self.aside_folders(layer, table)
+        for candidate in copies:
+            found = re.fullmatch(r"(.*/copy=(.{10})-[0-9a-f]+)-candidate", candidate)
+            if found and f"{found[1]}-superseded" in copies:
+                folder = folder_of(dt.date.fromisoformat(found[2]))
+                if not self.files.exists(folder):
+                    self._move_in(candidate, folder)
+
     def _dates(self, folder: str, name: str) -> list[dt.date]:
         return [dt.date.fromisoformat(day) for day in self.files.partition_values(folder, name)]
 
     # Bronze
 
     def batch_dates(self, table: str) -> list[dt.date]:
+        self._finish_switches("bronze", table, partial(self.batch_folder, table))
         return self._dates(self.bronze_folder(table), "ingestion_date")
 
     def landing_folder(self, table: str) -> str:
@@ -207,7 +231,7 @@ class Lake:
         """Replace one date's batch and no other, or on failure none. Returns the rows written."""
         self._check_takes_batches(table)
         folder = self.batch_folder(table, ingestion_date)
-        if not self.files.exists(folder):
+        if ingestion_date not in self.batch_dates(table):
             return _replace_table(rows, folder)
         with self._replacing(folder, "bronze", table, ingestion_date) as candidate:
             return _replace_table(rows, candidate)
@@ -285,24 +309,31 @@ class Lake:
     ) -> dict[str, int]:
         """Replace these tables of one date's snapshot. Returns the rows written per table.
 
-        They leave the manifest first and return to it last, so after a run that stops in between
-        no reader accepts any of them. The date's other tables stay as they are.
+        Finished tables stay readable until all their successors are written. They are out of the
+        manifest only while the folders are switched, so no reader accepts a mix of old and new.
+        The date's other tables stay as they are.
         """
-        manifest = self._manifest_path(processing_date)
-        others = (table for table in EXPORTS if table not in tables)
-        kept = {table: None for table in others if self.has_silver_table(table, processing_date)}
-        self.files.write_status(manifest, kept)
-        counts = in_parallel(
-            self.spark,
-            lambda table: self._write_silver_table(table, tables[table], processing_date),
-            tables,
-        )
+        day, manifest = processing_date, self._manifest_path(processing_date)
+        finished = [table for table in (*EXPORTS, *tables) if self.has_silver_table(table, day)]
+        kept = {table: None for table in finished if table not in tables}
+        if not self.files.exists(manifest):
+            self.files.write_status(manifest, dict.fromkeys(finished))
+        folders = {table: self.silver_folder(table, day) for table in tables}
+        with ExitStack() as switches:
+            for table in filter(finished.__contains__, tables):
+                replacement = self._replacing(folders[table], "silver", table, day)
+                folders[table] = switches.enter_context(replacement)
+            counts = in_parallel(
+                self.spark,
+                lambda table: self._write_silver_table(table, tables[table], folders[table]),
+                tables,
+            )
+            self.files.write_status(manifest, kept)
         self.files.write_status(manifest, {**kept, **counts, "_inputs": inputs})
         return counts
 
-    def _write_silver_table(self, table: str, rows: DataFrame, processing_date: dt.date) -> int:
-        stored = rows.withColumnRenamed("ingested_at", WRITTEN_AT)
-        return _replace_table(stored, self.silver_folder(table, processing_date))
+    def _write_silver_table(self, table: str, rows: DataFrame, folder: str) -> int:
+        return _replace_table(rows.withColumnRenamed("ingested_at", WRITTEN_AT), folder)
 
     def read_silver_files(self, table: str, processing_date: dt.date) -> DataFrame:
         """One table of one finished snapshot, as stored."""
@@ -325,6 +356,7 @@ class Lake:
 
     def versions(self) -> list[dt.date]:
         """The versions whose write finished."""
+        self._finish_switches("gold", "features", self.version_folder)
         dates = self._dates(self.gold_folder(), "version")
         return [day for day in dates if self.files.is_committed(self.version_folder(day))]
 
@@ -342,6 +374,7 @@ class Lake:
         """
         totals = (F.count_if(F.col("split") == split).alias(split) for split in sorted(SPLITS))
         folder = self.version_folder(version)
+        self._finish_switches("gold", "features", self.version_folder)
         with self._replacing(folder, "gold", "features", version) as candidate:
             counts = dict(sorted(_replace(gold, candidate, *totals, by="split").items()))
             if check and not check(counts):
@@ -354,6 +387,7 @@ class Lake:
         return self.files.read_status(f"{self._finished_folder(version)}/{RECIPE_FILE}") or {}
 
     def _finished_folder(self, version: dt.date) -> str:
+        self._finish_switches("gold", "features", self.version_folder)
         if not self.files.is_committed(self.version_folder(version)):
             raise UnfinishedOutputError(f"no finished Gold version {version}")
         return self.version_folder(version)

@@ -13,6 +13,7 @@ from chartmill.sources.lake import Lake
 from chartmill.streaming.bronze import land_new_files
 from tests.comparison import assert_same_rows, bag
 from tests.exports import DAY_1, DAY_2, FIRST_EXPORT, GOLD_AFTER_BOTH, SECOND_EXPORT, deliver
+from tests.outages import KilledWhileSwitching
 
 
 @pytest.fixture
@@ -79,6 +80,12 @@ def test_unfinished_snapshots_and_emptied_splits_are_withdrawn(spark, filled_lak
     with pytest.raises(Exception, match="is not true"):
         filled_lake.write_snapshot({"patients": patients, "notes": failing}, DAY_2)
     catalog.refresh()
+    assert ("silver", "patients", f"processing_date={DAY_2}", 4) in bag(catalog.partition_counts())
+
+    tables = {"patients": patients, "notes": filled_lake.read_silver_files("notes", DAY_1)}
+    with pytest.raises(SystemExit):
+        KilledWhileSwitching(spark, filled_lake.root).write_snapshot(tables, DAY_2)
+    catalog.refresh()
     served = spark.table(catalog.table_name("silver", "patients")).select("processing_date")
     assert set(bag(served)) == {(DAY_1,)}
     assert filled_lake.files.is_committed(filled_lake.silver_folder("patients", DAY_2))

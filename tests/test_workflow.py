@@ -23,6 +23,7 @@ from chartmill.sources.lake import Lake, RefusedVersionError, UnfinishedOutputEr
 from chartmill.sources.tables import lake_tables
 from tests.comparison import assert_same_rows, bag
 from tests.exports import DAY_1, DAY_2, FIRST_EXPORT, GOLD_AFTER_BOTH, SECOND_EXPORT, deliver, run
+from tests.outages import KilledWhileSwitching
 
 
 def files_below(folder):
@@ -112,6 +113,36 @@ def test_a_switch_that_fails_half_way_is_undone(filled_lake, monkeypatch):
     assert_same_rows(filled_lake.read_version(DAY_2), GOLD_AFTER_BOTH)
 
 
+def test_a_batch_is_not_missed_after_a_kill_in_the_middle_of_its_switch(spark, filled_lake):
+    history = bag(filled_lake.read_history("notes"))
+    batch = spark.read.parquet(filled_lake.batch_folder("notes", DAY_1))
+    with pytest.raises(SystemExit):
+        KilledWhileSwitching(spark, filled_lake.root).write_batch("notes", batch, DAY_1)
+    assert not Path(filled_lake.batch_folder("notes", DAY_1)).exists()
+    assert bag(filled_lake.read_history("notes")) == history
+
+
+def test_a_version_is_readable_after_a_kill_in_the_middle_of_its_switch(spark, filled_lake):
+    with pytest.raises(SystemExit):
+        run_gold(filled_lake, KilledWhileSwitching(spark, filled_lake.root), DAY_2, 1, 0)
+    assert_same_rows(filled_lake.read_version(DAY_2).select("split"), [("train",)] * 6)
+    assert filled_lake.versions() == [DAY_1, DAY_2]
+
+
+def test_a_reader_in_the_middle_of_a_switch_does_not_fail_the_writer(filled_lake, monkeypatch):
+    move, seen = Files.move, []
+
+    def move_and_read(files, path, target):
+        move(files, path, target)
+        if target.endswith("superseded"):
+            seen.append(filled_lake.versions())
+
+    monkeypatch.setattr(Files, "move", move_and_read)
+    assert run_gold(filled_lake, filled_lake, DAY_2)["rows"] == 6
+    assert seen == [[DAY_1, DAY_2]]
+    assert_same_rows(filled_lake.read_version(DAY_2), GOLD_AFTER_BOTH)
+
+
 def test_a_kept_drop_zone_multiplies_nothing_if_only_new_files_are_landed(lake):
     for day, export in ((DAY_1, FIRST_EXPORT), (DAY_2, SECOND_EXPORT)):
         deliver(lake, export, f"{day}.csv")
@@ -143,10 +174,10 @@ def test_a_stored_version_can_be_compared_with_a_stored_or_an_unbuilt_one(filled
 
 
 class LakeThatLosesNotes(Lake):
-    def _write_silver_table(self, table, rows, processing_date):
+    def _write_silver_table(self, table, rows, folder):
         if table == "notes":
             raise OSError("an outage made up for the test")
-        return super()._write_silver_table(table, rows, processing_date)
+        return super()._write_silver_table(table, rows, folder)
 
 
 def test_a_run_that_fails_in_silver_publishes_nothing_and_resumes(spark, lake):
@@ -165,10 +196,22 @@ def test_a_run_that_fails_in_silver_publishes_nothing_and_resumes(spark, lake):
     assert files_below(f"{lake.root}/bronze") == landed
 
 
-def test_a_failed_rewrite_withdraws_a_snapshot_that_was_finished(spark, filled_lake):
+def test_a_failed_rewrite_leaves_a_finished_snapshot_readable(spark, filled_lake):
+    before = files_below(filled_lake.snapshot_folder(DAY_2))
     with pytest.raises(StageFailedError):
         run(LakeThatLosesNotes(spark, filled_lake.root), DAY_2)
-    assert filled_lake.snapshot_dates("notes") == [DAY_1]
+    assert files_below(filled_lake.snapshot_folder(DAY_2)) == before
+    run_gold(filled_lake, filled_lake, DAY_2)
+    assert_same_rows(filled_lake.read_version(DAY_2), GOLD_AFTER_BOTH)
+
+
+def test_a_half_switched_snapshot_is_withdrawn_until_it_is_built_again(spark, filled_lake):
+    tables = {name: filled_lake.read_silver_files(name, DAY_1) for name in ("patients", "notes")}
+    with pytest.raises(SystemExit):
+        KilledWhileSwitching(spark, filled_lake.root).write_snapshot(tables, DAY_2)
+    assert [filled_lake.snapshot_dates(name) for name in tables] == [[DAY_1], [DAY_1]]
+    run(filled_lake, DAY_2)
+    assert_same_rows(filled_lake.read_version(DAY_2), GOLD_AFTER_BOTH)
 
 
 def test_a_refresh_equals_a_rebuild_and_leaves_the_stored_version_alone(filled_lake):
