@@ -67,3 +67,19 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 def physical_plan(result: DataFrame) -> str:
     """What `explain` would print."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result and count the rows that the shuffles of its plan wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())

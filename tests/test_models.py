@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartmill.models import coders, discovery
-from chartmill.models.decision_list import DecisionList, note_terms
+from chartmill.models.decision_list import ANY_ROW, RULES_SCHEMA, DecisionList, note_terms
 from chartmill.plans.sql import GOLD_ONE_PER_ENCOUNTER_SQL, LAYERS, WRITTEN_EARLIER, layers_where
-from tests.comparison import assert_same_rows, run_sql
+from chartmill.settings import BROADCAST_BYTES
+from tests.comparison import assert_same_rows, run_sql, shuffled_rows
 from tests.records import write_tables
+from tests.sessions import session_settings
 
 
 def gold_rows(data_dir, columns):
@@ -60,6 +62,31 @@ def test_a_decision_list_keeps_a_rule_for_every_telling_term(spark):
     assert predictions.where("predicted = labels[0]").count() == 9000
 
 
+@pytest.fixture
+def large_model(spark, as_if_huge):
+    """A model beyond the broadcast limit, 300 rows of 21 terms, and their scores for 70 labels."""
+    chance = random.Random(5)
+    labels, common = [f"L{n}" for n in range(70)], range(1, 31)
+    terms = {key: [*chance.sample(common, 20), key] for key in range(100, 400)}
+    rules = [(ANY_ROW, label, 0.01) for label in labels]
+    for term in (*common, *terms):
+        rules += [(term, label, chance.random()) for label in chance.sample(labels, 6)]
+    scores = {}
+    for key, own in terms.items():
+        for _, label, score in (rule for rule in rules if rule[0] in (ANY_ROW, *own)):
+            scores[key, label] = max(score, scores.get((key, label), 0))
+    rows = spark.createDataFrame(list(terms.items()), "id long, terms array<long>")
+    with session_settings(spark, {BROADCAST_BYTES.key: "60000"}):
+        yield DecisionList(spark.createDataFrame(rules, RULES_SCHEMA)), rows, scores
+
+
+def test_a_large_model_scores_exactly_and_shuffles_only_rare_terms(large_model):
+    model, rows, expected = large_model
+    scores = model.scores(rows)
+    assert_same_rows(scores, [(*pair, score) for pair, score in expected.items()])
+    assert shuffled_rows(scores) <= model.rules.count() + 5 * rows.count()
+
+
 def test_diagnosis_coder(spark, sample_dir):
     targets, expected = held_out_labels(sample_dir, "icd10_labels")
     rows = coders.diagnosis_coder(spark, sample_dir).collect()

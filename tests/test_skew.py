@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chartmill.operators.skew import KeySet, find_hot_keys, lookup_join, repeat_rows, salted_join
+from chartmill.operators.skew import (
+    KeySet,
+    find_hot_keys,
+    lookup_join,
+    repeat_rows,
+    salted_join,
+    tiered_join,
+)
 from chartmill.settings import BROADCAST_BYTES
 from tests.comparison import assert_same_rows, physical_plan
 from tests.sessions import session_settings
@@ -77,6 +84,13 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(
             assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("limit", ["0", "250", "450", "10000"])
+def test_a_tiered_join_gives_the_rows_of_a_plain_join(spark, as_if_huge, facts, lookup, limit):
+    lookup = lookup.union(spark.range(9).selectExpr("string(id)", "'unused'"))
+    with session_settings(spark, {BROADCAST_BYTES.key: limit}):
+        assert_same_rows(tiered_join(facts, lookup, "key"), facts.join(lookup, "key", "left"))
+
+
 @pytest.mark.parametrize("spread", [False, True])
 def test_repeat_rows(spark, as_if_huge, spread):
     copies = {"none": 0, "one": 1, "one lot": 12, "one more": 13, None: 1000}
