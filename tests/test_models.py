@@ -96,6 +96,16 @@ def test_diagnosis_coder(spark, sample_dir):
     assert micro_f1(actual, predicted) > 0.75
 
 
+def test_a_large_model_predicts_exactly_and_shuffles_only_rare_terms(large_model):
+    model, rows, scores = large_model
+    expected = {key: [] for key, _ in scores}
+    for key, label in sorted(pair for pair in scores if scores[pair] >= model.threshold):
+        expected[key].append(label)
+    predictions = model.predict_labels(rows)
+    assert_same_rows(predictions, expected.items())
+    assert shuffled_rows(predictions) <= model.rules.count() + 3 * rows.count()
+
+
 def test_procedure_coder(spark, data_dir, sample_dir):
     targets, expected = held_out_labels(data_dir, "cpt_labels")
     rows = coders.procedure_coder(spark, data_dir).collect()
