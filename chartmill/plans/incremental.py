@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, StructField
 
 from chartmill.functions.rows import column
 from chartmill.functions.splits import DEFAULT_RATIOS, SplitRatios
+from chartmill.operators.screens import KeyScreen
 from chartmill.operators.skew import KeySet
 from chartmill.operators.tables import assign_split, union_all
 from chartmill.plans.dates import EARLIER_RUN_DATE, MERGE_FROM_DATE, RUN_DATE
@@ -59,14 +60,18 @@ def run_encounter_merge(
     return lake.write_snapshot({"encounters": merged}, processing_date)["encounters"]
 
 
-def touched_encounters(visits: DataFrame, new: Tables) -> KeySet:
-    """The encounters that a new row names, and those `visits` whose patient has a new row."""
+def touched_encounters(visits: DataFrame, new: Tables, *, exact: bool = True) -> KeySet | KeyScreen:
+    """The encounters that a new row names, and those `visits` whose patient has a new row.
+
+    Unless `exact`, some others count as touched too, and in return no id is shuffled.
+    """
     named = [new[table].select(F.col(key).alias("id")) for table, key in ENCOUNTER_KEY.items()]
-    of_new_charts = KeySet(new["patients"].select("id")).inside(visits, "patient")
-    return KeySet(materialize(union_all([*named, of_new_charts.select("id")]).distinct()))
+    new_charts = (KeySet if exact else KeyScreen)(new["patients"].select("id"))
+    ids = union_all([*named, new_charts.inside(visits, "patient").select("id")])
+    return KeySet(materialize(ids.distinct())) if exact else KeyScreen(ids)
 
 
-def narrow_to(history: Tables, touched: KeySet) -> Tables:
+def narrow_to(history: Tables, touched: KeySet | KeyScreen) -> Tables:
     """The history from which exactly the touched encounters are rebuilt.
 
     If their ids fit a broadcast, all other rows are dropped at the scan, uncleaned and unshuffled.

@@ -8,12 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.functions.splits import DEFAULT_RATIOS, SplitRatios
 from chartmill.operators.code_list import CodeList
-from chartmill.operators.skew import KeySet
+from chartmill.operators.screens import KeyScreen
 from chartmill.operators.tables import union_all
 from chartmill.plans.gold import build_gold
 from chartmill.plans.incremental import narrow_to, touched_encounters
 from chartmill.plans.silver import Silver, complete_encounters, current_values, usable_notes
-from chartmill.session import materialize
 from chartmill.sources.schemas import ENCOUNTER_KEY, SOURCE_COLUMNS
 from chartmill.sources.tables import Tables
 from chartmill.streaming.history import History
@@ -45,6 +44,8 @@ def keep_gold_current(
     then rebuilds just the encounters that it touches from there, so a note waits for its encounter
     and no row is too late. History is kept in Parquet and not in stream state, because any of it
     may be needed again. It is bucketed by `HISTORY_KEYS`, and a portion reads only its own buckets.
+    In those, a Bloom filter drops the untouched encounters before any shuffle. The few that it lets
+    through are rebuilt whole, to the rows that they had.
     """
     encounters = complete_encounters(streams["encounters"])
     usual = (name for name in SOURCE_COLUMNS["encounters"] if name in encounters.columns)
@@ -57,10 +58,13 @@ def keep_gold_current(
         "notes": usable_notes(streams["notes"]).select("encounter_id", "note_text"),
     }
     arrivals = union_all(
-        rows.withColumns({"export": F.lit(name), "key": F.col(HISTORY_KEYS[name])})
+        rows.withColumnRenamed(HISTORY_KEYS[name], "key").withColumn("export", F.lit(name))
         for name, rows in refined.items()
     ).dropna(subset="key")
 
+    def as_refined(name: str, stored: DataFrame) -> DataFrame:
+        return stored.withColumn(HISTORY_KEYS[name], F.col("key")).select(refined[name].columns)
+
     def revise(rows: DataFrame, portion: int) -> None:
         spark = rows.sparkSession
         history = History(spark, silver_folder, rows.schema)
@@ -69,13 +73,14 @@ def keep_gold_current(
 
         def around(keys: DataFrame) -> Tables:
             buckets = keys.toDF("key").agg(F.collect_set(bucket)).first()[0]
-            return Tables(lambda name: history.read(name, buckets).select(refined[name].columns))
+            return Tables(lambda name: as_refined(name, history.read(name, buckets)))
 
-        new = Tables(lambda name: history.read_portion(name, portion))
+        new = Tables(lambda name: as_refined(name, history.read_portion(name, portion)))
         # Outdated versions count too. Rebuilding a few more is cheaper than shuffling them all.
-        touched = touched_encounters(around(new["patients"].select("id"))["visits"], new)
+        visits = around(new["patients"].select("id"))["visits"]
+        touched = touched_encounters(visits, new, exact=False)
         relevant = narrow_to(around(touched.keys), touched)
-        patients = KeySet(materialize(relevant["encounters"].select("patient").distinct()))
+        patients = KeyScreen(relevant["encounters"].select("patient"))
         charts = patients.thin_out(around(patients.keys)["patients"], "id")
         tables = Tables(lambda name: charts if name == "patients" else relevant[name])
         gold = build_gold(_ArrivedSilver(tables), ratios)

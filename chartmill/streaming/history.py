@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chartmill.session import parquet_writer
 from chartmill.settings import SHUFFLE_PARTITIONS
 from chartmill.streaming.portions import PORTION, PortionTable, Span
 
@@ -57,5 +58,6 @@ class History(PortionTable):
 
     def _write(self, rows: DataFrame, path: str) -> None:
         folders = ["export", "bucket"]
-        writer = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, "key").write
-        writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", folders)
+        ordered = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, "key")
+        writer = parquet_writer(ordered).option("partitionOverwriteMode", "static")
+        writer.parquet(path, "overwrite", folders)

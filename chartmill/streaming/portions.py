@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.session import parquet_writer
 from chartmill.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -85,7 +86,7 @@ class PortionTable:
         return live
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path, mode="overwrite")
+        parquet_writer(rows).parquet(path, mode="overwrite")
 
     def _combine(self, spans: Sequence[Span]) -> DataFrame:
         """The rows that stand for these folders together."""

@@ -34,7 +34,10 @@ class UpsertTable(PortionTable):
         return self._combine(spans).drop(PORTION)
 
     def _combine(self, spans: Sequence[Span]) -> DataFrame:
-        """The oldest folder is the largest. It is scanned once, and only filtered by newer keys."""
+        """The oldest folder is the largest. It is scanned once, and only filtered by newer keys.
+
+        Nothing can have replaced the rows of the newest folder, so they are not shuffled.
+        """
         base = super()._combine(spans[:1])
         if len(spans) == 1:
             return base
@@ -44,5 +47,7 @@ class UpsertTable(PortionTable):
         unchanged = KeySet(changes.select("_key")).outside(base.withColumn("_key", key), "_key")
         if len(spans) > 2:
             newest = changes.groupBy("_key").agg(F.max(PORTION).alias(PORTION))
-            changes = salted_join(changes, newest, ["_key", PORTION])
+            is_last = F.col(PORTION) >= spans[-1].first
+            between = salted_join(changes.where(~is_last), newest, ["_key", PORTION])
+            changes = between.unionByName(changes.where(is_last))
         return unchanged.unionByName(changes, allowMissingColumns=True).drop("_key")

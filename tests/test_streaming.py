@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from chartmill.operators.code_list import CodeList
 from chartmill.plans.bronze import run_bronze
+from chartmill.settings import BROADCAST_BYTES
 from chartmill.sources.files import Files
 from chartmill.sources.schemas import EXPORTS
 from chartmill.sources.tables import Tables
@@ -27,9 +28,10 @@ from chartmill.streaming.silver import (
 )
 from chartmill.streaming.upserts import UpsertTable
 from chartmill.streaming.visits import WEEKLY_KEY, count_weekly_visits, match_notes
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, shuffled_rows
 from tests.exports import DAY_1, FIRST_EXPORT, SECOND_EXPORT, deliver
 from tests.records import SECOND_BATCH, as_arrow, batch, write_file
+from tests.sessions import session_settings
 
 
 class Inbox:
@@ -279,6 +281,50 @@ def test_gold_is_revised_by_late_rows_and_survives_a_crash(spark, inbox, codes,
     assert_same_rows(gold_after_a_run(), expected)
 
 
+def test_a_portion_beyond_the_broadcast_limit_does_not_shuffle_all_history(
+    spark, as_if_huge, inbox, codes, monkeypatch
+):
+    def run():
+        query = keep_gold_current(inbox.streams, codes, inbox.history, inbox.output, inbox.run)
+        query.awaitTermination()
+
+    upsert, shuffled = UpsertTable.upsert, []
+
+    def measure_and_upsert(table, rows, portion):
+        shuffled.append(shuffled_rows(rows))
+        upsert(table, rows, portion)
+
+    keys = [f"E{n}" for n in range(4000)]
+    revised = set(keys[:200])
+    with session_settings(spark, {BROADCAST_BYTES.key: "4000"}):
+        inbox.add(
+            encounters=[visit(key, patient=f"P{key}") for key in keys],
+            patients=[{"id": f"P{key}", "birthdate": "2000"} for key in keys],
+            notes=[note(key, "x") for key in keys],
+        )
+        run()
+        inbox.add(conditions=[{"encounter": key, "code": "I10"} for key in revised])
+        monkeypatch.setattr(UpsertTable, "upsert", measure_and_upsert)
+        run()
+    gold = UpsertTable(spark, inbox.output, ["encounter_id"]).read()
+    assert_same_rows(
+        gold.select("encounter_id", "patient_age", "icd10_labels"),
+        [(key, 24, ["I10"] if key in revised else None) for key in keys],
+    )
+    assert 0 < sum(shuffled) < len(keys)
+
+
+def test_reading_an_upserted_table_does_not_shuffle_its_newest_rows(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    for portion, keys in enumerate([["a", "b", None], ["b", None], [None] * 500]):
+        rows = spark.createDataFrame([(key, portion) for key in keys], "key string, value int")
+        table.upsert(rows, portion)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        current = table.read()
+        assert_same_rows(current, [("a", 0), ("b", 1)] + [(None, 2)] * 500)
+        assert shuffled_rows(current) < 500
+
+
 def test_compaction_keeps_the_rows_and_later_portions_still_win(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"])
     changes = {8: [("a", 1), ("a", 2), (None, 3), ("b", 4)], 9: [("a", 5)], 10: [(None, 6)] * 2}
