@@ -118,6 +118,20 @@ def test_procedure_coder(spark, data_dir, sample_dir):
         assert micro_f1(actual, predicted) > 0.75
 
 
+def test_the_procedure_scores_of_an_encounter_are_shuffled_as_one_row(spark, tmp_path):
+    codes = {f"E{n}": f"C{n % 20}" for n in range(300)}
+    folder = write_tables(
+        tmp_path,
+        encounters=[{"id": key, "patient": "P", "start_time": "2024"} for key in codes],
+        procedures=[{"encounter": key, "code": code} for key, code in codes.items()],
+        notes=[{"encounter_id": key, "note_text": f"Did {code}"} for key, code in codes.items()],
+    )
+    scores = coders.procedure_coder(spark, folder)
+    rows = scores.collect()
+    assert rows and all(row.predicted == row.actual for row in rows)
+    assert 20 * shuffled_rows(scores) == len(rows)
+
+
 def test_visit_type_classifier(spark, data_dir, sample_dir):
     gold = gold_rows(data_dir, "nullif(lower(trim(visit_type, ' ')), '')")
     rows = coders.visit_type_classifier(spark, data_dir).collect()
