@@ -195,3 +195,19 @@ def test_a_theme_of_a_third_of_the_notes_becomes_a_topic(spark, tmp_path, letter
     assert rows["bare"].main_topic is None
     fitting = sum(rows[key].topic_words[0].startswith(theme) for key, theme in themes.items())
     assert fitting > 0.9 * len(themes)
+
+
+def test_more_notes_make_more_topic_tasks_and_not_larger_ones(spark, tmp_path):
+    count = 100 * spark.sparkContext.defaultParallelism
+    texts = {f"E{n}": ("heart ", "lungs ")[n % 2] * 50 for n in range(count)}
+    folder = write_tables(
+        tmp_path,
+        encounters=[{"id": key, "patient": "P", "start_time": "2024"} for key in texts],
+        notes=[{"encounter_id": key, "note_text": text} for key, text in texts.items()],
+    )
+    with session_settings(spark, {"spark.chartmill.topicTaskBytes": "10000"}):
+        mixes = discovery.note_topics(spark, folder, topics=2)
+        rows = mixes.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.encounter_id for row in rows) == sorted(texts)
+    assert all(row.clinical_note.startswith(row.topic_words[0]) for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 60
