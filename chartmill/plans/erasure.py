@@ -22,7 +22,7 @@ from chartmill.operators.tables import union_all
 from chartmill.plans.gold import build_gold, build_one_per_encounter
 from chartmill.plans.incremental import narrow_to
 from chartmill.plans.silver import DerivedSilver, Silver, read_snapshot
-from chartmill.session import in_parallel, materialize
+from chartmill.session import in_parallel, materialize, parquet_writer
 from chartmill.sources.lake import RECIPE_FILE, Lake
 from chartmill.sources.schemas import ENCOUNTER_KEY, EXPORTS, PATIENT_KEY
 from chartmill.sources.tables import lake_tables
@@ -82,7 +82,7 @@ class _Journal:
         name = uuid.uuid4().hex
         copy = self.lake.aside_folder(stored.layer, stored.table, f"remaining-{name}")
         self.lake.files.claim(copy)
-        remaining.drop("_patient", "_encounter", "_erased").write.parquet(copy)
+        parquet_writer(remaining.drop("_patient", "_encounter", "_erased")).parquet(copy)
         entry = {"copy": copy, "folder": stored.folder, "by": stored.by, **details}
         self.lake.files.write_status(f"{self.folder}/{name}.json", entry)
         self._finish(f"{self.folder}/{name}.json")
@@ -97,7 +97,7 @@ class _Journal:
             return
         rows = self.lake.spark.read.parquet(entry["copy"])
         scope = "dynamic" if entry["by"] == "ingestion_date" else "static"
-        writer = rows.write.option("partitionOverwriteMode", scope)
+        writer = parquet_writer(rows).option("partitionOverwriteMode", scope)
         writer.parquet(entry["folder"], "overwrite", entry["by"])
         for batch in entry.get("emptied_batches", ()):
             rows.drop("ingestion_date").limit(0).write.parquet(batch, "overwrite")

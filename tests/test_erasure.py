@@ -11,10 +11,12 @@ from chartmill.plans.drop_zone import run_bronze_by_header
 from chartmill.plans.erasure import erase_patients
 from chartmill.plans.gold import build_gold, run_gold
 from chartmill.plans.silver import DerivedSilver, run_silver
+from chartmill.session import PARQUET_CODEC
 from chartmill.sources.tables import lake_tables
 from tests.comparison import assert_same_rows
 from tests.exports import DAY_1, DAY_2, GOLD_AFTER_BOTH
 from tests.records import write_file
+from tests.sessions import session_settings
 from tests.test_workflow import files_below
 
 DAY_3 = DAY_2.replace(day=3)
@@ -87,3 +89,27 @@ def test_an_erasure_that_stops_while_replacing_folders_can_be_run_again(
         erase_patients(grown_lake, patients)
     erase_patients(grown_lake, patients)
     assert_erased(grown_lake)
+
+
+@pytest.mark.parametrize(("settings", "codec"), [({}, "ZSTD"), ({PARQUET_CODEC: "gzip"}, "GZIP")])
+def test_a_batch_and_both_its_rewrites_are_compressed_tightly(
+    spark, lake, patients, monkeypatch, settings, codec
+):
+    finish, codecs = erasure._Journal._finish, {}
+
+    def note_codecs():
+        for path in Path(lake.root).rglob("*.parquet"):
+            if "runs" not in path.parts:
+                codecs[path] = pq.read_metadata(path).row_group(0).column(0).compression
+
+    def note_and_finish(journal, path):
+        note_codecs()
+        finish(journal, path)
+        note_codecs()
+
+    monkeypatch.setattr(erasure._Journal, "_finish", note_and_finish)
+    charts = spark.range(9, numPartitions=1).selectExpr("concat('P', id) AS id")
+    with session_settings(spark, settings):
+        lake.write_batch("patients", charts, DAY_1)
+        assert erase_patients(lake, patients) == {"bronze/patients": 1}
+    assert list(codecs.values()) == [codec] * 3
