@@ -13,7 +13,7 @@ from chartmill.plans.sql import GOLD_ONE_PER_ENCOUNTER_SQL, LAYERS, WRITTEN_EARL
 from chartmill.settings import BROADCAST_BYTES
 from tests.comparison import assert_same_rows, run_sql, shuffled_rows
 from tests.records import write_tables
-from tests.sessions import session_settings
+from tests.sessions import AS_IF_HUGE, session_settings
 
 
 def gold_rows(data_dir, columns):
@@ -106,6 +106,32 @@ def test_a_large_model_predicts_exactly_and_shuffles_only_rare_terms(large_model
     assert shuffled_rows(predictions) <= model.rules.count() + 3 * rows.count()
 
 
+def test_tuning_is_exact_and_shuffles_no_terms_for_rules_near_the_base_rate(spark, monkeypatch):
+    chance = random.Random(7)
+    labels, everyday = [f"L{n}" for n in range(30)], range(1, 41)
+    telling = [(100 + n, label, chance.uniform(0.1, 1)) for n, label in enumerate(labels)]
+    telling.append((99, "no base rate", 0.405))
+    rules = [(ANY_ROW, label, 0.011) for label in labels] + telling
+    rules += [(term, label, chance.uniform(0.012, 0.019)) for term in everyday for label in labels]
+    rows = [
+        (key, [*everyday, term], [label] if score > 0.4 else [])
+        for key, (term, label, score) in enumerate(telling * 3)
+    ]
+    examples = spark.createDataFrame(rows, "id long, terms array<long>, labels array<string>")
+    scores, shuffled = DecisionList.scores, []
+
+    def counted_scores(model, asked):
+        shuffled.append(shuffled_rows(result := scores(model, asked)))
+        return result
+
+    monkeypatch.setattr(DecisionList, "scores", counted_scores)
+    with session_settings(spark, AS_IF_HUGE | {BROADCAST_BYTES.key: "15000"}):
+        model = DecisionList(spark.createDataFrame(rules, RULES_SCHEMA)).tuned(examples)
+    assert model.threshold == 0.4
+    assert_same_rows(model.rules, rules)
+    assert shuffled == [len(rows)]
+
+
 def test_procedure_coder(spark, data_dir, sample_dir):
     targets, expected = held_out_labels(data_dir, "cpt_labels")
     rows = coders.procedure_coder(spark, data_dir).collect()
