@@ -158,6 +158,24 @@ def test_the_procedure_scores_of_an_encounter_are_shuffled_as_one_row(spark, tmp
     assert 20 * shuffled_rows(scores) == len(rows)
 
 
+def test_neither_many_codes_per_term_nor_unknown_terms_make_scoring_shuffle_terms(spark):
+    chance = random.Random(3)
+    codes, known = [f"C{n}" for n in range(14)], range(1, 31)
+    rules = {(term, code): chance.random() for term in (ANY_ROW, *known) for code in codes}
+    terms = {key: [*chance.sample(known, 10), key, -key] for key in range(100, 400)}
+    expected = [
+        (key, code, max(rules.get((term, code), 0) for term in (ANY_ROW, *own)))
+        for key, own in terms.items()
+        for code in codes
+    ]
+    rows = spark.createDataFrame(list(terms.items()), "id long, terms array<long>")
+    table = spark.createDataFrame([(*rule, score) for rule, score in rules.items()], RULES_SCHEMA)
+    with session_settings(spark, AS_IF_HUGE | {BROADCAST_BYTES.key: "30000"}):
+        scores = DecisionList(table).scores(rows)
+        assert_same_rows(scores, expected)
+        assert shuffled_rows(scores) == len(terms)
+
+
 def test_visit_type_classifier(spark, data_dir, sample_dir):
     gold = gold_rows(data_dir, "nullif(lower(trim(visit_type, ' ')), '')")
     rows = coders.visit_type_classifier(spark, data_dir).collect()
